@@ -15,7 +15,7 @@ def lookup(column: str, values: Mapping, default: object = None) -> Column:
     cases = F
     for key, value in values.items():
         cases = cases.when(F.col(column) == key, value)
-    return cases.otherwise(default)
+    return cases.otherwise(default) if values else F.lit(default)
 
 
 def is_finite(column: str) -> Column:

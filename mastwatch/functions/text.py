@@ -24,25 +24,28 @@ ZONE_HOURS = {
 _INTEGER = r"\A[+-]?[0-9]++\z"
 _DECIMAL = r"\A(?:[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?|NaN|-?Infinity)\z"
 _CLOCK = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]"
-_TIME = rf"\A(?!0000)[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} {_CLOCK}:[0-5][0-9] (?:[A-Z]++|GMT[+-]{_CLOCK})\z"
+LOCAL_TIME = rf"(?!0000)[0-9]{{4}}-[0-9][0-9]-[0-9][0-9] {_CLOCK}:[0-5][0-9]"
+_TIME = rf"\A{LOCAL_TIME} (?:[A-Z]++|GMT[+-]{_CLOCK})\z"
 _LOCAL_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 _DEFAULTS = {"bigint": 0, "int": 0, "double": 0.0, "boolean": False, "timestamp": None}
 
 
+def utc_seconds(text: Column) -> Column:
+    """The seconds since the epoch of ``yyyy-MM-dd HH:mm:ss`` read as UTC, or null for an impossible date."""
+    return F.timestamp_diff("SECOND", F.expr(_LOCAL_EPOCH), text.try_cast("timestamp_ntz"))
+
+
 def parse_time(text: Column) -> Column:
     """The instant written as ``yyyy-MM-dd HH:mm:ss zone``, or null."""
-    local = F.substring(text, 1, 19).try_cast("timestamp_ntz")
     zone = F.substring(text, 21, 9)
     named = F.expr("map({})".format(", ".join(f"'{name}', {int(hours * 3600)}" for name, hours in ZONE_HOURS.items())))
-    written = F.substring(text, 25, 2).cast("int") * 3600 + F.substring(text, 28, 2).cast("int") * 60
+    written = F.substring(text, 25, 2).try_cast("int") * 3600 + F.substring(text, 28, 2).try_cast("int") * 60
     offset = (
-        F.when(zone == "UTC", 0)
-        .when(zone.startswith("GMT+"), written)
-        .when(zone.startswith("GMT-"), -written)
+        F.when(text.endswith(" UTC"), 0)
+        .when(zone.contains(":"), F.when(zone.contains("-"), -1).otherwise(1) * written)
         .otherwise(F.try_element_at(named, zone))
     )
-    seconds = F.timestamp_diff("SECOND", F.expr(_LOCAL_EPOCH), local) - offset
-    return F.when(text.rlike(_TIME), F.timestamp_seconds(seconds))
+    return F.when(text.rlike(_TIME), F.timestamp_seconds(utc_seconds(F.substring(text, 1, 19)) - offset))
 
 
 def parse(text: Column, type_name: str) -> Column:

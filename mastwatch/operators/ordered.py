@@ -31,6 +31,8 @@ WHOLE = -1
 # Session setting that fixes the rows per block, instead of deriving it from the input's size.
 BLOCK_ROWS_SETTING = "spark.mastwatch.blockRows"
 _MIN_BLOCK_ROWS = 1_000
+# Cutting a group of fewer rows would take longer than one task takes to sort it.
+_MIN_CUT_ROWS = 50_000
 _MAX_BLOCK_ROWS = 2_000_000
 _BLOCKS_PER_PARTITION = 4
 # Together these bound the sample at about two million numbers, whatever the input's size.
@@ -109,7 +111,7 @@ def ordered(rows: DataFrame, by: Sequence[str], order: Sequence[str], like: Data
     by, order = tuple(by), tuple(order)
     group = f"xxhash64({', '.join(f'`{name}`' for name in by) or 0})"
     places = [_as_number(rows, name) for name in order]
-    sample, per_block = _sample_large_groups(rows if like is None else like, group, places)
+    sample, per_block = _sample_large_groups(rows if like is None else like, group, places, _MIN_CUT_ROWS if by else 0)
     if not sample:
         return Ordered(rows.withColumn(BLOCK, F.lit(WHOLE).cast("long")), by, order, is_cut=False)
 
@@ -136,18 +138,20 @@ def _as_number(rows: DataFrame, name: str) -> str:
     return f"double(unix_micros(`{name}`))" if is_time else f"double(`{name}`)"
 
 
-def _sample_large_groups(rows: DataFrame, group: str, places: Sequence[str]) -> tuple[list, int]:
-    """Sampled (group, places...) of the groups that exceed a block, and how many of them make a block."""
+def _sample_large_groups(rows: DataFrame, group: str, places: Sequence[str], min_cut_rows: int) -> tuple[list, int]:
+    """Sampled (group, places...) of the groups that are worth cutting, and how many of them make a block."""
     spark, total = rows.sparkSession, rows.count()
-    even_share = total // (_BLOCKS_PER_PARTITION * parallelism(spark))
-    wanted = spark.conf.get(BLOCK_ROWS_SETTING, None) or min(max(even_share, _MIN_BLOCK_ROWS), _MAX_BLOCK_ROWS)
-    block_rows = max(int(wanted), total // _MAX_BLOCKS)
-    per_block = min(_SAMPLES_PER_BLOCK, block_rows)
-    if total <= block_rows:
+    if fixed := spark.conf.get(BLOCK_ROWS_SETTING, None):
+        wanted = min_cut_rows = int(fixed)
+    else:
+        wanted = min(max(total // (_BLOCKS_PER_PARTITION * parallelism(spark)), _MIN_BLOCK_ROWS), _MAX_BLOCK_ROWS)
+    block_rows = max(wanted, total // _MAX_BLOCKS)
+    whole_rows, per_block = max(block_rows, min_cut_rows), min(_SAMPLES_PER_BLOCK, block_rows)
+    if total <= whole_rows:
         return [], per_block
     sample = rows.selectExpr(group, *places).sample(per_block / block_rows, seed=1).collect()
     sizes = Counter(row[0] for row in sample)
-    return [row for row in sample if sizes[row[0]] > per_block], per_block
+    return [row for row in sample if sizes[row[0]] * block_rows > whole_rows * per_block], per_block
 
 
 def _with_bucket(rows: DataFrame, number: str, cuts: Sequence[float], name: str) -> DataFrame:

@@ -14,33 +14,57 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import timedelta
+from functools import partial
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from mastwatch.functions.alarms import lookup
 from mastwatch.functions.times import floor_time, micros, shift
 from mastwatch.model import LATENESS, WINDOW
+from mastwatch.operators import last_n_scan
 from mastwatch.operators.ordered import BLOCK, WHOLE, Ordered, before, ordered, up_to
 
+# The scan travels with the tasks, so executors do not need the package installed.
+cloudpickle.register_pickle_by_value(last_n_scan)
+
 ON_TIME = "on_time"
 LATE_ALLOWED = "late_allowed"
 TOO_LATE = "too_late"
 
+# Within a block, the rows carried into it come before those that arrived in it.
+_ARRIVAL = (BLOCK, "arrived", "seq")
+
 
 class Watermark(ABC):
     """A rule by which each row proposes a time. The watermark is the latest proposal so far."""
 
     @abstractmethod
-    def propose(self, rows: DataFrame, arrival: WindowSpec) -> DataFrame:
-        """Add each row's ``proposal``, and as ``memory`` the times that later proposals depend on."""
+    def scan(self, rows: DataFrame, within: Sequence[str]) -> DataFrame:
+        """Follow each group of ``within`` in arrival order; a row's ``settled`` time replaces its proposal.
+
+        Adds the ``watermark`` before each row. The last row of each block also gets the struct ``end``:
+        the ``next`` block, the ``watermark`` after the row, and the times in ``memory`` that later
+        proposals depend on.
+        """
 
     @abstractmethod
     def witnesses(self, blocks: Ordered) -> DataFrame:
-        """A bounded number of rows per block that leave the same watermark and memory as all of them.
+        """A bounded number of rows per block whose scan has the same ends as a scan of all rows."""
 
-        A witness may state in ``settled`` a proposal that replaces the one computed for it.
-        """
+
+def _arrival(within: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*within).orderBy(*_ARRIVAL)
+
+
+def _scan_by_window(rows: DataFrame, arrival: WindowSpec, proposal: Column, memory: Column) -> DataFrame:
+    end = f"if(next <=> {BLOCK}, NULL, struct(next, greatest(watermark, proposal) AS watermark, memory))"
+    return (
+        rows.withColumns({"proposal": F.coalesce("settled", proposal), "memory": memory})
+        .withColumns({"watermark": F.max("proposal").over(before(arrival)), "next": F.lead(BLOCK).over(arrival)})
+        .withColumn("end", F.expr(end))
+    )
 
 
 @dataclass(frozen=True)
@@ -49,9 +73,9 @@ class Bounded(Watermark):
 
     delay: timedelta = timedelta(0)
 
-    def propose(self, rows: DataFrame, arrival: WindowSpec) -> DataFrame:
+    def scan(self, rows: DataFrame, within: Sequence[str]) -> DataFrame:
         no_memory = F.expr("CAST(array() AS array<timestamp>)")
-        return rows.withColumns({"proposal": shift("event_time", -self.delay), "memory": no_memory})
+        return _scan_by_window(rows, _arrival(within), shift("event_time", -self.delay), no_memory)
 
     def witnesses(self, blocks: Ordered) -> DataFrame:
         latest = (F.max(name).alias(name) for name in ("seq", "event_time"))
@@ -78,36 +102,28 @@ class LastN(Watermark):
     def _sizes(self) -> list[int]:
         return [self.events, *self.exceptions.values()]
 
-    def propose(self, rows: DataFrame, arrival: WindowSpec) -> DataFrame:
-        # The latest time is a running maximum. What it turns away or displaces is passed down,
-        # and the running maximum of that is the second latest, and so on. All share one sort.
-        size = lookup(self.by, self.exceptions, self.events) if self.exceptions else F.lit(self.events)
-        time, earlier = F.col("event_time"), before(arrival)
-        rows = rows.withColumns({"size": size, "proposal": time, "memory": F.array(), "passed": F.when(size > 1, time)})
-        held = F.max("passed").over(earlier)
-        proposal, memory = F.expr("least(proposal, held)"), F.expr("concat(memory, array(greatest(passed, held)))")
-        for place in range(2, max(self._sizes) + 1):
-            passed = F.expr(f"if(passed <> held AND size > {place}, least(passed, held), NULL)")
-            rows = rows.withColumn("held", held).withColumns({"proposal": proposal, "memory": memory, "passed": passed})
-        return rows.drop("size", "passed", "held")
+    def scan(self, rows: DataFrame, within: Sequence[str]) -> DataFrame:
+        # No window function keeps a running set of times, and a window per place is several times slower.
+        sized = rows.withColumn("size", lookup(self.by, self.exceptions, self.events))
+        end = "CAST(NULL AS struct<next: bigint, watermark: timestamp, memory: array<timestamp>>) AS end"
+        schema = sized.selectExpr("*", "timestamp(NULL) AS watermark", end).schema
+        grouped = sized.repartition(*within) if within else sized.repartition(1)
+        in_order = grouped.sortWithinPartitions(*within, *_ARRIVAL)
+        return in_order.mapInArrow(partial(last_n_scan.scan, within=list(within), block=BLOCK), schema)
 
     def witnesses(self, blocks: Ordered) -> DataFrame:
         # A repeat of a remembered time also proposes, so a time's last arrival matters as well as
         # its first. The very first row matters because nothing holds its proposal back.
         latest_first = Window.partitionBy(*blocks.block_id).orderBy(F.desc("event_time"))
-        latest = (
-            blocks.rows.select(*blocks.block_id, "seq", "event_time", F.dense_rank().over(latest_first).alias("place"))
-            .where(f"place <= {max(self._sizes)}")
+        ranked = blocks.rows.select(*blocks.block_id, "event_time", "seq", F.dense_rank().over(latest_first).alias("place"))
+        latest = ranked.where(f"place <= {max(self._sizes)}").drop("place")
+        first = blocks.rows.groupBy(*blocks.block_id).agg(F.min_by("event_time", "seq"), F.min("seq"))
+        return (
+            latest.union(first)
             .groupBy(*blocks.block_id, "event_time")
             .agg(F.expr("array_distinct(array(min(seq), max(seq))) AS arrivals"))
             .select(*blocks.block_id, "event_time", F.explode("arrivals").alias("seq"))
         )
-        first = blocks.rows.groupBy(*blocks.block_id).agg(
-            F.expr("min_by(event_time, seq) AS event_time"), F.expr("min(seq) AS seq")
-        )
-        previous = F.lag("seq").over(Window.partitionBy(*blocks.by).orderBy("seq"))
-        either = latest.unionByName(first).withColumn("previous", previous)
-        return either.where("previous IS DISTINCT FROM seq").drop("previous")
 
 
 @dataclass(frozen=True)
@@ -120,41 +136,40 @@ class RollingMin(Watermark):
         if self.events < 1:
             raise ValueError("A watermark needs at least one event")
 
-    def propose(self, rows: DataFrame, arrival: WindowSpec) -> DataFrame:
-        recent = [F.lag("event_time", back).over(arrival) for back in reversed(range(self.events))]
-        return rows.withColumn("memory", F.array(*recent)).withColumn("proposal", F.array_min("memory"))
+    def _recent(self, arrival: WindowSpec) -> Column:
+        return F.array(*(F.lag("event_time", back).over(arrival) for back in reversed(range(self.events))))
+
+    def _proposal(self, arrival: WindowSpec) -> Column:
+        return F.min("event_time").over(arrival.rowsBetween(1 - self.events, 0))
+
+    def scan(self, rows: DataFrame, within: Sequence[str]) -> DataFrame:
+        arrival = _arrival(within)
+        return _scan_by_window(rows, arrival, self._proposal(arrival), self._recent(arrival))
 
     def witnesses(self, blocks: Ordered) -> DataFrame:
         # A block's first rows look back into the block before, and the next block looks back at
         # its last rows. All other proposals can be settled within the block.
         arrival = blocks.window
         return (
-            self.propose(blocks.rows.select(*blocks.block_id, "seq", "event_time"), arrival)
-            .withColumn("is_head", F.row_number().over(arrival) < self.events)
-            .withColumn("is_tail", F.lead("seq", self.events).over(arrival).isNull())
+            blocks.rows.withColumns({
+                "proposal": self._proposal(arrival),
+                "is_head": F.row_number().over(arrival) < self.events,
+                "is_tail": F.lead("seq", self.events).over(arrival).isNull(),
+            })
             .withColumn("settled", F.max(F.expr("if(is_head, NULL, proposal)")).over(up_to(arrival)))
             .where("is_head OR is_tail")
             .select(*blocks.block_id, "seq", "event_time", "settled")
         )
 
 
-def _carried_rows(states: DataFrame, streams: Sequence[str], block: str) -> DataFrame:
-    """Rows that put a scan into the given states: the remembered times, with the watermark settled."""
-    return states.selectExpr(
-        *streams,
-        f"bigint({block}) AS {BLOCK}",
-        "true AS is_carried",
-        "watermark AS settled",
-        "posexplode_outer(memory) AS (seq, event_time)",
-    )
-
-
-def _scan(rows: DataFrame, carried: DataFrame | None, rule: Watermark, arrival: WindowSpec) -> DataFrame:
-    rows = rows.withColumn("is_carried", F.lit(False))
-    if carried is not None:
-        rows = rows.unionByName(carried, allowMissingColumns=True)
-    proposed = rule.propose(rows, arrival)
-    return proposed.withColumn("proposal", F.coalesce("settled", "proposal")) if "settled" in rows.columns else proposed
+def _behind(rows: DataFrame, states: DataFrame | None, streams: Sequence[str], block: str) -> DataFrame:
+    """``rows`` and, carried into ``block``, rows that put a scan into the given states."""
+    rows = rows.selectExpr("*", "true AS arrived", *([] if "settled" in rows.columns else ["timestamp(NULL) AS settled"]))
+    if states is None:
+        return rows
+    carried = (f"bigint({block}) AS {BLOCK}", "false AS arrived", "watermark AS settled")
+    remembered = states.selectExpr(*streams, *carried, "posexplode_outer(memory) AS (seq, event_time)")
+    return rows.unionByName(remembered, allowMissingColumns=True)
 
 
 def track_watermark(
@@ -167,28 +182,21 @@ def track_watermark(
     """``rows`` with their ``watermark``, and the state that the next rows of the streams start from.
 
     Rows need a unique ``seq`` and an ``event_time``. Each value of the ``streams`` columns has its
-    own watermark. A state has one row per stream: its ``watermark`` and ``memory``. Both results
-    come from one small table, which a caller that uses both should have ``keep`` store.
+    own watermark. A state has one row per stream: its ``watermark`` and ``memory``. A caller that
+    uses the results more than once passes a ``keep`` that stores a DataFrame.
     """
-    blocks = ordered(rows, streams, ["seq"])
-    in_stream = Window.partitionBy(*streams).orderBy(BLOCK, F.desc("is_carried"), "seq")
-    earlier_batches = None if state is None else _carried_rows(state, streams, str(WHOLE - 1))
-    boundaries = keep(
-        _scan(rule.witnesses(blocks), earlier_batches, rule, in_stream)
-        .withColumns({"watermark": F.max("proposal").over(up_to(in_stream)), "next": F.lead(BLOCK).over(in_stream)})
-        .where(f"next IS DISTINCT FROM {BLOCK}")
-        .select(*streams, "next", "watermark", F.array_compact("memory").alias("memory"))
-    )
-
-    in_block = Window.partitionBy(*blocks.block_id).orderBy(F.desc("is_carried"), "seq")
-    earlier_blocks = _carried_rows(boundaries.where("next IS NOT NULL"), streams, "next")
-    marked = (
-        _scan(blocks.rows, earlier_blocks, rule, in_block)
-        .withColumn("watermark", F.max("proposal").over(before(in_block)))
-        .where("NOT is_carried")
-        .select(*rows.columns, "watermark")
-    )
-    return marked, boundaries.where("next IS NULL").drop("next")
+    blocks, earlier_batches = ordered(rows, streams, ["seq"]), str(WHOLE - 1)
+    if blocks.is_cut:
+        summary = rule.scan(_behind(rule.witnesses(blocks), state, streams, earlier_batches), streams)
+        ends = keep(summary.where("end IS NOT NULL").select(*streams, "end.*"))
+        scanned = rule.scan(_behind(blocks.rows, ends.where("next IS NOT NULL"), streams, "next"), blocks.block_id)
+        marked = keep(scanned.where("arrived").select(*rows.columns, "watermark"))
+    else:
+        scanned = rule.scan(_behind(blocks.rows, state, streams, earlier_batches), streams)
+        scanned = keep(scanned.select(*rows.columns, "watermark", "arrived", "end"))
+        ends = scanned.where("end IS NOT NULL").select(*streams, "end.*")
+        marked = scanned.where("arrived").drop("arrived", "end")
+    return marked, ends.where("next IS NULL").drop("next")
 
 
 def with_watermark(rows: DataFrame, rule: Watermark, streams: Sequence[str] = ()) -> DataFrame:

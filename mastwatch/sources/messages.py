@@ -26,6 +26,14 @@ RESULT_FIELDS = {
     "alarm_id": ("alarmId", "int"),
 }
 
+# Values as canonical messages spell them, short enough that they always fit their type.
+_CANONICAL_VALUES = {
+    "bigint": "[1-9][0-9]{0,17}+",
+    "int": "[1-9][0-9]{0,8}+",
+    "double": r"-?(?:[1-9][0-9]{0,8}+|0)\.[0-9]{1,20}+",
+    "boolean": "true|false",
+    "timestamp": f'"{text.LOCAL_TIME} UTC"',
+}
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
 _CANONICAL_JSON = {"timeZone": "UTC", "timestampFormat": text.TIME_PATTERN, "ignoreNullFields": "false"}
 
@@ -35,33 +43,50 @@ def _once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
-def _with_fields(messages: DataFrame, names: Sequence[str]) -> DataFrame:
+def _with_fields(messages: DataFrame, names: Sequence[str], only_if: str = "true") -> DataFrame:
     """Add ``raw``: the text of the named fields, or null unless ``body`` is exactly one JSON object.
 
     ``from_json`` ignores whatever follows the first value. So the body is parsed as the first item
     of a list whose second and last item must be the body's own hash, which it cannot contain.
     """
     fields = ", ".join(f"{name} string" for name in names)
-    sealed = F.expr("""concat('{"items":[', body, ',{"_seal":"', xxhash64(body), '"}]}')""")
+    sealed = F.when(F.expr(only_if), F.expr("""concat('{"items":[', body, ',{"_seal":"', xxhash64(body), '"}]}')"""))
     parsed = F.from_json(sealed, f"items array<struct<{fields}, _seal string>>, broken string", _STRICT_JSON)
     whole = "json.broken IS NULL AND size(json.items) = 2 AND get(json.items, 1)._seal = string(xxhash64(body))"
     return messages.select("*", _once(parsed).alias("json")).selectExpr("*", f"if({whole}, json.items[0], NULL) AS raw")
 
 
+@cache
+def _canonical_alarm_reader() -> tuple[Column, Column]:
+    """Nearly all messages are canonical, and those are read several times faster by cutting them at commas.
+
+    Returns the pieces of a ``body`` that has exactly that layout, and the values in those ``pieces``.
+    """
+    patterns, values = [], []
+    for index, field in enumerate(ALARM_FIELDS):
+        patterns.append(f'"{field.json}":(?:{_CANONICAL_VALUES[field.type]})')
+        piece, start = F.col("pieces")[index], len(f'"{field.json}":') + (index == 0) + 1
+        if field.type == "timestamp":
+            value = F.timestamp_seconds(text.utc_seconds(F.substring(piece, start + 1, 19)))
+        elif field.type == "boolean":
+            value = piece.contains("true")
+        else:
+            value = F.substr(piece, F.lit(start)).cast(field.type)
+        values.append(value.alias(field.column))
+    is_canonical = F.col("body").rlike(r"\A\{" + ",".join(patterns) + r"\}\z")
+    return _once(F.when(is_canonical, F.split("body", ","))), _once(F.struct(*values))
+
+
 @cache
 def _alarm_decoder() -> tuple[Column, Column, list[Column]]:
     raw = {field: F.col(f"raw.{field.json}") for field in ALARM_FIELDS}
     raw[ALARM_FIELDS[-1]] = F.coalesce("raw.active", "raw.isActive")
     typed = F.struct(*(text.parse(cell, field.type).alias(field.column) for field, cell in raw.items()))
     good = (cell.isNull() | F.isnotnull(f"typed.{field.column}") for field, cell in raw.items())
-    status = (
-        F.when(~reduce(and_, good, F.isnotnull("raw")), MALFORMED)
-        .when(F.isnull("typed.event_time"), MISSING_TIME)
-        .otherwise(OK)
-    )
-    well_formed = F.col("status") != MALFORMED
-    values = [F.when(well_formed, text.or_default(f"typed.{f.column}", f.type)).alias(f.column) for f in ALARM_FIELDS]
-    return _once(typed), status, values
+    alarm = F.when(F.isnotnull("canonical.event_time"), F.col("canonical")).when(reduce(and_, good), F.col("typed"))
+    status = F.when(F.isnull("alarm"), MALFORMED).when(F.isnull("alarm.event_time"), MISSING_TIME).otherwise(OK)
+    values = [F.when(F.isnotnull("alarm"), text.or_default(f"alarm.{f.column}", f.type)).alias(f.column) for f in ALARM_FIELDS]
+    return _once(F.when(F.isnotnull("raw"), typed)), _once(alarm), [status.alias("status"), *values]
 
 
 def decode_alarms(messages: DataFrame) -> DataFrame:
@@ -70,12 +95,13 @@ def decode_alarms(messages: DataFrame) -> DataFrame:
     Values may be quoted, unknown fields are ignored, and absent ones mean 0, false or no time.
     ``status`` is ``ok``, ``missing_time`` or ``malformed``; a malformed message has only nulls.
     """
-    typed, status, values = _alarm_decoder()
+    (pieces, canonical), (typed, alarm, decoded) = _canonical_alarm_reader(), _alarm_decoder()
+    tried = messages.withColumn("pieces", pieces).withColumn("canonical", canonical)
     return (
-        _with_fields(messages, [*(field.json for field in ALARM_FIELDS), "isActive"])
+        _with_fields(tried, [*(field.json for field in ALARM_FIELDS), "isActive"], "canonical.event_time IS NULL")
         .withColumn("typed", typed)
-        .withColumn("status", status)
-        .select(*messages.columns, "status", *values)
+        .withColumn("alarm", alarm)
+        .select(*messages.columns, *decoded)
     )
 
 

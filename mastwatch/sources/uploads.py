@@ -18,42 +18,50 @@ from mastwatch.functions import text
 from mastwatch.model import ALARM_FIELDS
 
 _PADDING = " \t"
+# A line without quotes or tabs, whose spaces all lie inside cells.
+_BARE_LINE = r'\A[^" \t]++(?:(?<!,) (?!,)[^" \t]++)*+\z'
 # One cell and its comma. A quoted cell ends at a quote before a comma, preferably not a doubled one.
 _CELL = r'[ \t]*+("(?:[^"]++|""|"(?![ \t]*+,))*+"|"(?s:.*?)"|[^,]*+)[ \t]*+,'
 
 
-def _split(line: Column) -> Column:
-    with_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CELL))
-    return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ","))
-
-
 def _clean(cell: Column) -> Column:
-    """A cell without its padding and enclosing quotes; null if nothing is left."""
+    """A cell without its padding and enclosing quotes."""
     trimmed = F.btrim(cell, F.lit(_PADDING))
     inner = F.replace(F.substring(trimmed, 2, F.length(trimmed) - 2), F.lit('""'), F.lit('"'))
-    return F.when(trimmed.isin("", '""'), None).when(trimmed.like('"%"'), inner).otherwise(trimmed)
+    return F.when(trimmed.like('"%"'), inner).otherwise(trimmed)
+
+
+@cache
+def _cells_of(line: str) -> Column:
+    """The clean cells of a line. Most lines have neither quotes nor padding, and only need cutting."""
+    with_care = F.transform(F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CELL)), _clean)
+    return F.when(F.col(line).rlike(_BARE_LINE), F.split(line, ",")).otherwise(with_care)
 
 
 def _has_text(line: Column) -> Column:
-    return F.btrim(line, F.lit(_PADDING)) != ""
+    return line.rlike(r"[^ \t\r]|\r(?s:.)")
 
 
 @cache
 def _layout() -> Column:
     """For each alarm column its first place in ``header``, counted from 1, or 0 if it is missing."""
-    names = F.transform(_split(F.col("header")), _clean)
-    return F.array(*(F.array_position(names, field.csv).cast("int") for field in ALARM_FIELDS))
+    names = F.lit([field.csv for field in ALARM_FIELDS])
+    return F.transform(names, lambda name: F.array_position(_cells_of("header"), name).cast("int"))
 
 
 def table_records(uploads: DataFrame) -> DataFrame:
     """The records of a table or stream that holds each file's ``content`` in one row."""
-    lines = F.filter(F.split("content", r"\r?\n"), _has_text)
+
+    def without_return(line: str) -> Column:
+        return F.expr(rf"if(endswith({line}, '\r'), left({line}, length({line}) - 1), {line})")
+
     return (
-        uploads.select("file_id", "modified_at", lines.alias("lines"))
-        .withColumn("header", F.get("lines", 0))
+        uploads.select("file_id", "modified_at", F.filter(F.split("content", "\n"), _has_text).alias("lines"))
+        .withColumn("header", without_return("get(lines, 0)"))
         .withColumn("layout", _layout())
         .select("file_id", "modified_at", "layout", F.posexplode_outer("lines").alias("position", "line"))
         .where("position > 0")
+        .withColumn("line", without_return("line"))
     )
 
 
@@ -87,15 +95,11 @@ def line_records(lines: DataFrame) -> DataFrame:
     )
 
 
-@cache
-def _bound_cells() -> list[Column]:
-    return [_clean(F.expr(f"get(cells, layout[{i}] - 1)")).alias(field.column) for i, field in enumerate(ALARM_FIELDS)]
-
-
 def raw_cells(records: DataFrame) -> DataFrame:
     """Replace each record's line by the text of its seven alarm cells; empty and missing ones are null."""
     kept = [name for name in records.columns if name not in ("layout", "position", "line")]
-    return records.withColumn("cells", _split(F.col("line"))).select(*kept, *_bound_cells())
+    bound = (f"nullif(get(cells, layout[{i}] - 1), '') AS {field.column}" for i, field in enumerate(ALARM_FIELDS))
+    return records.withColumn("cells", _cells_of("line")).selectExpr(*kept, *bound)
 
 
 @cache

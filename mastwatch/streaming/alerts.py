@@ -94,15 +94,14 @@ class DeltaTriggerJob(WatermarkedJob):
 
     def process(self, batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
         window_id = self.spec.window_id
-        classified, watermarks = self.classified(scratch.cache(batch), batch_id, scratch)
-        counted = scratch.cache(classified.where(f"status <> '{TOO_LATE}'").select(*window_id, "seq", "value"))
+        classified = self.classified(scratch.cache(batch), batch_id, scratch)
+        counted = classified.where(f"status <> '{TOO_LATE}'")
         steps = scratch.cache(anchors.delta_steps(counted, window_id, self.threshold, self.remembered.read(batch_id)))
-        live_steps = self.at_watermark(steps, watermarks).where(~self.spec.is_expired())
+        live_steps = self.after_batch(steps, batch_id).where(~self.spec.is_expired())
         run_together(
             self.spark,
             lambda: self.append(anchors.delta_firings(steps, KEY), self.name, batch_id),
             lambda: self.remembered.save(anchors.delta_state(live_steps, window_id), batch_id),
-            lambda: self.watermarks.save(watermarks, batch_id),
         )
 
     def result(self) -> DataFrame:

@@ -11,7 +11,7 @@ from mastwatch.functions.times import MINUTE, SECOND, floor_time
 from mastwatch.operators.aggregates import Aggregate, as_parts, merger
 from mastwatch.operators.firings import Windowing
 from mastwatch.operators.watermarks import LATE_ALLOWED, ON_TIME, TOO_LATE, LastN, Watermark
-from mastwatch.session import Scratch, run_together
+from mastwatch.session import Scratch
 from mastwatch.sources.messages import MISSING_TIME
 from mastwatch.streaming.counting import CountingJob
 from mastwatch.streaming.state import MergeTable
@@ -58,14 +58,10 @@ class HealthJob(WatermarkedJob):
 
     def process(self, batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
         batch = scratch.cache(batch)
-        classified, watermarks = self.classified(batch.where("event_time IS NOT NULL"), batch_id, scratch)
+        classified = self.classified(batch.where("event_time IS NOT NULL"), batch_id, scratch)
         untimed = batch.where("event_time IS NULL").select("datapoint_id", F.lit(MISSING_TIME).alias("status"))
         statuses = classified.select("datapoint_id", "status").union(untimed)
-        run_together(
-            self.spark,
-            lambda: self.table.upsert(as_parts(statuses, ["datapoint_id"], self._TALLIES), batch_id),
-            lambda: self.watermarks.save(watermarks, batch_id),
-        )
+        self.table.upsert(as_parts(statuses, ["datapoint_id"], self._TALLIES), batch_id)
 
     def result(self) -> DataFrame:
         return self.table.read().selectExpr("*", "try_divide(too_late, records - missing_time) AS too_late_share")

@@ -33,21 +33,20 @@ class WatermarkedJob(MicroBatchJob):
         self.spec = replace(spec, streams=spec.streams or (_ONLY_STREAM,))
         self.watermarks = Snapshots(spark, f"{self.checkpoint}/watermarks")
 
-    def classified(self, rows: DataFrame, batch_id: int, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
-        """The timed ``rows`` with ``watermark``, ``window_start`` and ``status``, and the watermarks after them.
-
-        The caller saves the latter in ``self.watermarks``, along with its other writes.
-        """
+    def classified(self, rows: DataFrame, batch_id: int, scratch: Scratch) -> DataFrame:
+        """The timed ``rows`` with ``watermark``, ``window_start`` and ``status``; saves the watermarks after them."""
         spec = self.spec
         if spec.streams == (_ONLY_STREAM,):
             rows = rows.withColumn(_ONLY_STREAM, F.lit(0))
         state = self.watermarks.read(before=batch_id)
-        marked, after = track_watermark(rows, spec.watermark, spec.streams, state, keep=scratch.table)
-        return classify(marked, spec.size, spec.lateness), after
+        marked, state = track_watermark(rows, spec.watermark, spec.streams, state, keep=scratch.table)
+        self.watermarks.save(state, batch_id)
+        return classify(marked, spec.size, spec.lateness)
 
-    def at_watermark(self, windows: DataFrame, watermarks: DataFrame) -> DataFrame:
-        """Give each row of ``windows`` the watermark that its stream has reached."""
-        return windows.join(watermarks.select(*self.spec.streams, "watermark"), list(self.spec.streams))
+    def after_batch(self, windows: DataFrame, batch_id: int) -> DataFrame:
+        """Give each row of ``windows`` the ``watermark`` that its stream has reached with the batch."""
+        streams = list(self.spec.streams)
+        return windows.join(self.watermarks.read(before=batch_id + 1).select(*streams, "watermark"), streams)
 
 
 class WindowJob(WatermarkedJob):
@@ -75,19 +74,19 @@ class WindowJob(WatermarkedJob):
 
     def process(self, batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
         spec, delivery, batch = self.spec, self.delivery(batch_id), scratch.cache(batch)
-        classified, watermarks = self.classified(self.usable(batch), batch_id, scratch)
-        classified = scratch.cache(classified)
-        parts = self.at_watermark(firings.window_parts(classified, spec, self._left_open(batch_id)), watermarks)
-        results = firings.firings(parts.where(spec.is_closed()).drop("watermark"), spec)
+        classified = self.classified(self.usable(batch), batch_id, scratch)
+        parts = firings.window_parts(classified, spec, self._left_open(batch_id))
         run_together(
             self.spark,
-            lambda: self.publish(results, delivery),
+            lambda: self.publish(self._closed(firings.firings(parts, spec), batch_id), delivery),
             lambda: self.publish_late(classified.where(f"status = '{TOO_LATE}'"), delivery),
             lambda: self.set_aside(batch, batch_id),
-            lambda: self.open_windows.save(firings.still_open(parts, spec), batch_id),
-            lambda: self.watermarks.save(watermarks, batch_id),
+            lambda: self.open_windows.save(firings.still_open(self.after_batch(parts, batch_id), spec), batch_id),
         )
 
+    def _closed(self, results: DataFrame, batch_id: int) -> DataFrame:
+        return self.after_batch(results, batch_id).where(self.spec.is_closed()).drop("watermark")
+
     def finish(self) -> None:
         last = self.open_windows.newest()
         if last is not None:

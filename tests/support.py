@@ -13,14 +13,20 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from mastwatch import plans
 from mastwatch.plans import definitions
 from mastwatch.sources.tables import TABLES
 
 START = datetime(2024, 2, 5, 10, tzinfo=timezone.utc)
+_ARROW_TYPES = {
+    "bigint": pa.int64(),
+    "int": pa.int32(),
+    "double": pa.float64(),
+    "boolean": pa.bool_(),
+    "string": pa.string(),
+    "timestamp": pa.timestamp("us", "UTC"),
+}
 
 
 def at(minutes: float) -> datetime:
@@ -39,7 +45,7 @@ def all_plans() -> dict[str, Callable]:
 
 
 def arrow_table(rows: Iterable[Sequence], schema: str) -> pa.Table:
-    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+    arrow_schema = pa.schema((name, _ARROW_TYPES[type_]) for name, type_ in map(str.split, schema.split(",")))
     return pa.Table.from_pylist([dict(zip(arrow_schema.names, row, strict=True)) for row in rows], arrow_schema)
 
 
