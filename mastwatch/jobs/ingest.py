@@ -14,16 +14,10 @@ from mastwatch.operators.routing import route, route_or_return
 from mastwatch.operators.windows import tumbling
 from mastwatch.session import Scratch, run_together
 from mastwatch.sources import messages, uploads
-from mastwatch.sources.channels import Channel, channel_root, publish_routed, read_messages
+from mastwatch.sources.channels import Channel, channel_root, numbered_after, publish_routed, read_messages
 from mastwatch.sources.files import escape, save_table, write_once
 
 
-def _numbered_after(new: DataFrame, published: DataFrame) -> DataFrame:
-    """Give ``new`` rows a ``seq`` in their present order, above that of every ``published`` message."""
-    last = published.agg(F.max("seq")).first()[0] if published.inputFiles() else None
-    return new.withColumn("seq", F.monotonically_increasing_id() + (last or 0) + 1)
-
-
 def publish_uploads(
     records: DataFrame, bindings: DataFrame, output: str, exchange: str = DEFAULT_EXCHANGE, delivery: str | None = None
 ) -> DataFrame:
@@ -34,7 +28,7 @@ def publish_uploads(
     """
     spark, root, delivery = records.sparkSession, channel_root(output), delivery or uuid.uuid4().hex
     with Scratch(spark) as scratch:
-        in_order = _numbered_after(records.orderBy("modified_at", "file_id", "position"), read_messages(spark, root))
+        in_order = numbered_after(uploads.in_landing_order(records), read_messages(spark, root))
         cells = scratch.cache(uploads.raw_cells(in_order))
         routed = route_or_return(uploads.typed_records(cells).withColumn("exchange", F.lit(exchange)), bindings)
         encoded = routed.select("seq", "channel", messages.alarm_message().alias("body"), "file_id", "routing_key")
@@ -46,6 +40,14 @@ def publish_uploads(
     return read_messages(spark, root, "file_id bigint, routing_key string")
 
 
+def publish_lines(lines: DataFrame, output: str, channel: str, delivery: str | None = None) -> DataFrame:
+    """Publish the ``uploads.folder_lines`` of plain text files, a message each, to a channel; return its messages."""
+    target = Channel(lines.sparkSession, channel_root(output), channel)
+    bodies = uploads.in_landing_order(uploads.positioned_lines(lines)).selectExpr("line AS body")
+    target.publish(numbered_after(bodies, target.read()), f"lines-{escape(delivery or uuid.uuid4().hex)}")
+    return target.read()
+
+
 def count_uploads(records: DataFrame, bindings: DataFrame, output: str, exchange: str = DEFAULT_EXCHANGE) -> DataFrame:
     """The complete window counts of the three standard jobs over CSV history, where nothing is late.
 
@@ -65,7 +67,7 @@ def count_uploads(records: DataFrame, bindings: DataFrame, output: str, exchange
     results = Channel(spark, channel_root(output), RESULT_CHANNEL)
     with_kind = counts.withColumn("kind", lookup("channel", {kind.channel: kind.name for kind in KINDS}))
     encoded = with_kind.select(messages.result_message().alias("body"))
-    results.publish(_numbered_after(encoded, results.read()), f"history-{uuid.uuid4().hex}")
+    results.publish(numbered_after(encoded, results.read()), f"history-{uuid.uuid4().hex}")
     return counts.select("channel", "window_start", "window_end", *KEY, "alarm_count")
 
 

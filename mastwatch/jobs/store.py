@@ -39,10 +39,13 @@ def write_daily_report(results: DataFrame, output: str, first: date | None = Non
         results = results.where(F.col("window_start") >= _midnight(first))
     if last:
         results = results.where(F.col("window_start") < _midnight(last) + DAY)
-    report, path = daily_overview(results), f"{output}/daily-report"
-    by_day = report.hint("rebalance", "day").write.partitionBy("day")
-    by_day.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
-    return results.sparkSession.read.schema(report.schema).parquet(path).select(*report.columns)
+    spark, report, folder = results.sparkSession, daily_overview(results), f"{output}/daily-report"
+    # Runs are numbered by markers, so that each one gives all its days the same new version.
+    run = files.next_version(spark, f"{folder}/_runs")
+    files.make_folder(spark, f"{folder}/_runs/{run}")
+    files.write_once_by(report.hint("rebalance", "day"), folder, ["day"], run)
+    days = (files.current_path(spark, f"{folder}/{day}") for day in files.names_in(spark, folder, "day="))
+    return spark.read.schema(report.schema).parquet(*days)
 
 
 class BackfilledCounts:

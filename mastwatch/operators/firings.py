@@ -43,6 +43,10 @@ class Windowing:
     size: timedelta = WINDOW
     lateness: timedelta = LATENESS
 
+    def __post_init__(self):
+        if self.size <= timedelta(0) or self.lateness < timedelta(0):
+            raise ValueError("The window size must be positive, and the lateness must not be negative")
+
     @property
     def window_id(self) -> list[str]:
         return [*self.streams, "window_start", *self.keys]

@@ -34,7 +34,7 @@ _MIN_BLOCK_ROWS = 1_000
 # Cutting a group of fewer rows would take longer than one task takes to sort it.
 _MIN_CUT_ROWS = 50_000
 _MAX_BLOCK_ROWS = 2_000_000
-_BLOCKS_PER_PARTITION = 4
+_BLOCKS_PER_PARTITION = 16
 # Together these bound the sample at about two million numbers, whatever the input's size.
 _MAX_BLOCKS = 65_536
 _SAMPLES_PER_BLOCK = 32

@@ -6,7 +6,7 @@ and shuffles with skew splitting beyond it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mastwatch.functions.alarms import lookup, routing_key
@@ -27,6 +27,13 @@ _ROUTE = ["exchange", "routing_key"]
 _SENSOR_CHANNELS = {HUMIDITY_SENSOR: HUMIDITY_CHANNEL, GRID_SENSOR: GRID.channel, BATTERY_SENSOR: BATTERY.channel}
 
 
+def standard_bindings(spark: SparkSession, exchange: str) -> DataFrame:
+    """The bindings that feed the three standard jobs."""
+    keys = {EQUIPMENT.channel: EQUIPMENT_FAILED, GRID.channel: GRID_SENSOR, BATTERY.channel: BATTERY_SENSOR}
+    rows = ", ".join(f"('{channel}', '{key}')" for channel, key in keys.items())
+    return spark.sql(f"SELECT ? AS exchange, * FROM VALUES {rows} AS bindings(channel, routing_key)", [exchange])
+
+
 def route(alarms: DataFrame, bindings: DataFrame) -> DataFrame:
     """Each alarm once per distinct ``channel`` bound to its exchange and ``routing_key``.
 
@@ -66,6 +73,6 @@ def plan_channels(alarms: DataFrame, own_channels: int = 3) -> DataFrame:
 
 def plan_bindings(plan: DataFrame, exchange: str) -> DataFrame:
     """A channel plan as bindings for ``route``. Equipment failures always keep their own channel."""
-    sensors = plan.where(f"datapoint_id <> {EQUIPMENT_FAILED}").selectExpr("channel", "string(datapoint_id)")
-    failures = plan.sparkSession.sql(f"SELECT '{EQUIPMENT.channel}', '{EQUIPMENT_FAILED}'")
-    return sensors.union(failures).toDF("channel", "routing_key").select(F.lit(exchange).alias("exchange"), "*")
+    sensors = plan.select(F.lit(exchange), "channel", F.col("datapoint_id").cast("string").alias("routing_key"))
+    is_failures = F.col("routing_key") == str(EQUIPMENT_FAILED)
+    return standard_bindings(plan.sparkSession, exchange).where(is_failures).union(sensors.where(~is_failures))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from mastwatch.learning import escalation, forecast, limits, profiles, risk
 from mastwatch.session import materialize, work_folder
-from mastwatch.sources.files import save_table
+from mastwatch.sources.files import next_version, save_table
 from mastwatch.sources.tables import ALARMS, STORED_RESULTS
 
 # By default, alarms from this moment on are held out: models are judged on them, not trained.
@@ -28,7 +28,8 @@ def failure_risk_model(
     hours = materialize(risk.station_hours(ALARMS.read(spark, data_dir)))
     hours = hours.withColumn("is_test", F.col("hour_start") >= holdout)
     model = risk.train(hours.where("NOT is_test"))
-    model.write().overwrite().save(f"{output or work_folder(spark)}/risk-model")
+    folder = f"{output or work_folder(spark)}/risk-model"
+    model.save(f"{folder}/{next_version(spark, folder)}")
     return risk.score(hours, model)
 
 

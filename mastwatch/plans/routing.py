@@ -3,15 +3,40 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from mastwatch.model import DEFAULT_EXCHANGE
+from mastwatch.functions import alarms
+from mastwatch.model import DEFAULT_EXCHANGE, EQUIPMENT
 from mastwatch.operators import routing
 from mastwatch.session import work_folder
 from mastwatch.sources.files import save_table
-from mastwatch.sources.tables import ALARMS, BINDINGS
+from mastwatch.sources.messages import alarm_message
+from mastwatch.sources.tables import ALARM_MESSAGES, ALARMS, BINDINGS
+from mastwatch.streaming.loading import ForwardJob
 from mastwatch.streaming.tenants import RoutedSinkJob
 
 
+def message_source(
+    spark: SparkSession, data_dir: str, output: str | None = None, channel: str = EQUIPMENT.channel
+) -> DataFrame:
+    """One named channel, consumed as text from the shared message log into a channel of its own."""
+    consumed = ALARM_MESSAGES.stream(spark, data_dir).where(F.col("channel") == channel)
+    return ForwardJob(spark, output or work_folder(spark), channel).run(consumed)
+
+
+def message_sink(
+    spark: SparkSession, data_dir: str, output: str | None = None, channel: str = "all.alarms"
+) -> DataFrame:
+    """A named channel, created if it was missing, after the alarm stream has been published to it as JSON."""
+    encoded = ALARMS.stream(spark, data_dir).select("seq", alarm_message().alias("body"))
+    return ForwardJob(spark, output or work_folder(spark), channel).run(encoded)
+
+
+def routing_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The key under which each alarm is sent to its exchange, whether or not anything is bound to it."""
+    return ALARMS.read(spark, data_dir).select("seq", "exchange", alarms.routing_key().alias("routing_key"))
+
+
 def route_dispatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each alarm with every channel that it is delivered to. ``unrouted_alarms`` has the rest."""
     routed = routing.route(ALARMS.read(spark, data_dir), BINDINGS.read(spark, data_dir))

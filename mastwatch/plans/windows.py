@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 from mastwatch.functions.alarms import is_finite
 from mastwatch.functions.times import floor_time
-from mastwatch.model import DELTA_THRESHOLD, KEY, WINDOW
+from mastwatch.model import DELTA_THRESHOLD, KEY, RESULT_COLUMNS, WINDOW
 from mastwatch.operators.aggregates import VALUE_SUM
 from mastwatch.operators.anchors import delta_firings, delta_steps
 from mastwatch.operators.event_time import untimed
 from mastwatch.operators.watermarks import Bounded, LastN, RollingMin
-from mastwatch.operators.windows import tumbling
-from mastwatch.reports.lateness import arrival_status, firing_log
+from mastwatch.operators.windows import tumbling, with_window_end
+from mastwatch.reports.lateness import arrival_status, counted_alarms, firing_log
 from mastwatch.session import work_folder
 from mastwatch.sources.files import save_table
 from mastwatch.sources.tables import ALARMS
@@ -24,6 +24,22 @@ from mastwatch.streaming.counting import bounded_sum_job
 from mastwatch.streaming.tables import IngestionTimeJob, LiveCountJob
 
 
+def tumbling_event_time(spark: SparkSession, data_dir: str, size: timedelta = WINDOW) -> DataFrame:
+    """The event-time window of each timed alarm, for tracing a count back to its alarms."""
+    timed = ALARMS.read(spark, data_dir).where("event_time IS NOT NULL")
+    return with_window_end(timed.select("seq", floor_time("event_time", size).alias("window_start"), *KEY), size)
+
+
+def tumbling_processing_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alarms per key in 10-minute windows of their arrival, rebuilt in batch; untimed alarms count too."""
+    return tumbling(ALARMS.read(spark, data_dir), time="received_at")
+
+
+def window_result(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The complete result rows of the three counting jobs, computed in batch, where nothing is late."""
+    return tumbling(counted_alarms(ALARMS.read(spark, data_dir)), keys=["kind", *KEY]).select(*RESULT_COLUMNS)
+
+
 def window_count(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Alarms per key in 10-minute windows, with no lateness cut; alarms without a time are quarantined."""
     alarms = ALARMS.read(spark, data_dir)

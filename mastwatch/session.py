@@ -50,9 +50,14 @@ def work_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/mastwatch-{uuid.uuid4().hex}"
 
 
+def _through_table(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Cut the lineage of ``rows`` with a table in the shared folder, which outlives any executor."""
-    return files.save_table(rows, work_folder(rows.sparkSession))
+    return _through_table(rows.sparkSession, rows, work_folder(rows.sparkSession))
 
 
 class Scratch:
@@ -72,8 +77,7 @@ class Scratch:
         """Like ``materialize``, for a table that is not needed after the block."""
         path = work_folder(self._spark)
         self._written.append(path)
-        rows.write.parquet(path)
-        return self._spark.read.schema(rows.schema).parquet(path)
+        return _through_table(self._spark, rows, path)
 
     def __enter__(self) -> Scratch:
         return self

@@ -21,6 +21,12 @@ def read_messages(spark: SparkSession, folder: str, headers: str = "") -> DataFr
     return files.read_appended(spark, folder, ", ".join(filter(None, [ALARM_MESSAGES.schema, headers])))
 
 
+def numbered_after(new: DataFrame, published: DataFrame) -> DataFrame:
+    """Give ``new`` messages a ``seq`` in their present order, above that of every ``published`` one."""
+    last = published.agg(F.max("seq")).first()[0] if published.inputFiles() else None
+    return new.withColumn("seq", F.monotonically_increasing_id() + (last or 0) + 1)
+
+
 def publish_routed(messages: DataFrame, root: str, delivery: str) -> None:
     """Append each message to the channel that its ``channel`` column names, creating missing ones."""
     files.write_once_by(messages.withColumn("received_at", F.current_timestamp()), root, ["channel"], delivery)

@@ -1,4 +1,8 @@
-"""Folders on whatever file system the cluster uses, and writes that are safe to repeat."""
+"""Folders on whatever file system the cluster uses, and writes that are safe to repeat.
+
+Nothing here overwrites. Output is written to a hidden staging folder and then renamed, so a reader
+sees all of it or none, and a run that fails leaves earlier output as it was.
+"""
 
 from __future__ import annotations
 
@@ -10,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+_VERSION = "version-"
+
 
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -62,40 +68,37 @@ def _staging_folder(parent: str) -> str:
 
 
 def _reveal(spark: SparkSession, staged: str, path: str) -> None:
-    """Give a finished staging folder its final name, so that readers see all of it at once."""
     system, location = _locate(spark, path)
-    if system.exists(location):
-        return
     system.mkdirs(location.getParent())
-    if not system.rename(_locate(spark, staged)[1], location):
+    if system.exists(location) or not system.rename(_locate(spark, staged)[1], location):
         raise OSError(f"Cannot publish {staged} as {path}")
 
 
-def write_once(rows: DataFrame, folder: str, name: str) -> bool:
+def write_once(rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> bool:
     """Write ``rows`` to ``folder/name`` unless an earlier attempt did; say whether this one wrote.
 
-    The folder appears whole or not at all, so a replayed micro-batch neither doubles nor
-    replaces what a consumer may have read already.
+    So a replayed micro-batch neither doubles nor replaces what a consumer may have read already.
     """
     spark = rows.sparkSession
     if exists(spark, f"{folder}/{name}"):
         return False
     staged = _staging_folder(folder)
-    rows.write.parquet(staged)
+    rows.write.parquet(staged, partitionBy=list(partition_by))
     _reveal(spark, staged, f"{folder}/{name}")
     return True
 
 
 def write_once_by(rows: DataFrame, folder: str, columns: Sequence[str], name: str) -> None:
-    """``write_once`` into a ``subfolder`` per value of the text ``columns``, in one pass over ``rows``."""
+    """``write_once`` into a ``subfolder`` per value of the ``columns``, which are not null, in one pass."""
     spark, staged = rows.sparkSession, _staging_folder(folder)
-    address = F.concat_ws("-", F.lit("x"), *(F.hex(column) for column in columns))
+    address = F.concat_ws("-", F.lit("x"), *(F.hex(F.col(column).cast("string")) for column in columns))
     rows.withColumn("to", address).write.partitionBy("to").parquet(staged)
     for written in names_in(spark, staged, "to="):
         destination = folder
-        for column, value in zip(columns, written.split("-")[1:]):
+        for column, value in zip(columns, written.split("-")[1:], strict=True):
             destination = subfolder(destination, column, bytes.fromhex(value).decode())
-        _reveal(spark, f"{staged}/{written}", f"{destination}/{name}")
+        if not exists(spark, f"{destination}/{name}"):
+            _reveal(spark, f"{staged}/{written}", f"{destination}/{name}")
     remove(spark, staged)
 
 
@@ -104,7 +107,32 @@ def read_appended(spark: SparkSession, folder: str, schema: StructType | str) ->
     return spark.read.schema(schema).parquet(*([folder] if exists(spark, folder) else []), recursiveFileLookup=True)
 
 
-def save_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write ``rows`` as the whole content of a Parquet table and read the table back."""
-    rows.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+def version_name(version: int) -> str:
+    return f"{_VERSION}{version:09d}"
+
+
+def versions(spark: SparkSession, table: str) -> list[int]:
+    """The numbers of a table's versions, from the oldest."""
+    return sorted(int(name.removeprefix(_VERSION)) for name in names_in(spark, table, _VERSION))
+
+
+def next_version(spark: SparkSession, table: str) -> str:
+    return version_name(max(versions(spark, table), default=0) + 1)
+
+
+def current_path(spark: SparkSession, table: str) -> str:
+    """The newest version of a table, or ``table`` itself if it is a plain file or folder."""
+    found = versions(spark, table)
+    return f"{table}/{version_name(found[-1])}" if found else table
+
+
+def save_table(rows: DataFrame, table: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Replace a table's content by ``rows``, as its next version, and read the table back."""
+    spark, version = rows.sparkSession, next_version(rows.sparkSession, table)
+    write_once(rows, table, version, partition_by)
+    return spark.read.schema(rows.schema).parquet(f"{table}/{version}")
+
+
+def read_table(spark: SparkSession, table: str) -> DataFrame:
+    """The content that ``save_table`` last gave a table."""
+    return spark.read.parquet(current_path(spark, table))

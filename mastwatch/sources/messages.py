@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import cache, reduce
-from operator import and_
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mastwatch.functions import text
 from mastwatch.functions.alarms import is_finite, lookup
-from mastwatch.model import ALARM_FIELDS, KINDS
+from mastwatch.model import ALARM_FIELDS, KEY, KINDS
+from mastwatch.sources.json_objects import Member, ObjectReader
 
 OK = "ok"
 MALFORMED = "malformed"
@@ -26,67 +26,14 @@ RESULT_FIELDS = {
     "alarm_id": ("alarmId", "int"),
 }
 
-# Values as canonical messages spell them, short enough that they always fit their type.
-_CANONICAL_VALUES = {
-    "bigint": "[1-9][0-9]{0,17}+",
-    "int": "[1-9][0-9]{0,8}+",
-    "double": r"-?(?:[1-9][0-9]{0,8}+|0)\.[0-9]{1,20}+",
-    "boolean": "true|false",
-    "timestamp": f'"{text.LOCAL_TIME} UTC"',
-}
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
 _CANONICAL_JSON = {"timeZone": "UTC", "timestampFormat": text.TIME_PATTERN, "ignoreNullFields": "false"}
 
-
-def _once(value: Column) -> Column:
-    """``value`` as a one-row generator, so that later filters use it instead of computing it again."""
-    return F.explode(F.array(value))
-
-
-def _with_fields(messages: DataFrame, names: Sequence[str], only_if: str = "true") -> DataFrame:
-    """Add ``raw``: the text of the named fields, or null unless ``body`` is exactly one JSON object.
-
-    ``from_json`` ignores whatever follows the first value. So the body is parsed as the first item
-    of a list whose second and last item must be the body's own hash, which it cannot contain.
-    """
-    fields = ", ".join(f"{name} string" for name in names)
-    sealed = F.when(F.expr(only_if), F.expr("""concat('{"items":[', body, ',{"_seal":"', xxhash64(body), '"}]}')"""))
-    parsed = F.from_json(sealed, f"items array<struct<{fields}, _seal string>>, broken string", _STRICT_JSON)
-    whole = "json.broken IS NULL AND size(json.items) = 2 AND get(json.items, 1)._seal = string(xxhash64(body))"
-    return messages.select("*", _once(parsed).alias("json")).selectExpr("*", f"if({whole}, json.items[0], NULL) AS raw")
-
-
-@cache
-def _canonical_alarm_reader() -> tuple[Column, Column]:
-    """Nearly all messages are canonical, and those are read several times faster by cutting them at commas.
-
-    Returns the pieces of a ``body`` that has exactly that layout, and the values in those ``pieces``.
-    """
-    patterns, values = [], []
-    for index, field in enumerate(ALARM_FIELDS):
-        patterns.append(f'"{field.json}":(?:{_CANONICAL_VALUES[field.type]})')
-        piece, start = F.col("pieces")[index], len(f'"{field.json}":') + (index == 0) + 1
-        if field.type == "timestamp":
-            value = F.timestamp_seconds(text.utc_seconds(F.substring(piece, start + 1, 19)))
-        elif field.type == "boolean":
-            value = piece.contains("true")
-        else:
-            value = F.substr(piece, F.lit(start)).cast(field.type)
-        values.append(value.alias(field.column))
-    is_canonical = F.col("body").rlike(r"\A\{" + ",".join(patterns) + r"\}\z")
-    return _once(F.when(is_canonical, F.split("body", ","))), _once(F.struct(*values))
-
-
-@cache
-def _alarm_decoder() -> tuple[Column, Column, list[Column]]:
-    raw = {field: F.col(f"raw.{field.json}") for field in ALARM_FIELDS}
-    raw[ALARM_FIELDS[-1]] = F.coalesce("raw.active", "raw.isActive")
-    typed = F.struct(*(text.parse(cell, field.type).alias(field.column) for field, cell in raw.items()))
-    good = (cell.isNull() | F.isnotnull(f"typed.{field.column}") for field, cell in raw.items())
-    alarm = F.when(F.isnotnull("canonical.event_time"), F.col("canonical")).when(reduce(and_, good), F.col("typed"))
-    status = F.when(F.isnull("alarm"), MALFORMED).when(F.isnull("alarm.event_time"), MISSING_TIME).otherwise(OK)
-    values = [F.when(F.isnotnull("alarm"), text.or_default(f"alarm.{f.column}", f.type)).alias(f.column) for f in ALARM_FIELDS]
-    return _once(F.when(F.isnotnull("raw"), typed)), _once(alarm), [status.alias("status"), *values]
+# Some senders give the flag the name that it has in CSV files.
+_ALARM = ObjectReader([Member(f.column, f.type, (f.json, f.csv) if f.type == "boolean" else (f.json,)) for f in ALARM_FIELDS])
+_RESULT = ObjectReader([
+    *(Member(column, type_, (name,)) for column, (name, type_) in RESULT_FIELDS.items()),
+    Member("alarm_count", "bigint", tuple(kind.count_field for kind in KINDS)),
+])
 
 
 def decode_alarms(messages: DataFrame) -> DataFrame:
@@ -95,27 +42,10 @@ def decode_alarms(messages: DataFrame) -> DataFrame:
     Values may be quoted, unknown fields are ignored, and absent ones mean 0, false or no time.
     ``status`` is ``ok``, ``missing_time`` or ``malformed``; a malformed message has only nulls.
     """
-    (pieces, canonical), (typed, alarm, decoded) = _canonical_alarm_reader(), _alarm_decoder()
-    tried = messages.withColumn("pieces", pieces).withColumn("canonical", canonical)
-    return (
-        _with_fields(tried, [*(field.json for field in ALARM_FIELDS), "isActive"], "canonical.event_time IS NULL")
-        .withColumn("typed", typed)
-        .withColumn("alarm", alarm)
-        .select(*messages.columns, *decoded)
-    )
-
-
-@cache
-def _result_decoder() -> tuple[Column, Column]:
-    counts = {kind.name: F.col(f"raw.{kind.count_field}") for kind in KINDS}
-    typed = F.struct(
-        F.coalesce(*(F.when(count.isNotNull(), name) for name, count in counts.items())).alias("kind"),
-        *(text.parse(F.col(f"raw.{name}"), type_).alias(column) for column, (name, type_) in RESULT_FIELDS.items()),
-        text.parse(F.coalesce(*counts.values()), "bigint").alias("alarm_count"),
-    )
-    one_count = sum(count.isNotNull().cast("int") for count in counts.values()) == 1
-    complete = reduce(and_, (F.isnotnull(f"typed.{column}") for column in (*RESULT_FIELDS, "alarm_count")), one_count)
-    return _once(typed), F.when(complete, OK).otherwise(MALFORMED)
+    well_formed = F.isnotnull("record")
+    status = F.when(F.isnotnull("record.event_time"), OK).when(well_formed, MISSING_TIME).otherwise(MALFORMED)
+    values = (F.when(well_formed, text.or_default(f"record.{f.column}", f.type)).alias(f.column) for f in ALARM_FIELDS)
+    return _ALARM.read(messages).select(*messages.columns, status.alias("status"), *values)
 
 
 def decode_results(messages: DataFrame) -> DataFrame:
@@ -123,10 +53,11 @@ def decode_results(messages: DataFrame) -> DataFrame:
 
     A result is ``ok`` if it has its window, its key and exactly one count, otherwise ``malformed``.
     """
-    typed, status = _result_decoder()
-    names = [*(name for name, _ in RESULT_FIELDS.values()), *(kind.count_field for kind in KINDS)]
-    with_values = _with_fields(messages, names).withColumn("typed", typed)
-    return with_values.select(*messages.columns, status.alias("status"), "typed.*")
+    kind = lookup("record.alarm_count_names", {each.count_field: each.name for each in KINDS})
+    values = [f"record.{column}" for column in (*RESULT_FIELDS, "alarm_count")]
+    complete = kind.isNotNull() & F.expr(" AND ".join(f"{value} IS NOT NULL" for value in values))
+    status = F.when(complete, OK).otherwise(MALFORMED)
+    return _RESULT.read(messages).select(*messages.columns, status.alias("status"), kind.alias("kind"), *values)
 
 
 def accepted(decoded: DataFrame, statuses: Sequence[str] = (OK,)) -> DataFrame:
@@ -174,5 +105,4 @@ def window_message(keys: Sequence[str], measures: Mapping[str, str]) -> Column:
 @cache
 def result_message() -> Column:
     """The canonical message of a standard result, with the count named by ``kind``; null for other kinds."""
-    keys = list(RESULT_FIELDS)[2:]
-    return lookup("kind", {kind.name: window_message(keys, {"alarm_count": kind.count_field}) for kind in KINDS})
+    return lookup("kind", {kind.name: window_message(KEY, {"alarm_count": kind.count_field}) for kind in KINDS})

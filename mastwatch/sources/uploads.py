@@ -78,11 +78,21 @@ def folder_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> Dat
     )
 
 
-def line_records(lines: DataFrame) -> DataFrame:
-    """The records among ``folder_lines`` (or one micro-batch of them): all but each file's header."""
+def positioned_lines(lines: DataFrame) -> DataFrame:
+    """Those of ``folder_lines`` (or of one micro-batch of them) that are not blank, with their ``position``."""
     # The low 33 bits number a task's rows in reading order; the rest would only name the task.
     row = F.monotonically_increasing_id().bitwiseAND(2**33 - 1).alias("row")
-    numbered = lines.where(_has_text(F.col("line"))).withColumn("position", F.struct("split_start", row))
+    return lines.where(_has_text(F.col("line"))).withColumn("position", F.struct("split_start", row))
+
+
+def in_landing_order(lines: DataFrame) -> DataFrame:
+    """Lines or records by when their files landed, then by their place in the file."""
+    return lines.orderBy("modified_at", "file_id", "position")
+
+
+def line_records(lines: DataFrame) -> DataFrame:
+    """The records among ``folder_lines``: all lines but each file's header."""
+    numbered = positioned_lines(lines)
     headers = (
         numbered.groupBy("file_id")
         .agg(F.min("position").alias("header_position"), F.min_by("line", "position").alias("header"))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mastwatch.functions.alarms import lookup
-from mastwatch.model import KEY, KINDS, LATE_CHANNEL, RESULT_CHANNEL, Kind
+from mastwatch.model import ALARM_COLUMNS, KEY, KINDS, LATE_CHANNEL, RESULT_CHANNEL, Kind
 from mastwatch.operators.aggregates import ALARM_COUNT, NEWEST_SEQ, VALUE_SUM, merger
 from mastwatch.operators.firings import Windowing, final_results
 from mastwatch.operators.versions import first_arrivals
@@ -77,23 +77,36 @@ class PublishingJob(WindowJob):
 
 
 class CountingJob(PublishingJob):
-    """A ``PublishingJob`` that reads alarm messages from a channel and quarantines the unusable ones."""
+    """A ``PublishingJob`` that reads alarm messages from the channel ``source``.
 
-    def __init__(self, spark: SparkSession, output: str, source: str, spec: Windowing, name: str | None = None, **options):
-        super().__init__(spark, output, spec, name or source, **options)
-        self.source = source
+    Malformed and untimed messages are quarantined. With ``strict`` the first one fails the job.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        output: str,
+        source: str,
+        spec: Windowing,
+        name: str | None = None,
+        strict: bool = False,
+        **publishing,
+    ):
+        super().__init__(spark, output, spec, name or source, **publishing)
+        self.source, self.strict = source, strict
 
     @classmethod
     def standard(cls, spark: SparkSession, output: str, kind: Kind, **options):
         """The standard job of a kind: alarms per sensor, station and alarm in 10-minute windows."""
-        spec = Windowing(LastN(kind.watermark_events), streams=("channel",))
+        spec = Windowing(LastN(kind.watermark_events))
         return cls(spark, output, kind.channel, spec, fields={"alarm_count": kind.count_field}, **options)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return decode_channels(stream, [self.source])
+        decoded = decode_channels(stream, [self.source])
+        return messages.fail_on_rejected(decoded) if self.strict else decoded
 
     def usable(self, batch: DataFrame) -> DataFrame:
-        return messages.accepted(batch).drop("message_id", "received_at")
+        return messages.accepted(batch).select("seq", *ALARM_COLUMNS)
 
     def set_aside(self, batch: DataFrame, batch_id: int) -> None:
         self.quarantine(messages.rejected(batch), batch_id)
@@ -136,7 +149,7 @@ class ProcessingTimeJob(MicroBatchJob):
     def process(self, batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
         batch = scratch.cache(batch)
         alarms = messages.accepted(batch, self._WELL_FORMED)
-        new = tumbling(alarms, [ALARM_COUNT, NEWEST_SEQ], ["channel", *KEY], time="clock")
+        new = scratch.cache(tumbling(alarms, [ALARM_COUNT, NEWEST_SEQ], ["channel", *KEY], time="clock"))
         totals = self._add_up(new.unionByName(self.counts.lookup(new.select(*_CHANNEL_WINDOW), before=batch_id)))
         results = totals.withColumn("kind", lookup("channel", {kind.channel: kind.name for kind in self.kinds}))
         encoded = results.select("seq", messages.result_message().alias("body"))

@@ -1,8 +1,8 @@
-"""Streams that load raw input into durable tables."""
+"""Streams that load raw input into durable tables and channels."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -13,6 +13,20 @@ from mastwatch.sources.tables import ALARM_MESSAGES, ALARM_SCHEMA
 from mastwatch.streaming.job import MicroBatchJob, StreamJob
 
 
+class ForwardJob(MicroBatchJob):
+    """Publishes a stream of ``seq`` and ``body`` to a named channel, each message once."""
+
+    def __init__(self, spark: SparkSession, output: str, channel: str):
+        super().__init__(spark, output, f"to-{channel}")
+        self.target = self.channel(channel)
+
+    def process(self, batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
+        self.target.publish(batch, self.delivery(batch_id))
+
+    def result(self) -> DataFrame:
+        return self.target.read().select("seq", "channel", "body")
+
+
 class ArchiveJob(StreamJob):
     """Keeps every message exactly as it was consumed, in a folder per channel and day, for replay."""
 

@@ -13,8 +13,6 @@ from pyspark.sql.types import StructType
 from mastwatch.functions.times import HOUR, utc_day
 from mastwatch.sources import files
 
-_PREFIX = "version-"
-
 
 class _Versions:
     """Numbered folders that are written once. Only folders written by this very object are ever removed."""
@@ -24,17 +22,16 @@ class _Versions:
         self._written: set[int] = set()
 
     def _path(self, version: int) -> str:
-        return f"{self.folder}/{_PREFIX}{version:09d}"
+        return f"{self.folder}/{files.version_name(version)}"
 
     def _versions(self, before: int | None) -> list[int]:
-        found = (int(name.removeprefix(_PREFIX)) for name in files.names_in(self.spark, self.folder, _PREFIX))
-        return sorted(version for version in found if before is None or version < before)
+        return [version for version in files.versions(self.spark, self.folder) if before is None or version < before]
 
     def newest(self, before: int | None = None) -> int | None:
         return max(self._versions(before), default=None)
 
     def _write(self, rows: DataFrame, version: int) -> None:
-        if files.write_once(rows, *self._path(version).rsplit("/", 1)):
+        if files.write_once(rows, self.folder, files.version_name(version)):
             self._written.add(version)
 
     def _discard(self, version: int) -> None:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mastwatch.functions.alarms import breach_side, is_failure, is_grid_reading
-from mastwatch.functions.times import HOUR, floor_time, interval
+from mastwatch.functions.times import DAY, HOUR, floor_time, interval, shift
 from mastwatch.model import KEY, LATENESS, WINDOW
 from mastwatch.operators.aggregates import ALARM_COUNT, Aggregate, as_parts, merger
 from mastwatch.operators.windows import burst_parts, join_bursts, with_window_end
@@ -150,12 +150,14 @@ class LiveCountJob(TableJob):
         self.slack = slack
 
     def prepare(self, stream: DataFrame) -> DataFrame:
+        # Spark's watermark starts at 1970 and would drop anything older, even as the first row.
+        head_start = 2000 * 366 * DAY
         return (
-            stream.select("event_time", *KEY)
+            stream.select(shift("event_time", head_start).alias("event_time"), *KEY)
             .withWatermark("event_time", interval(self.slack))
             .groupBy(F.window("event_time", interval(WINDOW)), *KEY)
             .agg(F.count("*").alias("alarm_count"))
-            .selectExpr("window.start AS window_start", *KEY, "alarm_count")
+            .select(shift("window.start", -head_start).alias("window_start"), *KEY, "alarm_count")
         )
 
     def merge(self, rows: DataFrame) -> DataFrame:

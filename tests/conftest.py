@@ -1,11 +1,14 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from mastwatch.operators.ordered import BLOCK_ROWS_SETTING
 from mastwatch.session import build_session
+from tests.odd_data import odd_rows
+from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -33,3 +36,38 @@ def small_blocks(spark):
     session = spark.newSession()
     session.conf.set(BLOCK_ROWS_SETTING, "7")
     return session
+
+
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("odd"), **odd_rows())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="session")
+def data_sets(spark, small_blocks, sample_dir, odd_dir, empty_dir) -> dict:
+    """Each data folder with the session that it is run in."""
+    return {"sample": (spark, sample_dir), "odd": (small_blocks, odd_dir), "empty": (spark, empty_dir)}
+
+
+@pytest.fixture(scope="module")
+def overlapped():
+    """Runs all selected cases of a parametrised test a few at a time; small Spark jobs mostly wait.
+
+    ``overlapped(request, check)`` returns ``check(**parameters)`` of the requesting case.
+    """
+    futures = {}
+
+    def outcome(request, check):
+        if request.node not in futures:
+            cases = (item for item in request.session.items if item.function is request.function)
+            futures.update((case, pool.submit(check, **case.callspec.params)) for case in cases)
+        return futures[request.node].result()
+
+    pool = ThreadPoolExecutor(4)
+    yield outcome
+    pool.shutdown(cancel_futures=True)

@@ -8,7 +8,7 @@ from math import inf, isfinite, nan
 from random import Random
 
 from mastwatch.model import HUMIDITY_CHANNEL, KINDS
-from tests.support import at, write_tables
+from tests.support import at
 
 HOT_STATION = 7_300_000_001
 EXCHANGES = ["alarms", "alarms", "../b c", "", "Ünï%20"]
@@ -172,7 +172,3 @@ def odd_rows(seed: int = 1) -> dict[str, list[tuple]]:
         "result_messages": _result_messages(random, 150),
     }
     return {name: random.sample(rows, len(rows)) for name, rows in tables.items()}
-
-
-def write_odd_tables(folder, seed: int = 1) -> str:
-    return write_tables(folder, **odd_rows(seed))

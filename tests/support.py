@@ -2,11 +2,8 @@
 
 from __future__ import annotations
 
-import importlib
-import inspect
 import math
-import pkgutil
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from datetime import datetime, timedelta, timezone
 
 import duckdb
@@ -14,7 +11,6 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from mastwatch import plans
 from mastwatch.plans import definitions
 from mastwatch.sources.tables import TABLES
 
@@ -34,14 +30,9 @@ def at(minutes: float) -> datetime:
     return START + timedelta(minutes=minutes)
 
 
-def all_plans() -> dict[str, Callable]:
-    modules = (importlib.import_module(f"{plans.__name__}.{info.name}") for info in pkgutil.iter_modules(plans.__path__))
-    return {
-        name: function
-        for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if not name.startswith("_") and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
-    }
+def alarm(seq, minutes, station=1, sensor=121, code=901, value=190.0, exchange="alarms") -> tuple:
+    """A row of the alarm table."""
+    return seq, exchange, station, sensor, code, None if minutes is None else at(minutes), value, 200.0, True, at(0)
 
 
 def arrow_table(rows: Iterable[Sequence], schema: str) -> pa.Table:
