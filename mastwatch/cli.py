@@ -22,14 +22,37 @@ from mastwatch.plans.catalog import PLANS
 from mastwatch.session import build_session
 from mastwatch.sources import files, uploads
 from mastwatch.sources.channels import Channel, channel_root
-from mastwatch.sources.tables import ALARM_MESSAGES, RESULT_MESSAGES, STORED_RESULTS, Table
-from mastwatch.streaming.counting import CountingJob, ProcessingTimeJob
+from mastwatch.sources.tables import BINDINGS, STORED_RESULTS, Table
+from mastwatch.streaming import alerts, monitoring, tables, tenants
+from mastwatch.streaming.counting import CountingJob, ProcessingTimeJob, RedeliverySafeJob, bounded_sum_job
 from mastwatch.streaming.job import StreamJob, finish_all, run_side_by_side
-from mastwatch.streaming.loading import UploadLoaderJob
-from mastwatch.streaming.results import ResultStoreJob
+from mastwatch.streaming.loading import ArchiveJob, UploadLoaderJob
+from mastwatch.streaming.results import CriticalAlertJob, OnDemandAnalysisJob, ResultStoreJob, ResultTeeJob
 
 _UNITS = {"s": SECOND, "m": MINUTE, "h": HOUR, "d": DAY}
 
+# The jobs of the ``stream`` command, each with the tables that it needs besides its input.
+STREAM_JOBS: dict[str, tuple[Callable[..., StreamJob], Sequence[Table]]] = {
+    "alarm-state": (tables.AlarmStateJob, ()),
+    "archive": (ArchiveJob, ()),
+    "breach-matches": (alerts.BreachMatchJob, ()),
+    "critical-alerts": (CriticalAlertJob, ()),
+    "delta-firings": (alerts.DeltaTriggerJob, ()),
+    "failure-bursts": (tables.FailureBurstJob, ()),
+    "findings": (OnDemandAnalysisJob, (STORED_RESULTS,)),
+    "hourly-breaches": (tables.HourlyBreachJob, ()),
+    "ingestion-time-counts": (tables.IngestionTimeJob, ()),
+    "live-counts": (tables.LiveCountJob, ()),
+    "redelivery-safe-counts": (RedeliverySafeJob, ()),
+    "result-tee": (ResultTeeJob, ()),
+    "routed": (tenants.RoutedSinkJob, (BINDINGS,)),
+    "sensor-health": (monitoring.HealthJob, ()),
+    "sliding-alerts": (alerts.SlidingAlertJob, ()),
+    "tenant-counts": (tenants.TenantCountingJob, (BINDINGS,)),
+    "throughput": (monitoring.ThroughputJob, ()),
+    "window-sums": (bounded_sum_job, ()),
+}
+
 
 def duration(text: str) -> timedelta:
     if not (parts := re.fullmatch(r"(\d+)([smhd])", text)):
@@ -54,10 +77,10 @@ def aggregate(text: str) -> Aggregate:
     return Aggregate(*parts.groups())
 
 
-def _input(spark: SparkSession, options: Namespace, table: Table, channel: str) -> DataFrame:
+def _input(job: StreamJob, options: Namespace, channel: str) -> DataFrame:
     if options.data:
-        return table.stream(spark, options.data)
-    return Channel(spark, channel_root(options.output), channel).stream()
+        return job.input_from(options.data)
+    return Channel(job.spark, channel_root(options.output), channel).stream()
 
 
 def _job_name(options: Namespace, name: str) -> str:
@@ -65,7 +88,7 @@ def _job_name(options: Namespace, name: str) -> str:
     return name if options.checkpointing else f"{name}-{uuid.uuid4().hex[:8]}"
 
 
-def _stream(jobs: Sequence[StreamJob], inputs: Sequence[DataFrame], options: Namespace) -> None:
+def _run_jobs(jobs: Sequence[StreamJob], inputs: Sequence[DataFrame], options: Namespace) -> None:
     run_side_by_side(jobs, inputs, SECOND if options.follow else None)
     if options.flush:
         finish_all(jobs)
@@ -73,7 +96,10 @@ def _stream(jobs: Sequence[StreamJob], inputs: Sequence[DataFrame], options: Nam
 
 def _csv_job_inputs(spark: SparkSession, options: Namespace) -> tuple[DataFrame, DataFrame, str, str]:
     records = uploads.line_records(uploads.folder_lines(spark.read, options.csv))
-    bindings = files.read_table(spark, options.bindings) if options.bindings else standard_bindings(spark, options.exchange)
+    if options.bindings:
+        bindings = files.read_table(spark, options.bindings)
+    else:
+        bindings = standard_bindings(spark, options.exchange)
     return records, bindings, options.output, options.exchange
 
 
@@ -86,7 +112,7 @@ def count(spark: SparkSession, options: Namespace) -> None:
         else ProcessingTimeJob(spark, options.output, [kind], options.clock, _job_name(options, f"{kind.name}-clock"))
         for kind in kinds
     ]
-    _stream(jobs, [_input(spark, options, ALARM_MESSAGES, kind.channel) for kind in kinds], options)
+    _run_jobs(jobs, [_input(job, options, kind.channel) for job, kind in zip(jobs, kinds)], options)
 
 
 def custom(spark: SparkSession, options: Namespace) -> None:
@@ -101,7 +127,7 @@ def custom(spark: SparkSession, options: Namespace) -> None:
     name = _job_name(options, options.name or f"custom-{options.channel}")
     channels = {"result_channel": options.result_channel, "late_channel": options.late_channel}
     job = CountingJob(spark, options.output, options.channel, spec, name, options.strict, **channels)
-    _stream([job], [_input(spark, options, ALARM_MESSAGES, options.channel)], options)
+    _run_jobs([job], [_input(job, options, options.channel)], options)
 
 
 def store_results(spark: SparkSession, options: Namespace) -> None:
@@ -109,12 +135,19 @@ def store_results(spark: SparkSession, options: Namespace) -> None:
     job = ResultStoreJob(spark, options.output)
     if options.data:
         job.load(STORED_RESULTS.read(spark, options.data))
-    _stream([job], [_input(spark, options, RESULT_MESSAGES, RESULT_CHANNEL)], options)
+    _run_jobs([job], [_input(job, options, RESULT_CHANNEL)], options)
+
+
+def stream(spark: SparkSession, options: Namespace) -> None:
+    """Run other streaming jobs side by side on the tables of a data folder, resuming where they stopped."""
+    chosen = (STREAM_JOBS[name] for name in dict.fromkeys(options.jobs))
+    jobs = [new(spark, options.output, *(table.read(spark, options.data) for table in needs)) for new, needs in chosen]
+    _run_jobs(jobs, [job.input_from(options.data) for job in jobs], options)
 
 
 def watch_csv(spark: SparkSession, options: Namespace) -> None:
     """Load each CSV file that lands in a folder once into a typed alarm table."""
-    _stream([UploadLoaderJob(spark, options.output)], [uploads.folder_lines(spark.readStream, options.csv)], options)
+    _run_jobs([UploadLoaderJob(spark, options.output)], [uploads.folder_lines(spark.readStream, options.csv)], options)
 
 
 def publish_csv(spark: SparkSession, options: Namespace) -> None:
@@ -124,7 +157,8 @@ def publish_csv(spark: SparkSession, options: Namespace) -> None:
 
 def publish_json(spark: SparkSession, options: Namespace) -> None:
     """Publish text files with one JSON message per line to a channel."""
-    ingest.publish_lines(uploads.folder_lines(spark.read, options.files), options.output, options.channel, options.delivery)
+    lines = uploads.folder_lines(spark.read, options.files)
+    ingest.publish_lines(lines, options.output, options.channel, options.delivery)
 
 
 def count_csv(spark: SparkSession, options: Namespace) -> None:
@@ -134,7 +168,10 @@ def count_csv(spark: SparkSession, options: Namespace) -> None:
 
 def daily_report(spark: SparkSession, options: Namespace) -> None:
     """Write the daily overview per station."""
-    results = STORED_RESULTS.read(spark, options.data) if options.data else ResultStoreJob(spark, options.output).store.read()
+    if options.data:
+        results = STORED_RESULTS.read(spark, options.data)
+    else:
+        results = ResultStoreJob(spark, options.output).store.read()
     store.write_daily_report(results, options.output, options.first_day, options.last_day)
 
 
@@ -192,6 +229,10 @@ def build_parser() -> ArgumentParser:
     command.add_argument("--result-channel", default="custom.output")
     command.add_argument("--late-channel", default=LATE_CHANNEL)
 
+    command = add(stream, _streaming_options)
+    command.add_argument("jobs", nargs="+", choices=STREAM_JOBS, metavar="job", help=", ".join(STREAM_JOBS))
+    command.add_argument("--data", required=True, help="the folder with the tables")
+
     add(store_results, _streaming_options).add_argument("--data", help="read this folder's result tables instead")
     add(watch_csv, _streaming_options).add_argument("csv", help="the upload folder")
     add(count_csv, _csv_options)

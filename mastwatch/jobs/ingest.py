@@ -55,8 +55,8 @@ def count_uploads(records: DataFrame, bindings: DataFrame, output: str, exchange
     """
     spark = records.sparkSession
     with Scratch(spark) as scratch:
-        alarms = scratch.cache(uploads.typed_records(uploads.raw_cells(records)).withColumn("exchange", F.lit(exchange)))
-        routed = route(alarms, bindings)
+        alarms = scratch.cache(uploads.typed_records(uploads.raw_cells(records)))
+        routed = route(alarms.withColumn("exchange", F.lit(exchange)), bindings)
         counted = routed.where(F.col("channel").isin([kind.channel for kind in KINDS]))
         counts, *_ = run_together(
             spark,

@@ -30,7 +30,9 @@ def _midnight(day: date) -> datetime:
     return datetime.combine(day, time(), timezone.utc)
 
 
-def write_daily_report(results: DataFrame, output: str, first: date | None = None, last: date | None = None) -> DataFrame:
+def write_daily_report(
+    results: DataFrame, output: str, first: date | None = None, last: date | None = None
+) -> DataFrame:
     """Write the overview of the days from ``first`` to ``last``, a folder per day, and return all days so far.
 
     A run replaces the days that it writes and leaves the others.

@@ -14,30 +14,32 @@ from mastwatch.functions.times import HOUR, shift
 from mastwatch.model import EQUIPMENT_FAILED
 from mastwatch.operators.ordered import ordered
 
+_COUNTS = ("steps", "failed", "moves")
+_CHANCES = "station_id bigint, datapoint_id int, step_count bigint, direct_share double, failure_chance double"
+
 
 def transitions(alarms: DataFrame, patience: timedelta = HOUR) -> DataFrame:
-    """Per station and sensor, how often its active alarms were followed by what.
+    """Per station and ``sensor``, how often its active alarms were followed by what.
 
-    A row with a ``next_sensor`` counts the ``moves`` to it. The row without one counts all the
-    sensor's ``steps`` and those that ``failed``. The remaining steps were followed by quiet:
-    nothing for longer than ``patience``.
+    ``moves`` counts the steps to the sensor ``target``. The row whose target is the sensor itself
+    also counts all its ``steps`` and those that ``failed``. The remaining steps were followed by
+    quiet: nothing for longer than ``patience``.
     """
-    active = alarms.where("is_active AND event_time IS NOT NULL").selectExpr(
-        "station_id", "event_time", "seq", f"struct(event_time, datapoint_id, alarm_id = {EQUIPMENT_FAILED} AS failed) AS this"
-    )
-    pairs = ordered(active, ["station_id"], ["event_time", "seq"]).last_before("this", "last")
-    follows = ~F.col("last.failed") & (F.col("event_time") <= shift("last.event_time", patience))
-    # Each alarm starts a step of its own and may end the step of the alarm before it.
+    this = f"struct(event_time AS time, if(alarm_id = {EQUIPMENT_FAILED}, NULL, datapoint_id) AS sensor) AS this"
+    active = alarms.where("is_active AND event_time IS NOT NULL").selectExpr("station_id", "event_time", "seq", this)
+    # An alarm starts a step of its own, and ends the step of the alarm before it. A failure has no sensor.
     facts = F.expr("""stack(2,
-        if(this.failed, NULL, this.datapoint_id), int(NULL), 1, 0, 0,
-        if(follows, last.datapoint_id, NULL), if(this.failed, NULL, this.datapoint_id), 0, int(this.failed), int(NOT this.failed)
-    ) AS (datapoint_id, next_sensor, steps, failed, moves)""")
+        this.sensor, this.sensor, 1, 0, 0,
+        source, coalesce(this.sensor, source), 0, int(this.sensor IS NULL), int(this.sensor IS NOT NULL)
+    ) AS (sensor, target, steps, failed, moves)""")
     return (
-        pairs.withColumn("follows", follows)
+        ordered(active, ["station_id"], ["event_time", "seq"])
+        .last_before("this", "last")
+        .withColumn("source", F.when(F.col("event_time") <= shift("last.time", patience), F.col("last.sensor")))
         .select("station_id", facts)
-        .where("datapoint_id IS NOT NULL")
-        .groupBy("station_id", "datapoint_id", "next_sensor")
-        .agg(*(F.sum(name).alias(name) for name in ("steps", "failed", "moves")))
+        .where("sensor IS NOT NULL")
+        .groupBy("station_id", "sensor", "target")
+        .agg(*(F.sum(name).alias(name) for name in _COUNTS))
     )
 
 
@@ -56,17 +58,17 @@ def failure_chances(alarms: DataFrame, patience: timedelta = HOUR) -> DataFrame:
                 sensors, source = np.unique(sources, return_inverse=True)
                 totals, failures = np.bincount(source, steps), np.bincount(source, failed)
                 system = np.diag(totals)
-                np.subtract.at(system, (source, np.searchsorted(sensors, targets)), moves)
+                system[source, np.searchsorted(sensors, targets)] -= moves
                 direct = failures / totals
                 chances = np.clip(np.linalg.solve(system, failures), direct, 1.0)
                 rows += zip([station] * len(sensors), sensors, totals.astype("int64"), direct, chances)
-            yield pd.DataFrame(rows, columns=["station_id", "datapoint_id", "step_count", "direct_share", "failure_chance"])
+            yield pd.DataFrame(rows)
 
-    counts = F.expr("collect_list(struct(datapoint_id, coalesce(next_sensor, datapoint_id) AS target, steps, failed, moves))")
+    fields = ("sensor", "target", *_COUNTS)
     return (
         transitions(alarms, patience)
         .groupBy("station_id")
-        .agg(F.sort_array(counts).alias("counts"))
-        .select("station_id", *(f"counts.{name}" for name in ("datapoint_id", "target", "steps", "failed", "moves")))
-        .mapInPandas(solve, "station_id bigint, datapoint_id int, step_count bigint, direct_share double, failure_chance double")
+        .agg(F.collect_list(F.struct(*fields)).alias("counts"))
+        .select("station_id", *(f"counts.{name}" for name in fields))
+        .mapInPandas(solve, _CHANCES)
     )

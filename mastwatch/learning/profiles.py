@@ -11,6 +11,9 @@ from mastwatch.model import HUMIDITY_SENSOR, KINDS
 CATEGORIES = (*(each.name for each in KINDS), "humidity", "other")
 SHARES = tuple(f"{category}_share" for category in CATEGORIES)
 
+# Squared distances below this are floating-point noise.
+_SAME_POINT = 1e-24
+
 Centres = list[list[float]]
 
 
@@ -50,16 +53,19 @@ def fit_centres(mix: DataFrame, settled: float = 0.99, max_passes: int = 100) ->
             return []
         if previous and sum(row.stayed for row in clusters) >= settled * sum(row.stations for row in clusters):
             return previous
-        previous, centres = centres, _refill(mix, {row.cluster: list(row[3:]) for row in clusters})
+        previous, centres = centres, _refill(mix, [list(row[3:]) for row in clusters])
     return centres
 
 
-def _refill(mix: DataFrame, centres: dict[int, list[float]]) -> Centres:
-    """Move the centre of each empty cluster to the station that is farthest from all the others."""
-    for empty in sorted(set(range(len(SHARES))) - set(centres)):
-        farthest = F.expr(f"max(struct(array_min({_distances(list(centres.values()))}), {', '.join(SHARES)}))")
-        centres[empty] = list(mix.agg(farthest).first()[0][1:])
-    return [centres[number] for number in sorted(centres)]
+def _refill(mix: DataFrame, centres: Centres) -> Centres:
+    """Replace each emptied cluster by the station farthest from all centres, while there is one apart from them."""
+    while len(centres) < len(SHARES):
+        farthest = F.expr(f"max(struct(array_min({_distances(centres)}), {', '.join(SHARES)}))")
+        distance, *shares = mix.agg(farthest).first()[0]
+        if distance < _SAME_POINT:
+            break
+        centres = [*centres, shares]
+    return centres
 
 
 def cluster_means(clustered: DataFrame) -> DataFrame:

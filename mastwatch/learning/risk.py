@@ -35,7 +35,7 @@ def _features() -> Column:
 
 def train(hours: DataFrame) -> LogisticRegressionModel:
     """Fit a logistic regression. Hours with equal counts and outcome are one weighted example."""
-    examples = hours.groupBy(*COUNTS, F.col("failed_next").cast("double").alias("label")).agg(F.count("*").alias("weight"))
+    examples = hours.groupBy(*COUNTS, F.expr("double(failed_next) AS label")).agg(F.count("*").alias("weight"))
     # A faint example of each outcome keeps the fit defined when the history shows only one, or none.
     faint = hours.sparkSession.range(0, 2, numPartitions=1).selectExpr(*("0L" for _ in COUNTS), "double(id)", "1e-3")
     learner = LogisticRegression(weightCol="weight", regParam=1e-3, maxIter=50, tol=1e-5)

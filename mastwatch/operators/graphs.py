@@ -116,6 +116,6 @@ def connected_components(edges: DataFrame, few_edges: int = 100_000) -> DataFram
         later = labels.toDF("leader", "last_leader")
         labels = leaders.join(later, "leader", "left").selectExpr("node", "coalesce(last_leader, leader) AS leader")
     labels = materialize(labels)
-    # Stored, so that Spark knows its size and can broadcast it or split a giant component's rows.
-    groups = materialize(labels.groupBy("leader").agg(F.expr("min(node) AS group_id"), F.expr("count(*) AS group_size")))
-    return labels.join(groups, "leader").drop("leader")
+    groups = labels.groupBy("leader").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"))
+    # Both sides are stored, so that Spark knows their sizes and can split a giant component's rows.
+    return labels.join(materialize(groups), "leader").drop("leader")

@@ -115,8 +115,8 @@ class LastN(Watermark):
         # A repeat of a remembered time also proposes, so a time's last arrival matters as well as
         # its first. The very first row matters because nothing holds its proposal back.
         latest_first = Window.partitionBy(*blocks.block_id).orderBy(F.desc("event_time"))
-        ranked = blocks.rows.select(*blocks.block_id, "event_time", "seq", F.dense_rank().over(latest_first).alias("place"))
-        latest = ranked.where(f"place <= {max(self._sizes)}").drop("place")
+        ranked = blocks.rows.withColumn("place", F.dense_rank().over(latest_first))
+        latest = ranked.where(f"place <= {max(self._sizes)}").select(*blocks.block_id, "event_time", "seq")
         first = blocks.rows.groupBy(*blocks.block_id).agg(F.min_by("event_time", "seq"), F.min("seq"))
         return (
             latest.union(first)
@@ -164,7 +164,8 @@ class RollingMin(Watermark):
 
 def _behind(rows: DataFrame, states: DataFrame | None, streams: Sequence[str], block: str) -> DataFrame:
     """``rows`` and, carried into ``block``, rows that put a scan into the given states."""
-    rows = rows.selectExpr("*", "true AS arrived", *([] if "settled" in rows.columns else ["timestamp(NULL) AS settled"]))
+    settled = "settled" if "settled" in rows.columns else "timestamp(NULL)"
+    rows = rows.withColumns({"arrived": F.lit(True), "settled": F.expr(settled)})
     if states is None:
         return rows
     carried = (f"bigint({block}) AS {BLOCK}", "false AS arrived", "watermark AS settled")

@@ -13,7 +13,7 @@ from mastwatch.operators.aggregates import ALARM_COUNT, Aggregate
 from mastwatch.operators.firings import Windowing
 from mastwatch.operators.watermarks import LastN
 from mastwatch.session import work_folder
-from mastwatch.sources.tables import ALARM_MESSAGES, ALARMS, BINDINGS, KEY_SCHEMA, WINDOW_SCHEMA
+from mastwatch.sources.tables import ALARM_MESSAGES, BINDINGS, KEY_SCHEMA, WINDOW_SCHEMA
 from mastwatch.streaming.counting import CountingJob, ProcessingTimeJob, RedeliverySafeJob
 from mastwatch.streaming.job import finish_all, run_side_by_side
 from mastwatch.streaming.replay import Replay
@@ -21,8 +21,8 @@ from mastwatch.streaming.tenants import TenantCountingJob
 
 
 def _count(spark: SparkSession, data_dir: str, output: str | None, kind: Kind) -> DataFrame:
-    job = CountingJob.standard(spark, output or work_folder(spark), kind)
-    job.drain(ALARM_MESSAGES.stream(spark, data_dir))
+    job = CountingJob.standard(spark, output, kind)
+    job.drain(job.input_from(data_dir))
     job.finish()
     return job.published()
 
@@ -62,12 +62,12 @@ def late_events(spark: SparkSession, data_dir: str, output: str | None = None) -
     return late.selectExpr("seq", "job AS channel", "watermark", "body AS message")
 
 
-def checkpoint_resume(spark: SparkSession, data_dir: str, output: str | None = None, stops: int = 1) -> DataFrame:
+def checkpoint_resume(spark: SparkSession, data_dir: str, stops: int = 1) -> DataFrame:
     """A restart drill: the counting jobs stop part-way through the log, and new ones resume from the checkpoints.
 
     Returns per window how many ``results`` reached the result channel, and the final count.
     """
-    output = output or work_folder(spark)
+    output = work_folder(spark)
     log = ALARM_MESSAGES.read(spark, data_dir).where(F.col("channel").isin([kind.channel for kind in KINDS]))
     replay = Replay(log, f"{output}/replay", stops + 1)
     for index in range(len(replay.slices)):
@@ -82,8 +82,7 @@ def checkpoint_resume(spark: SparkSession, data_dir: str, output: str | None = N
 
 def processing_time_count(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The three counts in windows of the job's clock, for which the delivery time stands in."""
-    job = ProcessingTimeJob(spark, output or work_folder(spark), clock="received_at")
-    return job.run(ALARM_MESSAGES.stream(spark, data_dir))
+    return ProcessingTimeJob(spark, output, clock="received_at").run_on(data_dir)
 
 
 def customer_defined_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -96,16 +95,14 @@ def customer_defined_job(spark: SparkSession, data_dir: str, output: str | None
         lateness=timedelta(minutes=30),
     )
     channels = {"result_channel": "humidity.results", "late_channel": "humidity.late"}
-    job = CountingJob(spark, output or work_folder(spark), HUMIDITY_CHANNEL, spec, **channels)
-    return job.run(ALARM_MESSAGES.stream(spark, data_dir))
+    return CountingJob(spark, output, HUMIDITY_CHANNEL, spec, **channels).run_on(data_dir)
 
 
 def redelivery_safe_count(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Window counts in which a message counts once, however often its channel delivers it."""
-    return RedeliverySafeJob(spark, output or work_folder(spark)).run(ALARM_MESSAGES.stream(spark, data_dir))
+    return RedeliverySafeJob(spark, output).run_on(data_dir)
 
 
 def tenant_routing(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Counted and too-late alarms per customer, channel, key and window, with no customer affecting another."""
-    job = TenantCountingJob(spark, output or work_folder(spark), BINDINGS.read(spark, data_dir))
-    return job.run(ALARMS.stream(spark, data_dir))
+    return TenantCountingJob(spark, output, BINDINGS.read(spark, data_dir)).run_on(data_dir)

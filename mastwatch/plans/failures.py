@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from mastwatch.reports import failures
-from mastwatch.session import work_folder
-from mastwatch.sources.tables import ALARM_MESSAGES, ALARMS
+from mastwatch.sources.tables import ALARMS
 from mastwatch.streaming.alerts import SlidingAlertJob
 from mastwatch.streaming.tables import AlarmStateJob, FailureBurstJob
 
@@ -43,14 +42,14 @@ def sliding_alert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_sliding_alert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The alerts sent when the equipment channel exceeds five failures in any sliding ten minutes."""
-    return SlidingAlertJob(spark, output or work_folder(spark)).run(ALARM_MESSAGES.stream(spark, data_dir))
+    return SlidingAlertJob(spark, output).run_on(data_dir)
 
 
 def stream_failure_bursts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each station's streamed failures grouped into bursts, so that one incident is reported once."""
-    return FailureBurstJob(spark, output or work_folder(spark)).run(ALARMS.stream(spark, data_dir))
+    return FailureBurstJob(spark, output).run_on(data_dir)
 
 
 def stream_alarm_state(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The live table of which alarms are on at each station and sensor."""
-    return AlarmStateJob(spark, output or work_folder(spark)).run(ALARMS.stream(spark, data_dir))
+    return AlarmStateJob(spark, output).run_on(data_dir)

@@ -17,22 +17,27 @@ from mastwatch.streaming.loading import ArchiveJob, UploadLoaderJob
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return uploads.table_records(ALARM_FILES.read(spark, data_dir))
+    return uploads.table_records(ALARM_FILES.read(spark, data_dir, to_parse=True))
+
+
+def _cells(records: DataFrame) -> DataFrame:
+    return uploads.raw_cells(records).select("file_id", *ALARM_COLUMNS)
 
 
 def csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw cells of every CSV record, bound by the header of its own file."""
-    return uploads.raw_cells(_records(spark, data_dir)).select("file_id", *ALARM_COLUMNS)
+    return _cells(uploads.table_records(ALARM_FILES.read(spark, data_dir)))
 
 
 def lenient_typing(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every CSV record in a typed alarm table, with defaults in place of empty and bad cells."""
-    return save_table(uploads.typed_records(csv_ingest(spark, data_dir)), f"{output or work_folder(spark)}/typed-alarms")
+    alarms = uploads.typed_records(_cells(_records(spark, data_dir)))
+    return save_table(alarms, f"{output or work_folder(spark)}/typed-alarms")
 
 
 def csv_error_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Empty and bad cells per file and column; the text of each bad cell goes to an error log."""
-    cells = csv_ingest(spark, data_dir)
+    cells = _cells(_records(spark, data_dir))
     save_table(uploads.bad_cells(cells), f"{output or work_folder(spark)}/error-log")
     return uploads.error_counts(cells)
 
@@ -50,18 +55,18 @@ def csv_to_alarm_counts(spark: SparkSession, data_dir: str, output: str | None =
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Records per file and day after each landed file has been loaded once, stamped with its landing time."""
-    return UploadLoaderJob(spark, output or work_folder(spark)).run(ALARM_FILES.stream(spark, data_dir))
+    return UploadLoaderJob(spark, output).run_on(data_dir)
 
 
 def json_decode(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each message's status and values; good alarms go to a typed table and the others to a quarantine."""
-    decoded = decode_log(ALARM_MESSAGES.read(spark, data_dir), output or work_folder(spark))
+    decoded = decode_log(ALARM_MESSAGES.read(spark, data_dir, to_parse=True), output or work_folder(spark))
     return decoded.select("seq", "status", *ALARM_COLUMNS)
 
 
 def poison_message_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per channel, the first message that would stop a job in strict mode."""
-    return poison_report(ALARM_MESSAGES.read(spark, data_dir))
+    return poison_report(ALARM_MESSAGES.read(spark, data_dir, to_parse=True))
 
 
 def json_encode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +79,9 @@ def result_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     return STORED_RESULTS.read(spark, data_dir).select("seq", messages.result_message().alias("message"))
 
 
-def event_time_assign(spark: SparkSession, data_dir: str, output: str | None = None, on_missing: str = "previous") -> DataFrame:
+def event_time_assign(
+    spark: SparkSession, data_dir: str, output: str | None = None, on_missing: str = "previous"
+) -> DataFrame:
     """Each alarm's time, by default filled from the arrival before it; alarms left without one are quarantined."""
     alarms = ALARMS.read(spark, data_dir)
     assigned = assign_event_time(alarms, on_missing)
@@ -90,4 +97,4 @@ def redelivery_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def message_archive(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The archive after every message has been streamed into it, unparsed."""
-    return ArchiveJob(spark, output or work_folder(spark)).run(ALARM_MESSAGES.stream(spark, data_dir))
+    return ArchiveJob(spark, output).run_on(data_dir)

@@ -18,21 +18,22 @@ from mastwatch.streaming.replay import slices
 
 def stream_throughput(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Messages per second on every channel, minute by minute."""
-    return ThroughputJob(spark, output or work_folder(spark)).run(ALARM_MESSAGES.stream(spark, data_dir))
+    return ThroughputJob(spark, output).run_on(data_dir)
 
 
 def stream_health(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Late and dropped alarms per sensor, to find sensors whose alarms go uncounted."""
-    return HealthJob(spark, output or work_folder(spark)).run(ALARMS.stream(spark, data_dir))
+    return HealthJob(spark, output).run_on(data_dir)
 
 
-def live_job_metrics(spark: SparkSession, data_dir: str, output: str | None = None, deliveries: int = 3) -> DataFrame:
+def live_job_metrics(spark: SparkSession, data_dir: str, deliveries: int = 3) -> DataFrame:
     """A load test: the running equipment job's measured rate, backlog and delay, one row per micro-batch.
 
     The logged messages are published to the job's channel as fast as they can be written.
     """
-    job = MeteredCountingJob.standard(spark, output or work_folder(spark), EQUIPMENT)
-    log, channel = ALARM_MESSAGES.read(spark, data_dir).where(F.col("channel") == job.source), job.channel(job.source)
+    job = MeteredCountingJob.standard(spark, work_folder(spark), EQUIPMENT)
+    log = ALARM_MESSAGES.read(spark, data_dir).where(F.col("channel") == job.source)
+    channel = job.channel(job.source)
     query = job.start(channel.stream(), every=timedelta(0))
     try:
         for number, messages in enumerate(slices(log, deliveries)):

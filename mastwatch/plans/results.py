@@ -9,14 +9,13 @@ from mastwatch.model import KEY, RESULT_COLUMNS
 from mastwatch.operators.versions import oldest
 from mastwatch.reports import results
 from mastwatch.session import work_folder
-from mastwatch.sources.tables import ALARMS, RESULT_MESSAGES, STORED_RESULTS
+from mastwatch.sources.tables import ALARMS, STORED_RESULTS
 from mastwatch.streaming.results import CriticalAlertJob, OnDemandAnalysisJob, ResultStoreJob, ResultTeeJob
 
 
 def result_store(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The result store after the result channel has been upserted into the stored results."""
-    job = ResultStoreJob(spark, output or work_folder(spark)).load(STORED_RESULTS.read(spark, data_dir))
-    return job.run(RESULT_MESSAGES.stream(spark, data_dir))
+    return ResultStoreJob(spark, output).load(STORED_RESULTS.read(spark, data_dir)).run_on(data_dir)
 
 
 def result_store_compact(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -27,7 +26,7 @@ def result_store_compact(spark: SparkSession, data_dir: str, output: str | None
 
 def result_tee(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Both outputs after the result stream has been split to the customer's channel and the store."""
-    return ResultTeeJob(spark, output or work_folder(spark)).run(RESULT_MESSAGES.stream(spark, data_dir))
+    return ResultTeeJob(spark, output).run_on(data_dir)
 
 
 def late_event_backfill(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -71,10 +70,9 @@ def alert_cooldown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def critical_alerts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The critical channel after the result stream has been cut down to one alert per key and hour."""
-    return CriticalAlertJob(spark, output or work_folder(spark)).run(STORED_RESULTS.stream(spark, data_dir))
+    return CriticalAlertJob(spark, output).run_on(data_dir)
 
 
 def on_demand_batch(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The findings of the batch analyses that critical results set off for their own keys."""
-    job = OnDemandAnalysisJob(spark, output or work_folder(spark), STORED_RESULTS.read(spark, data_dir))
-    return job.run(RESULT_MESSAGES.stream(spark, data_dir))
+    return OnDemandAnalysisJob(spark, output, STORED_RESULTS.read(spark, data_dir)).run_on(data_dir)

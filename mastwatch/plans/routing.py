@@ -21,7 +21,7 @@ def message_source(
 ) -> DataFrame:
     """One named channel, consumed as text from the shared message log into a channel of its own."""
     consumed = ALARM_MESSAGES.stream(spark, data_dir).where(F.col("channel") == channel)
-    return ForwardJob(spark, output or work_folder(spark), channel).run(consumed)
+    return ForwardJob(spark, output, channel).run(consumed)
 
 
 def message_sink(
@@ -29,7 +29,7 @@ def message_sink(
 ) -> DataFrame:
     """A named channel, created if it was missing, after the alarm stream has been published to it as JSON."""
     encoded = ALARMS.stream(spark, data_dir).select("seq", alarm_message().alias("body"))
-    return ForwardJob(spark, output or work_folder(spark), channel).run(encoded)
+    return ForwardJob(spark, output, channel).run(encoded)
 
 
 def routing_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,8 +51,7 @@ def unrouted_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def routed_sink(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """What each exchange and channel holds after the alarm stream has been written to its destinations."""
-    job = RoutedSinkJob(spark, output or work_folder(spark), BINDINGS.read(spark, data_dir))
-    return job.run(ALARMS.stream(spark, data_dir))
+    return RoutedSinkJob(spark, output, BINDINGS.read(spark, data_dir)).run_on(data_dir)
 
 
 def routing_plan(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

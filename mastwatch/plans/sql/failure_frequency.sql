@@ -1,5 +1,6 @@
 WITH gaps AS (
-    SELECT *, epoch(event_time - lag(event_time) OVER (PARTITION BY station_id, datapoint_id ORDER BY event_time)) AS gap
+    SELECT *, epoch(event_time - lag(event_time)
+        OVER (PARTITION BY station_id, datapoint_id ORDER BY event_time)) AS gap
     FROM $alarms
     WHERE is_failure)
 SELECT station_id, datapoint_id, count(*) AS failures, min(event_time) AS first_failure,

@@ -1,6 +1,7 @@
 WITH RECURSIVE onsets AS (
     FROM (SELECT DISTINCT station_id, event_time FROM $alarms WHERE breach = 'low')
-    QUALIFY coalesce(event_time - lag(event_time) OVER (PARTITION BY station_id ORDER BY event_time) > INTERVAL 10 MINUTE, true)),
+    QUALIFY coalesce(event_time - lag(event_time)
+        OVER (PARTITION BY station_id ORDER BY event_time) > INTERVAL 10 MINUTE, true)),
 linked AS (
     SELECT a.station_id, b.station_id AS other
     FROM onsets AS a JOIN onsets AS b ON a.event_time = b.event_time AND a.station_id <> b.station_id

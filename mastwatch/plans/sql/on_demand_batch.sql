@@ -3,7 +3,8 @@ WITH history AS (
     SEMI JOIN (FROM $decoded_results WHERE alarm_count > 5) USING (kind, datapoint_id, station_id, alarm_id)),
 periods AS (
     SELECT kind, datapoint_id, station_id, alarm_id,
-        CASE kind WHEN 'equipment' THEN 'repeat_days' WHEN 'battery' THEN 'hot_windows' ELSE 'hourly_totals' END AS analysis,
+        CASE kind WHEN 'equipment' THEN 'repeat_days' WHEN 'battery' THEN 'hot_windows'
+            ELSE 'hourly_totals' END AS analysis,
         CASE kind WHEN 'equipment' THEN time_bucket(INTERVAL 1 DAY, window_start)
                   WHEN 'battery' THEN window_start
                   ELSE time_bucket(INTERVAL 1 HOUR, window_start) END AS period_start,

@@ -1,6 +1,7 @@
 WITH days AS (
     SELECT *, window_start::DATE AS day,
-        sum(alarm_count) FILTER (kind = 'equipment') OVER (PARTITION BY day, station_id, datapoint_id) AS sensor_failures
+        sum(alarm_count) FILTER (kind = 'equipment')
+            OVER (PARTITION BY day, station_id, datapoint_id) AS sensor_failures
     FROM $newest_results)
 SELECT day, station_id,
     sum(if(kind = 'equipment', alarm_count, 0))::BIGINT AS equipment_alarms,

@@ -1,6 +1,7 @@
 -- The alarm records with their times in UTC, their window, and what each row means.
 WITH utc AS (
-    SELECT * REPLACE (make_timestamp(epoch_us(event_time)) AS event_time, make_timestamp(epoch_us(received_at)) AS received_at)
+    SELECT * REPLACE (
+        make_timestamp(epoch_us(event_time)) AS event_time, make_timestamp(epoch_us(received_at)) AS received_at)
     FROM alarm_records)
 SELECT *,
     time_bucket(INTERVAL 10 MINUTE, event_time) AS window_start,

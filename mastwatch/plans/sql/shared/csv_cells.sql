@@ -9,8 +9,10 @@ lines AS (
     FROM split
     WHERE regexp_matches(line, '[^ \t]')),
 texts AS (
-    SELECT record.file_id, record.modified_at, record.line_no, name, record.cells[list_position(header.cells, name)] AS text
+    SELECT record.file_id, record.modified_at, record.line_no, name,
+        record.cells[list_position(header.cells, name)] AS text
     FROM lines AS record
     JOIN lines AS header ON header.file_id = record.file_id AND header.is_header AND NOT record.is_header,
-    unnest(['station_id', 'datapoint_id', 'alarm_id', 'event_time', 'value', 'valueThreshold', 'isActive']) AS names(name))
+    unnest(['station_id', 'datapoint_id', 'alarm_id', 'event_time', 'value', 'valueThreshold', 'isActive'])
+        AS names(name))
 FROM $typed_texts

@@ -23,6 +23,7 @@ alarms AS (
         WHEN name IN ('value', 'valueThreshold') THEN as_double IS NULL
         WHEN name = 'active' THEN as_flag IS NULL
         ELSE false END))
-SELECT *, CASE WHEN station_id IS NULL THEN 'malformed' WHEN event_time IS NULL THEN 'missing_time' ELSE 'ok' END AS status,
+SELECT *,
+    CASE WHEN station_id IS NULL THEN 'malformed' WHEN event_time IS NULL THEN 'missing_time' ELSE 'ok' END AS status,
     time_bucket(INTERVAL 10 MINUTE, event_time) AS window_start, window_start + INTERVAL 10 MINUTE AS window_end
 FROM alarm_messages LEFT JOIN alarms USING (seq)

@@ -5,7 +5,8 @@ WITH spelled AS (
         WHEN isinf(x) THEN if(x > 0, '"Infinity"', '"-Infinity"')
         WHEN x = 0 OR abs(x) >= 0.001 AND abs(x) < 1e7 THEN x::VARCHAR
         ELSE regexp_replace(
-            list_filter([printf('%.' || places || 'e', x) FOR places IN range(1, 17)], lambda text: text::DOUBLE = x)[1],
+            list_filter([printf('%.' || places || 'e', x) FOR places IN range(1, 17)],
+                        lambda text: text::DOUBLE = x)[1],
             'e\+?(-?)0*', 'E\1') END) AS numbers
     FROM outgoing)
 SELECT *, printf(

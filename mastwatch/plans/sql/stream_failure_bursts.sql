@@ -3,7 +3,8 @@ WITH gaps AS (
     FROM $alarms
     WHERE is_failure),
 numbered AS (
-    SELECT *, count(*) FILTER (gap > INTERVAL 10 MINUTE) OVER (PARTITION BY station_id ORDER BY event_time, seq) AS burst
+    SELECT *, count(*) FILTER (gap > INTERVAL 10 MINUTE)
+        OVER (PARTITION BY station_id ORDER BY event_time, seq) AS burst
     FROM gaps)
 SELECT station_id, min(event_time) AS burst_start, max(event_time) AS burst_end, count(*) AS failures,
     count(DISTINCT datapoint_id) AS sensors

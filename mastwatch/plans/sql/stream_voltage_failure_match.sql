@@ -8,5 +8,6 @@ breaches AS (
 SELECT f.seq, f.station_id, f.event_time AS failure_time, b.seq AS breach_seq, b.event_time AS breach_time,
     b.side AS breach_side
 FROM failures AS f
-LEFT JOIN breaches AS b ON b.station_id = f.station_id AND b.event_time BETWEEN f.event_time - INTERVAL 1 HOUR AND f.event_time
+LEFT JOIN breaches AS b ON b.station_id = f.station_id
+    AND b.event_time BETWEEN f.event_time - INTERVAL 1 HOUR AND f.event_time
 QUALIFY row_number() OVER (PARTITION BY f.seq ORDER BY b.event_time DESC, b.seq DESC) = 1

@@ -4,7 +4,8 @@ WITH stations AS (
     FROM $alarms
     WHERE is_failure
     GROUP BY ALL)
-SELECT exchange, week_start, (row_number() OVER (customer_week ORDER BY failures DESC, station_id))::INT AS station_rank,
+SELECT exchange, week_start, (row_number()
+    OVER (customer_week ORDER BY failures DESC, station_id))::INT AS station_rank,
     station_id, failures, sensors, failures / sum(failures) OVER customer_week AS share
 FROM stations
 WINDOW customer_week AS (PARTITION BY exchange, week_start)

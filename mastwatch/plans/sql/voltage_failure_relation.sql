@@ -1,5 +1,6 @@
 WITH recent AS (
-    SELECT station_id, is_failure, bool_or(breach = 'low') OVER last_hour AS low, bool_or(breach = 'high') OVER last_hour AS high
+    SELECT station_id, is_failure, bool_or(breach = 'low') OVER last_hour AS low,
+        bool_or(breach = 'high') OVER last_hour AS high
     FROM $timed_alarms
     WINDOW last_hour AS (PARTITION BY station_id ORDER BY event_time RANGE INTERVAL 1 HOUR PRECEDING))
 SELECT station_id, count(*) AS failures, count(*) FILTER (low) AS after_low, count(*) FILTER (high) AS after_high,

@@ -5,21 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from mastwatch.reports import voltage
-from mastwatch.session import work_folder
-from mastwatch.sources.tables import ALARM_MESSAGES, ALARMS
+from mastwatch.sources.tables import ALARMS
 from mastwatch.streaming.alerts import BreachMatchJob
 from mastwatch.streaming.tables import HourlyBreachJob
 
 
 def hourly_breach_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """How often each station's grid voltage was too low or too high per hour, kept current on the stream."""
-    hours = HourlyBreachJob(spark, output or work_folder(spark)).run(ALARMS.stream(spark, data_dir))
+    hours = HourlyBreachJob(spark, output).run_on(data_dir)
     return hours.drop("low_mean", "high_mean")
 
 
 def breach_average(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The mean grid voltage below and above the threshold per station and hour, kept current on the stream."""
-    hours = HourlyBreachJob(spark, output or work_folder(spark)).run(ALARMS.stream(spark, data_dir))
+    hours = HourlyBreachJob(spark, output).run_on(data_dir)
     return hours.drop("low_count", "high_count")
 
 
@@ -40,7 +39,7 @@ def voltage_failure_correlation(spark: SparkSession, data_dir: str) -> DataFrame
 
 def stream_voltage_failure_match(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each failure on the equipment channel, tagged live with the grid breach that last came before it."""
-    return BreachMatchJob(spark, output or work_folder(spark)).run(ALARM_MESSAGES.stream(spark, data_dir))
+    return BreachMatchJob(spark, output).run_on(data_dir)
 
 
 def grid_outage_groups(spark: SparkSession, data_dir: str) -> DataFrame:

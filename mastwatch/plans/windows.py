@@ -54,7 +54,7 @@ def window_sum(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingestion_time_window(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Streamed window counts that place alarms without a time by when the source took them in."""
-    return IngestionTimeJob(spark, output or work_folder(spark)).run(ALARMS.stream(spark, data_dir))
+    return IngestionTimeJob(spark, output).run_on(data_dir)
 
 
 def watermark_bounded(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,17 +86,17 @@ def delta_trigger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_delta_trigger(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The delta trigger on a live stream, which forgets windows once they expire."""
-    return DeltaTriggerJob(spark, output or work_folder(spark)).run(ALARMS.stream(spark, data_dir))
+    return DeltaTriggerJob(spark, output).run_on(data_dir)
 
 
 def stream_live_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Live window counts under Spark's own watermark; the number of dropped alarms is saved beside them."""
-    job = LiveCountJob(spark, output or work_folder(spark))
-    job.drain(ALARMS.stream(spark, data_dir))
+    job = LiveCountJob(spark, output)
+    job.drain(job.input_from(data_dir))
     job.report_dropped(ALARMS.read(spark, data_dir))
     return job.result()
 
 
 def stream_bounded_window_sum(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Final streamed counts and sums per window under a five-minute out-of-order bound."""
-    return bounded_sum_job(spark, output or work_folder(spark)).run(ALARMS.stream(spark, data_dir))
+    return bounded_sum_job(spark, output).run_on(data_dir)

@@ -53,7 +53,9 @@ def daily_failures(alarms: DataFrame, limit: int = REPEAT_FAILURES) -> DataFrame
     )
 
 
-def failure_alerts(alarms: DataFrame, size: timedelta = HOUR, slide: timedelta = WINDOW, at_least: int = 5) -> DataFrame:
+def failure_alerts(
+    alarms: DataFrame, size: timedelta = HOUR, slide: timedelta = WINDOW, at_least: int = 5
+) -> DataFrame:
     """The sliding windows in which a key fails ``at_least`` so many times."""
     return sliding(alarms.where(is_failure()), size, slide).where(F.col("alarm_count") >= at_least)
 

@@ -87,9 +87,8 @@ def lateness_sweep(alarms: DataFrame, minutes: Sequence[int] = (0, 5, 15, 30, 60
         .groupBy("kind")
         .agg(F.sum("records").alias("records"), F.expr(f"array({settings}) AS settings"))
         .select("kind", "records", F.inline("settings"))
-        .selectExpr(
-            "kind", "lateness_minutes", "records", "too_late", "too_late / records AS too_late_share", "incomplete_windows"
-        )
+        .withColumn("too_late_share", F.expr("too_late / records"))
+        .select("kind", "lateness_minutes", "records", "too_late", "too_late_share", "incomplete_windows")
     )
 
 

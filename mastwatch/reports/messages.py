@@ -26,7 +26,8 @@ def poison_report(messages: DataFrame) -> DataFrame:
             F.expr(f"min(if(status = '{MALFORMED}', seq, NULL)) AS first_malformed_seq"),
         )
     )
-    reason = F.when(F.expr("first_bad_seq = first_malformed_seq"), MALFORMED).when(F.expr("bad_messages > 0"), MISSING_TIME)
+    first_is_malformed = F.col("first_bad_seq") == F.col("first_malformed_seq")
+    reason = F.when(first_is_malformed, MALFORMED).when(F.col("bad_messages") > 0, MISSING_TIME)
     return (
         messages.select("channel", "seq")
         .join(channels, "channel")

@@ -42,7 +42,9 @@ def hot_windows(results: DataFrame, limit: int = CRITICAL_COUNT) -> DataFrame:
 def daily_rollup(results: DataFrame) -> DataFrame:
     """Per kind, key and day: the total count, the number of windows and the largest of them."""
     return newest(results).groupBy("kind", utc_day("window_start").alias("day"), *KEY).agg(
-        F.sum("alarm_count").alias("alarm_count"), F.count("*").alias("windows"), F.max("alarm_count").alias("peak_count")
+        F.sum("alarm_count").alias("alarm_count"),
+        F.count("*").alias("windows"),
+        F.max("alarm_count").alias("peak_count"),
     )
 
 

@@ -27,7 +27,8 @@ def daypart_ranking(alarms: DataFrame) -> DataFrame:
         readings.unionByName(every_part, allowMissingColumns=True)
         .groupBy("part")
         .agg(*(F.count_if(F.col("side") == side).alias(f"{side}_count") for side in _SIDES))
-        .selectExpr(f"array{DAYPARTS}[part] AS daypart", "low_count", "high_count", "low_count + high_count AS breaches")
+        .selectExpr(f"array{DAYPARTS}[part] AS daypart", "low_count", "high_count")
+        .withColumn("breaches", F.expr("low_count + high_count"))
         .withColumn("daypart_rank", F.rank().over(Window.orderBy(F.desc("breaches"))))
     )
 
@@ -42,13 +43,13 @@ def failures_after_breaches(alarms: DataFrame, horizon: timedelta = HOUR) -> Dat
     slot = floor_time("event_time", horizon)
     failures = alarms.where(is_failure()).groupBy("station_id", "event_time").count().withColumn("slot", slot)
     no_time = F.lit(None).cast("timestamp")
-    reaches = F.array(
-        F.struct(slot.alias("slot"), F.col("event_time").alias("since"), no_time.alias("until")),
-        F.struct(shift(slot, horizon).alias("slot"), no_time.alias("since"), shift("event_time", horizon).alias("until")),
+    own_slot = F.struct(slot.alias("slot"), F.col("event_time").alias("since"), no_time.alias("until"))
+    next_slot = F.struct(
+        shift(slot, horizon).alias("slot"), no_time.alias("since"), shift("event_time", horizon).alias("until")
     )
     covered = (
         alarms.where(is_grid_reading())
-        .select("station_id", breach_side().alias("side"), F.inline(reaches))
+        .select("station_id", breach_side().alias("side"), F.inline(F.array(own_slot, next_slot)))
         .groupBy("station_id", "slot")
         .agg(
             *(F.expr(f"min(if(side = '{side}', since, NULL)) AS {side}_since") for side in _SIDES),

@@ -32,6 +32,11 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    system, location = _locate(spark, path)
+    return system.getFileStatus(location).getLen()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     system, location = _locate(spark, path)
     system.mkdirs(location)

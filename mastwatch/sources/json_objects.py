@@ -101,8 +101,9 @@ class ObjectReader:
         # from_json ignores whatever follows the first value. So the body is parsed as the first item
         # of a list whose second and last item must be the body's own hash, which it cannot contain.
         fields = ", ".join(f"{name} string" for member in self._members for name in member.names)
-        sealed = F.when(~self._is_cut(), F.expr("""concat('{"items":[', body, ',{"_seal":"', xxhash64(body), '"}]}')"""))
-        return F.from_json(sealed, f"items array<struct<{fields}, _seal string>>, broken string", _STRICT)
+        schema = f"items array<struct<{fields}, _seal string>>, broken string"
+        sealed = F.expr("""concat('{"items":[', body, ',{"_seal":"', xxhash64(body), '"}]}')""")
+        return F.from_json(F.when(~self._is_cut(), sealed), schema, _STRICT)
 
     def _text(self, *names: str) -> Column:
         return F.coalesce(*(F.expr(f"get(json.items, 0).{name}") for name in names))
@@ -110,7 +111,11 @@ class ObjectReader:
     def _parsed_values(self) -> Column:
         fields = []
         for member in self._members:
-            value = text.parse(self._text(*member.names), member.type).alias(member.column)
+            spelled = self._text(*member.names)
+            if member.type == "double":
+                # A bare number beyond the range of doubles comes back as an infinity with its quotes.
+                spelled = F.regexp_replace(spelled, '^"(-?Infinity)"$', "$1")
+            value = text.parse(spelled, member.type).alias(member.column)
             fields += [value, *_named_by(member, lambda name: self._text(name).isNotNull())]
         is_whole = F.expr(
             "json.broken IS NULL AND size(json.items) = 2 AND get(json.items, 0) IS NOT NULL "

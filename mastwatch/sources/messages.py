@@ -29,7 +29,10 @@ RESULT_FIELDS = {
 _CANONICAL_JSON = {"timeZone": "UTC", "timestampFormat": text.TIME_PATTERN, "ignoreNullFields": "false"}
 
 # Some senders give the flag the name that it has in CSV files.
-_ALARM = ObjectReader([Member(f.column, f.type, (f.json, f.csv) if f.type == "boolean" else (f.json,)) for f in ALARM_FIELDS])
+_ALARM = ObjectReader([
+    Member(field.column, field.type, (field.json, field.csv) if field.type == "boolean" else (field.json,))
+    for field in ALARM_FIELDS
+])
 _RESULT = ObjectReader([
     *(Member(column, type_, (name,)) for column, (name, type_) in RESULT_FIELDS.items()),
     Member("alarm_count", "bigint", tuple(kind.count_field for kind in KINDS)),

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import cache
 
-from pyspark.sql import Column, DataFrame, DataFrameReader
+from pyspark.sql import Column, DataFrame, DataFrameReader, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -91,18 +91,18 @@ def in_landing_order(lines: DataFrame) -> DataFrame:
 
 
 def line_records(lines: DataFrame) -> DataFrame:
-    """The records among ``folder_lines``: all lines but each file's header."""
+    """The records among ``folder_lines``: all lines but each file's header.
+
+    Positions depend on how a scan packs its splits, so they are never compared between scans. The
+    header is recognised by its text, and only its first occurrence is left out.
+    """
     numbered = positioned_lines(lines)
-    headers = (
-        numbered.groupBy("file_id")
-        .agg(F.min("position").alias("header_position"), F.min_by("line", "position").alias("header"))
-        .select("file_id", "header_position", _layout().alias("layout"))
-    )
-    return (
-        numbered.join(headers, "file_id")
-        .where("position > header_position")
-        .select("file_id", "modified_at", "layout", "position", "line")
-    )
+    headers = numbered.groupBy("file_id").agg(F.min_by("line", "position").alias("header"))
+    bound = numbered.join(headers.withColumn("layout", _layout()), "file_id")
+    occurrence = F.row_number().over(Window.partitionBy("file_id").orderBy("position"))
+    repeated_headers = bound.where("line = header").withColumn("occurrence", occurrence).where("occurrence > 1")
+    columns = ("file_id", "modified_at", "layout", "position", "line")
+    return bound.where("line <> header").select(*columns).union(repeated_headers.select(*columns))
 
 
 def raw_cells(records: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from mastwatch.operators.watermarks import TOO_LATE, Bounded
 from mastwatch.operators.windows import slide_panes, steps_from, tumbling
 from mastwatch.session import Scratch, run_together
 from mastwatch.sources import messages
-from mastwatch.sources.tables import KEY_SCHEMA, WINDOW_SCHEMA
+from mastwatch.sources.tables import ALARM_MESSAGES, KEY_SCHEMA, WINDOW_SCHEMA
 from mastwatch.streaming.counting import decode_channels
 from mastwatch.streaming.job import MicroBatchJob
 from mastwatch.streaming.state import MergeTable, Snapshots
@@ -36,11 +36,13 @@ class SlidingAlertJob(MicroBatchJob):
     """
 
     name = "sliding-alerts"
+    reads = ALARM_MESSAGES
+    any_order = True
 
     def __init__(
         self,
         spark: SparkSession,
-        output: str,
+        output: str | None,
         kind: Kind = EQUIPMENT,
         size: timedelta = WINDOW,
         slide: timedelta = MINUTE,
@@ -49,7 +51,8 @@ class SlidingAlertJob(MicroBatchJob):
         super().__init__(spark, output)
         self.kind, self.size, self.slide, self.limit = kind, size, slide, limit
         self.alerts = self.channel(BURST_CHANNEL)
-        schema, add_up = f"window_start timestamp, {KEY_SCHEMA}, alarm_count bigint", merger(["window_start", *KEY], [ALARM_COUNT])
+        schema = f"window_start timestamp, {KEY_SCHEMA}, alarm_count bigint"
+        add_up = merger(["window_start", *KEY], [ALARM_COUNT])
         self.panes = MergeTable(spark, f"{self.checkpoint}/panes", schema, add_up, "window_start")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -85,7 +88,7 @@ class DeltaTriggerJob(WatermarkedJob):
 
     name = "delta-firings"
 
-    def __init__(self, spark: SparkSession, output: str, threshold: float = DELTA_THRESHOLD):
+    def __init__(self, spark: SparkSession, output: str | None, threshold: float = DELTA_THRESHOLD):
         super().__init__(spark, output, Windowing(Bounded()))
         self.threshold, self.remembered = threshold, Snapshots(spark, f"{self.checkpoint}/windows")
 
@@ -118,17 +121,21 @@ class BreachMatchJob(MicroBatchJob):
     """
 
     name = "breach-matches"
+    reads = ALARM_MESSAGES
+    parses_text = True
+    any_order = True
 
-    def __init__(self, spark: SparkSession, output: str, horizon: timedelta = HOUR):
+    def __init__(self, spark: SparkSession, output: str | None, horizon: timedelta = HOUR):
         super().__init__(spark, output)
         self.horizon = horizon
-        moment, filed = ["station_id", "slot", "event_time"], "station_id bigint, slot timestamp, event_time timestamp, seq bigint"
+        moment = ["station_id", "slot", "event_time"]
+        filed = "station_id bigint, slot timestamp, event_time timestamp, seq bigint"
         self.breaches = MergeTable(
             spark, f"{self.checkpoint}/breaches", f"{filed}, side string", lambda rows: newest(rows, moment), "slot"
         )
         self.matches = MergeTable(
             spark,
-            f"{output}/{self.name}",
+            f"{self.output}/{self.name}",
             f"{filed}, mark struct<event_time: timestamp, seq: bigint, side: string>",
             merger([*moment, "seq"], [Aggregate("mark", "max")]),
             "slot",
@@ -146,11 +153,13 @@ class BreachMatchJob(MicroBatchJob):
         alarms = messages.accepted(batch)
         failures = alarms.where(F.col("channel") == EQUIPMENT.channel).select(*filed)
         breaches = alarms.where((F.col("channel") == GRID.channel) & F.isnotnull("side")).select(*filed, "side")
-        earlier_failures = self.matches.lookup(self._slots(breaches, 0, 1), before=batch_id).select(*filed)
+        earlier_failures = self.matches.lookup(self._slots(breaches, 0, 1), before=batch_id)
         earlier_breaches = self.breaches.lookup(self._slots(failures, -1, 0), before=batch_id)
-        events = scratch.cache(failures.unionByName(earlier_failures))
+        revisited = earlier_failures.selectExpr(*filed, "struct(mark) AS stored")
+        events = scratch.cache(failures.unionByName(revisited, allowMissingColumns=True))
         marks = scratch.cache(breaches.unionByName(earlier_breaches).drop("slot"))
-        matched = as_of(events, marks, ["station_id"], self.horizon)
+        is_news = "stored IS NULL OR greatest(mark, stored.mark) IS DISTINCT FROM stored.mark"
+        matched = as_of(events, marks, ["station_id"], self.horizon).where(is_news)
         run_together(
             self.spark,
             lambda: self.matches.upsert(matched, batch_id),

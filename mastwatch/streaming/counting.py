@@ -12,12 +12,12 @@ from mastwatch.functions.alarms import lookup
 from mastwatch.model import ALARM_COLUMNS, KEY, KINDS, LATE_CHANNEL, RESULT_CHANNEL, Kind
 from mastwatch.operators.aggregates import ALARM_COUNT, NEWEST_SEQ, VALUE_SUM, merger
 from mastwatch.operators.firings import Windowing, final_results
-from mastwatch.operators.versions import first_arrivals
+from mastwatch.operators.versions import MESSAGE_ID, first_arrivals, with_message_identity
 from mastwatch.operators.watermarks import Bounded, LastN
 from mastwatch.operators.windows import tumbling
 from mastwatch.session import Scratch, run_together
 from mastwatch.sources import messages
-from mastwatch.sources.tables import ALARMS, KEY_SCHEMA, WINDOW_SCHEMA
+from mastwatch.sources.tables import ALARM_MESSAGES, ALARMS, KEY_SCHEMA, WINDOW_SCHEMA
 from mastwatch.streaming.job import MicroBatchJob
 from mastwatch.streaming.state import MergeTable
 from mastwatch.streaming.windowed import WindowJob
@@ -43,7 +43,7 @@ class PublishingJob(WindowJob):
     def __init__(
         self,
         spark: SparkSession,
-        output: str,
+        output: str | None,
         spec: Windowing,
         name: str | None = None,
         fields: Mapping[str, str] | None = None,
@@ -82,10 +82,12 @@ class CountingJob(PublishingJob):
     Malformed and untimed messages are quarantined. With ``strict`` the first one fails the job.
     """
 
+    reads = ALARM_MESSAGES
+
     def __init__(
         self,
         spark: SparkSession,
-        output: str,
+        output: str | None,
         source: str,
         spec: Windowing,
         name: str | None = None,
@@ -96,7 +98,7 @@ class CountingJob(PublishingJob):
         self.source, self.strict = source, strict
 
     @classmethod
-    def standard(cls, spark: SparkSession, output: str, kind: Kind, **options):
+    def standard(cls, spark: SparkSession, output: str | None, kind: Kind, **options):
         """The standard job of a kind: alarms per sensor, station and alarm in 10-minute windows."""
         spec = Windowing(LastN(kind.watermark_events))
         return cls(spark, output, kind.channel, spec, fields={"alarm_count": kind.count_field}, **options)
@@ -112,7 +114,7 @@ class CountingJob(PublishingJob):
         self.quarantine(messages.rejected(batch), batch_id)
 
 
-def bounded_sum_job(spark: SparkSession, output: str, bound: timedelta = timedelta(minutes=5)) -> PublishingJob:
+def bounded_sum_job(spark: SparkSession, output: str | None, bound: timedelta = timedelta(minutes=5)) -> PublishingJob:
     """Counts and sums of typed alarms that are at most ``bound`` out of order before they count as late."""
     return PublishingJob(spark, output, Windowing(Bounded(bound), aggregates=(ALARM_COUNT, VALUE_SUM)), "window-sums")
 
@@ -126,12 +128,14 @@ class ProcessingTimeJob(MicroBatchJob):
     """
 
     name = "processing-time"
+    reads = ALARM_MESSAGES
+    parses_text = True
     _WELL_FORMED = (messages.OK, messages.MISSING_TIME)
 
     def __init__(
         self,
         spark: SparkSession,
-        output: str,
+        output: str | None,
         kinds: Sequence[Kind] = KINDS,
         clock: str | None = None,
         name: str | None = None,
@@ -171,18 +175,19 @@ class RedeliverySafeJob(MicroBatchJob):
     """
 
     name = "redelivery-safe-counts"
+    reads = ALARM_MESSAGES
+    parses_text = True
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, output: str, kinds: Sequence[Kind] = KINDS):
+    def __init__(self, spark: SparkSession, output: str | None, kinds: Sequence[Kind] = KINDS):
         super().__init__(spark, output)
-        self.kinds = kinds
-        self.counts = MergeTable(spark, f"{output}/{self.name}", _CHANNEL_COUNTS, merger(_CHANNEL_WINDOW, [ALARM_COUNT]))
+        self.kinds, add_up = kinds, merger(_CHANNEL_WINDOW, [ALARM_COUNT])
+        self.counts = MergeTable(spark, f"{self.output}/{self.name}", _CHANNEL_COUNTS, add_up)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        decoded = decode_channels(stream, [kind.channel for kind in self.kinds]).selectExpr(
-            "channel", "message_id", "if(message_id IS NULL, seq, NULL) AS alone", "seq", "status", "body", "event_time", *KEY
-        )
-        return first_arrivals(decoded, ["channel", "message_id", "alone"])
+        decoded = decode_channels(stream, [kind.channel for kind in self.kinds])
+        needed = decoded.select("channel", "message_id", "seq", "status", "body", "event_time", *KEY)
+        return first_arrivals(with_message_identity(needed), MESSAGE_ID)
 
     def process(self, batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
         run_together(

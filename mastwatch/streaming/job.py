@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from mastwatch.functions.times import interval
-from mastwatch.session import Scratch, parallelism, run_together
+from mastwatch.session import Scratch, parallelism, run_together, work_folder
 from mastwatch.sources import files
 from mastwatch.sources.channels import Channel, channel_root
+from mastwatch.sources.tables import ALARMS, Table
 
 _STREAM_DEFAULTS = {
     # State that may outgrow the heap is kept on disk, and only its changes are uploaded.
@@ -50,10 +51,15 @@ class StreamJob(ABC):
     """
 
     name: str
+    # The table whose rows the job takes, whether it parses most of their text, and whether its
+    # micro-batches may come in any order instead of following ``seq``.
+    reads: Table = ALARMS
+    parses_text = False
+    any_order = False
 
-    def __init__(self, spark: SparkSession, output: str, name: str | None = None):
-        self.spark, self.output, self.name = spark, output, name or self.name
-        self.checkpoint = files.subfolder(f"{output}/checkpoints", "job", self.name)
+    def __init__(self, spark: SparkSession, output: str | None = None, name: str | None = None):
+        self.spark, self.output, self.name = spark, output or work_folder(spark), name or self.name
+        self.checkpoint = files.subfolder(f"{self.output}/checkpoints", "job", self.name)
 
     @abstractmethod
     def writer(self, stream: DataFrame) -> DataStreamWriter:
@@ -68,11 +74,24 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, every: timedelta | None = None) -> StreamingQuery:
         """Start a micro-batch ``every`` so often; by default, process what is waiting and stop."""
+        self._claim_name()
         trigger = {"availableNow": True} if every is None else {"processingTime": interval(every)}
         writer = self.writer(stream).option("checkpointLocation", f"{self.checkpoint}/query").trigger(**trigger)
         with _defaults(self.spark, {**_STREAM_DEFAULTS, "spark.sql.shuffle.partitions": str(parallelism(self.spark))}):
             return writer.start()
 
+    def _claim_name(self) -> None:
+        # Without its checkpoint the job would number its batches anew, and skip them as already written.
+        claim = files.subfolder(f"{self.output}/_started", "job", self.name)
+        if files.exists(self.spark, claim) and not files.exists(self.spark, self.checkpoint):
+            raise RuntimeError(f"The checkpoint {self.checkpoint} is gone; use a new job name or output folder.")
+        files.make_folder(self.spark, self.checkpoint)
+        files.make_folder(self.spark, claim)
+
+    def input_from(self, data_dir: str) -> DataFrame:
+        """The job's table in a data folder, as a stream."""
+        return self.reads.stream(self.spark, data_dir, self.parses_text, self.any_order)
+
     def drain(self, stream: DataFrame) -> None:
         """Process what is waiting, and stop."""
         self.start(stream).awaitTermination()
@@ -83,6 +102,9 @@ class StreamJob(ABC):
         self.finish()
         return self.result()
 
+    def run_on(self, data_dir: str) -> DataFrame:
+        return self.run(self.input_from(data_dir))
+
 
 class MicroBatchJob(StreamJob):
     """A job that hands each micro-batch to batch operators, so that it can have several outputs.

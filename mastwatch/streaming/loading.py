@@ -9,14 +9,14 @@ from pyspark.sql.streaming import DataStreamWriter
 from mastwatch.functions.times import utc_day
 from mastwatch.session import Scratch
 from mastwatch.sources import uploads
-from mastwatch.sources.tables import ALARM_MESSAGES, ALARM_SCHEMA
+from mastwatch.sources.tables import ALARM_FILES, ALARM_MESSAGES, ALARM_SCHEMA
 from mastwatch.streaming.job import MicroBatchJob, StreamJob
 
 
 class ForwardJob(MicroBatchJob):
     """Publishes a stream of ``seq`` and ``body`` to a named channel, each message once."""
 
-    def __init__(self, spark: SparkSession, output: str, channel: str):
+    def __init__(self, spark: SparkSession, output: str | None, channel: str):
         super().__init__(spark, output, f"to-{channel}")
         self.target = self.channel(channel)
 
@@ -31,10 +31,12 @@ class ArchiveJob(StreamJob):
     """Keeps every message exactly as it was consumed, in a folder per channel and day, for replay."""
 
     name = "archive"
+    reads = ALARM_MESSAGES
+    any_order = True
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        dated = stream.withColumn("day", utc_day("received_at"))
-        return dated.writeStream.format("parquet").partitionBy("channel", "day").option("path", f"{self.output}/{self.name}")
+        by_day = stream.withColumn("day", utc_day("received_at")).writeStream.partitionBy("channel", "day")
+        return by_day.format("parquet").option("path", f"{self.output}/{self.name}")
 
     def result(self) -> DataFrame:
         archive = self.spark.read.schema(f"{ALARM_MESSAGES.schema}, day date").parquet(f"{self.output}/{self.name}")
@@ -49,6 +51,9 @@ class UploadLoaderJob(MicroBatchJob):
     """
 
     name = "uploaded-alarms"
+    reads = ALARM_FILES
+    parses_text = True
+    any_order = True
 
     def process(self, batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
         records = uploads.table_records(batch) if "content" in batch.columns else uploads.line_records(batch)

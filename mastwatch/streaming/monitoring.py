@@ -13,6 +13,7 @@ from mastwatch.operators.firings import Windowing
 from mastwatch.operators.watermarks import LATE_ALLOWED, ON_TIME, TOO_LATE, LastN, Watermark
 from mastwatch.session import Scratch
 from mastwatch.sources.messages import MISSING_TIME
+from mastwatch.sources.tables import ALARM_MESSAGES
 from mastwatch.streaming.counting import CountingJob
 from mastwatch.streaming.state import MergeTable
 from mastwatch.streaming.tables import TableJob
@@ -23,6 +24,7 @@ class ThroughputJob(TableJob):
     """Messages per channel and minute, with the mean and the peak rate per second."""
 
     name = "throughput"
+    reads = ALARM_MESSAGES
     schema = "channel string, second timestamp, messages bigint"
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -48,10 +50,10 @@ class HealthJob(WatermarkedJob):
         *(Aggregate(s, "sum", f"bigint(status = '{s}')") for s in (ON_TIME, LATE_ALLOWED, TOO_LATE, MISSING_TIME)),
     ]
 
-    def __init__(self, spark: SparkSession, output: str, watermark: Watermark = LastN(5)):
+    def __init__(self, spark: SparkSession, output: str | None, watermark: Watermark = LastN(5)):
         super().__init__(spark, output, Windowing(watermark))
         schema = ", ".join(["datapoint_id int", *(f"{tally.name} bigint" for tally in self._TALLIES)])
-        self.table = MergeTable(spark, f"{output}/{self.name}", schema, merger(["datapoint_id"], self._TALLIES))
+        self.table = MergeTable(spark, f"{self.output}/{self.name}", schema, merger(["datapoint_id"], self._TALLIES))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select("seq", "datapoint_id", "event_time")

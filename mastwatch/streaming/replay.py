@@ -15,8 +15,8 @@ def slices(log: DataFrame, count: int) -> list[DataFrame]:
     if count < 2:
         return [log]
     cuts = log.agg(F.percentile_approx("seq", [i / count for i in range(1, count)], 10 * count)).first()[0] or []
-    bounds = [-(2**63), *sorted(set(cuts)), None]
-    return [log.where(f"seq >= {low}L" + ("" if high is None else f" AND seq < {high}L")) for low, high in pairwise(bounds)]
+    bounds = [-(2**63), *sorted(set(cuts)), 2**63]
+    return [log.where(F.col("seq").between(low, high - 1)) for low, high in pairwise(bounds) if low < high]
 
 
 class Replay:
@@ -30,4 +30,5 @@ class Replay:
         files.write_once(self.slices[index], self._folder, f"slice-{index:06d}")
 
     def stream(self) -> DataFrame:
-        return self._log.sparkSession.readStream.schema(self._log.schema).parquet(self._folder, recursiveFileLookup=True)
+        reader = self._log.sparkSession.readStream.schema(self._log.schema)
+        return reader.parquet(self._folder, recursiveFileLookup=True)

@@ -13,7 +13,7 @@ from mastwatch.operators.versions import first_arrivals
 from mastwatch.reports.results import analyse_history
 from mastwatch.session import Scratch, run_together
 from mastwatch.sources import messages
-from mastwatch.sources.tables import KEY_SCHEMA, RESULT_SCHEMA
+from mastwatch.sources.tables import KEY_SCHEMA, RESULT_MESSAGES, RESULT_SCHEMA, STORED_RESULTS
 from mastwatch.streaming.job import MicroBatchJob
 from mastwatch.streaming.state import MergeTable
 
@@ -31,11 +31,13 @@ class ResultStoreJob(MicroBatchJob):
     """Upserts result messages into the store from which batch jobs read each window's newest count."""
 
     name = "result-store"
+    reads = RESULT_MESSAGES
+    any_order = True
 
-    def __init__(self, spark: SparkSession, output: str):
+    def __init__(self, spark: SparkSession, output: str | None):
         super().__init__(spark, output)
         schema = f"{RESULT_SCHEMA}, seq bigint, from_message boolean, was_loaded boolean"
-        self.store = MergeTable(spark, f"{output}/{self.name}", schema, _keep_newest, "window_start")
+        self.store = MergeTable(spark, f"{self.output}/{self.name}", schema, _keep_newest, "window_start")
 
     def load(self, stored_results: DataFrame) -> ResultStoreJob:
         """Start the store from a log of earlier results, before any message. Loading again changes nothing."""
@@ -64,8 +66,9 @@ class ResultTeeJob(MicroBatchJob):
     """Sends every result both to the customer's channel, as JSON, and to a table, as a typed row."""
 
     name = "result-tee"
+    reads = RESULT_MESSAGES
 
-    def __init__(self, spark: SparkSession, output: str, channel: str = "notify", table: str = "store"):
+    def __init__(self, spark: SparkSession, output: str | None, channel: str = "notify", table: str = "store"):
         super().__init__(spark, output)
         self.notify, self.table = self.channel(channel), table
 
@@ -95,10 +98,13 @@ class CriticalAlertJob(MicroBatchJob):
     """Publishes the first result above ``limit`` of each kind, key and ``cooldown`` bucket, and no other."""
 
     name = "critical-alerts"
+    reads = STORED_RESULTS
     output_mode = "update"
     _COLUMNS = ("kind", *KEY, "bucket_start", "seq", "window_start", "alarm_count")
 
-    def __init__(self, spark: SparkSession, output: str, limit: int = CRITICAL_COUNT, cooldown: timedelta = HOUR):
+    def __init__(
+        self, spark: SparkSession, output: str | None, limit: int = CRITICAL_COUNT, cooldown: timedelta = HOUR
+    ):
         super().__init__(spark, output)
         self.limit, self.cooldown, self.alerts = limit, cooldown, self.channel(CRITICAL_CHANNEL)
 
@@ -121,9 +127,11 @@ class OnDemandAnalysisJob(MicroBatchJob):
     """
 
     name = "findings"
+    reads = RESULT_MESSAGES
+    any_order = True
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, output: str, history: DataFrame, limit: int = CRITICAL_COUNT):
+    def __init__(self, spark: SparkSession, output: str | None, history: DataFrame, limit: int = CRITICAL_COUNT):
         super().__init__(spark, output)
         self.history, self.limit = history, limit
 

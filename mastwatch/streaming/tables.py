@@ -32,10 +32,11 @@ class TableJob(MicroBatchJob):
     """Merges every micro-batch into the table ``output/name``, whose columns are given by ``schema``."""
 
     schema: str
+    any_order = True
 
-    def __init__(self, spark: SparkSession, output: str):
+    def __init__(self, spark: SparkSession, output: str | None):
         super().__init__(spark, output)
-        self.table = MergeTable(spark, f"{output}/{self.name}", self.schema, self.merge)
+        self.table = MergeTable(spark, f"{self.output}/{self.name}", self.schema, self.merge)
 
     @abstractmethod
     def merge(self, rows: DataFrame) -> DataFrame:
@@ -52,7 +53,10 @@ class HourlyBreachJob(TableJob):
     """Per station and hour: how often the grid voltage was too low or too high, and its mean on each side."""
 
     name = "hourly-breaches"
-    schema = "window_start timestamp, station_id bigint, low_count bigint, high_count bigint, low_sum double, high_sum double"
+    schema = (
+        "window_start timestamp, station_id bigint, "
+        "low_count bigint, high_count bigint, low_sum double, high_sum double"
+    )
     _TOTALS = [
         Aggregate(f"{side}_{function}", function, f"if(side = '{side}', value, NULL)")
         for function in ("count", "sum")
@@ -96,7 +100,7 @@ class FailureBurstJob(TableJob):
     name = "failure-bursts"
     schema = "station_id bigint, burst_start timestamp, burst_end timestamp, events bigint, members array<int>"
 
-    def __init__(self, spark: SparkSession, output: str, gap: timedelta = timedelta(minutes=10)):
+    def __init__(self, spark: SparkSession, output: str | None, gap: timedelta = timedelta(minutes=10)):
         super().__init__(spark, output)
         self.gap = gap
 
@@ -142,10 +146,11 @@ class LiveCountJob(TableJob):
     """
 
     name = "live-counts"
+    any_order = False
     schema = f"window_start timestamp, {KEY_SCHEMA}, alarm_count bigint"
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, output: str, slack: timedelta = LATENESS):
+    def __init__(self, spark: SparkSession, output: str | None, slack: timedelta = LATENESS):
         super().__init__(spark, output)
         self.slack = slack
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from mastwatch.model import ALARM_COLUMNS, KEY, KINDS
+from mastwatch.model import ALARM_COLUMNS, KINDS
 from mastwatch.operators.aggregates import Aggregate, merger
 from mastwatch.operators.firings import Windowing
 from mastwatch.operators.routing import route, route_or_return
@@ -30,7 +30,7 @@ class TenantCountingJob(WindowJob):
 
     name = "tenant-counts"
 
-    def __init__(self, spark: SparkSession, output: str, bindings: DataFrame):
+    def __init__(self, spark: SparkSession, output: str | None, bindings: DataFrame):
         rule = LastN(DEFAULT_WATERMARK_EVENTS, "channel", {kind.channel: kind.watermark_events for kind in KINDS})
         super().__init__(spark, output, Windowing(rule, streams=("exchange", "channel")))
         self.bindings = bindings
@@ -59,24 +59,25 @@ class TenantCountingJob(WindowJob):
     def result(self) -> DataFrame:
         """Per customer, channel, key and window: the final ``alarm_count`` and the ``too_late_count``."""
         window = f"exchange string, channel string, window_start timestamp, {KEY_SCHEMA}"
-        counted = self.appended("tenant-results", f"{window}, alarm_count bigint").selectExpr("*", "0L AS too_late_count")
-        late = self.appended("tenant-late", window).selectExpr("*", "0L AS alarm_count", "1L AS too_late_count")
+        counted = self.appended("tenant-results", f"{window}, alarm_count bigint")
+        late = self.appended("tenant-late", window).withColumn("too_late_count", F.lit(1))
         totals = merger(self.spec.window_id, [Aggregate("alarm_count", "max"), Aggregate("too_late_count")])
-        return with_window_end(totals(counted.unionByName(late)))
+        return with_window_end(totals(counted.unionByName(late, allowMissingColumns=True)).fillna(0))
 
 
 class RoutedSinkJob(StreamJob):
     """Writes each alarm as JSON to the folder of its exchange and channel, or else to ``unrouted``."""
 
     name = "routed"
+    any_order = True
 
-    def __init__(self, spark: SparkSession, output: str, bindings: DataFrame):
+    def __init__(self, spark: SparkSession, output: str | None, bindings: DataFrame):
         super().__init__(spark, output)
-        self.bindings, self.path = bindings, f"{output}/{self.name}"
+        self.bindings, self.path = bindings, f"{self.output}/{self.name}"
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        routed = route_or_return(stream, self.bindings)
-        envelopes = routed.select("exchange", "channel", "seq", "received_at", "station_id", alarm_message().alias("body"))
+        routed = route_or_return(stream, self.bindings).withColumn("body", alarm_message())
+        envelopes = routed.select("exchange", "channel", "seq", "received_at", "station_id", "body")
         return envelopes.writeStream.format("parquet").partitionBy("exchange", "channel").option("path", self.path)
 
     def written(self) -> DataFrame:

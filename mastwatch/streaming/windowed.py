@@ -28,7 +28,7 @@ _ONLY_STREAM = "stream"
 class WatermarkedJob(MicroBatchJob):
     """A job that classes its rows as on time, late or too late, exactly as a table would be classed."""
 
-    def __init__(self, spark: SparkSession, output: str, spec: Windowing, name: str | None = None):
+    def __init__(self, spark: SparkSession, output: str | None, spec: Windowing, name: str | None = None):
         super().__init__(spark, output, name)
         self.spec = replace(spec, streams=spec.streams or (_ONLY_STREAM,))
         self.watermarks = Snapshots(spark, f"{self.checkpoint}/watermarks")
@@ -52,7 +52,7 @@ class WatermarkedJob(MicroBatchJob):
 class WindowJob(WatermarkedJob):
     """Publishes each window when the watermark closes it, and again for every late row it still accepts."""
 
-    def __init__(self, spark: SparkSession, output: str, spec: Windowing, name: str | None = None):
+    def __init__(self, spark: SparkSession, output: str | None, spec: Windowing, name: str | None = None):
         super().__init__(spark, output, spec, name)
         self.open_windows = Snapshots(spark, f"{self.checkpoint}/windows")
 

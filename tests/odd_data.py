@@ -13,7 +13,9 @@ from tests.support import at
 HOT_STATION = 7_300_000_001
 EXCHANGES = ["alarms", "alarms", "../b c", "", "Ünï%20"]
 CHANNELS = [*(kind.channel for kind in KINDS), HUMIDITY_CHANNEL]
-KEYS = [(114, 303), (116, 303), (121, 303), (303, 901), (121, 901), (121, 901), (121, 902), (141, 903), (115, 904), (0, 0)]
+KEYS = [
+    (114, 303), (116, 303), (121, 303), (303, 901), (121, 901), (121, 901), (121, 902), (141, 903), (115, 904), (0, 0),
+]
 VALUES = [180.0, 185.0, 185.5, 190.0, 196.0, 200.0, 204.0, 215.5, 0.0, nan, inf, -inf, 2e23, -1.5e-7]
 
 BROKEN_BODIES = [
@@ -57,9 +59,13 @@ ODD_FILES = [
     "\r\n\n",
     "station_id,datapoint_id\n",
     "other,columns\n1,2\n",
-    '\n \t\n value , "station_id",station_id,isActive\r\n 1e2\t,"+7",8,TRUE\r\n\r\n"1,5", " 7" ,9,yes,surplus\r\n,,,\r\n.5',
-    'note,value,valueThreshold,alarm_id\n"a, ""b"", c",1.,-Infinity,303\n"2"V",NaN,nan,12.5\n"open,3,4,5\n"","",1e,2147483648\n',
-    "event_time,datapoint_id\n2024-07-05 12:00:00 CET,121\n2024-02-30 12:00:00 UTC,121\n2024-02-05 12:00:00 GMT-03:30,141",
+    "value\n1\nvalue\n2\nvalue\n",
+    '\n \t\n value , "station_id",station_id,isActive\r\n'
+    ' 1e2\t,"+7",8,TRUE\r\n\r\n"1,5", " 7" ,9,yes,surplus\r\n,,,\r\n.5',
+    'note,value,valueThreshold,alarm_id\n"a, ""b"", c",1.,-Infinity,303\n'
+    '"2"V",NaN,nan,12.5\n"open,3,4,5\n"","",1e,2147483648\n',
+    "event_time,datapoint_id\n2024-07-05 12:00:00 CET,121\n"
+    "2024-02-30 12:00:00 UTC,121\n2024-02-05 12:00:00 GMT-03:30,141",
 ]
 
 
@@ -83,7 +89,8 @@ def _alarms(random: Random, count: int) -> list[tuple]:
         value = random.choice(VALUES[:9] if index % 7 else VALUES)
         threshold = random.choice([200.0] * 6 + [999999.0, nan])
         received = at(clock) + timedelta(microseconds=random.randrange(-2_000_000, 9_000_000))
-        rows.append((seq, random.choice(EXCHANGES), station, sensor, alarm, time, value, threshold, index % 4 > 0, received))
+        exchange = random.choice(EXCHANGES)
+        rows.append((seq, exchange, station, sensor, alarm, time, value, threshold, index % 4 > 0, received))
     return rows
 
 
@@ -98,7 +105,8 @@ def _number(value: float) -> float | str:
 
 def _messages(random: Random, count: int) -> list[tuple]:
     rows = []
-    for index, (seq, _, station, sensor, alarm, time, value, threshold, active, received) in enumerate(_alarms(random, count)):
+    for index, row in enumerate(_alarms(random, count)):
+        seq, _, station, sensor, alarm, time, value, threshold, active, received = row
         fields = {
             "stationId": random.choice([station, str(station)]),
             "dataPointId": sensor or None,
@@ -113,7 +121,8 @@ def _messages(random: Random, count: int) -> list[tuple]:
         if index % 13 == 5:
             body = BROKEN_BODIES[index // 13 % len(BROKEN_BODIES)]
         message_id = random.choice([index, index, index, index // 2, 0, None])
-        rows.append((seq, message_id, random.choice(CHANNELS * 4 + CHANNELS[:1] * 6 + ["", "a/b=0115"]), received, body))
+        channel = random.choice(CHANNELS * 4 + CHANNELS[:1] * 6 + ["", "a/b=0115"])
+        rows.append((seq, message_id, channel, received, body))
     return rows
 
 
@@ -123,13 +132,15 @@ def _files(random: Random) -> list[tuple]:
         for _, _, station, sensor, alarm, time, value, threshold, active, _ in _alarms(random, 90)
     ]
     export = "\n".join(["isActive,event_time,station_id,datapoint_id,alarm_id,value,valueThreshold", *lines])
-    return [(number, "export.csv", at(number * 500), content) for number, content in enumerate([export, *ODD_FILES, export])]
+    contents = [export, *ODD_FILES, export]
+    return [(number, "export.csv", at(number * 500), content) for number, content in enumerate(contents)]
 
 
 def _results(random: Random, count: int) -> list[tuple]:
     rows = []
     for index in range(count):
-        kind, start = random.choice(["equipment", "equipment", "grid", "battery", "unknown"]), random.randrange(70, 110) * 10
+        kind = random.choice(["equipment", "equipment", "grid", "battery", "unknown"])
+        start = random.randrange(70, 110) * 10
         station, alarms = random.choice([HOT_STATION, HOT_STATION, 1]), random.choice([0, 1, 1, 2, 3, 5, 6, 6, 9])
         if index % 3 == 0:
             kind, start, station = "battery", 840, HOT_STATION
@@ -141,6 +152,7 @@ def _results(random: Random, count: int) -> list[tuple]:
 
 def _result_messages(random: Random, count: int) -> list[tuple]:
     names, rows = {kind.name: kind.count_field for kind in KINDS}, []
+    oddities = [{"alarmId": None}, {names["grid"]: None}, {names["grid"]: 7}, {"stationId": "x"}]
     for index, (seq, kind, start, end, sensor, station, alarm, _, stored) in enumerate(_results(random, count)):
         fields = {
             "windowStart": _time_text(start, random),
@@ -149,14 +161,14 @@ def _result_messages(random: Random, count: int) -> list[tuple]:
             "stationId": str(station),
             "alarmId": alarm,
             names.get(kind, "count"): random.randrange(9),
-            **random.choice([{}] * 12 + [{"alarmId": None}, {names["grid"]: None}, {names["grid"]: 7}, {"stationId": "x"}]),
+            **random.choice([{}] * 12 + oddities),
         }
         rows.append((seq, stored, json.dumps(fields) if index % 17 else random.choice(BROKEN_BODIES)))
     return rows
 
 
 def _bindings() -> list[tuple]:
-    usual = [(exchange, kind.channel, key) for exchange in EXCHANGES[:4] for kind, key in zip(KINDS, ["303", "121", "141"])]
+    usual = [(exchange, *bound) for exchange in EXCHANGES[:4] for bound in zip(CHANNELS, ["303", "121", "141"])]
     odd = [("alarms", KINDS[2].channel, "121"), ("", "", "115"), ("../b c", "unrouted", "0"), ("idle", "x", "1")]
     return [*usual, *odd, *(("alarms", HUMIDITY_CHANNEL, key) for key in [" 115", "0115", "#"])]
 

@@ -42,7 +42,7 @@ def test_series_cut_into_blocks_fire_as_if_read_in_one_go(small_blocks):
         [random.uniform(0, 11) for _ in range(200)],
         [1.0, 9.0],
     ]
-    rows = [(number, 1000 * number + i, value) for number, values in enumerate(series) for i, value in enumerate(values)]
+    rows = [(key, 1000 * key + i, value) for key, values in enumerate(series) for i, value in enumerate(values)]
     expected = [anchor for values in series for anchor in anchors(values, 5)]
     steps = delta_steps(frame(small_blocks, rows, SCHEMA), ["series"], 5)
     assert steps.select("block").distinct().count() > 20
@@ -51,8 +51,9 @@ def test_series_cut_into_blocks_fire_as_if_read_in_one_go(small_blocks):
 
 def test_a_suppressed_window_does_not_extend_the_silence(spark):
     rows = [(m, "grid", at(m), at(m + 10), 121, 1, 901, 6 + m, at(0)) for m in (0, 30, 50, 60, 110, 200)]
-    alerts = cooled_alerts(frame(spark, rows, STORED_RESULTS.schema)).select("window_start", "alarm_count", "suppressed")
-    assert_rows(alerts, [(at(0), 6, 2), (at(60), 66, 1), (at(200), 206, 0)])
+    alerts = cooled_alerts(frame(spark, rows, STORED_RESULTS.schema))
+    expected = [(at(0), 6, 2), (at(60), 66, 1), (at(200), 206, 0)]
+    assert_rows(alerts.select("window_start", "alarm_count", "suppressed"), expected)
 
 
 def test_a_negative_threshold_is_refused(spark):

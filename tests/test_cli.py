@@ -13,6 +13,8 @@ from mastwatch.sources.channels import Channel, channel_root
 from mastwatch.sources.messages import decode_results
 from mastwatch.sources.tables import ALARM_MESSAGES
 from mastwatch.streaming.loading import UploadLoaderJob
+from mastwatch.streaming.monitoring import ThroughputJob
+from mastwatch.streaming.tenants import RoutedSinkJob
 from tests.support import assert_as_defined, assert_rows, tuples
 
 
@@ -54,7 +56,8 @@ def test_without_event_time_windows_follow_the_wall_clock(run, channel, tmp_path
     run(f"publish-json {tmp_path}/messages.txt --channel equipment.failed.queue")
     before = datetime.now(timezone.utc)
     run("count --job equipment")
-    [(start, end, count)] = tuples(decode_results(channel("my.output")).select("window_start", "window_end", "alarm_count"))
+    results = decode_results(channel("my.output"))
+    [(start, end, count)] = tuples(results.select("window_start", "window_end", "alarm_count"))
     assert count == 2 and before < end and start <= datetime.now(timezone.utc)
 
     run("count --job equipment")
@@ -66,8 +69,9 @@ def test_without_event_time_windows_follow_the_wall_clock(run, channel, tmp_path
 def test_a_custom_job_takes_its_whole_shape_from_the_command(run, channel, tmp_path):
     run(f"publish-csv {battery_export(tmp_path / 'export.csv', 5, 20, 40, 9)}")
     run(
-        "custom --channel total.battery.voltage.queue --key station_id --window 30m --watermark bounded:5m --lateness 5m "
-        "--aggregate n=count(1) --aggregate low=min(value) --result-channel mine --late-channel dropped --flush"
+        "custom --channel total.battery.voltage.queue --key station_id --window 30m "
+        "--watermark bounded:5m --lateness 5m --aggregate n=count(1) --aggregate low=min(value) "
+        "--result-channel mine --late-channel dropped --flush"
     )
     results = [json.loads(row.body) for row in channel("mine").collect()]
     assert [(result["stationId"], result["n"], result["low"]) for result in results] == [(7, 2, 5.0), (7, 1, 40.0)]
@@ -86,6 +90,12 @@ def test_a_plan_can_be_run_by_name(spark, run, odd_dir, tmp_path):
     assert files.read_table(spark, f"{tmp_path}/out/window_count/untimed").count() > 0
 
 
+def test_streaming_jobs_can_share_an_output_folder(spark, run, odd_dir, tmp_path):
+    run(f"stream throughput routed --data {odd_dir}")
+    assert_as_defined(ThroughputJob(spark, f"{tmp_path}/out").result(), "stream_throughput", odd_dir)
+    assert_as_defined(RoutedSinkJob(spark, f"{tmp_path}/out", None).result(), "routed_sink", odd_dir)
+
+
 @pytest.mark.parametrize("option", ["--window 10", "--window 0m", "--watermark newest", "--aggregate mean=avg(value)"])
 def test_bad_options_are_refused(run, option):
     with pytest.raises((SystemExit, ValueError)):

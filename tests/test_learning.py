@@ -43,7 +43,8 @@ def test_escalation_chances_match_a_long_walk(data_sets, data):
 
 
 def test_escalation_counts_exactly_an_hour_as_following(spark):
-    rows = [alarm(1, 0, sensor=1), alarm(2, 60, sensor=2), alarm(3, 60, code=303), alarm(4, 70, sensor=2), alarm(5, 131, code=303)]
+    rows = [alarm(1, 0, sensor=1), alarm(2, 60, sensor=2), alarm(3, 60, code=303)]
+    rows += [alarm(4, 70, sensor=2), alarm(5, 131, code=303)]
     chances = escalation.failure_chances(frame(spark, rows, ALARMS.schema))
     assert_rows(chances.drop("station_id"), [(1, 1, 0.0, 0.5), (2, 2, 0.5, 0.5)])
 
@@ -99,6 +100,11 @@ def test_clusters_are_stable_and_beat_grouping_by_largest_share(data_sets, data,
     assert_rows(mix.withColumn("cluster", profiles.nearest(profiles.fit_centres(mix))), tuples(clustered))
 
 
+def test_fewer_distinct_stations_than_clusters_get_one_each(spark):
+    rows = [alarm(0, 0, station, sensor) for station in (1, 2) for sensor in (121, 121, 141)] + [alarm(0, 0, 3)]
+    assert len(profiles.fit_centres(profiles.alarm_mix(frame(spark, rows, ALARMS.schema)))) == 2
+
+
 @every_data_set
 def test_the_forecast_beats_last_week_without_seeing_the_future(data_sets, data):
     session, folder = data_sets[data]

@@ -55,6 +55,10 @@ def test_absent_and_null_fields_take_defaults(spark):
     assert decoded(spark, bodies) == [("missing_time", 0, 0, 0, None, 0.0, 0.0, False)] * 2
 
 
+def test_a_number_too_large_for_a_double_is_infinite_quoted_or_not(spark):
+    assert decoded(spark, ['{"value":1e999,"valueThreshold":"-1e999"}'])[0][5:7] == (inf, -inf)
+
+
 def test_zones_have_fixed_offsets_even_in_summer(spark):
     local = ["12:00:00 GMT", "13:00:00 CET", "14:00:00 EET", "15:00:00 EEST", "04:00:00 PST", "11:30:00 GMT-00:30"]
     times = [row[4] for row in decoded(spark, [f'{{"eventTime":"2024-07-01 {text}"}}' for text in local])]
@@ -71,9 +75,10 @@ def test_canonical_messages_are_spelled_exactly(spark):
 def test_decimals_take_the_fewest_digits_that_read_back(spark):
     random = Random(4)
     any_bits = (struct.unpack("d", random.randbytes(8))[0] for _ in range(3000))
-    short = (float(f"{random.randrange(1, 10**digits)}e{random.randint(-25, 25)}") for digits in range(1, 16) for _ in range(100))
+    short = (float(f"{random.randrange(1, 10**n)}e{random.randint(-25, 25)}") for n in [*range(1, 16)] * 100)
     values = [*filter(isfinite, any_bits), *short]
-    spelled = {2e23: "2.0E23", 1e7: "1.0E7", 9999999.0: "9999999.0", 0.001: "0.001", -9.5e-4: "-9.5E-4", -inf: '"-Infinity"'}
+    spelled = {2e23: "2.0E23", 1e7: "1.0E7", 9999999.0: "9999999.0", 0.001: "0.001", -9.5e-4: "-9.5E-4"}
+    spelled[-inf] = '"-Infinity"'
     rows = [alarm(seq, 0, value=value) for seq, value in enumerate([*spelled, *values])]
     encoded = frame(spark, rows, ALARMS.schema).orderBy("seq").select(alarm_message()).collect()
     texts = [row[0].split('"value":')[1].split(",")[0] for row in encoded]
@@ -97,7 +102,8 @@ def test_decoding_gives_back_what_was_encoded(spark, odd_dir):
 def test_a_result_needs_its_window_its_key_and_exactly_one_count(spark):
     fields = json.loads(RESULT)
     good = [{}, {"nrOfTimesEquipmentFailed": None}, {"stationId": "7300000001", "attempt": 2}]
-    bad = [{"nrOfTimesEquipmentFailed": 1}, {"numberOfPowerGridVoltageOutrage": None}, {"windowEnd": None}, {"alarmId": 1.5}]
+    bad = [{"nrOfTimesEquipmentFailed": 1}, {"numberOfPowerGridVoltageOutrage": None}]
+    bad += [{"windowEnd": None}, {"alarmId": 1.5}]
     rows = decoded(spark, [json.dumps(fields | change) for change in good + bad], decode_results)
     assert rows[: len(good)] == [("ok", "grid", at(10), at(20), 121, 7300000001, 901, 4)] * len(good)
     assert [row[0] for row in rows[len(good) :]] == ["malformed"] * len(bad)

@@ -1,6 +1,7 @@
 """Streaming jobs give the same results however their input is batched, stopped and replayed."""
 
 from collections import Counter
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -9,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 from mastwatch.model import BATTERY, EQUIPMENT, KEY, KINDS
 from mastwatch.plans.counting import checkpoint_resume
 from mastwatch.sources import files, messages
-from mastwatch.sources.tables import ALARM_FILES, ALARM_MESSAGES, ALARMS, BINDINGS, RESULT_MESSAGES, STORED_RESULTS
+from mastwatch.sources.tables import ALARM_MESSAGES, ALARMS, BINDINGS, RESULT_MESSAGES, STORED_RESULTS
 from mastwatch.streaming.alerts import BreachMatchJob, DeltaTriggerJob, SlidingAlertJob
 from mastwatch.streaming.counting import CountingJob, ProcessingTimeJob, RedeliverySafeJob, bounded_sum_job
 from mastwatch.streaming.loading import ArchiveJob, UploadLoaderJob
@@ -30,79 +31,73 @@ def forget_last_commit(job) -> None:
 
 
 def run_in_slices(log, folder, new_job, slices=3):
-    """Feed ``log`` to a new job object per slice, and make the second slice run twice."""
-    replay = Replay(log, f"{folder}/input", slices)
-    for index in range(len(replay.slices)):
+    """Feed ``log`` to a new job object per slice, backwards if it allows that, and run the second slice twice."""
+    replay, job = Replay(log, f"{folder}/input", slices), new_job(f"{folder}/output")
+    for turn, index in enumerate(sorted(range(len(replay.slices)), reverse=job.any_order)):
         replay.deliver(index)
         job = new_job(f"{folder}/output")
         job.drain(replay.stream())
-        if index == 1:
+        if turn == 1:
             forget_last_commit(job)
     job.finish()
     return job
 
 
-def plain(job_class):
-    return lambda spark, data, output: job_class(spark, output)
-
-
-def given(job_class, table):
-    return lambda spark, data, output: job_class(spark, output, table.read(spark, data))
-
-
-def result(job):
-    return job.result()
-
-
-CASES = {
-    "equipment_failed_count": (
-        ALARM_MESSAGES,
-        lambda spark, data, output: CountingJob.standard(spark, output, EQUIPMENT),
-        CountingJob.published,
-    ),
-    "tenant_routing": (ALARMS, given(TenantCountingJob, BINDINGS), result),
-    "stream_bounded_window_sum": (ALARMS, plain(bounded_sum_job), result),
-    "stream_delta_trigger": (ALARMS, plain(DeltaTriggerJob), result),
-    "stream_voltage_failure_match": (ALARM_MESSAGES, plain(BreachMatchJob), result),
-    "stream_health": (ALARMS, plain(HealthJob), result),
-    "processing_time_count": (
-        ALARM_MESSAGES,
-        lambda spark, data, output: ProcessingTimeJob(spark, output, clock="received_at"),
-        result,
-    ),
-    "redelivery_safe_count": (ALARM_MESSAGES, plain(RedeliverySafeJob), result),
-    "stream_sliding_alert": (ALARM_MESSAGES, plain(SlidingAlertJob), result),
-    "message_archive": (ALARM_MESSAGES, plain(ArchiveJob), result),
-    "stream_throughput": (ALARM_MESSAGES, plain(ThroughputJob), result),
-    "routed_sink": (ALARMS, given(RoutedSinkJob, BINDINGS), result),
-    "ingestion_time_window": (ALARMS, plain(IngestionTimeJob), result),
-    "stream_alarm_state": (ALARMS, plain(AlarmStateJob), result),
-    "stream_failure_bursts": (ALARMS, plain(FailureBurstJob), result),
-    "breach_average": (ALARMS, plain(HourlyBreachJob), lambda job: job.result().drop("low_count", "high_count")),
-    "result_store": (
-        RESULT_MESSAGES,
-        lambda spark, data, output: ResultStoreJob(spark, output).load(STORED_RESULTS.read(spark, data)),
-        result,
-    ),
-    "result_tee": (RESULT_MESSAGES, plain(ResultTeeJob), result),
-    "critical_alerts": (STORED_RESULTS, plain(CriticalAlertJob), result),
-    "on_demand_batch": (RESULT_MESSAGES, given(OnDemandAnalysisJob, STORED_RESULTS), result),
-    "stream_csv_ingest": (ALARM_FILES, plain(UploadLoaderJob), result),
+def given(job_class, *tables, **options):
+    def new_job(spark, data, output):
+        return job_class(spark, output, *(table.read(spark, data) for table in tables), **options)
+
+    return new_job
+
+
+JOBS = {
+    "equipment_failed_count": given(CountingJob.standard, kind=EQUIPMENT),
+    "tenant_routing": given(TenantCountingJob, BINDINGS),
+    "stream_bounded_window_sum": given(bounded_sum_job),
+    "stream_delta_trigger": given(DeltaTriggerJob),
+    "stream_voltage_failure_match": given(BreachMatchJob),
+    "stream_health": given(HealthJob),
+    "processing_time_count": given(ProcessingTimeJob, clock="received_at"),
+    "redelivery_safe_count": given(RedeliverySafeJob),
+    "stream_sliding_alert": given(SlidingAlertJob),
+    "message_archive": given(ArchiveJob),
+    "stream_throughput": given(ThroughputJob),
+    "routed_sink": given(RoutedSinkJob, BINDINGS),
+    "ingestion_time_window": given(IngestionTimeJob),
+    "stream_alarm_state": given(AlarmStateJob),
+    "stream_failure_bursts": given(FailureBurstJob),
+    "breach_average": given(HourlyBreachJob),
+    "result_store": lambda spark, data, output: ResultStoreJob(spark, output).load(STORED_RESULTS.read(spark, data)),
+    "result_tee": given(ResultTeeJob),
+    "critical_alerts": given(CriticalAlertJob),
+    "on_demand_batch": given(OnDemandAnalysisJob, STORED_RESULTS),
+    "stream_csv_ingest": given(UploadLoaderJob),
+}
+OTHER_VIEWS = {
+    "equipment_failed_count": CountingJob.published,
+    "breach_average": lambda job: job.result().drop("low_count", "high_count"),
 }
 
 
-@pytest.mark.parametrize("name", CASES)
+@pytest.mark.parametrize("name", JOBS)
 def test_batches_restarts_and_replays_change_nothing(request, overlapped, small_blocks, odd_dir, tmp_path, name):
     def check(name):
-        table, new_job, read = CASES[name]
-        log = table.read(small_blocks, odd_dir)
-        log = log.withColumn("seq", log[0])
-        job = run_in_slices(log, tmp_path / name, lambda output: new_job(small_blocks, odd_dir, output))
-        assert_as_defined(read(job), name, odd_dir)
+        new_job = partial(JOBS[name], small_blocks, odd_dir)
+        log = new_job(None).reads.read(small_blocks, odd_dir)
+        job = run_in_slices(log.withColumn("seq", log[0]), tmp_path / name, new_job)
+        assert_as_defined(OTHER_VIEWS[name](job) if name in OTHER_VIEWS else job.result(), name, odd_dir)
 
     overlapped(request, check)
 
 
+def test_a_job_refuses_to_go_on_without_its_checkpoint(spark, odd_dir, tmp_path):
+    job = ThroughputJob(spark, str(tmp_path))
+    job.run_on(odd_dir)
+    job.checkpoint = f"{tmp_path}/elsewhere"
+    with pytest.raises(RuntimeError, match="is gone"):
+        job.run_on(odd_dir)
+
+
 def test_every_message_is_counted_late_or_quarantined_exactly_once(spark, odd_dir, tmp_path):
     log = ALARM_MESSAGES.read(spark, odd_dir).where(f"channel = '{BATTERY.channel}'")
     job = run_in_slices(log, tmp_path, lambda output: CountingJob.standard(spark, output, BATTERY), slices=5)

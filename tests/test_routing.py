@@ -35,7 +35,8 @@ def test_planned_bindings_deliver_every_alarm_once(spark, odd_dir, tmp_path):
 
 def test_customers_share_neither_a_watermark_nor_a_folder(spark, tmp_path):
     ahead = [alarm(seq, 1000 + seq, exchange="a") for seq in range(6)]
-    others = [alarm(10, 0, exchange="a"), alarm(11, 0, exchange="b"), alarm(12, None, exchange="b"), alarm(13, 0, exchange="c")]
+    others = [alarm(10, 0, exchange="a"), alarm(11, 0, exchange="b")]
+    others += [alarm(12, None, exchange="b"), alarm(13, 0, exchange="c")]
     data = write_tables(tmp_path, alarm_records=ahead + others, channel_bindings=[("a", "q", "121"), ("b", "q", "121")])
     counts = tenant_routing(spark, data, f"{tmp_path}/out").where(f"window_start = '{at(0)}'")
     assert_rows(counts.select("exchange", "alarm_count", "too_late_count"), [("a", 0, 1), ("b", 1, 0)])
@@ -53,7 +54,8 @@ def test_the_three_choices_for_a_missing_time(spark):
     alarms = frame(spark, [alarm(1, None), alarm(2, 9), alarm(3, 4), alarm(4, None)], ALARMS.schema)
 
     def assigned(choice):
-        return assign_event_time(alarms, choice).where("event_time IS NULL").select("seq", "assigned_time", "time_source")
+        untimed = assign_event_time(alarms, choice).where("event_time IS NULL")
+        return untimed.select("seq", "assigned_time", "time_source")
 
     assert_rows(assigned("previous"), [(1, None, "none"), (4, at(4), "previous")])
     assert_rows(left_untimed(alarms, "previous").select("seq"), [(1,)])

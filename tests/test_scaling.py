@@ -39,7 +39,14 @@ def test_small_groups_take_a_single_window_and_no_join(spark):
 
 @pytest.mark.parametrize(
     "name, shuffles",
-    [("json_encode", 0), ("csv_ingest", 0), ("window_sum", 1), ("window_result", 1), ("failure_frequency", 1), ("hot_windows", 1)],
+    [
+        ("json_encode", 0),
+        ("csv_ingest", 0),
+        ("window_sum", 1),
+        ("window_result", 1),
+        ("failure_frequency", 1),
+        ("hot_windows", 1),
+    ],
 )
 def test_simple_plans_stay_in_the_jvm_with_few_shuffles(spark, sample_dir, name, shuffles):
     rows = PLANS[name](spark, sample_dir)

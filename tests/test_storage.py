@@ -30,7 +30,8 @@ def test_a_merge_table_stays_small_and_ignores_repeated_versions(spark, tmp_path
         table.upsert(change, version)
         table.upsert(change, version)
         if version in (2, 8):
-            assert_rows(table.lookup(frame(spark, [(at(0),)], "slot timestamp"), before=version), [(at(0), 2 * version)])
+            wanted = frame(spark, [(at(0),)], "slot timestamp")
+            assert_rows(table.lookup(wanted, before=version), [(at(0), 2 * version)])
     assert_rows(table.read(), [(at(0), 22), (at(5000), 11)])
     assert files.versions(spark, str(tmp_path)) == [8, 9, 10]
 
@@ -57,7 +58,7 @@ def test_snapshots_keep_what_a_replay_needs(spark, tmp_path):
 
 def test_channel_names_from_data_stay_inside_the_root(spark, tmp_path):
     names = ["../escape", "", "_hidden", "a*[b]", "päivä"]
-    routed = frame(spark, [(seq, name, name) for seq, name in enumerate(names)], "seq bigint, channel string, body string")
+    routed = frame(spark, enumerate(names), "seq bigint, channel string").selectExpr("*", "channel AS body")
     publish_routed(routed, f"{tmp_path}/root", "only")
     assert [path.name for path in tmp_path.iterdir()] == ["root"]
     for name in names:

@@ -42,7 +42,7 @@ def test_cells_are_trimmed_and_unquoted(spark):
 
 
 def test_a_bad_cell_becomes_a_default_and_spares_its_neighbours(spark):
-    content = "station_id,alarm_id,value,valueThreshold,isActive,event_time\n12.5,+7,\"1,5\",2e1,yes,2024-02-05 10:00:00"
+    content = 'station_id,alarm_id,value,valueThreshold,isActive,event_time\n12.5,+7,"1,5",2e1,yes,2024-02-05 10:00:00'
     cells = uploads.raw_cells(records(spark, content))
     assert_rows(uploads.typed_records(cells).select(*ALARM_COLUMNS), [(0, 0, 7, None, 0.0, 20.0, False)])
     logged = [("station_id", "12.5"), ("value", "1,5"), ("isActive", "yes"), ("event_time", "2024-02-05 10:00:00")]
@@ -63,7 +63,8 @@ def test_files_in_a_folder_read_like_the_table_even_when_split_over_tasks(spark,
 
 def test_records_are_published_in_landing_order_and_once_per_delivery(spark, tmp_path):
     def publish(delivery, *contents):
-        return publish_uploads(records(spark, *contents), standard_bindings(spark, "alarms"), str(tmp_path), delivery=delivery)
+        bindings = standard_bindings(spark, "alarms")
+        return publish_uploads(records(spark, *contents), bindings, str(tmp_path), delivery=delivery)
 
     publish("monday", "datapoint_id\n1", EXPORT)
     publish("monday", "datapoint_id\n1", EXPORT)
@@ -75,7 +76,8 @@ def test_records_are_published_in_landing_order_and_once_per_delivery(spark, tmp
 
 def test_the_history_job_keeps_untimed_and_unrouted_records(spark, tmp_path):
     counts = count_uploads(records(spark, EXPORT), standard_bindings(spark, "alarms"), str(tmp_path))
-    assert_rows(counts.select("channel", "alarm_count"), [("equipment.failed.queue", 1), ("power.grid.voltage.queue", 1)])
+    expected = [("equipment.failed.queue", 1), ("power.grid.voltage.queue", 1)]
+    assert_rows(counts.select("channel", "alarm_count"), expected)
     assert_rows(files.read_table(spark, f"{tmp_path}/untimed").select("value", "reason"), [(4.0, "missing_time")])
     assert_rows(files.read_table(spark, f"{tmp_path}/unrouted").select("value"), [(3.0,)])
     bodies = files.read_appended(spark, f"{tmp_path}/channels/channel=my.output", "body string").collect()
