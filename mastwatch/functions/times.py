@@ -44,9 +44,14 @@ def utc_day(time: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(time) / DAY.total_seconds()).cast("int"))
 
 
+def hour_number(time: Column | str) -> Column:
+    """The whole hours since the epoch."""
+    return F.floor(F.unix_seconds(time) / HOUR.total_seconds())
+
+
 def utc_hour(time: Column | str) -> Column:
     """The hour of the UTC day, from 0 to 23."""
-    return F.pmod(F.floor(F.unix_seconds(time) / HOUR.total_seconds()), F.lit(24)).cast("int")
+    return F.pmod(hour_number(time), F.lit(24)).cast("int")
 
 
 def monday(day: Column | str) -> Column:

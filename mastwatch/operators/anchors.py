@@ -9,7 +9,6 @@ out which anchor it would leave behind for any anchor that might enter it.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from dataclasses import replace
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -17,8 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mastwatch.operators import anchor_scan
-from mastwatch.operators.aggregates import ALARM_COUNT, VALUE_SUM, as_parts
-from mastwatch.operators.ordered import BLOCK, Ordered, ordered
+from mastwatch.operators.aggregates import ALARM_COUNT, VALUE_SUM, Aggregate, as_parts
+from mastwatch.operators.ordered import BEFORE_ALL, BLOCK, Ordered, ordered
 
 # The loops travel with the tasks, so executors do not need the package installed.
 cloudpickle.register_pickle_by_value(anchor_scan)
@@ -61,26 +60,24 @@ def _entry_anchors(blocks: Ordered, value: str, threshold: float) -> DataFrame:
     )
 
 
-def with_entry_anchors(blocks: Ordered, value: str, threshold: float) -> Ordered:
-    """Prepare ``blocks`` for ``with_anchor`` by adding ``entry``, the anchor at the start of the row's block."""
-    if threshold < 0:
-        raise ValueError("The threshold must not be negative")
-    if not blocks.is_cut:
-        return replace(blocks, rows=blocks.rows.withColumn("entry", F.lit(None).cast("double")))
-    return replace(blocks, rows=blocks.rows.join(_entry_anchors(blocks, value, threshold), blocks.block_id, "left"))
-
-
-def with_anchor(blocks: Ordered, value: str, threshold: float) -> DataFrame:
+def with_anchor(blocks: Ordered, value: str, threshold: float, running: Sequence[Aggregate] = ()) -> DataFrame:
     """Add ``anchor``, the value remembered after each row, and ``moved``, whether the row replaced one.
 
     A group's first value becomes its anchor. A later one does if it differs from the anchor by more
-    than ``threshold``. The column ``value`` must hold finite doubles.
+    than ``threshold``. The column ``value`` must hold finite doubles. The ``running`` aggregates
+    are added too, on the same shuffle.
     """
-    met = _in_row_order(anchor_scan.anchors_before, threshold, "starts", "entry", value)
+    if threshold < 0:
+        raise ValueError("The threshold must not be negative")
+    rows = blocks.running(running) if running else blocks.rows
+    if blocks.is_cut:
+        rows = rows.join(_entry_anchors(blocks, value, threshold), blocks.block_id, "left")
+    else:
+        rows = rows.withColumn("entry", F.lit(None).cast("double"))
     is_far = F.abs(F.col(value) - F.col("met")) > threshold
     return (
-        blocks.rows.withColumn("starts", F.row_number().over(blocks.window) == 1)
-        .withColumn("met", met)
+        rows.withColumn("starts", F.row_number().over(blocks.window) == 1)
+        .withColumn("met", _in_row_order(anchor_scan.anchors_before, threshold, "starts", "entry", value))
         .withColumn("moved", F.coalesce(is_far, F.lit(False)))
         .withColumn("anchor", F.when(~is_far, F.col("met")).otherwise(F.col(value)))
         .drop("starts", "entry", "met")
@@ -88,24 +85,28 @@ def with_anchor(blocks: Ordered, value: str, threshold: float) -> DataFrame:
 
 
 def delta_steps(
-    rows: DataFrame, window_id: Sequence[str], threshold: float, remembered: DataFrame | None = None
+    rows: DataFrame,
+    window_id: Sequence[str],
+    threshold: float,
+    measure: str = "value",
+    remembered: DataFrame | None = None,
 ) -> DataFrame:
     """Each row with its window's running ``alarm_count`` and ``value_sum``, ``anchor`` and ``moved``.
 
-    Rows are read in ``seq`` order and need a finite ``value``. Those that moved the anchor are the
-    trigger's firings. ``remembered`` is the ``delta_state`` of earlier rows, if there were any.
+    Rows are read in ``seq`` order, and those that move the anchor are the trigger's firings. What
+    is compared is the finite SQL expression ``measure``; ``ln(value)``, say, fires on ratios.
+    ``remembered`` is the ``delta_state`` of earlier rows, if there were any.
     """
-    parts = new_parts = as_parts(rows, [*window_id, "seq", "value"], _TOTALS)
+    parts = new_parts = as_parts(rows, [*window_id, "seq", "value", F.expr(f"double({measure}) AS measure")], _TOTALS)
     if remembered is not None:
-        parts = parts.unionByName(remembered.withColumn("seq", F.lit(-(2**63))))
-    blocks = with_entry_anchors(ordered(parts, window_id, ["seq"], like=new_parts), "value", threshold)
-    totalled = blocks.running([total.merging() for total in _TOTALS])
-    return with_anchor(replace(blocks, rows=totalled), "value", threshold)
+        parts = parts.unionByName(remembered.withColumn("seq", F.lit(BEFORE_ALL)), allowMissingColumns=True)
+    blocks = ordered(parts, window_id, ["seq"], like=new_parts)
+    return with_anchor(blocks, "measure", threshold, [total.merging() for total in _TOTALS])
 
 
 def delta_state(steps: DataFrame, window_id: Sequence[str]) -> DataFrame:
-    """What each window must remember after its last step: its anchor as ``value``, and its totals."""
-    last = {"value": "anchor", "alarm_count": "alarm_count", "value_sum": "value_sum"}
+    """What each window must remember after its last step: its anchor as ``measure``, and its totals."""
+    last = {"measure": "anchor", "alarm_count": "alarm_count", "value_sum": "value_sum"}
     return steps.groupBy(*window_id).agg(*(F.max_by(old, "alarm_count").alias(new) for new, old in last.items()))
 
 

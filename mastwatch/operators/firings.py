@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from mastwatch.functions.times import micros
 from mastwatch.model import KEY, LATENESS, WINDOW
 from mastwatch.operators.aggregates import ALARM_COUNT, NEWEST_SEQ, Aggregate, as_parts, merger
-from mastwatch.operators.ordered import ordered
+from mastwatch.operators.ordered import BEFORE_ALL, ordered
 from mastwatch.operators.watermarks import LATE_ALLOWED, ON_TIME, TOO_LATE, Watermark
 from mastwatch.operators.windows import with_window_end
 
@@ -27,6 +27,7 @@ _BOOKKEEPING = (
     Aggregate("published", "sum", f"bigint(status = '{LATE_ALLOWED}')"),
     Aggregate("waiting", "max", f"status = '{ON_TIME}'"),
 )
+_OWN_COLUMNS = ("seq", "published", "waiting", "is_late", "arrival", "watermark", "window_end", "firing_no", "body")
 
 
 @dataclass(frozen=True)
@@ -46,6 +47,9 @@ class Windowing:
     def __post_init__(self):
         if self.size <= timedelta(0) or self.lateness < timedelta(0):
             raise ValueError("The window size must be positive, and the lateness must not be negative")
+        names = [*self.window_id, *self.measures, *_OWN_COLUMNS]
+        if taken := {name for name in names if names.count(name) > 1}:
+            raise ValueError(f"These column names are taken: {', '.join(sorted(taken))}")
 
     @property
     def window_id(self) -> list[str]:
@@ -84,7 +88,7 @@ def firings(parts: DataFrame, spec: Windowing) -> DataFrame:
     Each result is cumulative. Its ``seq`` is that of its newest row, so it rises with ``firing_no``.
     """
     late = parts.where("is_late").withColumn("arrival", F.col("seq"))
-    so_far = _merged(parts.where("NOT is_late"), spec).selectExpr("*", "false AS is_late", f"{-2**63}L AS arrival")
+    so_far = _merged(parts.where("NOT is_late"), spec, "is_late").withColumn("arrival", F.lit(BEFORE_ALL))
     numbering = Aggregate("firing_no", "sum", "published + bigint(waiting)")
     results = (
         ordered(late.unionByName(so_far), spec.window_id, ["arrival"], like=late)

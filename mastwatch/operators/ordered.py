@@ -27,6 +27,8 @@ from mastwatch.session import parallelism
 BLOCK = "block"
 # The block number of a group that is not cut.
 WHOLE = -1
+# The place of a row that must sort before every ``seq``.
+BEFORE_ALL = -(2**63)
 
 # Session setting that fixes the rows per block, instead of deriving it from the input's size.
 BLOCK_ROWS_SETTING = "spark.mastwatch.blockRows"
@@ -48,6 +50,10 @@ def up_to(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
+def throughout(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
 @dataclass(frozen=True)
 class Ordered:
     """Rows with a ``block`` column that never falls along ``order`` within a group of ``by``."""

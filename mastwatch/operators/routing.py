@@ -22,6 +22,7 @@ from mastwatch.model import (
     SHARED_CHANNEL,
     UNROUTED_CHANNEL,
 )
+from mastwatch.operators.ordered import throughout
 
 _ROUTE = ["exchange", "routing_key"]
 _SENSOR_CHANNELS = {HUMIDITY_SENSOR: HUMIDITY_CHANNEL, GRID_SENSOR: GRID.channel, BATTERY_SENSOR: BATTERY.channel}
@@ -60,12 +61,11 @@ def plan_channels(alarms: DataFrame, own_channels: int = 3) -> DataFrame:
     """Rank the sensors by traffic. The busiest get a channel each, and the rest share one."""
     # One row per sensor code is left to rank, however many alarms there are.
     busiest_first = Window.orderBy(F.desc("records"), "datapoint_id")
-    all_sensors = busiest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     own_channel = lookup("datapoint_id", _SENSOR_CHANNELS, F.format_string("sensor.%s.queue", "datapoint_id"))
     return (
         alarms.groupBy("datapoint_id")
         .agg(F.count("*").alias("records"))
-        .withColumn("share", F.col("records") / F.sum("records").over(all_sensors))
+        .withColumn("share", F.col("records") / F.sum("records").over(throughout(busiest_first)))
         .withColumn("sensor_rank", F.row_number().over(busiest_first))
         .withColumn("channel", F.when(F.col("sensor_rank") <= own_channels, own_channel).otherwise(SHARED_CHANNEL))
     )

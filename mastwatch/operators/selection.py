@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mastwatch.functions.times import shift
-from mastwatch.operators.ordered import BLOCK, before, ordered
+from mastwatch.operators.ordered import BEFORE_ALL, BLOCK, before, ordered, throughout
 from mastwatch.operators.versions import newest
 
 
@@ -20,7 +20,7 @@ def exact_median(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     """
     blocks = ordered(rows.select(*by, value, "seq"), by, [value, "seq"])
     ascending = Window.partitionBy(*by).orderBy(BLOCK)
-    group = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    group = throughout(ascending)
     middle_blocks = (
         blocks.rows.groupBy(*blocks.block_id)
         .agg(F.count("*").alias("held"), F.min(value).alias("lowest"), F.max(value).alias("highest"))
@@ -48,7 +48,7 @@ def as_of(events: DataFrame, marks: DataFrame, by: Sequence[str], horizon: timed
     The sides are merged in time order instead of joined, so no pairs are formed.
     """
     mark = F.struct(*(name for name in marks.columns if name not in by)).alias("mark")
-    candidates = newest(marks, [*by, "event_time"]).select(*by, "event_time", F.lit(-(2**63)).alias("seq"), mark)
+    candidates = newest(marks, [*by, "event_time"]).select(*by, "event_time", F.lit(BEFORE_ALL).alias("seq"), mark)
     places = [*by, "event_time", "seq"]
     timeline = ordered(
         events.unionByName(candidates, allowMissingColumns=True),

@@ -24,7 +24,7 @@ from mastwatch.functions.alarms import lookup
 from mastwatch.functions.times import floor_time, micros, shift
 from mastwatch.model import LATENESS, WINDOW
 from mastwatch.operators import last_n_scan
-from mastwatch.operators.ordered import BLOCK, WHOLE, Ordered, before, ordered, up_to
+from mastwatch.operators.ordered import BLOCK, WHOLE, Ordered, before, ordered, throughout, up_to
 
 # The scan travels with the tasks, so executors do not need the package installed.
 cloudpickle.register_pickle_by_value(last_n_scan)
@@ -107,6 +107,7 @@ class LastN(Watermark):
         sized = rows.withColumn("size", lookup(self.by, self.exceptions, self.events))
         end = "CAST(NULL AS struct<next: bigint, watermark: timestamp, memory: array<timestamp>>) AS end"
         schema = sized.selectExpr("*", "timestamp(NULL) AS watermark", end).schema
+        # Without groups these are the witnesses of a single stream, or fewer rows than one block.
         grouped = sized.repartition(*within) if within else sized.repartition(1)
         in_order = grouped.sortWithinPartitions(*within, *_ARRIVAL)
         return in_order.mapInArrow(partial(last_n_scan.scan, within=list(within), block=BLOCK), schema)
@@ -115,14 +116,13 @@ class LastN(Watermark):
         # A repeat of a remembered time also proposes, so a time's last arrival matters as well as
         # its first. The very first row matters because nothing holds its proposal back.
         latest_first = Window.partitionBy(*blocks.block_id).orderBy(F.desc("event_time"))
-        ranked = blocks.rows.withColumn("place", F.dense_rank().over(latest_first))
-        latest = ranked.where(f"place <= {max(self._sizes)}").select(*blocks.block_id, "event_time", "seq")
-        first = blocks.rows.groupBy(*blocks.block_id).agg(F.min_by("event_time", "seq"), F.min("seq"))
         return (
-            latest.union(first)
-            .groupBy(*blocks.block_id, "event_time")
-            .agg(F.expr("array_distinct(array(min(seq), max(seq))) AS arrivals"))
-            .select(*blocks.block_id, "event_time", F.explode("arrivals").alias("seq"))
+            blocks.rows.groupBy(*blocks.block_id, "event_time")
+            .agg(F.min("seq").alias("first"), F.max("seq").alias("last"))
+            .withColumn("place", F.row_number().over(latest_first))
+            .withColumn("start", F.min("first").over(throughout(latest_first)))
+            .where(f"place <= {max(self._sizes)} OR first = start")
+            .selectExpr(*blocks.block_id, "event_time", "explode(array_distinct(array(first, last))) AS seq")
         )
 
 

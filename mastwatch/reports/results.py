@@ -25,7 +25,7 @@ from mastwatch.model import (
     RESULT_COLUMNS,
     RESULT_ID,
 )
-from mastwatch.operators.anchors import with_anchor, with_entry_anchors
+from mastwatch.operators.anchors import with_anchor
 from mastwatch.operators.ordered import ordered
 from mastwatch.operators.versions import newest
 
@@ -92,7 +92,7 @@ def cooled_alerts(results: DataFrame, limit: int = CRITICAL_COUNT, cooldown: tim
     is_critical = F.col("alarm_count") > limit
     critical = ordered(newest(timed).where(is_critical), key, ["instant"], like=timed.where(is_critical))
     return (
-        with_anchor(with_entry_anchors(critical, "instant", still_silent), "instant", still_silent)
+        with_anchor(critical, "instant", still_silent)
         .groupBy(*key, "anchor")
         .agg(
             F.expr("min(window_start) AS window_start"),

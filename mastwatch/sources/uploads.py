@@ -70,7 +70,8 @@ def folder_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> Dat
 
     A large file is read by many tasks. Its ``file_id`` is a hash of its path.
     """
-    return reader.text(folder, recursiveFileLookup=True).selectExpr(
+    # A stream would otherwise ignore a new file that has kept a modification time of last week.
+    return reader.option("maxFileAge", "36500d").text(folder, recursiveFileLookup=True).selectExpr(
         "xxhash64(_metadata.file_path) AS file_id",
         "_metadata.file_modification_time AS modified_at",
         "_metadata.file_block_start AS split_start",

@@ -88,9 +88,12 @@ class DeltaTriggerJob(WatermarkedJob):
 
     name = "delta-firings"
 
-    def __init__(self, spark: SparkSession, output: str | None, threshold: float = DELTA_THRESHOLD):
+    def __init__(
+        self, spark: SparkSession, output: str | None, threshold: float = DELTA_THRESHOLD, measure: str = "value"
+    ):
         super().__init__(spark, output, Windowing(Bounded()))
-        self.threshold, self.remembered = threshold, Snapshots(spark, f"{self.checkpoint}/windows")
+        self.threshold, self.measure = threshold, measure
+        self.remembered = Snapshots(spark, f"{self.checkpoint}/windows")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.where(F.isnotnull("event_time") & is_finite("value")).select("seq", "event_time", *KEY, "value")
@@ -99,7 +102,8 @@ class DeltaTriggerJob(WatermarkedJob):
         window_id = self.spec.window_id
         classified = self.classified(scratch.cache(batch), batch_id, scratch)
         counted = classified.where(f"status <> '{TOO_LATE}'")
-        steps = scratch.cache(anchors.delta_steps(counted, window_id, self.threshold, self.remembered.read(batch_id)))
+        remembered = self.remembered.read(before=batch_id)
+        steps = scratch.cache(anchors.delta_steps(counted, window_id, self.threshold, self.measure, remembered))
         live_steps = self.after_batch(steps, batch_id).where(~self.spec.is_expired())
         run_together(
             self.spark,

@@ -7,10 +7,9 @@ from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from mastwatch.functions.times import HOUR, utc_day
+from mastwatch.functions.times import HOUR, hour_number
 from mastwatch.sources import files
 
 
@@ -66,8 +65,8 @@ class MergeTable(_Versions):
     piece absorbs the seven before it, every 64th the seven such pieces before it, and so on. So
     after n upserts a reader merges O(log n) pieces, and a row has been rewritten O(log n) times.
 
-    With ``time``, a timestamp column of the key, pieces are sorted by its day, which lets
-    ``lookup`` skip the other days. An absorbed piece stays for ``retention``, for running readers.
+    With ``time``, a timestamp column of the key, pieces are sorted by its hour, which lets
+    ``lookup`` skip the other hours. An absorbed piece stays for ``retention``, for running readers.
     """
 
     FAN_IN = 8
@@ -99,7 +98,7 @@ class MergeTable(_Versions):
         return pieces
 
     def _scan(self, pieces: list[int]) -> DataFrame:
-        stored = StructType(list(self._schema)).add("sort_day", "date")
+        stored = StructType(list(self._schema)).add("hour_number", "long")
         return self.spark.read.schema(stored).parquet(*map(self._path, pieces))
 
     def _conform(self, rows: DataFrame) -> DataFrame:
@@ -111,7 +110,7 @@ class MergeTable(_Versions):
         rows = self._conform(changes)
         rows = self._conform(self._merge(rows.unionByName(self._conform(self._scan(absorbed))) if absorbed else rows))
         if self._time:
-            rows = rows.withColumn("sort_day", utc_day(self._time)).sortWithinPartitions("sort_day")
+            rows = rows.withColumn("hour_number", hour_number(self._time)).sortWithinPartitions("hour_number")
         self._write(rows, version)
 
         now = time.monotonic()
@@ -134,7 +133,7 @@ class MergeTable(_Versions):
         if not pieces:
             return self._conform(rows).where("false")
         if self._time:
-            # At most one value per day of the calendar.
-            days = [row[0] for row in wanted.select(F.unix_date(utc_day(self._time))).distinct().collect()]
-            rows = rows.where(F.col("sort_day").isin([F.expr(f"date_from_unix_date({day})") for day in days]))
+            # At most one value per hour of the calendar, however many rows are wanted.
+            hours = [str(row[0]) for row in wanted.select(hour_number(self._time)).distinct().collect()]
+            rows = rows.where(f"hour_number IN ({', '.join(hours) or 'NULL'})")
         return self._conform(self._merge(self._conform(rows.join(wanted.distinct(), wanted.columns, "semi"))))

@@ -12,6 +12,7 @@ from mastwatch.operators.firings import Windowing
 from mastwatch.operators.routing import route, route_or_return
 from mastwatch.operators.watermarks import LastN
 from mastwatch.operators.windows import with_window_end
+from mastwatch.session import Scratch
 from mastwatch.sources import files
 from mastwatch.sources.messages import alarm_message
 from mastwatch.sources.tables import KEY_SCHEMA
@@ -36,7 +37,10 @@ class TenantCountingJob(WindowJob):
         self.bindings = bindings
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return route(stream, self.bindings).select("seq", "exchange", "channel", *ALARM_COLUMNS)
+        return stream.select("seq", "exchange", *ALARM_COLUMNS)
+
+    def process(self, batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
+        super().process(route(batch, self.bindings).drop("routing_key"), batch_id, scratch)
 
     def usable(self, batch: DataFrame) -> DataFrame:
         return batch.where("channel IS NOT NULL AND event_time IS NOT NULL")

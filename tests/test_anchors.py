@@ -26,6 +26,12 @@ def test_a_value_fires_only_beyond_the_threshold_from_the_last_reported(spark):
     assert_rows(fired.select("seq", "alarm_count", "value_sum"), [(4, 4, 53.0), (6, 6, 82.0)])
 
 
+def test_another_measure_fires_on_ratios(spark):
+    rows = [(0, seq, value) for seq, value in enumerate([1.0, 1.9, 2.1, 100.0, 60.0, 45.0])]
+    fired = delta_steps(frame(spark, rows, SCHEMA), ["series"], 1, measure="log2(value)").where("moved")
+    assert_rows(fired.select("value"), [(2.1,), (100.0,), (45.0,)])
+
+
 @given(st.lists(st.integers(-3, 3), min_size=1, max_size=60), st.integers(-12, 12), st.sampled_from([0, 1, 2.5, 5]))
 def test_a_block_knows_its_exit_for_any_entering_anchor(steps, entry, threshold):
     values = list(accumulate(steps))

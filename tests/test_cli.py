@@ -1,6 +1,7 @@
 """The commands, chained as an operator would chain them. The files are made up for the tests."""
 
 import json
+import os
 from datetime import datetime, timezone
 
 import pytest
@@ -15,7 +16,7 @@ from mastwatch.sources.tables import ALARM_MESSAGES
 from mastwatch.streaming.loading import UploadLoaderJob
 from mastwatch.streaming.monitoring import ThroughputJob
 from mastwatch.streaming.tenants import RoutedSinkJob
-from tests.support import assert_as_defined, assert_rows, tuples
+from tests.support import assert_as_defined, assert_rows, at, tuples
 
 
 @pytest.fixture
@@ -79,8 +80,10 @@ def test_a_custom_job_takes_its_whole_shape_from_the_command(run, channel, tmp_p
 
 
 def test_a_watched_folder_loads_each_file_once(spark, run, tmp_path):
-    for name in ("a.csv", "b.csv"):
-        run(f"watch-csv {battery_export(tmp_path / 'uploads' / name, 1, 2).parent}")
+    for name, modified in (("recent.csv", at(0)), ("from-the-archive.csv", at(-500_000))):
+        upload = battery_export(tmp_path / "uploads" / name, 1, 2)
+        os.utime(upload, (modified.timestamp(), modified.timestamp()))
+        run(f"watch-csv {upload.parent}")
     assert_rows(UploadLoaderJob(spark, f"{tmp_path}/out").result().select("records"), [(2,), (2,)])
 
 
@@ -96,7 +99,9 @@ def test_streaming_jobs_can_share_an_output_folder(spark, run, odd_dir, tmp_path
     assert_as_defined(RoutedSinkJob(spark, f"{tmp_path}/out", None).result(), "routed_sink", odd_dir)
 
 
-@pytest.mark.parametrize("option", ["--window 10", "--window 0m", "--watermark newest", "--aggregate mean=avg(value)"])
+@pytest.mark.parametrize(
+    "option", ["--window 10", "--window 0m", "--watermark newest", "--aggregate m=avg(value)", "--aggregate seq=max(1)"]
+)
 def test_bad_options_are_refused(run, option):
     with pytest.raises((SystemExit, ValueError)):
         run(f"custom --channel any {option}")

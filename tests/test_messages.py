@@ -1,6 +1,7 @@
 """The JSON formats. The broken messages are made up for the tests."""
 
 import json
+import re
 import struct
 from datetime import datetime, timezone
 from math import inf, isfinite, nan
@@ -37,6 +38,53 @@ def test_broken_bodies_are_malformed_and_have_no_values(spark):
     assert decoded(spark, bodies) == [("malformed", *[None] * 7)] * len(bodies)
 
 
+def read_plainly(body):
+    """The alarm format, restated with Python's own JSON parser."""
+
+    def refuse(text):
+        raise ValueError(text)
+
+    def matching(pattern, text):
+        return (isinstance(text, str) and re.fullmatch(pattern, text, re.ASCII)) or refuse(text)
+
+    def integer(text, bits):
+        value = int(matching(r"[+-]?\d+", text)[0])
+        return value if -(2**bits) <= value < 2**bits else refuse(text)
+
+    def decimal(text):
+        return float(matching(r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|NaN|-?Infinity", text)[0])
+
+    def time(text):
+        parts = matching(r"(\d{4}-\d\d-\d\d \d\d:\d\d:\d\d) (?:UTC|GMT([+-]\d\d:[0-5]\d)?)", text)
+        return datetime.strptime(parts[1] + (parts[2] or "Z"), "%Y-%m-%d %H:%M:%S%z").astimezone(timezone.utc)
+
+    try:
+        parsed = json.loads(body, parse_int=str, parse_float=str, parse_constant=refuse)
+        fields = {name: value for name, value in parsed.items() if value is not None}
+        ids = [integer(fields.get(name, "0"), bits) for name, bits in (("stationId", 63), ("dataPointId", 31))]
+        ids.append(integer(fields.get("alarmId", "0"), 31))
+        when = time(fields["eventTime"]) if "eventTime" in fields else None
+        numbers = [decimal(fields.get(name, "0")) for name in ("value", "valueThreshold")]
+        flag = matching("true|false", str(fields.get("active", fields.get("isActive", False))).lower())[0] == "true"
+    except (ValueError, AttributeError):
+        return "malformed", *[None] * 7
+    return "ok" if when else "missing_time", *ids, when, *numbers, flag
+
+
+def test_randomly_damaged_messages_decode_as_a_plain_reader_says(spark):
+    random, bodies = Random(8), []
+    quoted = json.dumps({name: str(value) for name, value in json.loads(ALARM).items()}).replace("UTC", "GMT-03:30")
+    splinters = [*'0129-+.eE:,"\\{}[] \t\n\x00é', "", "", "null", "true", "\\u0031", '"x":1,', "/**/"]
+    for _ in range(30_000):
+        body = random.choice([ALARM, quoted])
+        for _ in range(random.choice([1, 1, 2])):
+            place = random.randrange(len(body) + 1)
+            body = body[:place] + random.choice(splinters) + body[place + random.choice([0, 1, 1, 3, 5]) :]
+        bodies.append(body)
+    found = decode_alarms(frame(spark, enumerate(bodies), "seq bigint, body string"))
+    assert_rows(found, [(seq, body, *read_plainly(body)) for seq, body in enumerate(bodies)])
+
+
 def test_layout_quotes_and_unknown_fields_do_not_matter(spark):
     fields = json.loads(ALARM)
     bodies = [

@@ -8,6 +8,7 @@ from mastwatch.operators.ordered import ordered
 from mastwatch.plans.catalog import PLANS
 from mastwatch.sources.messages import accepted, decode_alarms
 from mastwatch.sources.tables import ALARM_MESSAGES
+from tests.support import assert_as_defined
 
 ROWS = 300_000
 
@@ -69,3 +70,4 @@ def test_bindings_are_broadcast_only_while_they_are_small(spark, sample_dir):
     strict.conf.set("spark.sql.autoBroadcastJoinThreshold", "100")
     assert operators(PLANS["route_dispatch"](spark, sample_dir), "BroadcastHashJoin") == 1
     assert operators(PLANS["route_dispatch"](strict, sample_dir), "BroadcastHashJoin") == 0
+    assert_as_defined(PLANS["tenant_routing"](strict, sample_dir), "tenant_routing", sample_dir)
