@@ -171,7 +171,7 @@ def daily_report(spark: SparkSession, options: Namespace) -> None:
     if options.data:
         results = STORED_RESULTS.read(spark, options.data)
     else:
-        results = ResultStoreJob(spark, options.output).store.read()
+        results = ResultStoreJob(spark, options.output).for_reports()
     store.write_daily_report(results, options.output, options.first_day, options.last_day)
 
 

@@ -16,8 +16,8 @@ from mastwatch.sources.tables import ALARM_FILES, ALARM_MESSAGES, ALARMS, BINDIN
 from mastwatch.streaming.loading import ArchiveJob, UploadLoaderJob
 
 
-def _records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return uploads.table_records(ALARM_FILES.read(spark, data_dir, to_parse=True))
+def _records(spark: SparkSession, data_dir: str, to_parse: bool = True) -> DataFrame:
+    return uploads.table_records(ALARM_FILES.read(spark, data_dir, to_parse))
 
 
 def _cells(records: DataFrame) -> DataFrame:
@@ -26,7 +26,7 @@ def _cells(records: DataFrame) -> DataFrame:
 
 def csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw cells of every CSV record, bound by the header of its own file."""
-    return _cells(uploads.table_records(ALARM_FILES.read(spark, data_dir)))
+    return _cells(_records(spark, data_dir, to_parse=False))
 
 
 def lenient_typing(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -36,10 +36,10 @@ def lenient_typing(spark: SparkSession, data_dir: str, output: str | None = None
 
 
 def csv_error_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Empty and bad cells per file and column; the text of each bad cell goes to an error log."""
-    cells = _cells(_records(spark, data_dir))
-    save_table(uploads.bad_cells(cells), f"{output or work_folder(spark)}/error-log")
-    return uploads.error_counts(cells)
+    """Empty and bad cells per file and column; each of them also goes to an error log, with its text."""
+    defaulted = uploads.defaulted_cells(_cells(_records(spark, data_dir)))
+    log = save_table(defaulted, f"{output or work_folder(spark)}/error-log")
+    return uploads.error_counts(_records(spark, data_dir, to_parse=False), log)
 
 
 def csv_publish(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

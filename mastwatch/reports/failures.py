@@ -88,20 +88,15 @@ def episodes(alarms: DataFrame) -> DataFrame:
     timed = alarms.where("event_time IS NOT NULL").select(*KEY, "event_time", "seq", "is_active")
     return (
         ordered(timed, KEY, ["event_time", "seq"])
-        .running([Aggregate("switch_offs", "sum", "bigint(NOT is_active)")])
+        .running([Aggregate("place"), Aggregate("switch_offs", "sum", "bigint(NOT is_active)")])
         .groupBy(*KEY, F.expr("switch_offs - bigint(NOT is_active)"))
         .agg(
-            F.expr("min(struct(event_time, seq)) AS start"),
+            F.expr("min_by(seq, place) AS start_seq"),
+            F.expr("min(event_time) AS start_time"),
             F.expr("max(if(is_active, NULL, event_time)) AS end_time"),
             F.expr("count_if(is_active) AS active_rows"),
         )
         .where("active_rows > 0")
-        .select(
-            F.col("start.seq").alias("start_seq"),
-            *KEY,
-            F.col("start.event_time").alias("start_time"),
-            "end_time",
-            elapsed("start.event_time", "end_time", SECOND).alias("duration_seconds"),
-            "active_rows",
-        )
+        .withColumn("duration_seconds", elapsed("start_time", "end_time", SECOND))
+        .select("start_seq", *KEY, "start_time", "end_time", "duration_seconds", "active_rows")
     )

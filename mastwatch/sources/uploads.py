@@ -124,34 +124,26 @@ def typed_records(cells: DataFrame) -> DataFrame:
     return cells.withColumns({f.column: text.or_default(parsed[f.column], f.type) for f in ALARM_FIELDS})
 
 
-def _is_bad(column: str) -> Column:
-    return F.isnotnull(column) & _parsed_cells()[column].isNull()
-
-
-def bad_cells(cells: DataFrame) -> DataFrame:
-    """The error log: each cell that has text but not a good value, with its file and column."""
+def defaulted_cells(cells: DataFrame) -> DataFrame:
+    """Each cell that typing replaces by a default, with its file, its column and its ``text``, null if empty."""
+    parsed = _parsed_cells()
     entries = (
-        F.struct(F.lit(f.csv).alias("column_name"), F.when(_is_bad(f.column), F.col(f.column)).alias("text"))
+        F.when(parsed[f.column].isNull(), F.struct(F.lit(f.csv).alias("column_name"), F.col(f.column).alias("text")))
         for f in ALARM_FIELDS
     )
-    return cells.select("file_id", F.inline(F.array(*entries))).where("text IS NOT NULL")
-
-
-def error_counts(cells: DataFrame) -> DataFrame:
-    """Per file and column with a problem: the file's records, and the column's empty and bad cells."""
-    tallies = (
-        F.struct(
-            F.lit(field.csv).alias("column_name"),
-            F.count("*").alias("records"),
-            F.count_if(F.isnull(field.column)).alias("empty_cells"),
-            F.count_if(F.col(f"bad_{field.column}")).alias("bad_cells"),
-        )
-        for field in ALARM_FIELDS
-    )
-    return (
-        cells.withColumns({f"bad_{field.column}": _is_bad(field.column) for field in ALARM_FIELDS})
-        .groupBy("file_id")
-        .agg(F.array(*tallies).alias("columns"))
-        .select("file_id", F.inline("columns"))
-        .where("empty_cells + bad_cells > 0")
+    found = cells.select("file_id", F.explode(F.array(*entries)).alias("cell"))
+    return found.where("cell IS NOT NULL").select("file_id", "cell.*")
+
+
+def bad_cells(cells: DataFrame) -> DataFrame:
+    """The cells that have text but not a good value."""
+    return defaulted_cells(cells).where("text IS NOT NULL")
+
+
+def error_counts(records: DataFrame, defaulted: DataFrame) -> DataFrame:
+    """Per file and column with ``defaulted_cells``: the file's records, and how many cells were empty or bad."""
+    sizes = records.groupBy("file_id").agg(F.count("*").alias("records"))
+    errors = defaulted.groupBy("file_id", "column_name").agg(
+        F.count_if(F.isnull("text")).alias("empty_cells"), F.count("text").alias("bad_cells")
     )
+    return errors.join(sizes, "file_id").select("file_id", "column_name", "records", "empty_cells", "bad_cells")

@@ -22,9 +22,11 @@ CRITICAL_CHANNEL = "critical.alerts"
 
 def _keep_newest(versions: DataFrame) -> DataFrame:
     """Any message is newer than any loaded row; otherwise the larger ``seq`` is."""
-    newest = F.max(F.struct("from_message", "seq", "window_end", "alarm_count")).alias("newest")
-    merged = versions.groupBy(*RESULT_ID).agg(newest, F.max("was_loaded").alias("was_loaded"))
-    return merged.select(*RESULT_ID, "newest.*", "was_loaded")
+    newest = (
+        F.coalesce(F.max_by(name, "message_seq"), F.max_by(name, "loaded_seq")).alias(name)
+        for name in ("window_end", "alarm_count")
+    )
+    return versions.groupBy(*RESULT_ID).agg(*newest, *(F.max(seq).alias(seq) for seq in ("loaded_seq", "message_seq")))
 
 
 class ResultStoreJob(MicroBatchJob):
@@ -36,12 +38,12 @@ class ResultStoreJob(MicroBatchJob):
 
     def __init__(self, spark: SparkSession, output: str | None):
         super().__init__(spark, output)
-        schema = f"{RESULT_SCHEMA}, seq bigint, from_message boolean, was_loaded boolean"
+        schema = f"{RESULT_SCHEMA}, loaded_seq bigint, message_seq bigint"
         self.store = MergeTable(spark, f"{self.output}/{self.name}", schema, _keep_newest, "window_start")
 
     def load(self, stored_results: DataFrame) -> ResultStoreJob:
         """Start the store from a log of earlier results, before any message. Loading again changes nothing."""
-        self.store.upsert(stored_results.selectExpr("*", "false AS from_message", "true AS was_loaded"), version=0)
+        self.store.upsert(stored_results.selectExpr("*", "seq AS loaded_seq", "NULL AS message_seq"), version=0)
         return self
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -49,17 +51,21 @@ class ResultStoreJob(MicroBatchJob):
 
     def process(self, batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
         batch = scratch.cache(batch)
-        results = messages.accepted(batch).selectExpr("*", "true AS from_message", "false AS was_loaded")
+        results = messages.accepted(batch).selectExpr("*", "NULL AS loaded_seq", "seq AS message_seq")
         run_together(
             self.spark,
             lambda: self.store.upsert(results, version=batch_id + 1),
             lambda: self.quarantine(messages.rejected(batch), batch_id),
         )
 
+    def for_reports(self) -> DataFrame:
+        """The store in the shape that the reports over stored results take."""
+        return self.store.read().selectExpr("coalesce(message_seq, loaded_seq) AS seq", *RESULT_COLUMNS)
+
     def result(self) -> DataFrame:
-        """The store, with each result's ``origin``: ``kept`` as loaded, ``updated``, or ``inserted``."""
-        origin = "CASE WHEN NOT from_message THEN 'kept' WHEN was_loaded THEN 'updated' ELSE 'inserted' END AS origin"
-        return self.store.read().selectExpr(*RESULT_COLUMNS, origin)
+        """The store, with each result's ``origin``: ``kept`` as loaded, ``inserted``, or ``updated``."""
+        origin = F.when(F.isnull("message_seq"), "kept").when(F.isnull("loaded_seq"), "inserted").otherwise("updated")
+        return self.store.read().select(*RESULT_COLUMNS, origin.alias("origin"))
 
 
 class ResultTeeJob(MicroBatchJob):

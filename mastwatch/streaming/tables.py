@@ -2,7 +2,7 @@
 
 Where no row may be dropped as late, windows never expire, and a state store would only grow into
 a second copy of the table. So those jobs hold no state: each micro-batch is aggregated on its own
-and merged into the table. Jobs whose state is bounded use Spark's streaming aggregation.
+and merged into the table. Where windows may expire, Spark's streaming aggregation is used.
 """
 
 from __future__ import annotations
@@ -119,18 +119,14 @@ class FailureBurstJob(TableJob):
 
 
 class AlarmStateJob(TableJob):
-    """Which alarms are on: per key its latest alarm by event time, whatever the order of arrival.
-
-    The state is one entry per key, and only keys that a batch touches are written.
-    """
+    """Which alarms are on: per key its latest alarm by event time, whatever the order of arrival."""
 
     name = "alarm-state"
     schema = f"{KEY_SCHEMA}, seq bigint, event_time timestamp, is_active boolean, last_active_time timestamp"
-    output_mode = "update"
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        timed = stream.where("event_time IS NOT NULL")
-        return self.merge(timed.withColumn("last_active_time", F.expr("if(is_active, event_time, NULL)")))
+        last_active = "if(is_active, event_time, NULL) AS last_active_time"
+        return stream.where("event_time IS NOT NULL").selectExpr(*KEY, "seq", "event_time", "is_active", last_active)
 
     def merge(self, rows: DataFrame) -> DataFrame:
         latest = F.max(F.struct("event_time", "seq", "is_active")).alias("latest")
