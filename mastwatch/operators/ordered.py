@@ -76,9 +76,9 @@ class Ordered:
     def cut_rows(self) -> DataFrame:
         return self.rows.where(f"{BLOCK} <> {WHOLE}")
 
-    def running(self, aggregates: Sequence[Aggregate], inclusive: bool = True) -> DataFrame:
-        """Add each aggregate over the group's rows up to this one, or over those before it."""
-        frame = up_to(self.window) if inclusive else before(self.window)
+    def running(self, aggregates: Sequence[Aggregate]) -> DataFrame:
+        """Add each aggregate over the group's rows up to and including this one."""
+        frame = up_to(self.window)
         local = {each.name: each.of_rows().over(frame) for each in aggregates}
         if not self.is_cut:
             return self.rows.withColumns(local)
@@ -120,19 +120,24 @@ def ordered(rows: DataFrame, by: Sequence[str], order: Sequence[str], like: Data
     sample, per_block = _sample_large_groups(rows if like is None else like, group, places, _MIN_CUT_ROWS if by else 0)
     if not sample:
         return Ordered(rows.withColumn(BLOCK, F.lit(WHOLE).cast("long")), by, order, is_cut=False)
+    cut = _with_block_number(rows, places, [row[1:] for row in sample], per_block)
+    is_large = f"{group} IN ({_listed({row[0] for row in sample}, 'L')})"
+    return Ordered(cut.withColumn(BLOCK, F.expr(f"if({is_large}, bigint({BLOCK}), {WHOLE})")), by, order, is_cut=True)
+
 
-    firsts = sorted(row[1] for row in sample)
-    cut, block = _with_bucket(rows, places[0], firsts[::per_block], "major"), "major"
+def _with_block_number(rows: DataFrame, places: Sequence[str], sample: Sequence[tuple], per_block: int) -> DataFrame:
+    """Number the ranges of ``places`` that hold ``per_block`` sampled rows each."""
+    leading = sorted(place[0] for place in sample)
+    ranged = _with_bucket(rows, places[0], leading[::per_block], BLOCK)
     # Doubles are exact below 2**53, so that equal numbers mean equal values.
-    crowded = {value for value, count in Counter(firsts).items() if count > per_block and abs(value) < 2**53}
-    if crowded and len(order) > 1:
-        seconds = sorted(row[2] for row in sample if row[1] in crowded)[::per_block]
-        cut = _with_bucket(cut, places[1], seconds, "minor")
-        rest = len(seconds) + 1
-        block = f"major * {rest + 1} + if({places[0]} IN ({_listed(crowded, 'D')}), minor, {rest})"
-    is_large = f"{group} IN ({_listed({row[0] for row in sample}, 'L')})"
-    numbered = cut.withColumn(BLOCK, F.expr(f"if({is_large}, bigint({block}), {WHOLE})")).drop("major", "minor")
-    return Ordered(numbered, by, order, is_cut=True)
+    crowded = {value for value, count in Counter(leading).items() if count > per_block and abs(value) < 2**53}
+    if not crowded or len(places) == 1:
+        return ranged
+    # A crowded value always starts a range. Its rows are cut by the second place, and the rest follow them.
+    ties = sorted(place[1] for place in sample if place[0] in crowded)[::per_block]
+    part = f"if({places[0]} IN ({_listed(crowded, 'D')}), tie_bucket, {len(ties) + 1})"
+    refined = F.expr(f"{BLOCK} * {len(ties) + 2} + {part}")
+    return _with_bucket(ranged, places[1], ties, "tie_bucket").withColumn(BLOCK, refined).drop("tie_bucket")
 
 
 def _listed(numbers: set, type_suffix: str) -> str:

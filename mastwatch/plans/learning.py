@@ -12,7 +12,7 @@ from mastwatch.session import materialize, work_folder
 from mastwatch.sources.files import next_version, save_table
 from mastwatch.sources.tables import ALARMS, STORED_RESULTS
 
-# By default, alarms from this moment on are held out: models are judged on them, not trained.
+# By default, alarms from this moment on are held out: models are tested on them, not trained.
 HOLDOUT_START = datetime(2024, 2, 26, tzinfo=timezone.utc)
 
 

@@ -9,9 +9,19 @@ from mastwatch.functions.alarms import is_finite
 from mastwatch.functions.times import monday, utc_day
 from mastwatch.model import BATTERY_SENSOR, EQUIPMENT_FAILED, GRID_SENSOR, KEY
 from mastwatch.reports.lateness import delay_ms
+from mastwatch.session import parallelism
+from mastwatch.sources.tables import KEY_SCHEMA
 
 # 2**14 registers give a standard error of 0.8%.
 _SKETCH_BITS = 14
+# With so many counters, a frequent-items sketch is off by less than 0.035% of all rows.
+_TRACKED_KEYS = 10_000
+
+
+def _in_few_tasks(rows: DataFrame) -> DataFrame:
+    """One task merges a group's sketches, so their number should follow the cluster's size and not the input's."""
+    spark = rows.sparkSession
+    return rows.coalesce(max(parallelism(spark), spark.sparkContext.defaultParallelism))
 
 
 def _percentiles(value: Column | str, fractions: dict[str, float], rank_error: float) -> list[Column]:
@@ -23,7 +33,8 @@ def voltage_percentiles(alarms: DataFrame, rank_error: float = 0.001) -> DataFra
     """The 5th, 50th and 95th percentile of grid and battery voltage, per day, sensor and alarm."""
     is_voltage = F.expr(f"datapoint_id IN ({GRID_SENSOR}, {BATTERY_SENSOR}) AND alarm_id <> {EQUIPMENT_FAILED}")
     return (
-        alarms.where(is_voltage & F.isnotnull("event_time") & is_finite("value"))
+        _in_few_tasks(alarms)
+        .where(is_voltage & F.isnotnull("event_time") & is_finite("value"))
         .groupBy(utc_day("event_time").alias("day"), "datapoint_id", "alarm_id")
         .agg(F.count("*").alias("readings"), *_percentiles("value", {"p05": 0.05, "p50": 0.5, "p95": 0.95}, rank_error))
     )
@@ -33,7 +44,8 @@ def delay_percentiles(alarms: DataFrame, rank_error: float = 0.0002) -> DataFram
     """The 50th, 90th and 99th percentile of how late each sensor's alarms arrive."""
     fractions = {"p50_ms": 0.5, "p90_ms": 0.9, "p99_ms": 0.99}
     return (
-        alarms.where("event_time IS NOT NULL")
+        _in_few_tasks(alarms)
+        .where("event_time IS NOT NULL")
         .select("datapoint_id", delay_ms().alias("delay"))
         .groupBy("datapoint_id")
         .agg(F.count("*").alias("records"), *_percentiles("delay", fractions, rank_error))
@@ -43,7 +55,8 @@ def delay_percentiles(alarms: DataFrame, rank_error: float = 0.0002) -> DataFram
 def daily_station_sketches(alarms: DataFrame) -> DataFrame:
     """Per day and alarm: the number of records, and a HyperLogLog sketch of their stations."""
     return (
-        alarms.where("event_time IS NOT NULL")
+        _in_few_tasks(alarms)
+        .where("event_time IS NOT NULL")
         .groupBy(utc_day("event_time").alias("day"), "alarm_id")
         .agg(F.count("*").alias("records"), F.hll_sketch_agg("station_id", _SKETCH_BITS).alias("sketch"))
     )
@@ -60,16 +73,13 @@ def distinct_stations(sketches: DataFrame) -> DataFrame:
 
 
 def heavy_keys(alarms: DataFrame, share: float = 0.0015) -> DataFrame:
-    """The keys with more than ``share`` of all alarms, without shuffling the other keys.
-
-    A frequent-items sketch names at most ``2 / share`` candidates and misses no heavy key. A second
-    pass counts the candidates, which removes the false ones.
-    """
-    hashed = alarms.select(*KEY, F.xxhash64(*KEY).alias("key_hash"))
-    candidates = hashed.freqItems(["key_hash"], share / 2).first()[0]
+    """The keys with more than about ``share`` of all alarms, from one pass that shuffles only sketches."""
+    top = F.expr(f"approx_top_k(concat_ws(',', {', '.join(KEY)}), {int(2 / share)}, {_TRACKED_KEYS}) AS top")
     return (
-        hashed.where(f"key_hash IN ({', '.join(f'{value}L' for value in candidates) or 'NULL'})")
-        .groupBy(*KEY)
-        .agg(F.count("*").alias("estimated_count"))
-        .where(F.col("estimated_count") > share * alarms.count())
+        _in_few_tasks(alarms)
+        .agg(F.count("*").alias("alarms"), top)
+        .select("alarms", F.inline("top"))
+        .where(F.col("count") > share * F.col("alarms"))
+        .select(F.from_csv("item", KEY_SCHEMA).alias("key"), F.col("count").alias("estimated_count"))
+        .select("key.*", "estimated_count")
     )

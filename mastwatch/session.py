@@ -29,8 +29,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 def parallelism(spark: SparkSession) -> int:
-    """The configured number of shuffle partitions, or else the number of cores."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions", None) or spark.sparkContext.defaultParallelism)
+    """The configured number of shuffle partitions, or else one per core and, on a cluster, at least Spark's default."""
+    setting, context = "spark.sql.shuffle.partitions", spark.sparkContext
+    if configured := spark.conf.get(setting, None):
+        return int(configured)
+    return max(context.defaultParallelism, 1 if context.master.startswith("local") else int(spark.conf.get(setting)))
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -49,9 +49,7 @@ def _layout() -> Column:
     return F.transform(names, lambda name: F.array_position(_cells_of("header"), name).cast("int"))
 
 
-def table_records(uploads: DataFrame) -> DataFrame:
-    """The records of a table or stream that holds each file's ``content`` in one row."""
-
+def _content_records(uploads: DataFrame) -> DataFrame:
     def without_return(line: str) -> Column:
         return F.expr(rf"if(endswith({line}, '\r'), left({line}, length({line}) - 1), {line})")
 
@@ -65,6 +63,16 @@ def table_records(uploads: DataFrame) -> DataFrame:
     )
 
 
+def table_records(uploads: DataFrame, large_bytes: int = 2**20) -> DataFrame:
+    """The records of a table that holds each file's ``content`` in one row.
+
+    The lines of a file above ``large_bytes`` are spread over tasks for parsing; no others are shuffled.
+    """
+    is_large = F.octet_length("content") > large_bytes
+    spread = _content_records(uploads.where(is_large)).repartition("file_id", F.expr("position div 1000"))
+    return _content_records(uploads.where(~is_large)).union(spread)
+
+
 def folder_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
     """The lines of the files in ``folder``, through ``spark.read`` or ``spark.readStream``.
 

@@ -18,6 +18,7 @@ KEYS = [
 ]
 VALUES = [180.0, 185.0, 185.5, 190.0, 196.0, 200.0, 204.0, 215.5, 0.0, nan, inf, -inf, 2e23, -1.5e-7]
 
+# Deliberately corrupted messages, made up for the tests.
 BROKEN_BODIES = [
     None,
     "",
@@ -54,6 +55,7 @@ BROKEN_BODIES = [
     '{"eventTime":"2024-02-05 10:00:00 XYZ"}',
 ]
 
+# Deliberately corrupted uploads, made up for the tests.
 ODD_FILES = [
     "",
     "\r\n\n",

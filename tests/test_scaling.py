@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from mastwatch.operators.aggregates import Aggregate
 from mastwatch.operators.ordered import ordered
 from mastwatch.plans.catalog import PLANS
+from mastwatch.reports.estimates import heavy_keys
+from mastwatch.sources import uploads
 from mastwatch.sources.messages import accepted, decode_alarms
-from mastwatch.sources.tables import ALARM_MESSAGES
-from tests.support import assert_as_defined
+from mastwatch.sources.tables import ALARM_FILES, ALARM_MESSAGES
+from tests.support import assert_as_defined, assert_rows, frame
 
 ROWS = 300_000
 
@@ -42,7 +44,6 @@ def test_small_groups_take_a_single_window_and_no_join(spark):
     "name, shuffles",
     [
         ("json_encode", 0),
-        ("csv_ingest", 0),
         ("window_sum", 1),
         ("window_result", 1),
         ("failure_frequency", 1),
@@ -54,6 +55,24 @@ def test_simple_plans_stay_in_the_jvm_with_few_shuffles(spark, sample_dir, name,
     assert (operators(rows, "Exchange"), operators(rows, "Python"), operators(rows, "Sort")) == (shuffles, 0, 0)
 
 
+def test_only_the_lines_of_a_large_upload_are_shuffled(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    large, small = ("\n".join(["station_id", *map(str, range(lines))]) for lines in (ROWS, 20_000))
+    table = frame(session, [(1, "large", None, large), (2, "small", None, small)], ALARM_FILES.schema)
+    cells = uploads.raw_cells(uploads.table_records(table))
+    assert (operators(cells, "Exchange"), operators(cells, "Python"), operators(cells, "Sort")) == (1, 0, 0)
+    per_file = cells.withColumn("task", F.spark_partition_id()).groupBy("file_id")
+    totals = per_file.agg(F.count_distinct("task"), F.expr("sum(bigint(station_id))"))
+    assert_rows(totals, [(1, 4, sum(range(ROWS))), (2, 1, sum(range(20_000)))])
+
+
+def test_heavy_keys_are_found_among_far_more_keys_than_the_sketch_tracks(spark):
+    station = f"CASE WHEN id >= {ROWS - 600} THEN -1 WHEN id % 1001 = 0 THEN -2 ELSE id END AS station_id"
+    [found] = heavy_keys(spark.range(ROWS).selectExpr("1 AS datapoint_id", station, "-3 AS alarm_id")).collect()
+    assert found == (1, -1, -3, pytest.approx(600, abs=0.00035 * ROWS))
+
+
 def test_filters_and_columns_reach_the_scan(spark, sample_dir):
     plan = physical_plan(PLANS["daily_repeat_failures"](spark, sample_dir))
     assert "EqualTo(alarm_id,303)" in plan

@@ -86,7 +86,7 @@ BOUNDARY_MINUTES = [1, 10 - 1 / 60, 10, 5, 25 - 1 / 60, 2, 25, 3, 4, 12]
 BOUNDARY_ALARMS = [alarm(seq, minutes) for seq, minutes in enumerate(BOUNDARY_MINUTES, start=1)]
 
 
-def test_lateness_is_judged_at_the_exact_boundaries(spark):
+def test_lateness_is_decided_at_the_exact_boundaries(spark):
     statuses = arrival_status(frame(spark, BOUNDARY_ALARMS, ALARMS.schema), Bounded()).orderBy("seq").collect()
     on_time, late, too_late = "on_time", "late_allowed", "too_late"
     expected = [on_time, on_time, on_time, late, on_time, late, on_time, too_late, too_late, late]
