@@ -79,6 +79,5 @@ def decode_log(log: DataFrame, output: str, strict: bool = False) -> DataFrame:
     """
     decoded = messages.decode_alarms(log)
     checked = messages.fail_on_rejected(decoded) if strict else decoded
-    text = f"if(status = '{messages.OK}', NULL, body) AS body"
-    rows = checked.selectExpr("seq", "channel", "received_at", *ALARM_COLUMNS, text, "status")
+    rows = messages.without_good_text(checked).select("seq", "channel", "received_at", *ALARM_COLUMNS, "body", "status")
     return save_table(rows, f"{output}/decoded-alarms", partition_by=["status"])

@@ -17,9 +17,11 @@ from mastwatch.reports.lateness import counted_alarms
 from mastwatch.reports.results import daily_overview
 from mastwatch.session import Scratch, run_together
 from mastwatch.sources import files
-from mastwatch.sources.tables import KEY_SCHEMA
+from mastwatch.sources.tables import KEY_SCHEMA, STORED_RESULTS
 from mastwatch.streaming.state import MergeTable
 
+_DAILY_REPORT = "daily-report"
+
 
 def compact(results: DataFrame, output: str) -> DataFrame:
     """Replace the compacted table by each window's newest result and its number of ``versions``."""
@@ -41,13 +43,19 @@ def write_daily_report(
         results = results.where(F.col("window_start") >= _midnight(first))
     if last:
         results = results.where(F.col("window_start") < _midnight(last) + DAY)
-    spark, report, folder = results.sparkSession, daily_overview(results), f"{output}/daily-report"
+    spark, folder = results.sparkSession, f"{output}/{_DAILY_REPORT}"
     # Runs are numbered by markers, so that each one gives all its days the same new version.
     run = files.next_version(spark, f"{folder}/_runs")
     files.make_folder(spark, f"{folder}/_runs/{run}")
-    files.write_once_by(report.hint("rebalance", "day"), folder, ["day"], run)
-    days = (files.current_path(spark, f"{folder}/{day}") for day in files.names_in(spark, folder, "day="))
-    return spark.read.schema(report.schema).parquet(*days)
+    files.write_once_by(daily_overview(results).hint("rebalance", "day"), folder, ["day"], run)
+    return read_daily_report(spark, output)
+
+
+def read_daily_report(spark: SparkSession, output: str) -> DataFrame:
+    """The newest report of every day."""
+    folder = f"{output}/{_DAILY_REPORT}"
+    days = [files.current_path(spark, f"{folder}/{day}") for day in files.names_in(spark, folder, "day=")]
+    return files.read_folders(spark, days, daily_overview(files.no_rows(spark, STORED_RESULTS.schema)).schema)
 
 
 class BackfilledCounts:

@@ -11,9 +11,11 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from mastwatch.operators import anchor_scan
 from mastwatch.operators.aggregates import ALARM_COUNT, VALUE_SUM, Aggregate, as_parts
@@ -39,20 +41,21 @@ def _in_row_order(loop, threshold: float, *columns: Column | str) -> Column:
 
 def _entry_anchors(blocks: Ordered, value: str, threshold: float) -> DataFrame:
     """The anchor with which each block of a cut group starts."""
-    block_id, order, find_exits = blocks.block_id, list(blocks.order), anchor_scan.block_exits
+    block_id, ascending = blocks.block_id, [(name, "ascending") for name in blocks.order]
+    rows = blocks.cut_rows.select(*dict.fromkeys([*block_id, *blocks.order, value]))
+    schema = rows.selectExpr(*block_id, "0L AS place", "0D AS candidate", "0D AS exit").schema
+    arrow_schema = to_arrow_schema(schema)
 
-    def exits_of(block: pd.DataFrame) -> pd.DataFrame:
-        pairs = find_exits(block.sort_values(order)[value].tolist(), threshold)
-        exits = pd.DataFrame(pairs, columns=["candidate", "exit"]).reset_index(names="place")
-        return exits.assign(**{name: block[name].iloc[0] for name in block_id})
+    def exits_of(block: pa.Table) -> pa.Table:
+        candidates, exits = zip(*anchor_scan.block_exits(block.sort_by(ascending)[value].to_pylist(), threshold))
+        keys = block.select(block_id).slice(0, len(exits)).columns
+        return pa.table([*keys, list(range(len(exits))), list(candidates), list(exits)], schema=arrow_schema)
 
-    rows = blocks.cut_rows.select(*dict.fromkeys([*block_id, *order, value]))
-    schema = rows.selectExpr("0L AS place", "0D AS candidate", "0D AS exit", *block_id).schema
     starts = F.row_number().over(Window.partitionBy(*blocks.by).orderBy(BLOCK, "place")) == 1
     entry = _in_row_order(anchor_scan.block_entries, threshold, "starts", "place", "candidate", "exit")
     return (
         rows.groupBy(*block_id)
-        .applyInPandas(exits_of, schema)
+        .applyInArrow(exits_of, schema)
         .withColumn("starts", starts)
         .withColumn("entry", entry)
         .where("place = 0")

@@ -179,19 +179,22 @@ def track_watermark(
     streams: Sequence[str] = (),
     state: DataFrame | None = None,
     keep: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    read_once: bool = False,
 ) -> tuple[DataFrame, DataFrame]:
     """``rows`` with their ``watermark``, and the state that the next rows of the streams start from.
 
     Rows need a unique ``seq`` and an ``event_time``. Each value of the ``streams`` columns has its
     own watermark. A state has one row per stream: its ``watermark`` and ``memory``. A caller that
-    uses the results more than once passes a ``keep`` that stores a DataFrame.
+    uses both results passes a ``keep`` that stores a DataFrame, so that no scan is repeated. If it
+    will ``read_once`` the rows, they are stored only where the state is derived from them.
     """
     blocks, earlier_batches = ordered(rows, streams, ["seq"]), str(WHOLE - 1)
     if blocks.is_cut:
         summary = rule.scan(_behind(rule.witnesses(blocks), state, streams, earlier_batches), streams)
         ends = keep(summary.where("end IS NOT NULL").select(*streams, "end.*"))
         scanned = rule.scan(_behind(blocks.rows, ends.where("next IS NOT NULL"), streams, "next"), blocks.block_id)
-        marked = keep(scanned.where("arrived").select(*rows.columns, "watermark"))
+        marked = scanned.where("arrived").select(*rows.columns, "watermark")
+        marked = marked if read_once else keep(marked)
     else:
         scanned = rule.scan(_behind(blocks.rows, state, streams, earlier_batches), streams)
         scanned = keep(scanned.select(*rows.columns, "watermark", "arrived", "end"))

@@ -107,9 +107,20 @@ def write_once_by(rows: DataFrame, folder: str, columns: Sequence[str], name: st
     remove(spark, staged)
 
 
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty DataFrame that the optimizer knows to be empty."""
+    row_type = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.range(0).select(F.lit(None).cast(row_type).alias("row")).select("row.*").where("false")
+
+
+def read_folders(spark: SparkSession, folders: Sequence[str], schema: StructType | str) -> DataFrame:
+    """The rows of all files under the ``folders``, of which there may be none."""
+    return spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True) if folders else no_rows(spark, schema)
+
+
 def read_appended(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
     """Everything that has been written once under ``folder``, which may be nothing yet."""
-    return spark.read.schema(schema).parquet(*([folder] if exists(spark, folder) else []), recursiveFileLookup=True)
+    return read_folders(spark, [folder] if exists(spark, folder) else [], schema)
 
 
 def version_name(version: int) -> str:

@@ -63,6 +63,11 @@ def decode_results(messages: DataFrame) -> DataFrame:
     return _RESULT.read(messages).select(*messages.columns, status.alias("status"), kind.alias("kind"), *values)
 
 
+def without_good_text(decoded: DataFrame) -> DataFrame:
+    """The same rows, but only those that may be quarantined keep their ``body``, so that caching them is cheap."""
+    return decoded.withColumn("body", F.expr(f"if(status = '{OK}', NULL, body)"))
+
+
 def accepted(decoded: DataFrame, statuses: Sequence[str] = (OK,)) -> DataFrame:
     """The usable messages, without their text."""
     return decoded.where(F.col("status").isin(*statuses)).drop("status", "body")

@@ -16,7 +16,7 @@ from mastwatch.operators.versions import MESSAGE_ID, first_arrivals, with_messag
 from mastwatch.operators.watermarks import Bounded, LastN
 from mastwatch.operators.windows import tumbling
 from mastwatch.session import Scratch, run_together
-from mastwatch.sources import messages
+from mastwatch.sources import files, messages
 from mastwatch.sources.tables import ALARM_MESSAGES, ALARMS, KEY_SCHEMA, WINDOW_SCHEMA
 from mastwatch.streaming.job import MicroBatchJob
 from mastwatch.streaming.state import MergeTable
@@ -27,9 +27,8 @@ _CHANNEL_COUNTS = f"channel string, {WINDOW_SCHEMA}, {KEY_SCHEMA}, alarm_count b
 
 
 def decode_channels(stream: DataFrame, channels: Sequence[str]) -> DataFrame:
-    """The decoded messages of some channels. Only those that may be quarantined keep their text."""
-    decoded = messages.decode_alarms(stream.where(F.col("channel").isin(*channels)))
-    return decoded.withColumn("body", F.expr(f"if(status = '{messages.OK}', NULL, body)"))
+    """The decoded alarm messages of some channels."""
+    return messages.without_good_text(messages.decode_alarms(stream.where(F.col("channel").isin(*channels))))
 
 
 class PublishingJob(WindowJob):
@@ -66,7 +65,7 @@ class PublishingJob(WindowJob):
     def published(self) -> DataFrame:
         """Every result of this job on the result channel, corrections included."""
         spec = self.spec
-        shape = tumbling(self.spark.read.schema(ALARMS.schema).parquet(), spec.aggregates, spec.keys).dtypes
+        shape = tumbling(files.no_rows(self.spark, ALARMS.schema), spec.aggregates, spec.keys).dtypes
         headers = ", ".join(["job string", "firing_no bigint", *(f"`{name}` {type_}" for name, type_ in shape)])
         own = self.results.read(headers).where(F.col("job") == self.name)
         return own.select("window_start", "window_end", *spec.keys, "firing_no", *spec.measures)

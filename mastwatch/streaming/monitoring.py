@@ -60,7 +60,7 @@ class HealthJob(WatermarkedJob):
 
     def process(self, batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
         batch = scratch.cache(batch)
-        classified = self.classified(batch.where("event_time IS NOT NULL"), batch_id, scratch)
+        classified = self.classified(batch.where("event_time IS NOT NULL"), batch_id, scratch, read_once=True)
         untimed = batch.where("event_time IS NULL").select("datapoint_id", F.lit(MISSING_TIME).alias("status"))
         statuses = classified.select("datapoint_id", "status").union(untimed)
         self.table.upsert(as_parts(statuses, ["datapoint_id"], self._TALLIES), batch_id)

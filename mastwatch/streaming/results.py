@@ -47,7 +47,7 @@ class ResultStoreJob(MicroBatchJob):
         return self
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return messages.decode_results(stream)
+        return messages.without_good_text(messages.decode_results(stream))
 
     def process(self, batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
         batch = scratch.cache(batch)
@@ -79,7 +79,7 @@ class ResultTeeJob(MicroBatchJob):
         self.notify, self.table = self.channel(channel), table
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return messages.decode_results(stream)
+        return messages.without_good_text(messages.decode_results(stream))
 
     def process(self, batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
         batch = scratch.cache(batch)
@@ -129,7 +129,7 @@ class CriticalAlertJob(MicroBatchJob):
 class OnDemandAnalysisJob(MicroBatchJob):
     """Runs the batch analysis for a kind and key over its ``history`` when its first critical result arrives.
 
-    The state is one entry per alerted kind and key.
+    The state is one entry per alerted kind and key. The history is the files that it had when it was opened.
     """
 
     name = "findings"

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-import time
 from collections.abc import Callable
 from datetime import timedelta
+from time import monotonic
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -99,41 +99,46 @@ class MergeTable(_Versions):
 
     def _scan(self, pieces: list[int]) -> DataFrame:
         stored = StructType(list(self._schema)).add("hour_number", "long")
-        return self.spark.read.schema(stored).parquet(*map(self._path, pieces))
+        return files.read_folders(self.spark, [self._path(piece) for piece in pieces], stored)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in self._schema))
 
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        return self._conform(self._merge(self._conform(rows)))
+
     def upsert(self, changes: DataFrame, version: int) -> None:
         """Merge ``changes`` in. Versions rise from 0; repeating one changes nothing."""
         absorbed = [piece for piece in self._pieces(version) if piece >= self._first_covered(version)]
-        rows = self._conform(changes)
-        rows = self._conform(self._merge(rows.unionByName(self._conform(self._scan(absorbed))) if absorbed else rows))
+        rows = self._merged(self._conform(changes).union(self._conform(self._scan(absorbed))) if absorbed else changes)
         if self._time:
             rows = rows.withColumn("hour_number", hour_number(self._time)).sortWithinPartitions("hour_number")
         self._write(rows, version)
+        self._retire(absorbed)
 
-        now = time.monotonic()
+    def _retire(self, just_absorbed: list[int]) -> None:
+        """Remove the pieces that earlier upserts absorbed long enough ago; a replay still needs this one's."""
+        now = monotonic()
         for piece, since in list(self._absorbed_at.items()):
-            if now - since >= self._retention.total_seconds() and piece not in absorbed:
+            if now - since >= self._retention.total_seconds() and piece not in just_absorbed:
                 del self._absorbed_at[piece]
                 self._discard(piece)
-        self._absorbed_at.update((piece, now) for piece in absorbed if piece in self._written)
+        self._absorbed_at.update((piece, now) for piece in just_absorbed if piece in self._written)
 
     def read(self) -> DataFrame:
         """The current rows. Filters on key columns reach the files."""
         pieces = self._pieces(None)
-        rows = self._conform(self._scan(pieces))
-        return rows if len(pieces) <= 1 else self._conform(self._merge(rows))
+        rows = self._scan(pieces)
+        return self._merged(rows) if len(pieces) > 1 else self._conform(rows)
 
     def lookup(self, wanted: DataFrame, before: int) -> DataFrame:
         """The rows, as they were ``before`` a version, that match a row of ``wanted`` in all its columns."""
         pieces = self._pieces(before)
         rows = self._scan(pieces)
         if not pieces:
-            return self._conform(rows).where("false")
+            return self._conform(rows)
         if self._time:
             # At most one value per hour of the calendar, however many rows are wanted.
             hours = [str(row[0]) for row in wanted.select(hour_number(self._time)).distinct().collect()]
             rows = rows.where(f"hour_number IN ({', '.join(hours) or 'NULL'})")
-        return self._conform(self._merge(self._conform(rows.join(wanted.distinct(), wanted.columns, "semi"))))
+        return self._merged(rows.join(wanted.distinct(), wanted.columns, "semi"))

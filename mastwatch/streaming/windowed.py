@@ -33,13 +33,13 @@ class WatermarkedJob(MicroBatchJob):
         self.spec = replace(spec, streams=spec.streams or (_ONLY_STREAM,))
         self.watermarks = Snapshots(spark, f"{self.checkpoint}/watermarks")
 
-    def classified(self, rows: DataFrame, batch_id: int, scratch: Scratch) -> DataFrame:
+    def classified(self, rows: DataFrame, batch_id: int, scratch: Scratch, read_once: bool = False) -> DataFrame:
         """The timed ``rows`` with ``watermark``, ``window_start`` and ``status``; saves the watermarks after them."""
         spec = self.spec
         if spec.streams == (_ONLY_STREAM,):
             rows = rows.withColumn(_ONLY_STREAM, F.lit(0))
         state = self.watermarks.read(before=batch_id)
-        marked, state = track_watermark(rows, spec.watermark, spec.streams, state, keep=scratch.table)
+        marked, state = track_watermark(rows, spec.watermark, spec.streams, state, scratch.table, read_once)
         self.watermarks.save(state, batch_id)
         return classify(marked, spec.size, spec.lateness)
 

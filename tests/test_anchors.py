@@ -1,5 +1,6 @@
 """The delta trigger and the cooldown, in one piece and cut into blocks."""
 
+from datetime import datetime, timezone
 from itertools import accumulate
 from random import Random
 
@@ -55,6 +56,15 @@ def test_series_cut_into_blocks_fire_as_if_read_in_one_go(small_blocks):
     assert_rows(steps.select("seq", "anchor"), [(row[1], anchor) for row, anchor in zip(rows, expected)])
 
 
+def test_windows_in_a_repeated_local_hour_or_a_far_year_can_be_cut(small_blocks):
+    moments = [(2024, 11, 3, 4), (2024, 11, 3, 5), (9999, 1, 1, 0)]
+    starts = [datetime(*moment, tzinfo=timezone.utc) for moment in moments]
+    rows = [(start, seq, float(seq)) for start in starts for seq in range(40)]
+    steps = delta_steps(frame(small_blocks, rows, "start timestamp, seq bigint, value double"), ["start"], 5)
+    expected = [(start, seq) for start in starts for seq in range(6, 40, 6)]
+    assert_rows(steps.where("moved").select("start", "seq"), expected)
+
+
 def test_a_suppressed_window_does_not_extend_the_silence(spark):
     rows = [(m, "grid", at(m), at(m + 10), 121, 1, 901, 6 + m, at(0)) for m in (0, 30, 50, 60, 110, 200)]
     alerts = cooled_alerts(frame(spark, rows, STORED_RESULTS.schema))
