@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mastwatch.functions.alarms import lookup
-from mastwatch.model import ALARM_COLUMNS, KEY, KINDS, LATE_CHANNEL, RESULT_CHANNEL, Kind
+from mastwatch.model import ALARM_COLUMNS, KEY, KINDS, LATE_CHANNEL, RESULT_CHANNEL, WINDOW, Kind
 from mastwatch.operators.aggregates import ALARM_COUNT, NEWEST_SEQ, VALUE_SUM, merger
 from mastwatch.operators.firings import Windowing, final_results
 from mastwatch.operators.versions import MESSAGE_ID, first_arrivals, with_message_identity
@@ -19,7 +19,7 @@ from mastwatch.session import Scratch, run_together
 from mastwatch.sources import files, messages
 from mastwatch.sources.tables import ALARM_MESSAGES, ALARMS, KEY_SCHEMA, WINDOW_SCHEMA
 from mastwatch.streaming.job import MicroBatchJob
-from mastwatch.streaming.state import MergeTable
+from mastwatch.streaming.state import MergeTable, Snapshots
 from mastwatch.streaming.windowed import WindowJob
 
 _CHANNEL_WINDOW = ("channel", "window_start", "window_end", *KEY)
@@ -121,9 +121,9 @@ def bounded_sum_job(spark: SparkSession, output: str | None, bound: timedelta =
 class ProcessingTimeJob(MicroBatchJob):
     """The standard counts in windows of the job's clock, so alarms need no time and none is late.
 
-    ``clock`` names a column to use as the clock; by default it is the start time of the batch,
-    which a replay keeps. Each batch publishes the running count of the windows it changed, so a
-    result does not wait for more traffic. The last message of a window is its total.
+    A window is published when the clock passes its end. By default the clock is the start time of
+    the batch, which a replay keeps. ``clock`` names a column to use instead; if that steps back
+    into a published window, the window is published again with its new total.
     """
 
     name = "processing-time"
@@ -138,33 +138,66 @@ class ProcessingTimeJob(MicroBatchJob):
         kinds: Sequence[Kind] = KINDS,
         clock: str | None = None,
         name: str | None = None,
+        size: timedelta = WINDOW,
     ):
         super().__init__(spark, output, name)
-        self.kinds, self.clock, self.results = kinds, clock, self.channel(RESULT_CHANNEL)
+        self.kinds, self.clock, self.size, self.results = kinds, clock, size, self.channel(RESULT_CHANNEL)
         self._add_up = merger(_CHANNEL_WINDOW, [ALARM_COUNT, NEWEST_SEQ])
         schema = f"{_CHANNEL_COUNTS}, seq bigint"
-        self.counts = MergeTable(spark, f"{self.checkpoint}/counts", schema, self._add_up, "window_start")
+        self.totals = MergeTable(spark, f"{self.checkpoint}/totals", schema, self._add_up, "window_start")
+        self.open_windows = Snapshots(spark, f"{self.checkpoint}/windows")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         decoded = decode_channels(stream, [kind.channel for kind in self.kinds])
-        return decoded.withColumn("clock", F.col(self.clock) if self.clock else F.current_timestamp())
+        if self.clock:
+            return decoded.withColumn("clock", F.col(self.clock))
+        # Spark runs no batch without input. One blank row per trigger lets an idle channel's windows close.
+        ticks = self.spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1, numPartitions=1).select()
+        return decoded.unionByName(ticks, allowMissingColumns=True).withColumn("clock", F.current_timestamp())
 
     def process(self, batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
-        batch = scratch.cache(batch)
+        # Batches take the odd steps, which leaves a step for a flush after each of them.
+        step, batch = 2 * batch_id + 1, scratch.cache(batch)
+        self._complete_flush(step - 1)
+        now = batch.agg(F.max(F.unix_micros("clock"))).first()[0]
         alarms = messages.accepted(batch, self._WELL_FORMED)
-        new = scratch.cache(tumbling(alarms, [ALARM_COUNT, NEWEST_SEQ], ["channel", *KEY], time="clock"))
-        totals = self._add_up(new.unionByName(self.counts.lookup(new.select(*_CHANNEL_WINDOW), before=batch_id)))
-        results = totals.withColumn("kind", lookup("channel", {kind.channel: kind.name for kind in self.kinds}))
-        encoded = results.select("seq", messages.result_message().alias("body"))
+        held = tumbling(alarms, [ALARM_COUNT, NEWEST_SEQ], ["channel", *KEY], self.size, time="clock")
+        left_open = self.open_windows.read(before=step)
+        held = scratch.cache(held if left_open is None else self._add_up(held.unionByName(left_open)))
+        is_over = F.lit(False) if now is None else F.unix_micros("window_end") <= now
         run_together(
             self.spark,
-            lambda: self.results.publish(encoded, self.delivery(batch_id)),
-            lambda: self.counts.upsert(new, batch_id),
+            lambda: self._publish(held.where(is_over), step),
+            lambda: self.totals.upsert(held.where(is_over), step),
+            lambda: self.open_windows.save(held.where(~is_over), step),
             lambda: self.quarantine(messages.rejected(batch, self._WELL_FORMED), batch_id),
         )
 
+    def finish(self) -> None:
+        last = self.open_windows.newest()
+        if last is not None:
+            step = last + last % 2
+            self.open_windows.save(self.open_windows.read().where("false"), step)
+            self._complete_flush(step)
+
+    def _complete_flush(self, step: int) -> None:
+        """A flush begins by emptying the open windows and ends with its totals; do what lies between."""
+        if self.open_windows.newest() == step != self.totals.newest(before=step + 1):
+            closing = self.open_windows.read(before=step)
+            self._publish(closing, step)
+            self.totals.upsert(closing, step)
+
+    def _publish(self, closing: DataFrame, step: int) -> None:
+        if closing.isEmpty():
+            return
+        earlier = self.totals.lookup(closing.select(*_CHANNEL_WINDOW), before=step)
+        kind = lookup("channel", {each.channel: each.name for each in self.kinds})
+        results = self._add_up(closing.unionByName(earlier)).withColumn("kind", kind)
+        self.results.publish(results.select("seq", messages.result_message().alias("body")), self.delivery(step))
+
     def result(self) -> DataFrame:
-        return self.counts.read().drop("seq")
+        """The total that has been published for each channel, key and window."""
+        return self.totals.read().drop("seq")
 
 
 class RedeliverySafeJob(MicroBatchJob):

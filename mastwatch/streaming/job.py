@@ -148,8 +148,9 @@ class MicroBatchJob(StreamJob):
         return files.read_appended(self.spark, f"{self.output}/{table}", schema)
 
     def quarantine(self, rows: DataFrame, batch_id: int) -> None:
-        """Set aside rows that the job cannot use; they carry a ``reason``."""
-        self.append(rows, "quarantine", batch_id)
+        """Set aside rows that the job cannot use; they carry a ``reason``. A clean batch adds no files."""
+        if not rows.isEmpty():
+            self.append(rows, "quarantine", batch_id)
 
 
 def run_side_by_side(jobs: Sequence[StreamJob], streams: Sequence[DataFrame], every: timedelta | None = None) -> None:

@@ -78,7 +78,7 @@ def _alarms(random: Random, count: int) -> list[tuple]:
         seq += random.choice([1, 1, 7, 1_000, 10**9])
         clock += random.choice([0, 0, 0, 0.5, 0.5, 1, 1, 5]) if index % 60 else random.choice([60, 61, 3_000, 9_000])
         time = at(clock - random.choice([0] * 8 + [1, 5, 10, 15, 20, 25, 30, 600]))
-        station, (sensor, alarm) = random.choice([HOT_STATION, 1, 2, 0, -4]), random.choice(KEYS)
+        station, (sensor, alarm) = random.choice([HOT_STATION, 1, 2**63 - 1, 0, -(2**63)]), random.choice(KEYS)
         if index % 3 == 0:
             station, sensor, alarm = HOT_STATION, 121, 901
             time = random.choice([time, at(clock // 30 * 30)])

@@ -56,12 +56,12 @@ def test_without_event_time_windows_follow_the_wall_clock(run, channel, tmp_path
     (tmp_path / "messages.txt").write_text('{"stationId":7}\n\n{"stationId":7}\nnot json\n')
     run(f"publish-json {tmp_path}/messages.txt --channel equipment.failed.queue")
     before = datetime.now(timezone.utc)
-    run("count --job equipment")
+    run("count --job equipment --flush")
     results = decode_results(channel("my.output"))
     [(start, end, count)] = tuples(results.select("window_start", "window_end", "alarm_count"))
     assert count == 2 and before < end and start <= datetime.now(timezone.utc)
 
-    run("count --job equipment")
+    run("count --job equipment --flush")
     assert channel("my.output").count() == 2, "a job without --checkpointing starts from the beginning"
     with pytest.raises(StreamingQueryException, match="is rejected as (missing_time|malformed)"):
         run("count --job equipment --event-time --strict")

@@ -1,6 +1,8 @@
 """Streaming jobs give the same results however their input is batched, stopped and replayed."""
 
+import time
 from collections import Counter
+from datetime import timedelta
 from functools import partial
 from pathlib import Path
 
@@ -140,6 +142,32 @@ def test_the_last_processing_time_message_of_a_window_is_its_total(spark, odd_di
     assert_rows(defined("processing_time_count", odd_dir), [(*window, count) for window, count in last.items()])
 
 
+def test_the_wall_clock_closes_a_window_once_on_an_idle_channel(spark, tmp_path):
+    job = ProcessingTimeJob(spark, str(tmp_path), size=timedelta(seconds=3))
+    channel = job.channel(EQUIPMENT.channel)
+    channel.publish(spark.range(2).selectExpr("id AS seq", "'{}' AS body"), "only")
+    job.drain(channel.stream())
+    assert job.results.read().isEmpty()
+    time.sleep(3)
+    for _ in range(2):
+        job.drain(channel.stream())
+        assert_rows(messages.decode_results(job.results.read()).select("alarm_count"), [(2,)])
+
+
+def test_a_flush_that_was_cut_short_is_completed_before_more_input(spark, odd_dir, tmp_path):
+    class CutShort(ProcessingTimeJob):
+        def _complete_flush(self, step):
+            pass
+
+    replay = Replay(ALARM_MESSAGES.read(spark, odd_dir), f"{tmp_path}/input", 2)
+    replay.deliver(0)
+    CutShort(spark, str(tmp_path), clock="received_at").run(replay.stream())
+    replay.deliver(1)
+    job = ProcessingTimeJob(spark, str(tmp_path), clock="received_at")
+    job.run(replay.stream())
+    assert_as_defined(job.run(replay.stream()), "processing_time_count", odd_dir)
+
+
 def test_live_counts_keep_every_safe_alarm_and_report_the_dropped(spark, odd_dir, tmp_path):
     alarms = ALARMS.read(spark, odd_dir)
     job = run_in_slices(alarms, tmp_path, lambda output: LiveCountJob(spark, output))
