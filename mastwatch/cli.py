@@ -26,7 +26,7 @@ from mastwatch.sources.tables import BINDINGS, STORED_RESULTS, Table
 from mastwatch.streaming import alerts, monitoring, tables, tenants
 from mastwatch.streaming.counting import CountingJob, ProcessingTimeJob, RedeliverySafeJob, bounded_sum_job
 from mastwatch.streaming.job import StreamJob, finish_all, run_side_by_side
-from mastwatch.streaming.loading import ArchiveJob, UploadLoaderJob
+from mastwatch.streaming.loading import ArchiveJob, TextIntakeJob, UploadLoaderJob
 from mastwatch.streaming.results import CriticalAlertJob, OnDemandAnalysisJob, ResultStoreJob, ResultTeeJob
 
 _UNITS = {"s": SECOND, "m": MINUTE, "h": HOUR, "d": DAY}
@@ -155,10 +155,10 @@ def publish_csv(spark: SparkSession, options: Namespace) -> None:
     ingest.publish_uploads(*_csv_job_inputs(spark, options), options.delivery)
 
 
-def publish_json(spark: SparkSession, options: Namespace) -> None:
-    """Publish text files with one JSON message per line to a channel."""
-    lines = uploads.folder_lines(spark.read, options.files)
-    ingest.publish_lines(lines, options.output, options.channel, options.delivery)
+def watch_json(spark: SparkSession, options: Namespace) -> None:
+    """Publish each text file that lands in a folder once to a channel, a JSON message per line."""
+    job = TextIntakeJob(spark, options.output, options.channel)
+    _run_jobs([job], [uploads.folder_lines(spark.readStream, options.folder)], options)
 
 
 def count_csv(spark: SparkSession, options: Namespace) -> None:
@@ -236,13 +236,11 @@ def build_parser() -> ArgumentParser:
     add(store_results, _streaming_options).add_argument("--data", help="read this folder's result tables instead")
     add(watch_csv, _streaming_options).add_argument("csv", help="the upload folder")
     add(count_csv, _csv_options)
+    add(publish_csv, _csv_options).add_argument("--delivery", help="a name; publishing under it again adds nothing")
 
-    once = "a name for this delivery; publishing under the same name again adds nothing"
-    add(publish_csv, _csv_options).add_argument("--delivery", help=once)
-    command = add(publish_json)
-    command.add_argument("files", help="a text file, or a folder of them")
+    command = add(watch_json, _streaming_options)
+    command.add_argument("folder")
     command.add_argument("--channel", required=True)
-    command.add_argument("--delivery", help=once)
 
     command = add(daily_report)
     command.add_argument("--data", help="read this folder's stored results, not the store under the output folder")

@@ -40,14 +40,6 @@ def publish_uploads(
     return read_messages(spark, root, "file_id bigint, routing_key string")
 
 
-def publish_lines(lines: DataFrame, output: str, channel: str, delivery: str | None = None) -> DataFrame:
-    """Publish the ``uploads.folder_lines`` of plain text files, a message each, to a channel; return its messages."""
-    target = Channel(lines.sparkSession, channel_root(output), channel)
-    bodies = uploads.in_landing_order(uploads.positioned_lines(lines)).selectExpr("line AS body")
-    target.publish(numbered_after(bodies, target.read()), f"lines-{escape(delivery or uuid.uuid4().hex)}")
-    return target.read()
-
-
 def count_uploads(records: DataFrame, bindings: DataFrame, output: str, exchange: str = DEFAULT_EXCHANGE) -> DataFrame:
     """The complete window counts of the three standard jobs over CSV history, where nothing is late.
 

@@ -9,8 +9,10 @@ from pyspark.sql.streaming import DataStreamWriter
 from mastwatch.functions.times import utc_day
 from mastwatch.session import Scratch
 from mastwatch.sources import uploads
+from mastwatch.sources.channels import numbered_after, read_messages
 from mastwatch.sources.tables import ALARM_FILES, ALARM_MESSAGES, ALARM_SCHEMA
 from mastwatch.streaming.job import MicroBatchJob, StreamJob
+from mastwatch.streaming.state import Snapshots
 
 
 class ForwardJob(MicroBatchJob):
@@ -27,6 +29,24 @@ class ForwardJob(MicroBatchJob):
         return self.target.read().select("seq", "channel", "body")
 
 
+class TextIntakeJob(ForwardJob):
+    """Feeds a channel from the ``uploads.folder_lines`` of text files that hold a bare message per line.
+
+    Such messages have no ``seq``, so they are numbered in the order in which they landed.
+    """
+
+    def __init__(self, spark: SparkSession, output: str | None, channel: str):
+        super().__init__(spark, output, channel)
+        self.last_seq = Snapshots(spark, f"{self.checkpoint}/last-seq")
+
+    def process(self, batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
+        earlier = self.last_seq.read(before=batch_id) or self.target.read().select("seq")
+        bodies = uploads.in_landing_order(uploads.positioned_lines(batch)).selectExpr("line AS body")
+        super().process(numbered_after(bodies, earlier), batch_id, scratch)
+        delivered = read_messages(self.spark, f"{self.target.path}/{self.delivery(batch_id)}").select("seq")
+        self.last_seq.save(earlier.union(delivered).agg(F.max("seq").alias("seq")), batch_id)
+
+
 class ArchiveJob(StreamJob):
     """Keeps every message exactly as it was consumed, in a folder per channel and day, for replay."""
 

@@ -53,8 +53,13 @@ def test_from_csv_files_to_the_daily_report_with_a_restart(spark, run, channel,
 
 
 def test_without_event_time_windows_follow_the_wall_clock(run, channel, tmp_path):
-    (tmp_path / "messages.txt").write_text('{"stationId":7}\n\n{"stationId":7}\nnot json\n')
-    run(f"publish-json {tmp_path}/messages.txt --channel equipment.failed.queue")
+    (tmp_path / "inbox").mkdir()
+    for name, lines in (("b.txt", '{"stationId":7}\n\nnot json\n'), ("a.txt", '{"stationId":"7"}')):
+        (tmp_path / "inbox" / name).write_text(lines)
+        run(f"watch-json {tmp_path}/inbox --channel equipment.failed.queue")
+    published = channel("equipment.failed.queue").dropDuplicates(["seq"]).orderBy("seq").collect()
+    assert [row.body for row in published] == ['{"stationId":7}', "not json", '{"stationId":"7"}']
+
     before = datetime.now(timezone.utc)
     run("count --job equipment --flush")
     results = decode_results(channel("my.output"))
