@@ -68,6 +68,6 @@ def overlapped():
             futures.update((case, pool.submit(check, **case.callspec.params)) for case in cases)
         return futures[request.node].result()
 
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(6)
     yield outcome
     pool.shutdown(cancel_futures=True)

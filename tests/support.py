@@ -96,4 +96,7 @@ def assert_as_defined(actual: DataFrame | pa.Table, name: str, data_dir: str) ->
         return [(field.name, str(field.type).split("[")[0]) for field in table.schema]
 
     assert shape(found) == shape(wanted), f"found {shape(found)}, expected {shape(wanted)}"
-    assert_rows(found, tuples(wanted))
+    by_all_columns = [(column, "ascending") for column in found.column_names]
+    left, right = found.cast(wanted.schema).sort_by(by_all_columns), wanted.sort_by(by_all_columns)
+    if not left.equals(right):
+        assert_rows(found, tuples(wanted))
