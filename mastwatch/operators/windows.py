@@ -35,8 +35,8 @@ def tumbling(
 
 def steps_from(time: str, step: timedelta, first: int, last: int) -> Column:
     """One row for each time from ``first`` to ``last`` steps after ``time``."""
-    return F.explode(F.expr(f"transform(sequence({first}L, {last}L), "
-                            f"i -> timestamp_micros(unix_micros({time}) + i * {micros(step)}))"))
+    stepped = f"timestamp_micros(unix_micros({time}) + steps * {micros(step)})"
+    return F.explode(F.expr(f"transform(sequence({first}L, {last}L), steps -> {stepped})"))
 
 
 def slide_panes(

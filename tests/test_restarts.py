@@ -92,6 +92,15 @@ def test_batches_restarts_and_replays_change_nothing(request, overlapped, small_
     overlapped(request, check)
 
 
+def test_unordered_files_are_cut_into_batches_only_for_jobs_that_allow_it(spark, odd_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr("mastwatch.sources.tables._BATCH_BYTES_PER_CORE", 1)
+    ALARMS.read(spark, odd_dir).repartition(3).write.parquet(f"{tmp_path}/{ALARMS.name}.parquet")
+    for job_class, name, batches in [(FailureBurstJob, "stream_failure_bursts", 3), (HealthJob, "stream_health", 1)]:
+        job = job_class(spark, None)
+        assert_as_defined(job.run_on(str(tmp_path)), name, odd_dir)
+        assert job.table.newest() == batches - 1
+
+
 def test_a_job_refuses_to_go_on_without_its_checkpoint(spark, odd_dir, tmp_path):
     job = ThroughputJob(spark, str(tmp_path))
     job.run_on(odd_dir)
