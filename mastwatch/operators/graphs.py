@@ -2,14 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import count
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mastwatch.session import materialize
+from mastwatch.session import Scratch, materialize
 
 _CROWD_GROWTH = 16
 _TILE_NODES = 256
@@ -65,57 +61,40 @@ def link_by_overlap(holdings: DataFrame, min_shared: int, crowd: int = 16) -> Da
     return _weighted_links(holdings.selectExpr("node", "item", "1L AS weight"), min_shared, crowd)
 
 
-def _follow_leaders(edges: DataFrame, step: int) -> DataFrame:
-    """Each node's ``leader``: itself or a neighbour, whichever is first in this step's pseudo-random order."""
-    best = edges.groupBy("node").agg(F.expr(f"min_by(other, xxhash64(other, {step})) AS best"))
-    return best.selectExpr("node", f"if(xxhash64(best, {step}) < xxhash64(node, {step}), best, node) AS leader")
-
-
-def _final_leaders(edges: DataFrame) -> DataFrame:
-    """One ``leader`` per component, by union-find over edges that are known to be few."""
-
-    def unite(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parent: dict[int, int] = {}
-
-        def root(node: int) -> int:
-            while parent.setdefault(node, node) != node:
-                parent[node] = node = parent[parent[node]]
-            return node
+def _least_neighbours(links: DataFrame) -> DataFrame:
+    return links.groupBy("node").agg(F.min("other").alias("least"))
 
-        for batch in batches:
-            for node, other in zip(batch["node"].tolist(), batch["other"].tolist()):
-                parent[root(node)] = root(other)
-        yield pd.DataFrame([(node, root(node)) for node in parent], columns=["node", "leader"], dtype="int64")
 
-    return edges.coalesce(1).mapInPandas(unite, "node bigint, leader bigint")
+def _are_stars(links: DataFrame) -> bool:
+    """Whether every node that points anywhere points to one node, and is pointed to by none."""
+    ends = links.selectExpr("stack(2, node, 1, other, 0) AS (id, points)")
+    return ends.groupBy("id").agg(F.expr("max(points) = 1 AND count(*) > 1 AS tangled")).where("tangled").isEmpty()
 
 
-def connected_components(edges: DataFrame, few_edges: int = 100_000) -> DataFrame:
-    """For each node with an edge: ``group_id``, the smallest node of its component, and ``group_size``.
+def component_leaders(edges: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each ``node`` that is not the smallest of its component, with that smallest node as ``group_id``.
 
-    The graph is contracted along pseudo-random leaders (Bögeholz, Brand and Todor, "In-database
-    connected component analysis", 2020). That takes a logarithmic number of steps however long
-    the chains are. Once a count shows at most ``few_edges`` edges, one task finishes the rest.
+    Links point from the larger node to the smaller. The large-star and small-star steps of Kiveris
+    et al., "Connected components in MapReduce and beyond" (2014), alternate until only stars are left.
+    Neither adds links, and long chains halve at each step. Both sides of each join are stored
+    tables, so that Spark knows their sizes and can split the links of a giant star.
     """
-    both_ways = edges.select("node", "other").union(edges.select("other", "node"))
-    steps = []
-    for step in count():
-        remaining = materialize(both_ways.where("node <> other").distinct())
-        if remaining.count() <= few_edges:
-            break
-        leaders = materialize(_follow_leaders(remaining, step))
-        steps.append(leaders)
-        both_ways = (
-            remaining.join(leaders, "node")
-            .join(leaders.toDF("other", "other_leader"), "other")
-            .selectExpr("leader AS node", "other_leader AS other")
-        )
-
-    labels = _final_leaders(remaining)
-    for leaders in reversed(steps):
-        later = labels.toDF("leader", "last_leader")
-        labels = leaders.join(later, "leader", "left").selectExpr("node", "coalesce(last_leader, leader) AS leader")
-    labels = materialize(labels)
-    groups = labels.groupBy("leader").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"))
-    # Both sides are stored, so that Spark knows their sizes and can split a giant component's rows.
-    return labels.join(materialize(groups), "leader").drop("leader")
+    pointing = edges.selectExpr("greatest(node, other) AS node", "least(node, other) AS other").where("node > other")
+    links = scratch.table(pointing.distinct())
+    while not _are_stars(links):
+        beyond = scratch.table(_least_neighbours(links)).toDF("other", "least")
+        lifted = links.join(beyond, "other", "left").selectExpr("node", "coalesce(least, other) AS other")
+        links = scratch.table(lifted)
+        least = scratch.table(_least_neighbours(links))
+        gathered = links.join(least, "node").selectExpr("if(other = least, node, other) AS node", "least AS other")
+        links = scratch.table(gathered.distinct())
+    return links.toDF("node", "group_id")
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """For each node with an edge: ``group_id``, the smallest node of its component, and ``group_size``."""
+    with Scratch(edges.sparkSession) as scratch:
+        followers = component_leaders(edges, scratch)
+        groups = scratch.table(followers.groupBy("group_id").agg((F.count("*") + 1).alias("group_size")))
+        leaders = groups.select(F.col("group_id").alias("node"), "*")
+        return materialize(leaders.unionByName(followers.join(groups, "group_id")))

@@ -44,5 +44,5 @@ def test_items_that_every_node_holds_do_not_list_all_pairs(spark):
 def test_long_chains_and_stars_are_contracted(spark):
     chain = Random(2).sample(range(-150, 150), 300)
     edges = [*zip(chain, chain[1:]), *((1000, leaf) for leaf in range(900, 990)), (2**62, 2**62 + 1), (7000, 7000)]
-    found = connected_components(frame(spark, edges, "node bigint, other bigint"), few_edges=40)
+    found = connected_components(frame(spark, edges, "node bigint, other bigint"))
     assert_rows(found, components(edges))
