@@ -1,0 +1,23 @@
+"""Applying a verdict to documents: a DataFrame with a whole-number ``doc_id``, a ``text`` and any other columns."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def apply_verdict(docs: DataFrame, verdict: Column, keep: str = "true", new_text: str | None = None) -> DataFrame:
+    """The documents for which ``keep`` holds, in the columns of ``docs``, whatever those are called.
+
+    ``keep`` and ``new_text`` are SQL over the fields of the struct ``verdict``. Where ``new_text`` is
+    not null, it replaces the text, and an ``n_chars`` column follows the change.
+    """
+    kept = docs.select(F.struct("*").alias("document"), F.inline(F.array(verdict))).where(keep)
+    if new_text is None:
+        return kept.select("document.*")
+    text = F.expr(new_text)
+    edited = F.col("document").withField("text", text)
+    if "n_chars" in docs.columns:
+        edited = edited.withField("n_chars", F.length(text).cast(docs.schema["n_chars"].dataType))
+    document = F.when(text != F.col("document.text"), edited).otherwise(F.col("document"))
+    return kept.select(F.inline(F.array(document)))
