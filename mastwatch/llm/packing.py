@@ -85,26 +85,19 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, max_tokens: in
     return encoded.select("doc_id", F.inline(let(F.col("ids"), pieces)))
 
 
-def _deal_shards(pieces: DataFrame, shard_pieces: int) -> DataFrame:
-    """Pieces as ``row`` with a unique ``serial``, dealt by hash. A shard that a repeated id overfills is salted."""
-    stored = materialize(
-        pieces.select(
-            F.struct("*").alias("row"),
-            F.col("length").cast("long"),
-            F.xxhash64("doc_id", "piece").alias("draw"),
-            F.monotonically_increasing_id().alias("serial"),
-        )
-    )
-    dealt = stored.withColumn("shard", F.pmod("draw", F.lit(max(1, math.ceil(stored.count() / shard_pieces)))))
+def _deal_shards(stored: DataFrame, shard_pieces: int) -> DataFrame:
+    """Each piece's ``serial`` and ``length``, dealt by a hash. A shard that a repeated id overfills is salted."""
+    sizes = stored.selectExpr("serial", "bigint(row.length) AS length", "xxhash64(row.doc_id, row.piece) AS draw")
+    dealt = sizes.withColumn("shard", F.pmod("draw", F.lit(max(1, math.ceil(stored.count() / shard_pieces)))))
     overfull = materialize(dealt.groupBy("shard").count().where(F.col("count") > 2 * shard_pieces))
     salt = F.pmod(F.xxhash64("serial"), F.ceil(F.col("count") / shard_pieces))
-    return dealt.join(overfull, "shard", "left").withColumn("salt", salt)
+    return dealt.join(overfull, "shard", "left").select(*sizes.columns, F.xxhash64("shard", salt).alias("shard"))
 
 
 def pack_pieces(pieces: DataFrame, bins: Bins = Bins(), shard_pieces: int = 16_384) -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to rows with ``doc_id``, ``piece`` and ``length``; other columns travel along.
+    """Add ``sequence_id`` and ``offset`` to rows with ``doc_id``, ``piece`` and ``length``; other columns stay.
 
-    Pieces are dealt by a hash into shards of about ``shard_pieces``, which are packed side by side,
+    The lengths are dealt by a hash into shards of about ``shard_pieces``, which are packed side by side,
     longest piece first. Each shard is a fair sample of the lengths, so it packs nearly as tightly as
     the whole. The hash also breaks ties, so which pieces share a sequence does not depend on the
     cluster; the sequences' numbers do. Repeated rows are all packed. A length that is null, negative
@@ -117,11 +110,13 @@ def pack_pieces(pieces: DataFrame, bins: Bins = Bins(), shard_pieces: int = 16_3
         if lengths.min() < 0 or lengths.max() > bins.tokens:
             raise ValueError(f"Every piece needs a length from 0 to {bins.tokens}")
         homes, offsets = best_fit(lengths, bins)
-        return pa.table({"row": ordered["row"], "sequence_id": ordered["serial"].take(homes), "offset": offsets})
+        return pa.table({"serial": ordered["serial"], "sequence_id": ordered["serial"].take(homes), "offset": offsets})
 
-    dealt = _deal_shards(pieces.drop("sequence_id", "offset"), shard_pieces)
-    schema = dealt.selectExpr("row", "serial AS sequence_id", "length AS offset").schema
-    return dealt.groupBy("shard", "salt").applyInArrow(pack, schema).select("row.*", "sequence_id", "offset")
+    rows = pieces.drop("sequence_id", "offset").select(F.struct("*").alias("row"))
+    stored = materialize(rows.withColumn("serial", F.monotonically_increasing_id()))
+    shards = _deal_shards(stored, shard_pieces).groupBy("shard")
+    places = shards.applyInArrow(pack, "serial bigint, sequence_id bigint, offset bigint")
+    return stored.join(places, "serial").select("row.*", "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
