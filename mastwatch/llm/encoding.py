@@ -10,13 +10,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, SparkSession
-from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
 from mastwatch.llm.segments import Memo, cut_segments, forbid_cuts_inside
 from mastwatch.llm.storage import read_file
-from mastwatch.llm.tasks import Shared, from_raw_bytes, map_texts, raw_bytes
+from mastwatch.llm.tasks import from_raw_bytes, raw_bytes
 
 ID_TYPE = np.dtype("<u4")
 
@@ -75,15 +73,10 @@ class Encoder:
             bounds = (np.searchsorted(encoded.word_ids, range(len(some) + 1)) * ID_TYPE.itemsize).tolist()
             yield from (data[start:end] for start, end in zip(bounds, bounds[1:]))
 
-    def encode(self, texts: pa.Array) -> pa.Array:
+    def encode(self, texts: pa.Array, end_id: int | None = None) -> pa.Array:
+        """The ids of each text, followed by ``end_id`` if one is given."""
         segments = cut_segments(texts, self._may_cut)
-        known = pa.array(self._memo.look_up(segments.distinct, self._encode_segments), pa.large_binary())
-        data, offsets = raw_bytes(known.take(segments.order))
-        return from_raw_bytes(pa.large_binary(), data, offsets[segments.bounds])
-
-
-def document_ids(spark: SparkSession, encoder: Encoder, end_id: int) -> Column:
-    """The ids of the ``text`` column, null counting as empty, followed by ``end_id``."""
-    shared = Shared(spark, encoder)
-    end = F.lit(np.array([end_id], ID_TYPE).tobytes())
-    return F.concat(map_texts(lambda texts: shared.get().encode(texts), pa.binary()), end)
+        end = b"" if end_id is None else np.array([end_id], ID_TYPE).tobytes()
+        known = pa.array([*self._memo.look_up(segments.distinct, self._encode_segments), end], pa.large_binary())
+        data, offsets = raw_bytes(known.take(np.insert(segments.order, segments.bounds[1:], len(known) - 1)))
+        return from_raw_bytes(pa.large_binary(), data, offsets[segments.bounds + np.arange(len(texts) + 1)])

@@ -15,8 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mastwatch.llm.encoding import ID_TYPE, Encoder, document_ids
-from mastwatch.llm.tasks import let
+from mastwatch.llm.encoding import ID_TYPE, Encoder
+from mastwatch.llm.tasks import Shared, let, map_texts
 from mastwatch.session import materialize
 
 
@@ -81,8 +81,9 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, max_tokens: in
 
         return F.transform(F.sequence((total - 1) % max_tokens + 1, total, F.lit(max_tokens)), piece)
 
-    encoded = docs.select("doc_id", document_ids(docs.sparkSession, Encoder(tokenizer_path), end_id).alias("ids"))
-    return encoded.select("doc_id", F.inline(let(F.col("ids"), pieces)))
+    encoder = Shared(docs.sparkSession, Encoder(tokenizer_path))
+    ids = map_texts(lambda texts: encoder.get().encode(texts, end_id), pa.binary())
+    return docs.select("doc_id", ids.alias("ids")).select("doc_id", F.inline(let(F.col("ids"), pieces)))
 
 
 def _deal_shards(stored: DataFrame, shard_pieces: int) -> DataFrame:

@@ -15,7 +15,7 @@ from mastwatch.llm.tasks import from_raw_bytes, raw_bytes
 
 T = TypeVar("T")
 
-_MEMO_ENTRIES = 750_000
+_MEMO_ENTRIES = 600_000
 _MEMO_SEGMENT_CHARS = 48
 
 
@@ -45,7 +45,7 @@ def cut_segments(texts: pa.Array, may_cut: np.ndarray) -> Segments:
 
 
 class Memo(Generic[T]):
-    """Results for the short segments seen lately. It starts afresh when it is full."""
+    """Results for short segments. When it is full, it forgets its newer half, since frequent segments come early."""
 
     def __init__(self) -> None:
         self._known: dict[str, T] = {}
@@ -54,7 +54,8 @@ class Memo(Generic[T]):
         results = list(map(self._known.get, segments))
         missing = [i for i, result in enumerate(results) if result is None]
         if len(self._known) + len(missing) > _MEMO_ENTRIES:
-            self._known.clear()
+            for _ in range(len(self._known) // 2):
+                self._known.popitem()
         for i, result in zip(missing, compute([segments[i] for i in missing]), strict=True):
             results[i] = result
             if len(segments[i]) <= _MEMO_SEGMENT_CHARS:

@@ -8,6 +8,7 @@ from typing import Generic, TypeVar
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 T = TypeVar("T")
 
-_SLICE_BYTES = 4 * 2**20
+_SLICE_BYTES = 3 * 2**20
 
 
 class Shared(Generic[T]):
@@ -63,15 +64,25 @@ def from_raw_bytes(kind: pa.DataType, data: np.ndarray, offsets: np.ndarray) ->
     return pa.Array.from_buffers(kind, len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(data)])
 
 
+def valid_text(text: Column | str = "text") -> Column:
+    """The text as tasks take it: empty if it is null, and with any bytes that are not UTF-8 replaced."""
+    return F.make_valid_utf8(F.coalesce(text, F.lit("")))
+
+
+def text_slices(texts: pa.Array) -> Iterator[pa.Array]:
+    """Consecutive runs of whole texts, a few megabytes each, as large strings."""
+    for first, end in weighed_ranges(offsets_of(pc.binary_length(texts).to_numpy()), _SLICE_BYTES):
+        yield texts[first:end].cast(pa.large_string())
+
+
 def map_texts(compute: Callable[[pa.Array], pa.Array], kind: pa.DataType, text: Column | str = "text") -> Column:
-    """``compute`` over whole texts, a few megabytes of them at a time. A null text is passed as an empty one."""
+    """The column of type ``kind`` that ``compute`` gives for the ``text_slices`` of a ``valid_text``."""
 
-    def over_slices(texts: pa.Array) -> pa.Array:
-        texts = texts.cast(pa.large_string())
-        ranges = weighed_ranges(raw_bytes(texts)[1], _SLICE_BYTES)
-        return pa.concat_arrays([pa.array([], kind), *(compute(texts[first:end]).cast(kind) for first, end in ranges)])
+    def over_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            yield from (compute(texts).cast(kind) for texts in text_slices(batch))
 
-    return F.arrow_udf(over_slices, from_arrow_type(kind))(F.make_valid_utf8(F.coalesce(text, F.lit(""))))
+    return F.arrow_udf(over_slices, from_arrow_type(kind))(valid_text(text))
 
 
 def with_fields(rows: DataFrame, fields: Column) -> DataFrame:

@@ -21,9 +21,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from mastwatch.llm.encoding import ID_TYPE, Encoder, document_ids
+from mastwatch.llm.encoding import ID_TYPE, Encoder
 from mastwatch.llm.storage import create_file, read_file, require_empty
-from mastwatch.llm.tasks import from_raw_bytes, raw_bytes, weighed_ranges
+from mastwatch.llm.tasks import Shared, from_raw_bytes, raw_bytes, text_slices, valid_text, weighed_ranges
 
 INDEX_TYPE = np.dtype([("offset", "<u8"), ("doc_id", "<i8"), ("has_id", "<u8")])
 
@@ -31,7 +31,9 @@ _SHARD_SCHEMA = "shard int, name string, id_type string, n_documents bigint, n_t
 _IDS_PER_BATCH = 2**21
 
 
-def _write_shard(folder: str, id_type: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _write_shard(
+    folder: str, encoder: Shared[Encoder], end_id: int, id_type: str, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     if (first := next(batches, None)) is None:
         return
     shard, n_documents, n_tokens = TaskContext.get().partitionId(), 0, 0
@@ -39,15 +41,18 @@ def _write_shard(folder: str, id_type: str, batches: Iterator[pa.RecordBatch]) -
     name = f"shard-{shard:06d}-{uuid.uuid4().hex[:8]}"
     with create_file(f"{folder}/{name}.bin") as tokens, create_file(f"{folder}/{name}.idx") as index:
         for batch in chain([first], batches):
-            data, offsets = raw_bytes(batch["token_ids"].cast(pa.large_binary()))
+            starts = []
+            for texts in text_slices(batch["text"]):
+                data, offsets = raw_bytes(encoder.get().encode(texts, end_id))
+                tokens.write(data.view(ID_TYPE).astype(id_type))
+                starts.append(n_tokens + offsets[:-1] // ID_TYPE.itemsize)
+                n_tokens += len(data) // ID_TYPE.itemsize
             entries = np.zeros(len(batch), INDEX_TYPE)
-            entries["offset"] = n_tokens + offsets[:-1] // ID_TYPE.itemsize
+            entries["offset"] = np.concatenate(starts)
             entries["doc_id"] = batch["doc_id"].fill_null(0).to_numpy()
             entries["has_id"] = batch["doc_id"].is_valid().to_numpy(False)
-            tokens.write(data.view(ID_TYPE).astype(id_type))
             index.write(entries.tobytes())
             n_documents += len(batch)
-            n_tokens += len(data) // ID_TYPE.itemsize
     row = {"name": [name], "id_type": [id_type], "n_documents": [n_documents], "n_tokens": [n_tokens]}
     yield pa.record_batch({"shard": pa.array([shard], pa.int32()), **row})
 
@@ -68,8 +73,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
     ranged = keyed.repartitionByRange(shards, *order) if shards else keyed.repartitionByRange(*order)
     written = (
         ranged.sortWithinPartitions(*order)
-        .select("doc_id", document_ids(spark, encoder, end_id).alias("token_ids"))
-        .mapInArrow(partial(_write_shard, folder, id_type), _SHARD_SCHEMA)
+        .select("doc_id", valid_text().alias("text"))
+        .mapInArrow(partial(_write_shard, folder, Shared(spark, encoder), end_id, id_type), _SHARD_SCHEMA)
     )
     base = F.sum("n_tokens").over(Window.orderBy("shard")) - F.col("n_tokens")
     written.withColumn("base", base).write.parquet(f"{folder}/manifest")
