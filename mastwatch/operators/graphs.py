@@ -2,65 +2,69 @@
 
 from __future__ import annotations
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mastwatch.operators import overlap_tiles
 from mastwatch.session import Scratch, materialize
 
-_CROWD_GROWTH = 16
-_TILE_NODES = 256
+# The comparison travels with the tasks, so executors do not need the package installed.
+cloudpickle.register_pickle_by_value(overlap_tiles)
 
 
-def _meetings(held: DataFrame) -> DataFrame:
-    """How many of the ``held`` items each node shares with each ``other``. Large items are joined in tiles."""
-    tiles = f"ceil(holders / {_TILE_NODES})"
-    left = held.selectExpr("item", "node", f"pmod(xxhash64(node), {tiles}) AS tile")
-    right = held.selectExpr("item", "node AS other", "weight AS links", f"explode(sequence(0, {tiles} - 1)) AS tile")
-    return left.join(right, ["item", "tile"]).where("node <> other").groupBy("node", "other", "links").count()
+def _link_profiles(classes: DataFrame, min_shared: int, block_nodes: int) -> DataFrame:
+    """Link rows of ``node``, ``weight`` and a sorted ``profile`` of items, in tiles that list no pairs.
 
+    Linked profiles share an item that has at least ``min_shared - 1`` others after it in both.
+    """
+    entries = classes.selectExpr("*", f"explode(slice(profile, 1, size(profile) - {min_shared - 1})) AS item")
+    layouts = materialize(entries.groupBy("item").agg(F.ceil(F.count("*") / block_nodes).alias("blocks")))
+    return (
+        entries.join(layouts, "item")
+        .selectExpr("*", "pmod(xxhash64(node), blocks) AS block", "explode(sequence(0, blocks - 1)) AS partner")
+        .selectExpr("*", "least(block, partner) AS low", "greatest(block, partner) AS high")
+        .groupBy("item", "low", "high")
+        .applyInArrow(lambda tile: overlap_tiles.link_tile(tile, min_shared), "node bigint, other bigint, links bigint")
+        .groupBy("node", "other")
+        .agg(F.sum("links").alias("links"))
+    )
+
+
+def link_by_overlap(holdings: DataFrame, min_shared: int, crowd: int = 16, block_nodes: int = 1024) -> DataFrame:
+    """Link the nodes that share at least ``min_shared`` items, given distinct rows of ``node`` and ``item``.
 
-def _weighted_links(holdings: DataFrame, min_shared: int, crowd: int) -> DataFrame:
+    The result has edges ``node``, ``other`` that connect exactly what the links connect, and
+    ``links``, which adds up to each node's exact number of links. Pairs are listed only for items with
+    at most ``crowd`` holders. Nodes that hold the same crowded items form a class, which is linked as a
+    whole, so an item that a third of all nodes hold costs one row per holder. Different classes are
+    compared inside tasks, two blocks of about ``block_nodes`` at a time.
+    """
     sizes = materialize(holdings.groupBy("item").agg(F.count("*").alias("holders")).where("holders > 1"))
-    crowded = sizes.where(f"holders > {crowd}")
-    meetings = _meetings(holdings.join(sizes.where(f"holders <= {crowd}"), "item"))
+    crowded, quiet = sizes.where(f"holders > {crowd}"), holdings.join(sizes.where(f"holders <= {crowd}"), "item", "semi")
+    met = quiet.join(quiet.withColumnRenamed("node", "other"), "item").where("node <> other")
+    meetings = met.groupBy("node", "other").count().selectExpr("node", "other", "1L AS links", "count")
     if crowded.isEmpty():
         return meetings.where(f"count >= {min_shared}").drop("count")
 
     profile = F.sort_array(F.collect_list("item")).alias("profile")
-    profiles = materialize(holdings.join(crowded, "item", "semi").groupBy("node", "weight").agg(profile))
+    profiles = materialize(holdings.join(crowded, "item", "semi").groupBy("node").agg(profile))
     direct = (
-        meetings.join(profiles.select("node", "profile"), "node", "left")
-        .join(profiles.selectExpr("node AS other", "profile AS other_profile"), "other", "left")
+        meetings.join(profiles, "node", "left")
+        .join(profiles.toDF("other", "other_profile"), "other", "left")
         .withColumn("common", F.expr("coalesce(array_size(array_intersect(profile, other_profile)), 0)"))
         .where(f"common < {min_shared} AND common + count >= {min_shared}")
         .select("node", "other", "links")
     )
-    classes = materialize(
-        profiles.where(f"size(profile) >= {min_shared}")
-        .groupBy("profile")
-        .agg(F.min("node").alias("leader"), F.sum("weight").alias("total"))
-    )
-    class_holdings = classes.selectExpr("leader AS node", "total AS weight", "explode(profile) AS item")
-    between = materialize(_weighted_links(class_holdings, min_shared, crowd * _CROWD_GROWTH))
-    outside = between.groupBy(F.col("node").alias("leader")).agg(F.sum("links").alias("outside"))
-    within = profiles.join(classes.join(outside, "leader", "left"), "profile").selectExpr(
-        "node", "leader AS other", "total - weight + coalesce(outside, 0) AS links"
-    )
+    alike = profiles.where(f"size(profile) >= {min_shared}").groupBy("profile")
+    classes = materialize(alike.agg(F.min("node").alias("node"), F.count("*").alias("weight")))
+    between = materialize(_link_profiles(classes, min_shared, block_nodes))
+    totals = classes.join(between.groupBy("node").agg(F.sum("links").alias("outside")), "node", "left")
+    per_member = totals.selectExpr("profile", "node AS other", "weight - 1 + coalesce(outside, 0) AS links")
+    within = profiles.join(per_member, "profile").drop("profile")
     return direct.unionByName(within).unionByName(between.withColumn("links", F.lit(0)))
 
 
-def link_by_overlap(holdings: DataFrame, min_shared: int, crowd: int = 16) -> DataFrame:
-    """Link the nodes that share at least ``min_shared`` items, given distinct rows of ``node`` and ``item``.
-
-    The result has edges ``node``, ``other`` that connect exactly what the links connect, and
-    ``links``, which adds up to each node's exact number of links. The links are not all listed:
-    nodes meet only on items with at most ``crowd`` holders. Nodes that hold the same crowded
-    items form a class, which is linked as a whole and takes part in the next pass as one weighted
-    node. So an item that a third of all nodes hold costs one row per holder, not one per pair.
-    """
-    return _weighted_links(holdings.selectExpr("node", "item", "1L AS weight"), min_shared, crowd)
-
-
 def _least_neighbours(links: DataFrame) -> DataFrame:
     return links.groupBy("node").agg(F.min("other").alias("least"))
 

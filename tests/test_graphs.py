@@ -3,6 +3,8 @@
 from collections import Counter
 from random import Random
 
+import numpy as np
+
 from mastwatch.operators.graphs import connected_components, link_by_overlap
 from tests.support import assert_rows, frame, tuples
 
@@ -25,7 +27,7 @@ def test_links_are_exact_with_items_of_every_popularity(spark):
     links = [(a, b) for a in held for b in held if a != b and len(held[a] & held[b]) >= 3]
 
     holdings = frame(spark, [(node, item) for node, items in held.items() for item in items], HOLDINGS)
-    edges = tuples(link_by_overlap(holdings, min_shared=3, crowd=3))
+    edges = tuples(link_by_overlap(holdings, min_shared=3, crowd=3, block_nodes=20))
     counted = Counter()
     for node, _, number in edges:
         counted[node] += number
@@ -41,6 +43,14 @@ def test_items_that_every_node_holds_do_not_list_all_pairs(spark):
     assert_rows(edges.groupBy("node").sum("links"), [(node, nodes - 1) for node in range(nodes)])
 
 
+def test_nodes_with_different_crowded_items_do_not_list_all_pairs(spark):
+    held = np.random.default_rng(1).random((2000, 30)) < 0.5
+    edges = link_by_overlap(frame(spark, np.argwhere(held).tolist(), HOLDINGS), min_shared=3).cache()
+    links = (held.astype(int) @ held.T >= 3).sum(axis=1) - 1
+    assert edges.count() < links.sum() / 100
+    assert_rows(edges.groupBy("node").sum("links"), enumerate(links.tolist()))
+
+
 def test_long_chains_and_stars_are_contracted(spark):
     chain = Random(2).sample(range(-150, 150), 300)
     edges = [*zip(chain, chain[1:]), *((1000, leaf) for leaf in range(900, 990)), (2**62, 2**62 + 1), (7000, 7000)]
