@@ -35,7 +35,7 @@ def nearest(centres: Centres) -> Column:
     return F.expr(f"int(array_position({distances}, array_min({distances})) - 1)")
 
 
-def fit_centres(mix: DataFrame, settled: float = 0.99, max_passes: int = 100) -> Centres:
+def fit_centres(mix: DataFrame, settled: float = 0.99, max_passes: int = 1000) -> Centres:
     """k-means with a centre per category, until the share ``settled`` of stations would not move.
 
     It starts from grouping stations by their largest share, which MLlib's k-means cannot be told
@@ -54,7 +54,7 @@ def fit_centres(mix: DataFrame, settled: float = 0.99, max_passes: int = 100) ->
         if previous and sum(row.stayed for row in clusters) >= settled * sum(row.stations for row in clusters):
             return previous
         previous, centres = centres, _refill(mix, [list(row[3:]) for row in clusters])
-    return centres
+    raise RuntimeError(f"The station clusters have not settled after {max_passes} passes")
 
 
 def _refill(mix: DataFrame, centres: Centres) -> Centres:

@@ -33,13 +33,16 @@ def _features() -> Column:
     return array_to_vector(F.array(*(F.log1p(F.expr(count)) for count in (*COUNTS, " + ".join(COUNTS)))))
 
 
-def train(hours: DataFrame) -> LogisticRegressionModel:
+def train(hours: DataFrame, max_passes: int = 1000) -> LogisticRegressionModel:
     """Fit a logistic regression. Hours with equal counts and outcome are one weighted example."""
     examples = hours.groupBy(*COUNTS, F.expr("double(failed_next) AS label")).agg(F.count("*").alias("weight"))
     # A faint example of each outcome keeps the fit defined when the history shows only one, or none.
     faint = hours.sparkSession.range(0, 2, numPartitions=1).selectExpr(*("0L" for _ in COUNTS), "double(id)", "1e-3")
-    learner = LogisticRegression(weightCol="weight", regParam=1e-3, maxIter=50, tol=1e-5)
-    return learner.fit(examples.union(faint).withColumn("features", _features()))
+    learner = LogisticRegression(weightCol="weight", regParam=1e-3, maxIter=max_passes, tol=1e-5)
+    model = learner.fit(examples.union(faint).withColumn("features", _features()))
+    if model.summary.totalIterations >= max_passes:
+        raise RuntimeError(f"The risk model has not converged after {max_passes} passes")
+    return model
 
 
 def score(hours: DataFrame, model: LogisticRegressionModel) -> DataFrame:

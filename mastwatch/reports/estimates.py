@@ -9,56 +9,63 @@ from mastwatch.functions.alarms import is_finite
 from mastwatch.functions.times import monday, utc_day
 from mastwatch.model import BATTERY_SENSOR, EQUIPMENT_FAILED, GRID_SENSOR, KEY
 from mastwatch.reports.lateness import delay_ms
-from mastwatch.session import parallelism
 from mastwatch.sources.tables import KEY_SCHEMA
 
 # 2**14 registers give a standard error of 0.8%.
 _SKETCH_BITS = 14
 # With so many counters, a frequent-items sketch is off by less than 0.035% of all rows.
 _TRACKED_KEYS = 10_000
+# One task merges a group's sketches. So those of so many scan tasks are merged first, and then the results.
+_TASKS_PER_LOT = 512
 
 
-def _in_few_tasks(rows: DataFrame) -> DataFrame:
-    """One task merges a group's sketches, so their number should follow the cluster's size and not the input's."""
-    spark = rows.sparkSession
-    return rows.coalesce(max(parallelism(spark), spark.sparkContext.defaultParallelism))
+def _lot() -> Column:
+    return F.expr(f"spark_partition_id() div {_TASKS_PER_LOT}")
 
 
-def _percentiles(value: Column | str, fractions: dict[str, float], rank_error: float) -> list[Column]:
-    estimates = F.percentile_approx(value, list(fractions.values()), int(1 / rank_error))
-    return [estimates[index].alias(name) for index, name in enumerate(fractions)]
+def _percentiles(rows: DataFrame, count_name: str, fractions: dict[str, float], sketch_size: int) -> DataFrame:
+    """Per group of the other columns: the number of rows, and percentiles of ``value`` from a KLL sketch.
 
+    The error in rank is about 3 / ``sketch_size``.
+    """
+    keys, kind = rows.drop("value").columns, dict(rows.dtypes)["value"]
+    return (
+        rows.withColumn("lot", _lot())
+        .groupBy(*keys, "lot")
+        .agg(F.expr(f"kll_sketch_agg_{kind}(value, {sketch_size}) AS sketch"))
+        .groupBy(*keys)
+        .agg(F.expr(f"kll_merge_agg_{kind}(sketch) AS sketch"))
+        .selectExpr(
+            *keys,
+            f"kll_sketch_get_n_{kind}(sketch) AS {count_name}",
+            *(f"kll_sketch_get_quantile_{kind}(sketch, {share}D) AS {name}" for name, share in fractions.items()),
+        )
+    )
 
-def voltage_percentiles(alarms: DataFrame, rank_error: float = 0.001) -> DataFrame:
+
+def voltage_percentiles(alarms: DataFrame, sketch_size: int = 2048) -> DataFrame:
     """The 5th, 50th and 95th percentile of grid and battery voltage, per day, sensor and alarm."""
     is_voltage = F.expr(f"datapoint_id IN ({GRID_SENSOR}, {BATTERY_SENSOR}) AND alarm_id <> {EQUIPMENT_FAILED}")
-    return (
-        _in_few_tasks(alarms)
-        .where(is_voltage & F.isnotnull("event_time") & is_finite("value"))
-        .groupBy(utc_day("event_time").alias("day"), "datapoint_id", "alarm_id")
-        .agg(F.count("*").alias("readings"), *_percentiles("value", {"p05": 0.05, "p50": 0.5, "p95": 0.95}, rank_error))
-    )
+    readings = alarms.where(is_voltage & F.isnotnull("event_time") & is_finite("value"))
+    grouped = readings.select(utc_day("event_time").alias("day"), "datapoint_id", "alarm_id", "value")
+    return _percentiles(grouped, "readings", {"p05": 0.05, "p50": 0.5, "p95": 0.95}, sketch_size)
 
 
-def delay_percentiles(alarms: DataFrame, rank_error: float = 0.0002) -> DataFrame:
+def delay_percentiles(alarms: DataFrame, sketch_size: int = 8192) -> DataFrame:
     """The 50th, 90th and 99th percentile of how late each sensor's alarms arrive."""
-    fractions = {"p50_ms": 0.5, "p90_ms": 0.9, "p99_ms": 0.99}
-    return (
-        _in_few_tasks(alarms)
-        .where("event_time IS NOT NULL")
-        .select("datapoint_id", delay_ms().alias("delay"))
-        .groupBy("datapoint_id")
-        .agg(F.count("*").alias("records"), *_percentiles("delay", fractions, rank_error))
-    )
+    delays = alarms.where("event_time IS NOT NULL").select("datapoint_id", delay_ms().alias("value"))
+    return _percentiles(delays, "records", {"p50_ms": 0.5, "p90_ms": 0.9, "p99_ms": 0.99}, sketch_size)
 
 
 def daily_station_sketches(alarms: DataFrame) -> DataFrame:
     """Per day and alarm: the number of records, and a HyperLogLog sketch of their stations."""
     return (
-        _in_few_tasks(alarms)
-        .where("event_time IS NOT NULL")
-        .groupBy(utc_day("event_time").alias("day"), "alarm_id")
+        alarms.where("event_time IS NOT NULL")
+        .select(utc_day("event_time").alias("day"), "alarm_id", "station_id", _lot().alias("lot"))
+        .groupBy("day", "alarm_id", "lot")
         .agg(F.count("*").alias("records"), F.hll_sketch_agg("station_id", _SKETCH_BITS).alias("sketch"))
+        .groupBy("day", "alarm_id")
+        .agg(F.sum("records").alias("records"), F.hll_union_agg("sketch").alias("sketch"))
     )
 
 
@@ -74,10 +81,13 @@ def distinct_stations(sketches: DataFrame) -> DataFrame:
 
 def heavy_keys(alarms: DataFrame, share: float = 0.0015) -> DataFrame:
     """The keys with more than about ``share`` of all alarms, from one pass that shuffles only sketches."""
-    top = F.expr(f"approx_top_k(concat_ws(',', {', '.join(KEY)}), {int(2 / share)}, {_TRACKED_KEYS}) AS top")
+    top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {_TRACKED_KEYS}), {int(2 / share)}) AS top")
     return (
-        _in_few_tasks(alarms)
-        .agg(F.count("*").alias("alarms"), top)
+        alarms.select(F.concat_ws(",", *KEY).alias("key"), _lot().alias("lot"))
+        .groupBy("lot")
+        .agg(F.count("*").alias("alarms"), F.expr(f"approx_top_k_accumulate(key, {_TRACKED_KEYS}) AS sketch"))
+        .groupBy(F.lit("all"))
+        .agg(F.sum("alarms").alias("alarms"), top)
         .select("alarms", F.inline("top"))
         .where(F.col("count") > share * F.col("alarms"))
         .select(F.from_csv("item", KEY_SCHEMA).alias("key"), F.col("count").alias("estimated_count"))
