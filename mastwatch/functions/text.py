@@ -14,9 +14,9 @@ TIME_PATTERN = "yyyy-MM-dd HH:mm:ss 'UTC'"
 # Standard zone abbreviations with their fixed hours east of UTC, from west to east.
 ZONE_HOURS = {
     "HST": -10, "AKST": -9, "AKDT": -8, "PST": -8, "PDT": -7, "MST": -7, "MDT": -6, "CST": -6, "CDT": -5,
-    "EST": -5, "EDT": -4, "AST": -4, "NST": -3.5, "ADT": -3, "NDT": -2.5,
+    "EST": -5, "EDT": -4, "AST": -4, "NST": -3.5, "ADT": -3, "ART": -3, "BRT": -3, "NDT": -2.5,
     "UTC": 0, "GMT": 0, "WET": 0, "WEST": 1, "BST": 1, "CET": 1, "MET": 1, "WAT": 1,
-    "CEST": 2, "MEST": 2, "EET": 2, "CAT": 2, "SAST": 2, "EEST": 3, "MSK": 3, "EAT": 3,
+    "CEST": 2, "MEST": 2, "EET": 2, "CAT": 2, "SAST": 2, "EEST": 3, "MSK": 3, "EAT": 3, "TRT": 3,
     "PKT": 5, "IST": 5.5, "ICT": 7, "WIB": 7, "HKT": 8, "SGT": 8, "AWST": 8, "JST": 9, "KST": 9,
     "ACST": 9.5, "AEST": 10, "ACDT": 10.5, "AEDT": 11, "NZST": 12, "NZDT": 13,
 }

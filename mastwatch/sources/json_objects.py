@@ -22,6 +22,11 @@ _CANONICAL_VALUES = {
     "boolean": "true|false",
     "timestamp": f'"{text.LOCAL_TIME} UTC"',
 }
+# The text up to the next number that stands outside of strings, and that number.
+_NEXT_BARE_NUMBER = (
+    r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++)*+)'
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?=[ \t\r\n]*+[,}\]])"
+)
 
 
 @dataclass(frozen=True)
@@ -102,7 +107,9 @@ class ObjectReader:
         # of a list whose second and last item must be the body's own hash, which it cannot contain.
         fields = ", ".join(f"{name} string" for member in self._members for name in member.names)
         schema = f"items array<struct<{fields}, _seal string>>, broken string"
-        sealed = F.expr("""concat('{"items":[', body, ',{"_seal":"', xxhash64(body), '"}]}')""")
+        # In quotes, a number keeps its spelling and may have any length.
+        quoted = F.regexp_replace("body", _NEXT_BARE_NUMBER, '$1"$2"')
+        sealed = F.concat(F.lit('{"items":['), quoted, F.expr("""concat(',{"_seal":"', xxhash64(body), '"}]}')"""))
         return F.from_json(F.when(~self._is_cut(), sealed), schema, _STRICT)
 
     def _text(self, *names: str) -> Column:
@@ -111,11 +118,7 @@ class ObjectReader:
     def _parsed_values(self) -> Column:
         fields = []
         for member in self._members:
-            spelled = self._text(*member.names)
-            if member.type == "double":
-                # A bare number beyond the range of doubles comes back as an infinity with its quotes.
-                spelled = F.regexp_replace(spelled, '^"(-?Infinity)"$', "$1")
-            value = text.parse(spelled, member.type).alias(member.column)
+            value = text.parse(self._text(*member.names), member.type).alias(member.column)
             fields += [value, *_named_by(member, lambda name: self._text(name).isNotNull())]
         is_whole = F.expr(
             "json.broken IS NULL AND size(json.items) = 2 AND get(json.items, 0) IS NOT NULL "

@@ -85,6 +85,11 @@ def test_randomly_damaged_messages_decode_as_a_plain_reader_says(spark):
     assert_rows(found, [(seq, body, *read_plainly(body)) for seq, body in enumerate(bodies)])
 
 
+def test_numbers_of_any_length_are_read_but_quotes_inside_a_string_are_not_stripped(spark):
+    bodies = [r'{"value":"\"Infinity\""}', '{"value":-1e999}', f'{{"x":[{"7" * 1200}],"value":0.{"5" * 1200}}}']
+    assert decoded(spark, bodies) == list(map(read_plainly, bodies))
+
+
 def test_layout_quotes_and_unknown_fields_do_not_matter(spark):
     fields = json.loads(ALARM)
     bodies = [
