@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from mastwatch.functions.times import DAY, HOUR, MINUTE, SECOND
 from mastwatch.jobs import ingest, store
 from mastwatch.model import DEFAULT_EXCHANGE, KEY, KINDS, LATE_CHANNEL, LATENESS, RESULT_CHANNEL, WINDOW
-from mastwatch.operators.aggregates import ALARM_COUNT, Aggregate
+from mastwatch.operators.aggregates import ALARM_COUNT, Accumulator, Aggregate, mean
 from mastwatch.operators.firings import Windowing
 from mastwatch.operators.routing import standard_bindings
 from mastwatch.operators.watermarks import Bounded, LastN, RollingMin, Watermark
@@ -22,36 +22,46 @@ from mastwatch.plans.catalog import PLANS
 from mastwatch.session import build_session
 from mastwatch.sources import files, uploads
 from mastwatch.sources.channels import Channel, channel_root
-from mastwatch.sources.tables import BINDINGS, STORED_RESULTS, Table
-from mastwatch.streaming import alerts, monitoring, tables, tenants
+from mastwatch.sources.files import FileFormat
+from mastwatch.sources.tables import BINDINGS, RESULT_MESSAGES, STORED_RESULTS
+from mastwatch.streaming import alerts, monitoring, results, tables, tenants
+from mastwatch.streaming.accounting import LedgerCountingJob
+from mastwatch.streaming.bare_lines import TEXT_LINES, bare_lines_jobs
+from mastwatch.streaming.chain import AlertChain
+from mastwatch.streaming.changes import ChangeFeedJob
 from mastwatch.streaming.counting import CountingJob, ProcessingTimeJob, RedeliverySafeJob, bounded_sum_job
-from mastwatch.streaming.job import StreamJob, finish_all, run_side_by_side
+from mastwatch.streaming.job import Source, StreamJob, finish_all, run_side_by_side
 from mastwatch.streaming.loading import ArchiveJob, TextIntakeJob, UploadLoaderJob
-from mastwatch.streaming.results import CriticalAlertJob, OnDemandAnalysisJob, ResultStoreJob, ResultTeeJob
 
 _UNITS = {"s": SECOND, "m": MINUTE, "h": HOUR, "d": DAY}
 
-# The jobs of the ``stream`` command, each with the tables that it needs besides its input.
-STREAM_JOBS: dict[str, tuple[Callable[..., StreamJob], Sequence[Table]]] = {
+# The jobs of the ``stream`` command, each with readers of what it needs from the data folder besides its input.
+STREAM_JOBS: dict[str, tuple[Callable[..., StreamJob], Sequence[Callable]]] = {
     "alarm-state": (tables.AlarmStateJob, ()),
     "archive": (ArchiveJob, ()),
     "breach-matches": (alerts.BreachMatchJob, ()),
-    "critical-alerts": (CriticalAlertJob, ()),
+    "critical-alerts": (results.CriticalAlertJob, ()),
     "delta-firings": (alerts.DeltaTriggerJob, ()),
     "failure-bursts": (tables.FailureBurstJob, ()),
-    "findings": (OnDemandAnalysisJob, (STORED_RESULTS,)),
+    "findings": (results.OnDemandAnalysisJob, (results.table_history,)),
     "hourly-breaches": (tables.HourlyBreachJob, ()),
     "ingestion-time-counts": (tables.IngestionTimeJob, ()),
     "live-counts": (tables.LiveCountJob, ()),
     "redelivery-safe-counts": (RedeliverySafeJob, ()),
-    "result-tee": (ResultTeeJob, ()),
-    "routed": (tenants.RoutedSinkJob, (BINDINGS,)),
+    "result-tee": (results.ResultTeeJob, ()),
+    "routed": (tenants.RoutedSinkJob, (BINDINGS.read,)),
     "sensor-health": (monitoring.HealthJob, ()),
     "sliding-alerts": (alerts.SlidingAlertJob, ()),
-    "tenant-counts": (tenants.TenantCountingJob, (BINDINGS,)),
+    "tenant-counts": (tenants.TenantCountingJob, (BINDINGS.read,)),
     "throughput": (monitoring.ThroughputJob, ()),
     "window-sums": (bounded_sum_job, ()),
 }
+# Those of them that can run without a data folder, on the counting jobs' own results.
+RESULT_JOBS: dict[str, Callable[..., StreamJob]] = {
+    "critical-alerts": results.MessageAlertJob,
+    "findings": results.OnDemandAnalysisJob,
+    "result-tee": results.ResultTeeJob,
+}
 
 
 def duration(text: str) -> timedelta:
@@ -71,16 +81,23 @@ def watermark(text: str) -> Watermark:
     raise ArgumentTypeError(f"{text!r} is not a watermark such as last:5, rolling:5 or bounded:5m")
 
 
-def aggregate(text: str) -> Aggregate:
-    if not (parts := re.fullmatch(r"(\w+)=(count|sum|min|max)\((.+)\)", text)):
+def aggregate(text: str) -> Aggregate | Accumulator:
+    if not (parts := re.fullmatch(r"(\w+)=(count|sum|min|max|mean)\((.+)\)", text)):
         raise ArgumentTypeError(f"{text!r} is not an aggregate such as alarms=count(1) or peak=max(value)")
-    return Aggregate(*parts.groups())
+    return mean(parts[1], parts[3]) if parts[2] == "mean" else Aggregate(*parts.groups())
+
+
+def file_format(text: str) -> FileFormat:
+    name, *options = text.split(",")
+    if not all("=" in option for option in options):
+        raise ArgumentTypeError(f"{text!r} is not a format such as text, parquet or text,compression=gzip")
+    return FileFormat(name, dict(option.split("=", 1) for option in options))
 
 
-def _input(job: StreamJob, options: Namespace, channel: str) -> DataFrame:
+def _input(job: StreamJob, options: Namespace, channel: str) -> Source:
     if options.data:
         return job.input_from(options.data)
-    return Channel(job.spark, channel_root(options.output), channel).stream()
+    return Channel(job.spark, channel_root(options.output), channel).feed()
 
 
 def _job_name(options: Namespace, name: str) -> str:
@@ -88,14 +105,14 @@ def _job_name(options: Namespace, name: str) -> str:
     return name if options.checkpointing else f"{name}-{uuid.uuid4().hex[:8]}"
 
 
-def _run_jobs(jobs: Sequence[StreamJob], inputs: Sequence[DataFrame], options: Namespace) -> None:
+def _run_jobs(jobs: Sequence[StreamJob], inputs: Sequence[Source], options: Namespace) -> None:
     run_side_by_side(jobs, inputs, SECOND if options.follow else None)
     if options.flush:
         finish_all(jobs)
 
 
 def _csv_job_inputs(spark: SparkSession, options: Namespace) -> tuple[DataFrame, DataFrame, str, str]:
-    records = uploads.line_records(uploads.folder_lines(spark.read, options.csv))
+    records = uploads.line_records(uploads.folder_lines(spark, options.csv))
     if options.bindings:
         bindings = files.read_table(spark, options.bindings)
     else:
@@ -104,10 +121,12 @@ def _csv_job_inputs(spark: SparkSession, options: Namespace) -> tuple[DataFrame,
 
 
 def count(spark: SparkSession, options: Namespace) -> None:
-    """Run the standard counting jobs side by side."""
+    """Run the standard counting jobs side by side. In event time they also record their rate and an hourly ledger."""
     kinds = [kind for kind in KINDS if not options.job or kind.name in options.job]
     jobs = [
-        CountingJob.standard(spark, options.output, kind, name=_job_name(options, kind.channel), strict=options.strict)
+        LedgerCountingJob.standard(
+            spark, options.output, kind, name=_job_name(options, kind.channel), strict=options.strict
+        )
         if options.event_time
         else ProcessingTimeJob(spark, options.output, [kind], options.clock, _job_name(options, f"{kind.name}-clock"))
         for kind in kinds
@@ -132,22 +151,53 @@ def custom(spark: SparkSession, options: Namespace) -> None:
 
 def store_results(spark: SparkSession, options: Namespace) -> None:
     """Upsert the result channel into the result store."""
-    job = ResultStoreJob(spark, options.output)
+    job = results.ResultStoreJob(spark, options.output)
+    if options.data:
+        job.load(STORED_RESULTS.read(spark, options.data))
+    _run_jobs([job], [_input(job, options, RESULT_CHANNEL)], options)
+
+
+def result_changes(spark: SparkSession, options: Namespace) -> None:
+    """Turn the result channel into a feed of signed changes, and keep each station's daily totals."""
+    job = ChangeFeedJob(spark, options.output)
     if options.data:
         job.load(STORED_RESULTS.read(spark, options.data))
     _run_jobs([job], [_input(job, options, RESULT_CHANNEL)], options)
 
 
 def stream(spark: SparkSession, options: Namespace) -> None:
-    """Run other streaming jobs side by side on the tables of a data folder, resuming where they stopped."""
-    chosen = (STREAM_JOBS[name] for name in dict.fromkeys(options.jobs))
-    jobs = [new(spark, options.output, *(table.read(spark, options.data) for table in needs)) for new, needs in chosen]
-    _run_jobs(jobs, [job.input_from(options.data) for job in jobs], options)
+    """Run other streaming jobs side by side, on a data folder or the result channel, resuming where they stopped."""
+    names = dict.fromkeys(options.jobs)
+    if options.data:
+        chosen = (STREAM_JOBS[name] for name in names)
+        jobs = [new(spark, options.output, *(read(spark, options.data) for read in needs)) for new, needs in chosen]
+    elif names.keys() <= RESULT_JOBS.keys():
+        jobs = [RESULT_JOBS[name](spark, options.output) for name in names]
+    else:
+        raise ValueError(f"Only these jobs run without --data: {', '.join(RESULT_JOBS)}")
+    _run_jobs(jobs, [_input(job, options, RESULT_CHANNEL) for job in jobs], options)
+
+
+def chain(spark: SparkSession, options: Namespace) -> None:
+    """Take CSV files from a folder through counting, the store and critical alerts to findings."""
+    stages = AlertChain(spark, options.output, from_folder=True)
+    lines = uploads.folder_lines(spark, options.csv, as_stream=True)
+    if options.follow:
+        stages.follow(lines, SECOND)
+    else:
+        stages.drain(lines, options.flush).show()
+
+
+def count_lines(spark: SparkSession, options: Namespace) -> None:
+    """Run the counting jobs straight on files of bare JSON messages, and deliver bare JSON."""
+    jobs = bare_lines_jobs(spark, options.inputs, options.output, options.source, options.sink)
+    _run_jobs(jobs, [job.feed for job in jobs], options)
 
 
 def watch_csv(spark: SparkSession, options: Namespace) -> None:
     """Load each CSV file that lands in a folder once into a typed alarm table."""
-    _run_jobs([UploadLoaderJob(spark, options.output)], [uploads.folder_lines(spark.readStream, options.csv)], options)
+    lines = uploads.folder_lines(spark, options.csv, as_stream=True)
+    _run_jobs([UploadLoaderJob(spark, options.output)], [lines], options)
 
 
 def publish_csv(spark: SparkSession, options: Namespace) -> None:
@@ -158,7 +208,7 @@ def publish_csv(spark: SparkSession, options: Namespace) -> None:
 def watch_json(spark: SparkSession, options: Namespace) -> None:
     """Publish each text file that lands in a folder once to a channel, a JSON message per line."""
     job = TextIntakeJob(spark, options.output, options.channel)
-    _run_jobs([job], [uploads.folder_lines(spark.readStream, options.folder)], options)
+    _run_jobs([job], [uploads.folder_lines(spark, options.folder, as_stream=True)], options)
 
 
 def count_csv(spark: SparkSession, options: Namespace) -> None:
@@ -169,10 +219,10 @@ def count_csv(spark: SparkSession, options: Namespace) -> None:
 def daily_report(spark: SparkSession, options: Namespace) -> None:
     """Write the daily overview per station."""
     if options.data:
-        results = STORED_RESULTS.read(spark, options.data)
+        stored = STORED_RESULTS.read(spark, options.data)
     else:
-        results = ResultStoreJob(spark, options.output).for_reports()
-    store.write_daily_report(results, options.output, options.first_day, options.last_day)
+        stored = results.ResultStoreJob(spark, options.output).for_reports()
+    store.write_daily_report(stored, options.output, options.first_day, options.last_day)
 
 
 def run(spark: SparkSession, options: Namespace) -> None:
@@ -187,11 +237,15 @@ def _streaming_options(command: ArgumentParser) -> None:
     command.set_defaults(flush=False)
 
 
-def _counting_options(command: ArgumentParser) -> None:
+def _window_options(command: ArgumentParser) -> None:
     _streaming_options(command)
+    command.add_argument("--flush", action="store_true", help="the input is complete: publish open windows too")
+
+
+def _counting_options(command: ArgumentParser) -> None:
+    _window_options(command)
     command.add_argument("--data", help="read this folder's message table, not the channels under the output folder")
     command.add_argument("--checkpointing", action="store_true", help="resume from the last run with this flag")
-    command.add_argument("--flush", action="store_true", help="the input is complete: publish open windows too")
     command.add_argument("--strict", action="store_true", help="in event time, fail on a bad message")
 
 
@@ -225,15 +279,22 @@ def build_parser() -> ArgumentParser:
     command.add_argument("--window", type=duration, default=WINDOW)
     command.add_argument("--lateness", type=duration, default=LATENESS)
     command.add_argument("--watermark", type=watermark, default="last:5", help="last:N, rolling:N or bounded:DURATION")
-    command.add_argument("--aggregate", type=aggregate, action="append", help="NAME=count|sum|min|max(SQL)")
+    command.add_argument("--aggregate", type=aggregate, action="append", help="NAME=count|sum|min|max|mean(SQL)")
     command.add_argument("--result-channel", default="custom.output")
     command.add_argument("--late-channel", default=LATE_CHANNEL)
 
     command = add(stream, _streaming_options)
     command.add_argument("jobs", nargs="+", choices=STREAM_JOBS, metavar="job", help=", ".join(STREAM_JOBS))
-    command.add_argument("--data", required=True, help="the folder with the tables")
+    command.add_argument("--data", help=f"the folder with the tables; optional for {', '.join(RESULT_JOBS)}")
+
+    command = add(count_lines, _window_options)
+    command.add_argument("inputs", help="a folder with a subfolder per input channel")
+    for option in ("--source", "--sink"):
+        command.add_argument(option, type=file_format, default=TEXT_LINES, help="FORMAT[,OPTION=VALUE...]")
 
-    add(store_results, _streaming_options).add_argument("--data", help="read this folder's result tables instead")
+    for action in (store_results, result_changes):
+        add(action, _streaming_options).add_argument("--data", help="read this folder's result tables instead")
+    add(chain, _window_options).add_argument("csv", help="the upload folder")
     add(watch_csv, _streaming_options).add_argument("csv", help="the upload folder")
     add(count_csv, _csv_options)
     add(publish_csv, _csv_options).add_argument("--delivery", help="a name; publishing under it again adds nothing")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,30 +15,41 @@ from mastwatch.operators.routing import route, route_or_return
 from mastwatch.operators.windows import tumbling
 from mastwatch.session import Scratch, run_together
 from mastwatch.sources import messages, uploads
-from mastwatch.sources.channels import Channel, channel_root, numbered_after, publish_routed, read_messages
-from mastwatch.sources.files import escape, save_table, write_once
+from mastwatch.sources.channels import Channel, channel_root, last_seq_under, publish_routed, read_messages
+from mastwatch.sources.files import append_once, escape, save_table
 
 
-def publish_uploads(
-    records: DataFrame, bindings: DataFrame, output: str, exchange: str = DEFAULT_EXCHANGE, delivery: str | None = None
-) -> DataFrame:
-    """Publish every CSV record as JSON to the channels bound to it, or to ``unrouted``; return all messages.
+def publish_records(
+    records: DataFrame,
+    bindings: DataFrame,
+    output: str,
+    exchange: str,
+    delivery: str,
+    order: Sequence[str] = uploads.LANDING_ORDER,
+) -> None:
+    """Publish every CSV record as JSON to the channels bound to it, or to ``unrouted``, once per ``delivery``.
 
-    Messages are numbered in the order in which their files landed, then by line. Bad cells are
-    logged and their records kept. A run with the name of an earlier ``delivery`` adds nothing twice.
+    Messages are numbered by the ``order`` of their files, then by line. Bad cells are logged and their records kept.
     """
-    spark, root, delivery = records.sparkSession, channel_root(output), delivery or uuid.uuid4().hex
+    spark, root = records.sparkSession, channel_root(output)
     with Scratch(spark) as scratch:
-        in_order = numbered_after(uploads.in_landing_order(records), read_messages(spark, root))
-        cells = scratch.cache(uploads.raw_cells(in_order))
-        routed = route_or_return(uploads.typed_records(cells).withColumn("exchange", F.lit(exchange)), bindings)
+        cells = scratch.cache(uploads.raw_cells(records))
+        alarms = uploads.typed_records(uploads.numbered(cells, last_seq_under(spark, root), scratch.table, order))
+        routed = route_or_return(alarms.withColumn("exchange", F.lit(exchange)), bindings)
         encoded = routed.select("seq", "channel", messages.alarm_message().alias("body"), "file_id", "routing_key")
         run_together(
             spark,
-            lambda: publish_routed(encoded, root, f"upload-{escape(delivery)}"),
-            lambda: write_once(uploads.bad_cells(cells), f"{output}/bad-cells", f"upload-{escape(delivery)}"),
+            lambda: publish_routed(encoded, root, delivery),
+            lambda: append_once(uploads.bad_cells(cells), f"{output}/bad-cells", delivery),
         )
-    return read_messages(spark, root, "file_id bigint, routing_key string")
+
+
+def publish_uploads(
+    records: DataFrame, bindings: DataFrame, output: str, exchange: str = DEFAULT_EXCHANGE, delivery: str | None = None
+) -> DataFrame:
+    """``publish_records`` in landing order; return all messages. The name of an earlier ``delivery`` adds nothing."""
+    publish_records(records, bindings, output, exchange, f"upload-{escape(delivery or uuid.uuid4().hex)}")
+    return read_messages(records.sparkSession, channel_root(output), "file_id bigint, routing_key string")
 
 
 def count_uploads(records: DataFrame, bindings: DataFrame, output: str, exchange: str = DEFAULT_EXCHANGE) -> DataFrame:
@@ -58,8 +70,8 @@ def count_uploads(records: DataFrame, bindings: DataFrame, output: str, exchange
         )
     results = Channel(spark, channel_root(output), RESULT_CHANNEL)
     with_kind = counts.withColumn("kind", lookup("channel", {kind.channel: kind.name for kind in KINDS}))
-    encoded = with_kind.select(messages.result_message().alias("body"))
-    results.publish(numbered_after(encoded, results.read()), f"history-{uuid.uuid4().hex}")
+    seq = (F.monotonically_increasing_id() + (results.last_seq() or 0) + 1).alias("seq")
+    results.publish(with_kind.select(seq, messages.result_message().alias("body")), f"history-{uuid.uuid4().hex}")
     return counts.select("channel", "window_start", "window_end", *KEY, "alarm_count")
 
 

@@ -32,12 +32,16 @@ def _midnight(day: date) -> datetime:
     return datetime.combine(day, time(), timezone.utc)
 
 
+def _empty_report(spark: SparkSession) -> DataFrame:
+    return daily_overview(files.no_rows(spark, STORED_RESULTS.schema))
+
+
 def write_daily_report(
     results: DataFrame, output: str, first: date | None = None, last: date | None = None
 ) -> DataFrame:
     """Write the overview of the days from ``first`` to ``last``, a folder per day, and return all days so far.
 
-    A run replaces the days that it writes and leaves the others.
+    A run replaces every day in its range, by an empty report if it has no results now, and leaves the others.
     """
     if first:
         results = results.where(F.col("window_start") >= _midnight(first))
@@ -48,6 +52,10 @@ def write_daily_report(
     run = files.next_version(spark, f"{folder}/_runs")
     files.make_folder(spark, f"{folder}/_runs/{run}")
     files.write_once_by(daily_overview(results).hint("rebalance", "day"), folder, ["day"], run)
+    empty = _empty_report(spark)
+    for name in files.names_in(spark, folder, "day="):
+        if f"day={first or date.min}" <= name <= f"day={last or date.max}":
+            files.write_once(empty, f"{folder}/{name}", run)
     return read_daily_report(spark, output)
 
 
@@ -55,7 +63,7 @@ def read_daily_report(spark: SparkSession, output: str) -> DataFrame:
     """The newest report of every day."""
     folder = f"{output}/{_DAILY_REPORT}"
     days = [files.current_path(spark, f"{folder}/{day}") for day in files.names_in(spark, folder, "day=")]
-    return files.read_folders(spark, days, daily_overview(files.no_rows(spark, STORED_RESULTS.schema)).schema)
+    return files.read_folders(spark, days, _empty_report(spark).schema)
 
 
 class BackfilledCounts:

@@ -2,52 +2,110 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mastwatch.model import ALARM_COLUMNS
 
-def _add(left: Column, right: Column) -> Column:
-    return F.coalesce(left + right, left, right)
 
+class Merge(NamedTuple):
+    """How partial results merge: ``many`` is a Spark aggregate function, and ``two`` does the same for two values."""
 
-# For each function: how to merge a column of parts, and how to merge two parts.
-_FUNCTIONS = {"count": (F.sum, _add), "sum": (F.sum, _add), "min": (F.min, F.least), "max": (F.max, F.greatest)}
+    many: Callable[[Column], Column]
+    two: Callable[[Column, Column], Column]
+
+
+_SUM = Merge(F.sum, lambda left, right: left + right)
+_FUNCTIONS = {"count": _SUM, "sum": _SUM, "min": Merge(F.min, F.least), "max": Merge(F.max, F.greatest)}
 
 
 @dataclass(frozen=True)
 class Aggregate:
-    """``count``, ``sum``, ``min`` or ``max`` of a SQL expression, skipping nulls, as column ``name``."""
+    """``count``, ``sum``, ``min``, ``max`` or another ``Merge`` of an expression, skipping nulls, as column ``name``."""
 
     name: str
-    function: str = "count"
-    expression: str = "1"
+    function: str | Merge = "count"
+    expression: str | Column = "1"
 
     def __post_init__(self):
-        if self.function not in _FUNCTIONS:
+        if not isinstance(self._merge, Merge):
             raise ValueError(f"Unknown aggregate {self.function!r}; choose from {', '.join(_FUNCTIONS)}")
 
+    @property
+    def _merge(self) -> Merge:
+        return _FUNCTIONS.get(self.function, self.function)
+
+    @property
+    def parts(self) -> tuple[Aggregate, ...]:
+        return (self,)
+
+    def result(self) -> Column:
+        return F.col(self.name)
+
     def of_row(self) -> Column:
         """The part that a single row contributes."""
-        return F.expr(f"bigint(({self.expression}) IS NOT NULL)" if self.function == "count" else self.expression)
+        value = F.expr(self.expression) if isinstance(self.expression, str) else self.expression
+        return value.isNotNull().cast("long") if self.function == "count" else value
 
     def of_rows(self) -> Column:
         return self.of_parts(self.of_row())
 
     def of_parts(self, parts: Column | None = None) -> Column:
         """The aggregate of partial results, which by default are in the column ``name``."""
-        return _FUNCTIONS[self.function][0](self.name if parts is None else parts)
+        return self._merge.many(F.col(self.name) if parts is None else parts)
 
     def combine(self, left: Column, right: Column) -> Column:
-        return _FUNCTIONS[self.function][1](left, right)
+        return F.coalesce(self._merge.two(left, right), left, right)
 
     def merging(self) -> Aggregate:
         """The aggregate that takes this one's partial results as its rows."""
         return Aggregate(self.name, "sum" if self.function == "count" else self.function, f"`{self.name}`")
 
 
+@dataclass(frozen=True)
+class Accumulator:
+    """A customer's own aggregate, whose state is a few named values.
+
+    ``add`` gives the state after one more alarm, which is a struct of the seven alarm columns. Each alarm
+    is added to ``start``, those states are merged value by value as ``merge`` says, and ``finish`` turns a
+    state into the result. All are column expressions, so Spark aggregates before it shuffles.
+    """
+
+    name: str
+    start: Mapping[str, object]
+    add: Callable[[Mapping[str, Column], Column], Mapping[str, Column]]
+    merge: Mapping[str, str | Merge]
+    finish: Callable[[Mapping[str, Column]], Column]
+
+    @property
+    def parts(self) -> tuple[Aggregate, ...]:
+        added = self.add({key: F.lit(value) for key, value in self.start.items()}, F.struct(*ALARM_COLUMNS))
+        return tuple(Aggregate(f"{self.name}_{key}", self.merge[key], added[key]) for key in self.start)
+
+    def result(self) -> Column:
+        return self.finish({key: F.col(f"{self.name}_{key}") for key in self.start}).alias(self.name)
+
+
+def mean(name: str, expression: str) -> Accumulator:
+    """The mean of a SQL expression, skipping nulls."""
+
+    def add(state: Mapping[str, Column], alarm: Column) -> Mapping[str, Column]:
+        value = F.expr(expression)
+        return {"total": state["total"] + value, "count": state["count"] + value.isNotNull().cast("long")}
+
+    merge = {"total": "sum", "count": "sum"}
+    return Accumulator(name, {"total": 0.0, "count": 0}, add, merge, lambda it: F.try_divide(it["total"], it["count"]))
+
+
+def parts_of(aggregates: Sequence[Aggregate | Accumulator]) -> list[Aggregate]:
+    """The values that are kept and merged until the results are needed."""
+    return [part for aggregate in aggregates for part in aggregate.parts]
+
+
 ALARM_COUNT = Aggregate("alarm_count")
 VALUE_SUM = Aggregate("value_sum", "sum", "value")
 NEWEST_SEQ = Aggregate("seq", "max", "seq")

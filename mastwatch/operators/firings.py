@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from mastwatch.functions.times import micros
 from mastwatch.model import KEY, LATENESS, WINDOW
-from mastwatch.operators.aggregates import ALARM_COUNT, NEWEST_SEQ, Aggregate, as_parts, merger
+from mastwatch.operators.aggregates import ALARM_COUNT, NEWEST_SEQ, Accumulator, Aggregate, as_parts, merger, parts_of
 from mastwatch.operators.ordered import BEFORE_ALL, ordered
 from mastwatch.operators.watermarks import LATE_ALLOWED, ON_TIME, TOO_LATE, Watermark
 from mastwatch.operators.windows import with_window_end
@@ -40,7 +40,7 @@ class Windowing:
     watermark: Watermark
     streams: tuple[str, ...] = ()
     keys: tuple[str, ...] = KEY
-    aggregates: tuple[Aggregate, ...] = (ALARM_COUNT,)
+    aggregates: tuple[Aggregate | Accumulator, ...] = (ALARM_COUNT,)
     size: timedelta = WINDOW
     lateness: timedelta = LATENESS
 
@@ -59,6 +59,13 @@ class Windowing:
     def measures(self) -> list[str]:
         return [aggregate.name for aggregate in self.aggregates]
 
+    @property
+    def parts(self) -> list[Aggregate]:
+        return parts_of(self.aggregates)
+
+    def results(self) -> list[Column]:
+        return [aggregate.result() for aggregate in self.aggregates]
+
     def is_closed(self) -> Column:
         return _watermark_passed(self.size)
 
@@ -67,19 +74,25 @@ class Windowing:
 
 
 def _watermark_passed(age: timedelta) -> Column:
-    return F.expr(f"unix_micros(watermark) - unix_micros(window_start) >= {micros(age)}")
+    return F.expr(f"(unix_micros(watermark) - unix_micros(window_start) >= {micros(age)}) IS TRUE")
 
 
 def _merged(parts: DataFrame, spec: Windowing, *also_by: str) -> DataFrame:
-    return merger([*spec.window_id, *also_by], [*spec.aggregates, *_BOOKKEEPING])(parts)
+    return merger([*spec.window_id, *also_by], [*spec.parts, *_BOOKKEEPING])(parts)
 
 
 def window_parts(classified: DataFrame, spec: Windowing, open_windows: DataFrame | None = None) -> DataFrame:
-    """The classified rows that count, and the windows left open before them, as parts with ``is_late``."""
+    """The classified rows that count, and the windows left open before them, as parts with ``is_late``.
+
+    A window has one part for each late ``arrival``, and one for everything before those.
+    """
     is_late = F.expr(f"status = '{LATE_ALLOWED}' AS is_late")
     counted = classified.where(f"status <> '{TOO_LATE}'")
-    parts = as_parts(counted, [*spec.window_id, is_late], [*spec.aggregates, *_BOOKKEEPING])
-    return parts if open_windows is None else parts.unionByName(open_windows.withColumn("is_late", F.lit(False)))
+    parts = as_parts(counted, [*spec.window_id, is_late], [*spec.parts, *_BOOKKEEPING])
+    if open_windows is not None:
+        parts = parts.unionByName(open_windows.withColumn("is_late", F.lit(False)))
+    merged = _merged(parts.withColumn("arrival", F.expr(f"if(is_late, seq, {BEFORE_ALL}L)")), spec, "is_late", "arrival")
+    return merged.withColumn("published", F.expr("if(is_late, 1L, published)"))
 
 
 def firings(parts: DataFrame, spec: Windowing) -> DataFrame:
@@ -87,22 +100,20 @@ def firings(parts: DataFrame, spec: Windowing) -> DataFrame:
 
     Each result is cumulative. Its ``seq`` is that of its newest row, so it rises with ``firing_no``.
     """
-    late = parts.where("is_late").withColumn("arrival", F.col("seq"))
-    so_far = _merged(parts.where("NOT is_late"), spec, "is_late").withColumn("arrival", F.lit(BEFORE_ALL))
     numbering = Aggregate("firing_no", "sum", "published + bigint(waiting)")
     results = (
-        ordered(late.unionByName(so_far), spec.window_id, ["arrival"], like=late)
-        .running([*(aggregate.merging() for aggregate in spec.aggregates), numbering])
+        ordered(parts, spec.window_id, ["arrival"], like=parts.where("is_late"))
+        .running([*(part.merging() for part in spec.parts), numbering])
         .where("is_late OR waiting")
     )
-    return with_window_end(results.select(*spec.window_id, "firing_no", *spec.measures, "seq", "is_late"), spec.size)
+    return with_window_end(results.select(*spec.window_id, "firing_no", *spec.results(), "seq", "is_late"), spec.size)
 
 
 def still_open(parts: DataFrame, spec: Windowing) -> DataFrame:
     """The windows to remember, given parts that carry their stream's present ``watermark``."""
     live = parts.where(~spec.is_expired()).withColumn("is_closed", spec.is_closed())
     return _merged(live, spec, "is_closed").selectExpr(
-        *(f"`{name}`" for name in (*spec.window_id, *spec.measures, "seq")),
+        *(f"`{name}`" for name in (*spec.window_id, *(part.name for part in spec.parts), "seq")),
         "published + bigint(waiting AND is_closed) AS published",
         "waiting AND NOT is_closed AS waiting",
     )
@@ -116,7 +127,7 @@ def flushed(open_windows: DataFrame) -> DataFrame:
 def flush(open_windows: DataFrame, spec: Windowing) -> DataFrame:
     """The results of windows that the watermark has not closed, for when the input has ended."""
     number, is_late = F.expr("published + 1 AS firing_no"), F.expr("false AS is_late")
-    results = open_windows.where("waiting").select(*spec.window_id, number, *spec.measures, "seq", is_late)
+    results = open_windows.where("waiting").select(*spec.window_id, number, *spec.results(), "seq", is_late)
     return with_window_end(results, spec.size)
 
 

@@ -12,8 +12,6 @@ from pyspark.sql import functions as F
 
 from mastwatch.model import RESULT_ID
 
-MESSAGE_ID = ("channel", "message_id", "alone")
-
 
 def _pick(rows: DataFrame, identity: Sequence[str], choose: Callable, extras: Sequence[Column]) -> DataFrame:
     chosen = (choose(name, "seq").alias(name) for name in rows.columns if name not in identity)
@@ -30,15 +28,12 @@ def oldest(rows: DataFrame, identity: Sequence[str] = RESULT_ID, extras: Sequenc
     return _pick(rows, identity, F.min_by, extras)
 
 
-def with_message_identity(messages: DataFrame) -> DataFrame:
-    """Complete the ``MESSAGE_ID`` columns: deliveries share channel and id, and a row without an id stands alone."""
-    return messages.withColumn("alone", F.expr("if(message_id IS NULL, seq, NULL)"))
-
-
 def first_deliveries(messages: DataFrame) -> DataFrame:
     """Each message of a log once, with its number of ``deliveries`` and ``last_received_at``."""
     extras = [F.count("*").alias("deliveries"), F.max("received_at").alias("last_received_at")]
-    return oldest(with_message_identity(messages), MESSAGE_ID, extras).drop("alone")
+    # Deliveries of one message share its channel and id, and a row without an id stands alone.
+    identified = messages.withColumn("alone", F.expr("if(message_id IS NULL, seq, NULL)"))
+    return oldest(identified, ("channel", "message_id", "alone"), extras).drop("alone")
 
 
 def first_arrivals(stream: DataFrame, identity: Sequence[str]) -> DataFrame:

@@ -2,22 +2,39 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mastwatch.functions.times import HOUR
 from mastwatch.model import BATTERY, EQUIPMENT, GRID, HUMIDITY_CHANNEL, KEY, KINDS, Kind
-from mastwatch.operators.aggregates import ALARM_COUNT, Aggregate
+from mastwatch.operators.aggregates import ALARM_COUNT, Accumulator, Aggregate
 from mastwatch.operators.firings import Windowing
 from mastwatch.operators.watermarks import LastN
 from mastwatch.session import work_folder
 from mastwatch.sources.tables import ALARM_MESSAGES, BINDINGS, KEY_SCHEMA, WINDOW_SCHEMA
+from mastwatch.streaming.accounting import LedgerCountingJob
 from mastwatch.streaming.counting import CountingJob, ProcessingTimeJob, RedeliverySafeJob
-from mastwatch.streaming.job import finish_all, run_side_by_side
+from mastwatch.streaming.job import Source, finish_all, run_side_by_side
 from mastwatch.streaming.replay import Replay
 from mastwatch.streaming.tenants import TenantCountingJob
+from mastwatch.streaming.triggers import Trigger, TriggerJob
+
+MEAN_VALUE = Accumulator(
+    "mean_value",
+    start={"total": 0.0, "alarms": 0},
+    add=lambda state, alarm: {"total": state["total"] + alarm["value"], "alarms": state["alarms"] + 1},
+    merge={"total": "sum", "alarms": "sum"},
+    finish=lambda state: state["total"] / state["alarms"],
+)
+VOLTAGE_SWINGS = Trigger(
+    delta=lambda old, new: abs(new["value"] - old["value"]) / max(abs(new["event_time"] - old["event_time"]), 1),
+    threshold=0.1,
+    aggregates=(ALARM_COUNT, MEAN_VALUE),
+)
 
 
 def _count(spark: SparkSession, data_dir: str, output: str | None, kind: Kind) -> DataFrame:
@@ -27,9 +44,9 @@ def _count(spark: SparkSession, data_dir: str, output: str | None, kind: Kind) -
     return job.published()
 
 
-def _drain_all(spark: SparkSession, stream: DataFrame, output: str) -> list[CountingJob]:
-    jobs = [CountingJob.standard(spark, output, kind) for kind in KINDS]
-    run_side_by_side(jobs, [stream] * len(jobs))
+def _drain_all(spark: SparkSession, source: Source, output: str, job_class: type[CountingJob] = CountingJob) -> list:
+    jobs = [job_class.standard(spark, output, kind) for kind in KINDS]
+    run_side_by_side(jobs, [source] * len(jobs))
     return jobs
 
 
@@ -50,14 +67,14 @@ def battery_voltage_count(spark: SparkSession, data_dir: str, output: str | None
 
 def shared_result_channel(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The messages that a customer receives when the three counting jobs share one result channel."""
-    jobs = _drain_all(spark, ALARM_MESSAGES.stream(spark, data_dir), output or work_folder(spark))
+    jobs = _drain_all(spark, ALARM_MESSAGES.feed(spark, data_dir), output or work_folder(spark))
     finish_all(jobs)
     return jobs[0].results.read("job string").selectExpr("job AS channel", "body AS message")
 
 
 def late_events(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The alarms that the three counting jobs send to the late channel because their window had expired."""
-    jobs = _drain_all(spark, ALARM_MESSAGES.stream(spark, data_dir), output or work_folder(spark))
+    jobs = _drain_all(spark, ALARM_MESSAGES.feed(spark, data_dir), output or work_folder(spark))
     late = jobs[0].late.read("job string, watermark timestamp")
     return late.selectExpr("seq", "job AS channel", "watermark", "body AS message")
 
@@ -72,7 +89,7 @@ def checkpoint_resume(spark: SparkSession, data_dir: str, stops: int = 1) -> Dat
     replay = Replay(log, f"{output}/replay", stops + 1)
     for index in range(len(replay.slices)):
         replay.deliver(index)
-        jobs = _drain_all(spark, replay.stream(), output)
+        jobs = _drain_all(spark, replay.feed(), output)
     finish_all(jobs)
     published = jobs[0].results.read(f"job string, {WINDOW_SCHEMA}, {KEY_SCHEMA}, alarm_count bigint")
     return published.groupBy(F.col("job").alias("channel"), "window_start", "window_end", *KEY).agg(
@@ -90,7 +107,7 @@ def customer_defined_job(spark: SparkSession, data_dir: str, output: str | None
     spec = Windowing(
         LastN(5),
         keys=("station_id",),
-        aggregates=(ALARM_COUNT, Aggregate("max_value", "max", "if(abs(value) < double('inf'), value, NULL)")),
+        aggregates=(ALARM_COUNT, Accumulator, Aggregate("max_value", "max", "if(abs(value) < double('inf'), value, NULL)")),
         size=HOUR,
         lateness=timedelta(minutes=30),
     )
@@ -98,6 +115,18 @@ def customer_defined_job(spark: SparkSession, data_dir: str, output: str | None
     return CountingJob(spark, output, HUMIDITY_CHANNEL, spec, **channels).run_on(data_dir)
 
 
+def customer_functions_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """A job from a customer's own functions: the running mean grid voltage, whenever it moves by over 0.1 V a second."""
+    return TriggerJob(spark, output, GRID.channel, VOLTAGE_SWINGS, "voltage.swings").run_on(data_dir)
+
+
+def counting_job_ledger(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The counting jobs' own account per channel and hour: each message's fate, the watermark and the windows held."""
+    jobs = _drain_all(spark, ALARM_MESSAGES.feed(spark, data_dir), output or work_folder(spark), LedgerCountingJob)
+    finish_all(jobs)
+    return reduce(DataFrame.union, (job.ledger() for job in jobs))
+
+
 def redelivery_safe_count(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Window counts in which a message counts once, however often its channel delivers it."""
     return RedeliverySafeJob(spark, output).run_on(data_dir)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mastwatch.reports import failures
+from mastwatch.reports import downtime, failures
 from mastwatch.sources.tables import ALARMS
 from mastwatch.streaming.alerts import SlidingAlertJob
 from mastwatch.streaming.tables import AlarmStateJob, FailureBurstJob
@@ -53,3 +53,8 @@ def stream_failure_bursts(spark: SparkSession, data_dir: str, output: str | None
 def stream_alarm_state(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The live table of which alarms are on at each station and sensor."""
     return AlarmStateJob(spark, output).run_on(data_dir)
+
+
+def station_downtime(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station's daily downtime and availability, with overlapping faults counted once and open ones carried on."""
+    return downtime.daily_downtime(ALARMS.read(spark, data_dir))

@@ -9,15 +9,15 @@ from mastwatch.model import ALARM_COLUMNS
 from mastwatch.operators.event_time import assign_event_time, left_untimed
 from mastwatch.operators.versions import first_deliveries
 from mastwatch.reports.messages import poison_report
-from mastwatch.session import work_folder
+from mastwatch.session import materialize, work_folder
 from mastwatch.sources import messages, uploads
 from mastwatch.sources.files import save_table
 from mastwatch.sources.tables import ALARM_FILES, ALARM_MESSAGES, ALARMS, BINDINGS, STORED_RESULTS
 from mastwatch.streaming.loading import ArchiveJob, UploadLoaderJob
 
 
-def _records(spark: SparkSession, data_dir: str, to_parse: bool = True) -> DataFrame:
-    return uploads.table_records(ALARM_FILES.read(spark, data_dir, to_parse))
+def _records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return uploads.table_records(ALARM_FILES.read(spark, data_dir))
 
 
 def _cells(records: DataFrame) -> DataFrame:
@@ -26,7 +26,7 @@ def _cells(records: DataFrame) -> DataFrame:
 
 def csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw cells of every CSV record, bound by the header of its own file."""
-    return _cells(_records(spark, data_dir, to_parse=False))
+    return _cells(_records(spark, data_dir))
 
 
 def lenient_typing(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -36,10 +36,10 @@ def lenient_typing(spark: SparkSession, data_dir: str, output: str | None = None
 
 
 def csv_error_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Empty and bad cells per file and column; each of them also goes to an error log, with its text."""
-    defaulted = uploads.defaulted_cells(_cells(_records(spark, data_dir)))
-    log = save_table(defaulted, f"{output or work_folder(spark)}/error-log")
-    return uploads.error_counts(_records(spark, data_dir, to_parse=False), log)
+    """Empty and bad cells per file and column; each bad one also goes to an error log, with its text."""
+    defaulted = materialize(uploads.defaulted_cells(_cells(_records(spark, data_dir))))
+    save_table(defaulted.where("text IS NOT NULL"), f"{output or work_folder(spark)}/error-log")
+    return uploads.error_counts(_records(spark, data_dir), defaulted)
 
 
 def csv_publish(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -60,13 +60,13 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str, output: str | None = N
 
 def json_decode(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each message's status and values; good alarms go to a typed table and the others to a quarantine."""
-    decoded = decode_log(ALARM_MESSAGES.read(spark, data_dir, to_parse=True), output or work_folder(spark))
+    decoded = decode_log(ALARM_MESSAGES.read(spark, data_dir), output or work_folder(spark))
     return decoded.select("seq", "status", *ALARM_COLUMNS)
 
 
 def poison_message_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per channel, the first message that would stop a job in strict mode."""
-    return poison_report(ALARM_MESSAGES.read(spark, data_dir, to_parse=True))
+    return poison_report(ALARM_MESSAGES.read(spark, data_dir))
 
 
 def json_encode(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,8 @@ from mastwatch.reports import estimates, lateness
 from mastwatch.session import work_folder
 from mastwatch.sources.files import save_table
 from mastwatch.sources.tables import ALARM_MESSAGES, ALARMS
-from mastwatch.streaming.monitoring import HealthJob, MeteredCountingJob, ThroughputJob
+from mastwatch.streaming.accounting import MeteredCountingJob
+from mastwatch.streaming.monitoring import HealthJob, ThroughputJob
 from mastwatch.streaming.replay import slices
 
 
@@ -34,7 +35,7 @@ def live_job_metrics(spark: SparkSession, data_dir: str, deliveries: int = 3) ->
     job = MeteredCountingJob.standard(spark, work_folder(spark), EQUIPMENT)
     log = ALARM_MESSAGES.read(spark, data_dir).where(F.col("channel") == job.source)
     channel = job.channel(job.source)
-    query = job.start(channel.stream(), every=timedelta(0))
+    query = job.start(channel.feed(), every=timedelta(0))
     try:
         for number, messages in enumerate(slices(log, deliveries)):
             channel.publish(messages, f"replay-{number:06d}")

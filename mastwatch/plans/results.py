@@ -9,8 +9,17 @@ from mastwatch.model import KEY, RESULT_COLUMNS
 from mastwatch.operators.versions import oldest
 from mastwatch.reports import results
 from mastwatch.session import work_folder
-from mastwatch.sources.tables import ALARMS, STORED_RESULTS
-from mastwatch.streaming.results import CriticalAlertJob, OnDemandAnalysisJob, ResultStoreJob, ResultTeeJob
+from mastwatch.sources import messages
+from mastwatch.sources.tables import ALARM_FILES, ALARMS, RESULT_MESSAGES, STORED_RESULTS
+from mastwatch.streaming.chain import AlertChain
+from mastwatch.streaming.changes import ChangeFeedJob
+from mastwatch.streaming.results import (
+    CriticalAlertJob,
+    OnDemandAnalysisJob,
+    ResultStoreJob,
+    ResultTeeJob,
+    table_history,
+)
 
 
 def result_store(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -75,4 +84,20 @@ def critical_alerts(spark: SparkSession, data_dir: str, output: str | None = Non
 
 def on_demand_batch(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The findings of the batch analyses that critical results set off for their own keys."""
-    return OnDemandAnalysisJob(spark, output, STORED_RESULTS.read(spark, data_dir)).run_on(data_dir)
+    return OnDemandAnalysisJob(spark, output, table_history(spark, data_dir)).run_on(data_dir)
+
+
+def result_change_feed(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The signed change that each result message makes to its count, with its station's daily total after it."""
+    return ChangeFeedJob(spark, output).load(STORED_RESULTS.read(spark, data_dir)).run_on(data_dir)
+
+
+def result_gap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stretches of event time for which a counting job delivered nothing, and whether the other jobs did."""
+    published = messages.accepted(messages.decode_results(RESULT_MESSAGES.read(spark, data_dir)))
+    return results.gap_audit(STORED_RESULTS.read(spark, data_dir).unionByName(published, allowMissingColumns=True))
+
+
+def live_alert_chain(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The findings for alerted keys after the CSV uploads have gone through counting, the store and the alerts."""
+    return AlertChain(spark, output).drain(ALARM_FILES.feed(spark, data_dir), flush=True)

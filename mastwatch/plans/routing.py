@@ -20,16 +20,16 @@ def message_source(
     spark: SparkSession, data_dir: str, output: str | None = None, channel: str = EQUIPMENT.channel
 ) -> DataFrame:
     """One named channel, consumed as text from the shared message log into a channel of its own."""
-    consumed = ALARM_MESSAGES.stream(spark, data_dir).where(F.col("channel") == channel)
-    return ForwardJob(spark, output, channel).run(consumed)
+    job = ForwardJob(spark, output, channel, lambda log: log.where(F.col("channel") == channel))
+    return job.run(ALARM_MESSAGES.feed(spark, data_dir))
 
 
 def message_sink(
     spark: SparkSession, data_dir: str, output: str | None = None, channel: str = "all.alarms"
 ) -> DataFrame:
     """A named channel, created if it was missing, after the alarm stream has been published to it as JSON."""
-    encoded = ALARMS.stream(spark, data_dir).select("seq", alarm_message().alias("body"))
-    return ForwardJob(spark, output, channel).run(encoded)
+    job = ForwardJob(spark, output, channel, lambda rows: rows.select("seq", alarm_message().alias("body")))
+    return job.run(ALARMS.feed(spark, data_dir))
 
 
 def routing_key(spark: SparkSession, data_dir: str) -> DataFrame:

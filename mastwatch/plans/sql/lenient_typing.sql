@@ -1 +1 @@
-SELECT * EXCLUDE (modified_at, routing_key) FROM $csv_alarms
+SELECT * EXCLUDE (line_no, modified_at, routing_key) FROM $csv_alarms

@@ -1,5 +1,5 @@
 -- The typed CSV records.
-SELECT file_id, make_timestamp(epoch_us(modified_at)) AS modified_at,
+SELECT file_id, line_no, make_timestamp(epoch_us(modified_at)) AS modified_at,
     coalesce(any_value(as_bigint) FILTER (name = 'station_id'), 0) AS station_id,
     coalesce(any_value(as_int) FILTER (name = 'datapoint_id'), 0) AS datapoint_id,
     coalesce(any_value(as_int) FILTER (name = 'alarm_id'), 0) AS alarm_id,

@@ -90,11 +90,8 @@ def stream_delta_trigger(spark: SparkSession, data_dir: str, output: str | None
 
 
 def stream_live_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Live window counts under Spark's own watermark; the number of dropped alarms is saved beside them."""
-    job = LiveCountJob(spark, output)
-    job.drain(job.input_from(data_dir))
-    job.report_dropped(ALARMS.read(spark, data_dir))
-    return job.result()
+    """Live window counts that remember only recent windows; the number of dropped alarms is saved beside them."""
+    return LiveCountJob(spark, output).run_on(data_dir)
 
 
 def stream_bounded_window_sum(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -6,14 +6,15 @@ log to each window's newest version. Adding up all versions would count alarms t
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mastwatch.functions.alarms import lookup
-from mastwatch.functions.times import DAY, HOUR, floor_time, micros, utc_day
+from mastwatch.functions.times import DAY, HOUR, SECOND, elapsed, floor_time, micros, utc_day
 from mastwatch.model import (
     BATTERY,
     CRITICAL_COUNT,
@@ -25,9 +26,11 @@ from mastwatch.model import (
     RESULT_COLUMNS,
     RESULT_ID,
 )
+from mastwatch.operators.aggregates import Aggregate
 from mastwatch.operators.anchors import with_anchor
 from mastwatch.operators.ordered import ordered
 from mastwatch.operators.versions import newest
+from mastwatch.session import materialize
 
 
 def _is_hot(limit: int) -> str:
@@ -82,6 +85,37 @@ def revision_audit(results: DataFrame) -> DataFrame:
     )
 
 
+def gap_audit(results: DataFrame) -> DataFrame:
+    """Per kind, each stretch between its results that none of them covers, and how many ``other_windows`` start in it.
+
+    Results are first reduced to one row per kind and window start. The starts within a gap are the
+    difference of a running count at its two ends, which spares a range join.
+    """
+    covers_to = F.expr("max(if(window_end > window_start, window_end, NULL)) AS covers_to")
+    windows = materialize(results.groupBy("kind", "window_start").agg(covers_to))
+    starts = windows.groupBy("window_start").agg(F.count("*").alias("kinds"))
+    # A window first looks at how far the earlier ones reach, and then adds its own end.
+    turns = windows.join(starts, "window_start").selectExpr("*", "explode(array(0, 1)) AS turn")
+    reach = Aggregate("gap_start", "max", "if(turn = 1, covers_to, NULL)")
+    gaps = (
+        ordered(turns, ["kind"], ["window_start", "turn"])
+        .running([reach])
+        .where("turn = 0 AND window_start >= gap_start")
+        .groupBy("kind", "gap_start")
+        .agg(
+            F.expr("min(if(covers_to IS NULL, NULL, window_start)) AS gap_end"),
+            F.expr("count_if(covers_to IS NULL AND kinds = 1) AS own_starts"),
+        )
+        .where("gap_end > gap_start")
+    )
+    ends = gaps.selectExpr("*", "stack(2, gap_start, -1, gap_end, 1) AS (window_start, sign)")
+    moments = materialize(ends.unionByName(starts.withColumn("sign", F.lit(2)), allowMissingColumns=True))
+    counted = ordered(moments, [], ["window_start", "sign"]).running([Aggregate("starts_before", "count", "kinds")])
+    length = elapsed("gap_start", "gap_end", SECOND).alias("gap_seconds")
+    by_gap = counted.where("kind IS NOT NULL").groupBy("kind", "gap_start", "gap_end", length)
+    return by_gap.agg(F.expr("sum(sign * starts_before) - max(own_starts) AS other_windows"))
+
+
 def cooled_alerts(results: DataFrame, limit: int = CRITICAL_COUNT, cooldown: timedelta = HOUR) -> DataFrame:
     """The critical windows that alert if each alert silences its kind and key for ``cooldown``.
 
@@ -119,17 +153,26 @@ ANALYSES = {
 }
 
 
-def analyse_history(results: DataFrame) -> DataFrame:
-    """The findings of the analysis that belongs to each result's kind."""
+def period_totals(windows: DataFrame, counts: Sequence[str] = ("alarm_count",)) -> DataFrame:
+    """Add up the ``counts`` of windows over the periods of the analysis that belongs to their kind."""
     starts = {
         kind: floor_time("window_start", analysis.period) if analysis.period else F.col("window_start")
         for kind, analysis in ANALYSES.items()
     }
     name = lookup("kind", {kind: analysis.name for kind, analysis in ANALYSES.items()})
-    above = lookup("kind", {kind: analysis.above for kind, analysis in ANALYSES.items()})
     return (
-        newest(results.where(F.col("kind").isin(*ANALYSES)))
+        windows.where(F.col("kind").isin(*ANALYSES))
         .groupBy("kind", *KEY, name.alias("analysis"), lookup("kind", starts).alias("period_start"))
-        .agg(F.sum("alarm_count").alias("alarm_count"))
-        .where(above.isNull() | (F.col("alarm_count") > above))
+        .agg(*(F.sum(count).alias(count) for count in counts))
     )
+
+
+def is_finding() -> Column:
+    """Whether a row of ``period_totals`` is above the limit of its analysis."""
+    above = lookup("kind", {kind: analysis.above for kind, analysis in ANALYSES.items()})
+    return above.isNull() | (F.col("alarm_count") > above)
+
+
+def analyse_history(results: DataFrame) -> DataFrame:
+    """The findings of the analysis that belongs to each result's kind."""
+    return period_totals(newest(results)).where(is_finding())

@@ -73,8 +73,9 @@ class Scratch:
 
     def cache(self, rows: DataFrame) -> DataFrame:
         """Keep ``rows`` on the executors; lost blocks are recomputed."""
-        self._cached.append(rows)
-        return rows.persist()
+        if not rows.is_cached:
+            self._cached.append(rows.persist())
+        return rows
 
     def table(self, rows: DataFrame) -> DataFrame:
         """Like ``materialize``, for a table that is not needed after the block."""

@@ -3,33 +3,53 @@
 A channel is a folder of Parquet *deliveries*. A message has ``seq`` (its order), ``channel``,
 ``received_at`` and the JSON ``body``, and may carry further columns as headers. Jobs take any
 DataFrame of that shape, so another Spark source can stand in for a channel.
+
+The name of one marker in the channel is its highest ``seq``. All producers number from that mark.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mastwatch.sources import files
+from mastwatch.sources.feeds import Feed
+from mastwatch.sources.files import PARQUET
 from mastwatch.sources.tables import ALARM_MESSAGES
 
 
+class OutOfOrderError(RuntimeError):
+    """Rows came after others that should have followed them."""
+
+
+def _schema(headers: str) -> str:
+    return ", ".join(filter(None, [ALARM_MESSAGES.schema, headers]))
+
+
 def read_messages(spark: SparkSession, folder: str, headers: str = "") -> DataFrame:
     """The messages of all channels under ``folder``, with the columns in the schema text ``headers``."""
-    return files.read_appended(spark, folder, ", ".join(filter(None, [ALARM_MESSAGES.schema, headers])))
+    return files.read_appended(spark, folder, _schema(headers))
 
 
-def numbered_after(new: DataFrame, published: DataFrame) -> DataFrame:
-    """Give ``new`` messages a ``seq`` in their present order, above that of every ``published`` one."""
-    last = published.agg(F.max("seq")).first()[0] if published.inputFiles() else None
-    return new.withColumn("seq", F.monotonically_increasing_id() + (last or 0) + 1)
+def last_seq_under(spark: SparkSession, root: str) -> int:
+    """A number from which messages for any channel under ``root`` can be numbered on."""
+    names = (unquote(name.removeprefix("channel=")) for name in files.names_in(spark, root, "channel="))
+    return max((Channel(spark, root, name).last_seq() or 0 for name in names), default=0)
 
 
 def publish_routed(messages: DataFrame, root: str, delivery: str) -> None:
-    """Append each message to the channel that its ``channel`` column names, creating missing ones."""
-    files.write_once_by(messages.withColumn("received_at", F.current_timestamp()), root, ["channel"], delivery)
+    """Append each message, in order, to the channel that its ``channel`` column names, creating missing ones."""
+
+    def raise_marks(staged: str) -> None:
+        spans = read_messages(messages.sparkSession, staged).groupBy("channel").agg(F.min("seq"), F.max("seq"))
+        for name, first, last in spans.collect():
+            Channel(messages.sparkSession, root, name).raise_mark(last, above=first)
+
+    stamped = messages.withColumn("received_at", F.current_timestamp())
+    files.write_once_by(stamped, root, ["channel"], delivery, raise_marks)
 
 
 @dataclass(frozen=True)
@@ -47,17 +67,41 @@ class Channel:
         files.make_folder(self.spark, self.path)
         return self
 
-    def publish(self, messages: DataFrame, delivery: str) -> None:
-        """Append rows with ``seq`` and ``body``, all at once. Publishing a ``delivery`` again adds nothing."""
+    def last_seq(self) -> int | None:
+        """The highest ``seq`` that any producer has published."""
+        return max(map(int, files.names_in(self.spark, f"{self.path}/_mark")), default=None)
+
+    def raise_mark(self, last: int, above: int | None = None) -> None:
+        """Move the mark up to ``last``, by a rename that only one producer can win. It must not have reached ``above``."""
+        while (mark := self.last_seq()) is not None:
+            if above is not None and above <= mark:
+                raise OutOfOrderError(f"Channel {self.name} has reached seq {mark}, so seq {above} cannot follow.")
+            if last <= mark or files.rename(self.spark, f"{self.path}/_mark/{mark}", f"{self.path}/_mark/{last}"):
+                return
+        files.make_folder(self.spark, f"{self.path}/_mark/{last}")
+
+    def publish(self, messages: DataFrame, delivery: str, in_order: bool = False) -> None:
+        """Append rows with ``seq`` and ``body``, all at once. No rows, or the same ``delivery`` again, add nothing.
+
+        With ``in_order``, the delivery is refused if another producer has got ahead of it.
+        """
+
+        def raise_mark(staged: str) -> None:
+            first, last = read_messages(self.spark, staged).agg(F.min("seq"), F.max("seq")).first()
+            self.raise_mark(last, first if in_order else None)
+
         stamped = messages.withColumns({"channel": F.lit(self.name), "received_at": F.current_timestamp()})
-        files.write_once(stamped, self.path, delivery)
+        files.append_once(stamped, self.path, delivery, when_staged=raise_mark)
 
     def read(self, headers: str = "") -> DataFrame:
         return read_messages(self.spark, self.path, headers)
 
+    def feed(self, headers: str = "") -> Feed:
+        return Feed(self.spark, self.create().path, _schema(headers), PARQUET.recursive())
+
     def stream(self) -> DataFrame:
         """The messages as a stream. A micro-batch takes whole deliveries."""
-        return self.spark.readStream.schema(ALARM_MESSAGES.schema).parquet(self.create().path, recursiveFileLookup=True)
+        return self.feed().stream()
 
 
 def channel_root(output: str) -> str:

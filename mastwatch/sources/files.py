@@ -7,14 +7,32 @@ sees all of it or none, and a run that fails leaves earlier output as it was.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 from urllib.parse import quote
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-_VERSION = "version-"
+# Numbered folders: each version of a table is all of it, while pieces make a table only when merged.
+VERSION = "version-"
+PIECE = "piece-"
+
+
+@dataclass(frozen=True)
+class FileFormat:
+    """One of Spark's file formats, with the options that are passed on to it."""
+
+    name: str
+    options: Mapping[str, str] = field(default_factory=dict)
+
+    def recursive(self) -> FileFormat:
+        return FileFormat(self.name, {**self.options, "recursiveFileLookup": "true"})
+
+
+PARQUET = FileFormat("parquet")
 
 
 def _locate(spark: SparkSession, path: str):
@@ -32,9 +50,10 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
-def size(spark: SparkSession, path: str) -> int:
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` in full and with its scheme, as Spark names the files under it."""
     system, location = _locate(spark, path)
-    return system.getFileStatus(location).getLen()
+    return system.makeQualified(location).toString()
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
@@ -51,6 +70,31 @@ def names_in(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
     return sorted(name for name in names if name.startswith(prefix))
 
 
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern."""
+    system, location = _locate(spark, pattern)
+    return [status.getPath().toString() for status in system.globStatus(location) or []]
+
+
+def any_matching(spark: SparkSession, pattern: str) -> bool:
+    system, location = _locate(spark, pattern)
+    return bool(system.globStatus(location))
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> bool:
+    """Rename ``path``, unless someone else just did; say whether this call did it."""
+    system, location = _locate(spark, path)
+    try:
+        if system.rename(location, _locate(spark, new_path)[1]):
+            return True
+    except Py4JJavaError:
+        if system.exists(location):
+            raise
+    if system.exists(location):
+        raise OSError(f"Cannot rename {path} to {new_path}")
+    return False
+
+
 def remove(spark: SparkSession, path: str) -> None:
     """Remove a folder. Callers pass only folders that they wrote themselves in this run."""
     system, location = _locate(spark, path)
@@ -79,6 +123,30 @@ def _reveal(spark: SparkSession, staged: str, path: str) -> None:
         raise OSError(f"Cannot publish {staged} as {path}")
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file, all at once."""
+    staged = _staging_folder(path.rpartition("/")[0])
+    system, location = _locate(spark, staged)
+    sink = system.create(location)
+    try:
+        sink.write(text.encode())
+    finally:
+        sink.close()
+    _reveal(spark, staged, path)
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The content of a small file, if it exists."""
+    system, location = _locate(spark, path)
+    if not system.exists(location):
+        return None
+    source = system.open(location)
+    try:
+        return source.readAllBytes().decode()
+    finally:
+        source.close()
+
+
 def write_once(rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> bool:
     """Write ``rows`` to ``folder/name`` unless an earlier attempt did; say whether this one wrote.
 
@@ -93,18 +161,49 @@ def write_once(rows: DataFrame, folder: str, name: str, partition_by: Sequence[s
     return True
 
 
-def write_once_by(rows: DataFrame, folder: str, columns: Sequence[str], name: str) -> None:
-    """``write_once`` into a ``subfolder`` per value of the ``columns``, which are not null, in one pass."""
+def append_once(
+    rows: DataFrame,
+    folder: str,
+    name: str,
+    partition_by: Sequence[str] = (),
+    file_format: FileFormat = PARQUET,
+    when_staged: Callable[[str], None] = lambda staged: None,
+) -> None:
+    """``write_once`` for a log, to which no rows add no folder. ``when_staged`` sees the files before readers do."""
     spark, staged = rows.sparkSession, _staging_folder(folder)
+    if exists(spark, f"{folder}/{name}"):
+        return
+    # A partitioned write makes a folder only where there is a row, which saves a pass to find that out.
+    writer = rows.withColumn("filled", F.lit(1)).write.partitionBy("filled", *partition_by)
+    writer.save(staged, file_format.name, **file_format.options)
+    if exists(spark, f"{staged}/filled=1"):
+        when_staged(f"{staged}/filled=1")
+        _reveal(spark, f"{staged}/filled=1", f"{folder}/{name}")
+    remove(spark, staged)
+
+
+def write_once_by(
+    rows: DataFrame,
+    folder: str,
+    columns: Sequence[str],
+    name: str,
+    when_staged: Callable[[str], None] = lambda staged: None,
+) -> None:
+    """``append_once`` into a ``subfolder`` per value of the ``columns``, in one pass.
+
+    Each value is published by a rename of its own, so this is for few values, such as channels or days.
+    """
+    spark, staging = rows.sparkSession, _staging_folder(folder)
     address = F.concat_ws("-", F.lit("x"), *(F.hex(F.col(column).cast("string")) for column in columns))
-    rows.withColumn("to", address).write.partitionBy("to").parquet(staged)
+    rows.withColumn("to", address).write.partitionBy("to").parquet(staged := f"{staging}/all")
+    when_staged(staged)
     for written in names_in(spark, staged, "to="):
         destination = folder
         for column, value in zip(columns, written.split("-")[1:], strict=True):
             destination = subfolder(destination, column, bytes.fromhex(value).decode())
         if not exists(spark, f"{destination}/{name}"):
             _reveal(spark, f"{staged}/{written}", f"{destination}/{name}")
-    remove(spark, staged)
+    remove(spark, staging)
 
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
@@ -123,13 +222,13 @@ def read_appended(spark: SparkSession, folder: str, schema: StructType | str) ->
     return read_folders(spark, [folder] if exists(spark, folder) else [], schema)
 
 
-def version_name(version: int) -> str:
-    return f"{_VERSION}{version:09d}"
+def version_name(version: int, prefix: str = VERSION) -> str:
+    return f"{prefix}{version:09d}"
 
 
-def versions(spark: SparkSession, table: str) -> list[int]:
-    """The numbers of a table's versions, from the oldest."""
-    return sorted(int(name.removeprefix(_VERSION)) for name in names_in(spark, table, _VERSION))
+def versions(spark: SparkSession, table: str, prefix: str = VERSION) -> list[int]:
+    """The numbers of a table's versions, or of its pieces, from the oldest."""
+    return sorted(int(name.removeprefix(prefix)) for name in names_in(spark, table, prefix))
 
 
 def next_version(spark: SparkSession, table: str) -> str:
@@ -151,4 +250,6 @@ def save_table(rows: DataFrame, table: str, partition_by: Sequence[str] = ()) ->
 
 def read_table(spark: SparkSession, table: str) -> DataFrame:
     """The content that ``save_table`` last gave a table."""
+    if versions(spark, table, PIECE):
+        raise ValueError(f"{table} is a streaming job's table, whose pieces must be merged; use the job's result().")
     return spark.read.parquet(current_path(spark, table))

@@ -7,10 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from mastwatch.model import ALARM_FIELDS
-from mastwatch.sources import files
-
-_SMALLEST_SPLIT_BYTES = 4 * 2**20
-_BATCH_BYTES_PER_CORE = 512 * 2**20
+from mastwatch.sources.feeds import Feed
 
 KEY_SCHEMA = "datapoint_id int, station_id bigint, alarm_id int"
 WINDOW_SCHEMA = "window_start timestamp, window_end timestamp"
@@ -20,38 +17,20 @@ ALARM_SCHEMA = ", ".join(f"{field.column} {field.type}" for field in ALARM_FIELD
 
 @dataclass(frozen=True)
 class Table:
-    """A Parquet file or folder called ``<name>.parquet``.
-
-    Text compresses so well that a file with seconds of parsing in it may be a single split. With
-    ``to_parse``, a table that is one such small file is shared out over the cores; no other is shuffled.
-    """
+    """A Parquet file or folder called ``<name>.parquet``."""
 
     name: str
     schema: str
 
-    def read(self, spark: SparkSession, data_dir: str, to_parse: bool = False) -> DataFrame:
-        path = f"{data_dir}/{self.name}.parquet"
-        rows = spark.read.schema(self.schema).parquet(path)
-        return _shared_out(rows, path) if to_parse else rows
-
-    def stream(self, spark: SparkSession, data_dir: str, to_parse: bool = False, any_order: bool = False) -> DataFrame:
-        """The table as a stream: its present content first, then files as they are added.
-
-        Stored files need not follow ``seq``. So the backlog is one micro-batch, unless the job
-        takes rows in ``any_order``; then it is cut by file into batches of a bounded size.
-        """
-        path, reader = f"{data_dir}/{self.name}.parquet", spark.readStream.schema(self.schema)
-        if any_order:
-            reader = reader.option("maxBytesPerTrigger", spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE)
-        # A file stream takes a folder or a pattern, but not the plain path of a file.
-        rows = reader.parquet(f"{data_dir}/{{{self.name}.parquet}}" if files.is_file(spark, path) else path)
-        return _shared_out(rows, path) if to_parse else rows
+    def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        return spark.read.schema(self.schema).parquet(f"{data_dir}/{self.name}.parquet")
 
+    def feed(self, spark: SparkSession, data_dir: str) -> Feed:
+        return Feed(spark, f"{data_dir}/{self.name}.parquet", self.schema)
 
-def _shared_out(rows: DataFrame, path: str) -> DataFrame:
-    spark, cores = rows.sparkSession, rows.sparkSession.sparkContext.defaultParallelism
-    is_small = files.is_file(spark, path) and files.size(spark, path) < cores * _SMALLEST_SPLIT_BYTES / 2
-    return rows.repartition(cores, rows.columns[0]) if is_small else rows
+    def stream(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        """The table as a stream whose first micro-batch is its present content. Jobs do better with its ``feed``."""
+        return self.feed(spark, data_dir).stream()
 
 
 ALARMS = Table("alarm_records", f"seq bigint, exchange string, {ALARM_SCHEMA}, received_at timestamp")

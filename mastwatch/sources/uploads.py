@@ -1,21 +1,33 @@
 """Alarm CSV uploads: files of differing layouts, each bound by its own header.
 
 Spark's CSV reader applies one column order to all files, so uploads are read as lines and split
-with built-in functions. Both sources here give *records*: ``file_id``, ``modified_at``, a
-``position`` that orders the lines of a file, the ``line`` itself, and the ``layout`` that says
+with built-in functions. Both sources here give *records*: ``file_id``, ``modified_at``, the
+``position`` in the file (the header's is 0), the ``line`` itself, and the ``layout`` that says
 where the file keeps each alarm column.
 """
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Callable, Sequence
 from functools import cache
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from mastwatch.functions import text
 from mastwatch.model import ALARM_FIELDS
+from mastwatch.operators.aggregates import Aggregate
+from mastwatch.operators.ordered import ordered, up_to
+from mastwatch.session import materialize
+from mastwatch.sources import files
+from mastwatch.sources.feeds import file_stream
+
+log = logging.getLogger(__name__)
+
+LANDING_ORDER = ("modified_at", "file_id")
+
+Keep = Callable[[DataFrame], DataFrame]
 
 _PADDING = " \t"
 # A line without quotes or tabs, whose spaces all lie inside cells.
@@ -49,74 +61,86 @@ def _layout() -> Column:
     return F.transform(names, lambda name: F.array_position(_cells_of("header"), name).cast("int"))
 
 
-def _content_records(uploads: DataFrame) -> DataFrame:
-    def without_return(line: str) -> Column:
-        return F.expr(rf"if(endswith({line}, '\r'), left({line}, length({line}) - 1), {line})")
+def _without_return(line: str) -> Column:
+    return F.expr(rf"if(endswith({line}, '\r'), left({line}, length({line}) - 1), {line})")
 
+
+def table_records(uploads: DataFrame) -> DataFrame:
+    """The records of a table that holds each file's ``content`` in one row."""
     return (
         uploads.select("file_id", "modified_at", F.filter(F.split("content", "\n"), _has_text).alias("lines"))
-        .withColumn("header", without_return("get(lines, 0)"))
+        .withColumn("header", _without_return("get(lines, 0)"))
         .withColumn("layout", _layout())
         .select("file_id", "modified_at", "layout", F.posexplode_outer("lines").alias("position", "line"))
         .where("position > 0")
-        .withColumn("line", without_return("line"))
+        .withColumn("line", _without_return("line"))
     )
 
 
-def table_records(uploads: DataFrame, large_bytes: int = 2**20) -> DataFrame:
-    """The records of a table that holds each file's ``content`` in one row.
+def report_skipped(spark: SparkSession, folder: str) -> list[str]:
+    """Log and return what Spark will not read under ``folder``, because its name marks it as hidden or unfinished."""
+    skipped, level = [], folder
+    while files.any_matching(spark, f"{level}/*"):
+        skipped += files.matching(spark, f"{level}/{{[_.]*,*._COPYING_}}")
+        level += "/[!_.]*"
+    skipped = [path for path in skipped if not path.endswith((".crc", "/_SUCCESS"))]
+    if skipped:
+        log.warning("Skipped for their names; rename them to have them loaded: %s", ", ".join(skipped))
+    return skipped
 
-    The lines of a file above ``large_bytes`` are spread over tasks for parsing; no others are shuffled.
-    """
-    is_large = F.octet_length("content") > large_bytes
-    spread = _content_records(uploads.where(is_large)).repartition("file_id", F.expr("position div 1000"))
-    return _content_records(uploads.where(~is_large)).union(spread)
 
-
-def folder_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    """The lines of the files in ``folder``, through ``spark.read`` or ``spark.readStream``.
+def folder_lines(spark: SparkSession, folder: str, as_stream: bool = False) -> DataFrame:
+    """The lines of the files in ``folder`` that are not blank. Only LF or CRLF ends a line.
 
     A large file is read by many tasks. Its ``file_id`` is a hash of its path.
     """
-    # A stream would otherwise ignore a new file that has kept a modification time of last week.
-    return reader.option("maxFileAge", "36500d").text(folder, recursiveFileLookup=True).selectExpr(
-        "xxhash64(_metadata.file_path) AS file_id",
-        "_metadata.file_modification_time AS modified_at",
-        "_metadata.file_block_start AS split_start",
-        "value AS line",
+    report_skipped(spark, folder)
+    reader = file_stream(spark, bounded=True) if as_stream else spark.read
+    return reader.text(folder, lineSep="\n", recursiveFileLookup=True).where(_has_text(F.col("value"))).select(
+        F.xxhash64("_metadata.file_path").alias("file_id"),
+        F.col("_metadata.file_modification_time").alias("modified_at"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        _without_return("value").alias("line"),
     )
 
 
-def positioned_lines(lines: DataFrame) -> DataFrame:
-    """Those of ``folder_lines`` (or of one micro-batch of them) that are not blank, with their ``position``."""
-    # The low 33 bits number a task's rows in reading order; the rest would only name the task.
-    row = F.monotonically_increasing_id().bitwiseAND(2**33 - 1).alias("row")
-    return lines.where(_has_text(F.col("line"))).withColumn("position", F.struct("split_start", row))
+def positioned_lines(lines: DataFrame, keep: Keep = materialize) -> DataFrame:
+    """``folder_lines`` (or one micro-batch of them) with their ``position`` and the ``layout`` of their first line.
+
+    The files are scanned once and stored by ``keep``. Each split is then reduced to its size and its first
+    line, from which its offset and its file's header follow, so no line is sorted or grouped by file.
+    """
+    stored, split = keep(lines.withColumn("serial", F.monotonically_increasing_id())), ["file_id", "split_start"]
+    in_file = up_to(Window.partitionBy("file_id").orderBy("split_start"))
+    splits = (
+        stored.groupBy(*split)
+        .agg(F.max("serial").alias("last"), F.count("*").alias("lines"), F.min_by("line", "serial").alias("opening"))
+        .withColumn("header", F.first("opening").over(in_file))
+        .select(*split, (F.sum("lines").over(in_file) - 1 - F.col("last")).alias("shift"), _layout().alias("layout"))
+    )
+    positioned = stored.join(keep(splits), split)
+    return positioned.selectExpr("file_id", "modified_at", "layout", "serial + shift AS position", "line")
 
 
-def in_landing_order(lines: DataFrame) -> DataFrame:
-    """Lines or records by when their files landed, then by their place in the file."""
-    return lines.orderBy("modified_at", "file_id", "position")
+def line_records(lines: DataFrame, keep: Keep = materialize) -> DataFrame:
+    """The records among ``folder_lines``: all lines but each file's header."""
+    return positioned_lines(lines, keep).where("position > 0")
 
 
-def line_records(lines: DataFrame) -> DataFrame:
-    """The records among ``folder_lines``: all lines but each file's header.
+def numbered(lines: DataFrame, after: int, keep: Keep, order: Sequence[str] = LANDING_ORDER) -> DataFrame:
+    """Give lines or records a ``seq`` above ``after``: by the ``order`` of their files, then by their position.
 
-    Positions depend on how a scan packs its splits, so they are never compared between scans. The
-    header is recognised by its text, and only its first occurrence is left out.
+    Only one row per file is put in order, to find the number at which each file starts.
     """
-    numbered = positioned_lines(lines)
-    headers = numbered.groupBy("file_id").agg(F.min_by("line", "position").alias("header"))
-    bound = numbered.join(headers.withColumn("layout", _layout()), "file_id")
-    occurrence = F.row_number().over(Window.partitionBy("file_id").orderBy("position"))
-    repeated_headers = bound.where("line = header").withColumn("occurrence", occurrence).where("occurrence > 1")
-    columns = ("file_id", "modified_at", "layout", "position", "line")
-    return bound.where("line <> header").select(*columns).union(repeated_headers.select(*columns))
+    sizes = keep(lines.groupBy(*LANDING_ORDER).agg((F.max("position") + 1).alias("size")))
+    ends = ordered(sizes, [], order).running([Aggregate("end", "sum", "size")])
+    starts = keep(ends.selectExpr("file_id", f"{after + 1}L + end - size AS seq"))
+    return lines.join(starts, "file_id").withColumn("seq", F.col("seq") + F.col("position"))
 
 
 def raw_cells(records: DataFrame) -> DataFrame:
     """Replace each record's line by the text of its seven alarm cells; empty and missing ones are null."""
-    kept = [name for name in records.columns if name not in ("layout", "position", "line")]
+    kept = [name for name in records.columns if name not in ("layout", "line")]
     bound = (f"nullif(get(cells, layout[{i}] - 1), '') AS {field.column}" for i, field in enumerate(ALARM_FIELDS))
     return records.withColumn("cells", _cells_of("line")).selectExpr(*kept, *bound)
 

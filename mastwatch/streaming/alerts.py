@@ -126,7 +126,6 @@ class BreachMatchJob(MicroBatchJob):
 
     name = "breach-matches"
     reads = ALARM_MESSAGES
-    parses_text = True
     any_order = True
 
     def __init__(self, spark: SparkSession, output: str | None, horizon: timedelta = HOUR):

@@ -5,14 +5,13 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mastwatch.functions.alarms import lookup
 from mastwatch.model import ALARM_COLUMNS, KEY, KINDS, LATE_CHANNEL, RESULT_CHANNEL, WINDOW, Kind
 from mastwatch.operators.aggregates import ALARM_COUNT, NEWEST_SEQ, VALUE_SUM, merger
 from mastwatch.operators.firings import Windowing, final_results
-from mastwatch.operators.versions import MESSAGE_ID, first_arrivals, with_message_identity
 from mastwatch.operators.watermarks import Bounded, LastN
 from mastwatch.operators.windows import tumbling
 from mastwatch.session import Scratch, run_together
@@ -65,7 +64,8 @@ class PublishingJob(WindowJob):
     def published(self) -> DataFrame:
         """Every result of this job on the result channel, corrections included."""
         spec = self.spec
-        shape = tumbling(files.no_rows(self.spark, ALARMS.schema), spec.aggregates, spec.keys).dtypes
+        windows = tumbling(files.no_rows(self.spark, ALARMS.schema), spec.parts, spec.keys)
+        shape = windows.select("window_start", "window_end", *spec.keys, *spec.results()).dtypes
         headers = ", ".join(["job string", "firing_no bigint", *(f"`{name}` {type_}" for name, type_ in shape)])
         own = self.results.read(headers).where(F.col("job") == self.name)
         return own.select("window_start", "window_end", *spec.keys, "firing_no", *spec.measures)
@@ -102,8 +102,11 @@ class CountingJob(PublishingJob):
         spec = Windowing(LastN(kind.watermark_events))
         return cls(spark, output, kind.channel, spec, fields={"alarm_count": kind.count_field}, **options)
 
+    def wanted(self) -> Column:
+        return F.col("channel") == self.source
+
     def prepare(self, stream: DataFrame) -> DataFrame:
-        decoded = decode_channels(stream, [self.source])
+        decoded = messages.without_good_text(messages.decode_alarms(stream))
         return messages.fail_on_rejected(decoded) if self.strict else decoded
 
     def usable(self, batch: DataFrame) -> DataFrame:
@@ -128,7 +131,6 @@ class ProcessingTimeJob(MicroBatchJob):
 
     name = "processing-time"
     reads = ALARM_MESSAGES
-    parses_text = True
     _WELL_FORMED = (messages.OK, messages.MISSING_TIME)
 
     def __init__(
@@ -142,6 +144,7 @@ class ProcessingTimeJob(MicroBatchJob):
     ):
         super().__init__(spark, output, name)
         self.kinds, self.clock, self.size, self.results = kinds, clock, size, self.channel(RESULT_CHANNEL)
+        self.any_order = clock is None
         self._add_up = merger(_CHANNEL_WINDOW, [ALARM_COUNT, NEWEST_SEQ])
         schema = f"{_CHANNEL_COUNTS}, seq bigint"
         self.totals = MergeTable(spark, f"{self.checkpoint}/totals", schema, self._add_up, "window_start")
@@ -203,12 +206,12 @@ class ProcessingTimeJob(MicroBatchJob):
 class RedeliverySafeJob(MicroBatchJob):
     """Counts each message once although channels may deliver it again, however much later.
 
-    The state store remembers the ids seen; the counts live in a table, where no window expires.
+    The state store remembers only the first ``seq`` of each id, and nothing of messages without one.
+    The counts live in a table, where no window expires.
     """
 
     name = "redelivery-safe-counts"
     reads = ALARM_MESSAGES
-    parses_text = True
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, output: str | None, kinds: Sequence[Kind] = KINDS):
@@ -216,12 +219,19 @@ class RedeliverySafeJob(MicroBatchJob):
         self.kinds, add_up = kinds, merger(_CHANNEL_WINDOW, [ALARM_COUNT])
         self.counts = MergeTable(spark, f"{self.output}/{self.name}", _CHANNEL_COUNTS, add_up)
 
+    def wanted(self) -> Column:
+        return F.col("channel").isin([kind.channel for kind in self.kinds])
+
     def prepare(self, stream: DataFrame) -> DataFrame:
-        decoded = decode_channels(stream, [kind.channel for kind in self.kinds])
-        needed = decoded.select("channel", "message_id", "seq", "status", "body", "event_time", *KEY)
-        return first_arrivals(with_message_identity(needed), MESSAGE_ID)
+        decoded = messages.without_good_text(messages.decode_alarms(stream))
+        deliveries = decoded.select("channel", "message_id", "seq", "status", "body", "event_time", *KEY)
+        firsts = stream.where("message_id IS NOT NULL").groupBy("channel", "message_id").agg(F.min("seq").alias("first"))
+        return deliveries.unionByName(firsts.select("first"), allowMissingColumns=True)
 
     def process(self, batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
+        firsts = batch.where("first IS NOT NULL").selectExpr("first AS seq")
+        deliveries = batch.where("first IS NULL")
+        batch = deliveries.join(firsts, "seq", "semi").unionByName(deliveries.where("message_id IS NULL"))
         run_together(
             self.spark,
             lambda: self.counts.upsert(tumbling(messages.accepted(batch), keys=["channel", *KEY]), batch_id),

@@ -6,16 +6,25 @@ import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from dataclasses import replace
 from datetime import timedelta
+from functools import cached_property, partial
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from mastwatch.functions.times import interval
 from mastwatch.session import Scratch, parallelism, run_together, work_folder
 from mastwatch.sources import files
-from mastwatch.sources.channels import Channel, channel_root
+from mastwatch.sources.channels import Channel, OutOfOrderError, channel_root
+from mastwatch.sources.feeds import Feed, batch_bytes, cut_into_steps, file_spans
 from mastwatch.sources.tables import ALARMS, Table
+from mastwatch.streaming.progress import BatchPlan, Progress
+
+# Files, whose backlog a job takes on in bounded parts, or any streaming DataFrame.
+Source = Feed | DataFrame
 
 _STREAM_DEFAULTS = {
     # State that may outgrow the heap is kept on disk, and only its changes are uploaded.
@@ -51,10 +60,8 @@ class StreamJob(ABC):
     """
 
     name: str
-    # The table whose rows the job takes, whether it parses most of their text, and whether its
-    # micro-batches may come in any order instead of following ``seq``.
+    # The table whose rows the job takes, and whether its batches may come in any order instead of following ``seq``.
     reads: Table = ALARMS
-    parses_text = False
     any_order = False
 
     def __init__(self, spark: SparkSession, output: str | None = None, name: str | None = None):
@@ -62,8 +69,8 @@ class StreamJob(ABC):
         self.checkpoint = files.subfolder(f"{self.output}/checkpoints", "job", self.name)
 
     @abstractmethod
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        """The query from ``stream`` to its sink, without trigger or checkpoint."""
+    def writer(self, source: Source) -> DataStreamWriter:
+        """The query from ``source`` to its sink, without trigger or checkpoint."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -72,11 +79,14 @@ class StreamJob(ABC):
     def finish(self) -> None:
         """Publish what is held back for rows still to come. Call it when the input has ended, not at a stop."""
 
-    def start(self, stream: DataFrame, every: timedelta | None = None) -> StreamingQuery:
+    def stream_of(self, source: Source) -> DataFrame:
+        return source.stream(bounded=self.any_order) if isinstance(source, Feed) else source
+
+    def start(self, source: Source, every: timedelta | None = None) -> StreamingQuery:
         """Start a micro-batch ``every`` so often; by default, process what is waiting and stop."""
         self._claim_name()
         trigger = {"availableNow": True} if every is None else {"processingTime": interval(every)}
-        writer = self.writer(stream).option("checkpointLocation", f"{self.checkpoint}/query").trigger(**trigger)
+        writer = self.writer(source).option("checkpointLocation", f"{self.checkpoint}/query").trigger(**trigger)
         with _defaults(self.spark, {**_STREAM_DEFAULTS, "spark.sql.shuffle.partitions": str(parallelism(self.spark))}):
             return writer.start()
 
@@ -88,17 +98,17 @@ class StreamJob(ABC):
         files.make_folder(self.spark, self.checkpoint)
         files.make_folder(self.spark, claim)
 
-    def input_from(self, data_dir: str) -> DataFrame:
-        """The job's table in a data folder, as a stream."""
-        return self.reads.stream(self.spark, data_dir, self.parses_text, self.any_order)
+    def input_from(self, data_dir: str) -> Feed:
+        """The job's table in a data folder."""
+        return self.reads.feed(self.spark, data_dir)
 
-    def drain(self, stream: DataFrame) -> None:
+    def drain(self, source: Source) -> None:
         """Process what is waiting, and stop."""
-        self.start(stream).awaitTermination()
+        self.start(source).awaitTermination()
 
-    def run(self, stream: DataFrame) -> DataFrame:
+    def run(self, source: Source) -> DataFrame:
         """Process an input that has ended, and return the result."""
-        self.drain(stream)
+        self.drain(source)
         self.finish()
         return self.result()
 
@@ -111,27 +121,76 @@ class MicroBatchJob(StreamJob):
 
     Spark replays a batch that was cut short. Each write is therefore named after its batch and
     happens once, and state is read as it was before the batch.
+
+    Unless the job takes ``any_order``, it fails on rows that do not follow those of earlier batches.
+    Spark cannot cut a backlog by ``seq``. So on a ``Feed`` the job streams only the places of its rows,
+    and then takes the new files in bounded steps, each of which is a batch and a commit of its own.
     """
 
     output_mode = "append"
+    # The column that orders the rows.
+    order = "seq"
+
+    def wanted(self) -> Column:
+        """Which rows of the source are the job's own."""
+        return F.lit(True)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """The streaming part of the plan. Only filters and projections made here reach the source."""
+        """The first part of the plan. Only filters and projections made here are sure to reach the source."""
         return stream
 
     @abstractmethod
     def process(self, batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
-        """Write the outputs of one micro-batch."""
-
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return self.prepare(stream).writeStream.outputMode(self.output_mode).foreachBatch(self._on_batch)
+        """Write the outputs of one batch."""
+
+    def writer(self, source: Source) -> DataStreamWriter:
+        # Spark's state store, which update mode stands for, works on the stream itself and not on steps.
+        if isinstance(source, Feed) and not self.any_order and self.output_mode == "append":
+            places = source.places(self.place_in(source), self.wanted())
+            return places.writeStream.foreachBatch(partial(self._on_files, source))
+        prepared = self.prepare(self.stream_of(source).where(self.wanted()))
+        return prepared.writeStream.outputMode(self.output_mode).foreachBatch(self._on_batch)
+
+    def place_in(self, feed: Feed) -> Column:
+        return F.col(self.order)
+
+    def check_order(self, first: Any, reached: Any) -> None:
+        if first is not None and reached is not None and first <= reached:
+            raise OutOfOrderError(
+                f"Job {self.name} got {self.order} {first} after {self.order} {reached}. "
+                "Its results depend on the order, so run it anew, under another name, on the complete input."
+            )
+
+    @cached_property
+    def _progress(self) -> Progress:
+        return Progress(self.spark, f"{self.checkpoint}/steps")
+
+    def _on_files(self, feed: Feed, places: DataFrame, batch_id: int) -> None:
+        def plan_after(earlier: BatchPlan) -> BatchPlan:
+            spans = file_spans(places)
+            self.check_order(spans[0].first if spans else None, earlier.reached)
+            reached = max((span.last for span in spans), default=None)
+            return earlier.followed_by(cut_into_steps(spans, batch_bytes(self.spark)), reached)
+
+        in_query = replace(feed, spark=places.sparkSession)
+        for step, paths in self._progress.steps_to_do(batch_id, plan_after):
+            with Scratch(self.spark) as scratch:
+                self.process(self.prepare(in_query.read(paths).where(self.wanted())), step, scratch)
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
+        def plan_after(earlier: BatchPlan) -> BatchPlan:
+            first, last = batch.agg(F.min(self.order), F.max(self.order)).first()
+            self.check_order(first, earlier.reached)
+            return earlier.followed_by([[]], last)
+
         with Scratch(self.spark) as scratch:
             if self.output_mode == "update":
                 # State is committed as the batch is read, so read it exactly once, also on a replay.
                 batch = scratch.table(batch)
-            self.process(batch, batch_id, scratch)
+            elif not self.any_order:
+                batch = scratch.cache(batch)
+            for step, _ in [(batch_id, [])] if self.any_order else self._progress.steps_to_do(batch_id, plan_after):
+                self.process(batch, step, scratch)
 
     def delivery(self, batch_id: int) -> str:
         """The name under which this job's batch appears in shared outputs."""
@@ -142,22 +201,21 @@ class MicroBatchJob(StreamJob):
         return Channel(self.spark, channel_root(self.output), name).create()
 
     def append(self, rows: DataFrame, table: str, batch_id: int) -> None:
-        files.write_once(rows, f"{self.output}/{table}", self.delivery(batch_id))
+        files.append_once(rows, f"{self.output}/{table}", self.delivery(batch_id))
 
     def appended(self, table: str, schema: str) -> DataFrame:
         return files.read_appended(self.spark, f"{self.output}/{table}", schema)
 
     def quarantine(self, rows: DataFrame, batch_id: int) -> None:
-        """Set aside rows that the job cannot use; they carry a ``reason``. A clean batch adds no files."""
-        if not rows.isEmpty():
-            self.append(rows, "quarantine", batch_id)
+        """Set aside rows that the job cannot use; they carry a ``reason``."""
+        self.append(rows, "quarantine", batch_id)
 
 
-def run_side_by_side(jobs: Sequence[StreamJob], streams: Sequence[DataFrame], every: timedelta | None = None) -> None:
-    """Run each job on its stream until all have ended. When one fails, the others are stopped."""
+def run_side_by_side(jobs: Sequence[StreamJob], sources: Sequence[Source], every: timedelta | None = None) -> None:
+    """Run each job on its source until all have ended. When one fails, the others are stopped."""
     queries: list[StreamingQuery] = []
     try:
-        queries.extend(job.start(stream, every) for job, stream in zip(jobs, streams, strict=True))
+        queries.extend(job.start(source, every) for job, source in zip(jobs, sources, strict=True))
         waiting = queries
         while waiting:
             waiting = [query for query in waiting if not query.awaitTermination(1)]

@@ -2,25 +2,38 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from mastwatch.functions.times import utc_day
+from mastwatch.jobs.ingest import publish_records
+from mastwatch.model import DEFAULT_EXCHANGE
+from mastwatch.operators.routing import standard_bindings
 from mastwatch.session import Scratch
 from mastwatch.sources import uploads
-from mastwatch.sources.channels import numbered_after, read_messages
 from mastwatch.sources.tables import ALARM_FILES, ALARM_MESSAGES, ALARM_SCHEMA
-from mastwatch.streaming.job import MicroBatchJob, StreamJob
-from mastwatch.streaming.state import Snapshots
+from mastwatch.streaming.job import MicroBatchJob, Source, StreamJob
 
 
 class ForwardJob(MicroBatchJob):
-    """Publishes a stream of ``seq`` and ``body`` to a named channel, each message once."""
-
-    def __init__(self, spark: SparkSession, output: str | None, channel: str):
+    """Publishes a stream to a named channel, each message once. ``to_messages`` gives it ``seq`` and ``body``."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        output: str | None,
+        channel: str,
+        to_messages: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        any_order: bool = False,
+    ):
         super().__init__(spark, output, f"to-{channel}")
-        self.target = self.channel(channel)
+        self.target, self.to_messages, self.any_order = self.channel(channel), to_messages, any_order
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return self.to_messages(stream)
 
     def process(self, batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
         self.target.publish(batch, self.delivery(batch_id))
@@ -32,19 +45,46 @@ class ForwardJob(MicroBatchJob):
 class TextIntakeJob(ForwardJob):
     """Feeds a channel from the ``uploads.folder_lines`` of text files that hold a bare message per line.
 
-    Such messages have no ``seq``, so they are numbered in the order in which they landed.
+    Such messages have no ``seq``, so they are numbered in the order in which they landed, on from the
+    channel's mark. If another producer gets in between, the batch fails, and its replay numbers it anew.
     """
 
     def __init__(self, spark: SparkSession, output: str | None, channel: str):
-        super().__init__(spark, output, channel)
-        self.last_seq = Snapshots(spark, f"{self.checkpoint}/last-seq")
+        super().__init__(spark, output, channel, any_order=True)
 
     def process(self, batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
-        earlier = self.last_seq.read(before=batch_id) or self.target.read().select("seq")
-        bodies = uploads.in_landing_order(uploads.positioned_lines(batch)).selectExpr("line AS body")
-        super().process(numbered_after(bodies, earlier), batch_id, scratch)
-        delivered = read_messages(self.spark, f"{self.target.path}/{self.delivery(batch_id)}").select("seq")
-        self.last_seq.save(earlier.union(delivered).agg(F.max("seq").alias("seq")), batch_id)
+        lines = uploads.positioned_lines(batch, scratch.table)
+        numbered = uploads.numbered(lines, self.target.last_seq() or 0, scratch.table)
+        self.target.publish(numbered.selectExpr("seq", "line AS body"), self.delivery(batch_id), in_order=True)
+
+
+def _records(batch: DataFrame, scratch: Scratch) -> DataFrame:
+    return uploads.table_records(batch) if "content" in batch.columns else uploads.line_records(batch, scratch.table)
+
+
+class UploadPublisherJob(MicroBatchJob):
+    """Publishes the records of each new CSV file to the channels of the standard counting jobs.
+
+    Rows of the upload table follow their ``file_id``. With ``from_folder``, the stream holds
+    ``uploads.folder_lines`` instead, which follow the order in which they landed.
+    """
+
+    name = "upload-publisher"
+    reads = ALARM_FILES
+    order = "file_id"
+
+    def __init__(self, spark: SparkSession, output: str | None, from_folder: bool = False):
+        super().__init__(spark, output)
+        self.any_order = from_folder
+
+    def process(self, batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
+        bindings = standard_bindings(self.spark, DEFAULT_EXCHANGE)
+        order = uploads.LANDING_ORDER if self.any_order else [self.order]
+        publish_records(_records(batch, scratch), bindings, self.output, DEFAULT_EXCHANGE, self.delivery(batch_id), order)
+
+    def result(self) -> DataFrame:
+        """The cells that were replaced by a default."""
+        return self.appended("bad-cells", "file_id bigint, column_name string, text string")
 
 
 class ArchiveJob(StreamJob):
@@ -54,8 +94,9 @@ class ArchiveJob(StreamJob):
     reads = ALARM_MESSAGES
     any_order = True
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        by_day = stream.withColumn("day", utc_day("received_at")).writeStream.partitionBy("channel", "day")
+    def writer(self, source: Source) -> DataStreamWriter:
+        dated = self.stream_of(source).withColumn("day", utc_day("received_at"))
+        by_day = dated.writeStream.partitionBy("channel", "day")
         return by_day.format("parquet").option("path", f"{self.output}/{self.name}")
 
     def result(self) -> DataFrame:
@@ -72,12 +113,11 @@ class UploadLoaderJob(MicroBatchJob):
 
     name = "uploaded-alarms"
     reads = ALARM_FILES
-    parses_text = True
     any_order = True
 
     def process(self, batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
-        records = uploads.table_records(batch) if "content" in batch.columns else uploads.line_records(batch)
-        alarms = uploads.typed_records(uploads.raw_cells(records)).withColumnRenamed("modified_at", "ingested_at")
+        cells = uploads.raw_cells(_records(batch, scratch)).drop("position")
+        alarms = uploads.typed_records(cells).withColumnRenamed("modified_at", "ingested_at")
         self.append(alarms.withColumn("day", utc_day(F.coalesce("event_time", "ingested_at"))), self.name, batch_id)
 
     def alarms(self) -> DataFrame:

@@ -1,9 +1,7 @@
-"""Streams that watch the platform itself: traffic, lateness, and a counting job's own pace."""
+"""Streams that watch the platform itself: its traffic, and the lateness of each sensor."""
 
 from __future__ import annotations
 
-import time
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +12,6 @@ from mastwatch.operators.watermarks import LATE_ALLOWED, ON_TIME, TOO_LATE, Last
 from mastwatch.session import Scratch
 from mastwatch.sources.messages import MISSING_TIME
 from mastwatch.sources.tables import ALARM_MESSAGES
-from mastwatch.streaming.counting import CountingJob
 from mastwatch.streaming.state import MergeTable
 from mastwatch.streaming.tables import TableJob
 from mastwatch.streaming.windowed import WatermarkedJob
@@ -67,36 +64,3 @@ class HealthJob(WatermarkedJob):
 
     def result(self) -> DataFrame:
         return self.table.read().selectExpr("*", "try_divide(too_late, records - missing_time) AS too_late_share")
-
-
-class MeteredCountingJob(CountingJob):
-    """A counting job that records each micro-batch's rate, the backlog it leaves, and its messages' delay.
-
-    Its input is the channel ``source`` in its own output folder. A message's delay runs from its
-    arrival there until everything that its batch caused has been published.
-    """
-
-    def process(self, batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
-        started = time.time()
-        super().process(batch, batch_id, scratch)
-        ended = time.time()
-        last_seq = batch.agg(F.max("seq")).first()[0]
-        backlog = self.channel(self.source).read().where(F.col("seq") > last_seq).count()
-        metrics = batch.selectExpr(
-            f"{batch_id}L AS batch_id",
-            f"timestamp_seconds({started}D) AS started_at",
-            f"{ended - started}D AS seconds",
-            "count(*) AS messages",
-            f"count(*) / {ended - started}D AS messages_per_second",
-            f"{backlog}L AS backlog",
-            f"avg({ended}D - double(received_at)) AS mean_delay_seconds",
-            f"max({ended}D - double(received_at)) AS max_delay_seconds",
-        )
-        self.append(metrics, "metrics", batch_id)
-
-    def metrics(self) -> DataFrame:
-        return self.appended(
-            "metrics",
-            "batch_id bigint, started_at timestamp, seconds double, messages bigint, messages_per_second double, "
-            "backlog bigint, mean_delay_seconds double, max_delay_seconds double",
-        )

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mastwatch.sources import files
+from mastwatch.sources.feeds import Feed
 
 
 def slices(log: DataFrame, count: int) -> list[DataFrame]:
@@ -29,6 +30,5 @@ class Replay:
     def deliver(self, index: int) -> None:
         files.write_once(self.slices[index], self._folder, f"slice-{index:06d}")
 
-    def stream(self) -> DataFrame:
-        reader = self._log.sparkSession.readStream.schema(self._log.schema)
-        return reader.parquet(self._folder, recursiveFileLookup=True)
+    def feed(self) -> Feed:
+        return Feed(self._log.sparkSession, self._folder, self._log.schema.toDDL(), files.PARQUET.recursive())

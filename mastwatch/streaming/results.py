@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from mastwatch.functions.times import HOUR, floor_time
 from mastwatch.model import CRITICAL_COUNT, KEY, RESULT_COLUMNS, RESULT_ID
-from mastwatch.operators.versions import first_arrivals
+from mastwatch.operators.versions import first_arrivals, oldest
 from mastwatch.reports.results import analyse_history
 from mastwatch.session import Scratch, run_together
 from mastwatch.sources import messages
@@ -18,6 +19,10 @@ from mastwatch.streaming.job import MicroBatchJob
 from mastwatch.streaming.state import MergeTable
 
 CRITICAL_CHANNEL = "critical.alerts"
+NOTIFY_CHANNEL = "notify"
+
+# Gives the stored results, as they are now, of some rows of kind and key.
+History = Callable[[DataFrame], DataFrame]
 
 
 def _keep_newest(versions: DataFrame) -> DataFrame:
@@ -39,7 +44,7 @@ class ResultStoreJob(MicroBatchJob):
     def __init__(self, spark: SparkSession, output: str | None):
         super().__init__(spark, output)
         schema = f"{RESULT_SCHEMA}, loaded_seq bigint, message_seq bigint"
-        self.store = MergeTable(spark, f"{self.output}/{self.name}", schema, _keep_newest, "window_start")
+        self.store = MergeTable(spark, f"{self.output}/{self.name}", schema, _keep_newest, "station_id")
 
     def load(self, stored_results: DataFrame) -> ResultStoreJob:
         """Start the store from a log of earlier results, before any message. Loading again changes nothing."""
@@ -58,9 +63,10 @@ class ResultStoreJob(MicroBatchJob):
             lambda: self.quarantine(messages.rejected(batch), batch_id),
         )
 
-    def for_reports(self) -> DataFrame:
-        """The store in the shape that the reports over stored results take."""
-        return self.store.read().selectExpr("coalesce(message_seq, loaded_seq) AS seq", *RESULT_COLUMNS)
+    def for_reports(self, keys: DataFrame | None = None) -> DataFrame:
+        """The store, or just the part for some ``keys``, in the shape that the reports over stored results take."""
+        stored = self.store.read() if keys is None else self.store.lookup(keys)
+        return stored.selectExpr("coalesce(message_seq, loaded_seq) AS seq", *RESULT_COLUMNS)
 
     def result(self) -> DataFrame:
         """The store, with each result's ``origin``: ``kept`` as loaded, ``inserted``, or ``updated``."""
@@ -73,8 +79,9 @@ class ResultTeeJob(MicroBatchJob):
 
     name = "result-tee"
     reads = RESULT_MESSAGES
+    any_order = True
 
-    def __init__(self, spark: SparkSession, output: str | None, channel: str = "notify", table: str = "store"):
+    def __init__(self, spark: SparkSession, output: str | None, channel: str = NOTIFY_CHANNEL, table: str = "store"):
         super().__init__(spark, output)
         self.notify, self.table = self.channel(channel), table
 
@@ -101,35 +108,68 @@ class ResultTeeJob(MicroBatchJob):
 
 
 class CriticalAlertJob(MicroBatchJob):
-    """Publishes the first result above ``limit`` of each kind, key and ``cooldown`` bucket, and no other."""
+    """Publishes the first result above ``limit`` of each kind, key and ``cooldown`` bucket, and no other.
+
+    The buckets that have alerted are kept in a table, of which a batch reads only the hours that it touches.
+    """
 
     name = "critical-alerts"
     reads = STORED_RESULTS
-    output_mode = "update"
-    _COLUMNS = ("kind", *KEY, "bucket_start", "seq", "window_start", "alarm_count")
+    _BUCKET = ("kind", *KEY, "bucket_start")
 
     def __init__(
         self, spark: SparkSession, output: str | None, limit: int = CRITICAL_COUNT, cooldown: timedelta = HOUR
     ):
         super().__init__(spark, output)
         self.limit, self.cooldown, self.alerts = limit, cooldown, self.channel(CRITICAL_CHANNEL)
+        schema = f"kind string, {KEY_SCHEMA}, bucket_start timestamp"
+        self.alerted = MergeTable(spark, f"{self.checkpoint}/alerted", schema, DataFrame.distinct, "bucket_start")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         bucket = floor_time("window_start", self.cooldown).alias("bucket_start")
-        critical = stream.where(F.col("alarm_count") > self.limit).select("seq", *RESULT_COLUMNS, bucket)
-        return first_arrivals(critical, ["kind", *KEY, "bucket_start"])
+        return stream.where(F.col("alarm_count") > self.limit).select("seq", *RESULT_COLUMNS, bucket)
 
     def process(self, batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
-        self.alerts.publish(batch.withColumn("body", messages.result_message()), self.delivery(batch_id))
+        firsts = scratch.cache(oldest(batch, self._BUCKET))
+        earlier = self.alerted.lookup(firsts.select(*self._BUCKET), before=batch_id)
+        new = scratch.cache(firsts.join(earlier, list(self._BUCKET), "anti"))
+        run_together(
+            self.spark,
+            lambda: self.alerts.publish(new.withColumn("body", messages.result_message()), self.delivery(batch_id)),
+            lambda: self.alerted.upsert(new, batch_id),
+        )
 
     def result(self) -> DataFrame:
-        return self.alerts.read(f"{RESULT_SCHEMA}, bucket_start timestamp").select(*self._COLUMNS)
+        alerts = self.alerts.read(f"{RESULT_SCHEMA}, bucket_start timestamp")
+        return alerts.select(*self._BUCKET, "seq", "window_start", "alarm_count")
+
+
+class MessageAlertJob(CriticalAlertJob):
+    """The same alerts from the result channel. Several jobs write to that, so the first result to arrive alerts."""
+
+    name = "critical-result-alerts"
+    reads = RESULT_MESSAGES
+    any_order = True
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return super().prepare(messages.accepted(messages.decode_results(stream)))
+
+
+def table_history(spark: SparkSession, data_dir: str) -> History:
+    """The stored results of a data folder. They are listed anew each time, and only the keys' stations are scanned."""
+
+    def results_of(keys: DataFrame) -> DataFrame:
+        stations = F.col("station_id").between(*keys.agg(F.min("station_id"), F.max("station_id")).first())
+        return STORED_RESULTS.read(spark, data_dir).where(stations).join(keys, keys.columns, "semi")
+
+    return results_of
 
 
 class OnDemandAnalysisJob(MicroBatchJob):
     """Runs the batch analysis for a kind and key over its ``history`` when its first critical result arrives.
 
-    The state is one entry per alerted kind and key. The history is the files that it had when it was opened.
+    The state is one entry per alerted kind and key. By default the history is the result store in the
+    same output folder, which is clustered by station.
     """
 
     name = "findings"
@@ -137,9 +177,11 @@ class OnDemandAnalysisJob(MicroBatchJob):
     any_order = True
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, output: str | None, history: DataFrame, limit: int = CRITICAL_COUNT):
+    def __init__(
+        self, spark: SparkSession, output: str | None, history: History | None = None, limit: int = CRITICAL_COUNT
+    ):
         super().__init__(spark, output)
-        self.history, self.limit = history, limit
+        self.history, self.limit = history or ResultStoreJob(spark, self.output).for_reports, limit
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         alerts = messages.accepted(messages.decode_results(stream)).where(F.col("alarm_count") > self.limit)
@@ -147,7 +189,7 @@ class OnDemandAnalysisJob(MicroBatchJob):
         return first_arrivals(alerts.select("kind", *KEY, "seq"), ["kind", *KEY])
 
     def process(self, batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
-        self.append(analyse_history(self.history.join(batch, ["kind", *KEY], "semi")), self.name, batch_id)
+        self.append(analyse_history(self.history(batch.select("kind", *KEY))), self.name, batch_id)
 
     def result(self) -> DataFrame:
         schema = f"kind string, {KEY_SCHEMA}, analysis string, period_start timestamp, alarm_count bigint"

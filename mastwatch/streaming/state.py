@@ -6,8 +6,9 @@ from collections.abc import Callable
 from datetime import timedelta
 from time import monotonic
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType, TimestampType
 
 from mastwatch.functions.times import HOUR, hour_number
 from mastwatch.sources import files
@@ -16,21 +17,24 @@ from mastwatch.sources import files
 class _Versions:
     """Numbered folders that are written once. Only folders written by this very object are ever removed."""
 
+    _prefix = files.VERSION
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder
         self._written: set[int] = set()
 
     def _path(self, version: int) -> str:
-        return f"{self.folder}/{files.version_name(version)}"
+        return f"{self.folder}/{files.version_name(version, self._prefix)}"
 
     def _versions(self, before: int | None) -> list[int]:
-        return [version for version in files.versions(self.spark, self.folder) if before is None or version < before]
+        stored = files.versions(self.spark, self.folder, self._prefix)
+        return [version for version in stored if before is None or version < before]
 
     def newest(self, before: int | None = None) -> int | None:
         return max(self._versions(before), default=None)
 
     def _write(self, rows: DataFrame, version: int) -> None:
-        if files.write_once(rows, self.folder, files.version_name(version)):
+        if files.write_once(rows, self.folder, files.version_name(version, self._prefix)):
             self._written.add(version)
 
     def _discard(self, version: int) -> None:
@@ -65,11 +69,14 @@ class MergeTable(_Versions):
     piece absorbs the seven before it, every 64th the seven such pieces before it, and so on. So
     after n upserts a reader merges O(log n) pieces, and a row has been rewritten O(log n) times.
 
-    With ``time``, a timestamp column of the key, pieces are sorted by its hour, which lets
-    ``lookup`` skip the other hours. An absorbed piece stays for ``retention``, for running readers.
+    With ``cluster_by``, a timestamp or integer column of the key, pieces are sorted into *shelves* by its
+    hour or its value, which lets ``lookup`` skip the other shelves. An absorbed piece stays for
+    ``retention``, for running readers.
     """
 
     FAN_IN = 8
+    _SHELVES = 16_384
+    _prefix = files.PIECE
 
     def __init__(
         self,
@@ -77,11 +84,12 @@ class MergeTable(_Versions):
         folder: str,
         schema: str,
         merge: Callable[[DataFrame], DataFrame],
-        time: str | None = None,
+        cluster_by: str | None = None,
         retention: timedelta = HOUR,
     ):
         super().__init__(spark, folder)
-        self._schema, self._merge, self._time, self._retention = StructType.fromDDL(schema), merge, time, retention
+        self._schema, self._merge = StructType.fromDDL(schema), merge
+        self._cluster_by, self._retention = cluster_by, retention
         self._absorbed_at: dict[int, float] = {}
 
     def _first_covered(self, version: int) -> int:
@@ -97,8 +105,12 @@ class MergeTable(_Versions):
                 pieces.append(version)
         return pieces
 
+    def _shelf(self) -> Column:
+        is_time = isinstance(self._schema[self._cluster_by].dataType, TimestampType)
+        return F.pmod(hour_number(self._cluster_by) if is_time else self._cluster_by, F.lit(self._SHELVES)).cast("int")
+
     def _scan(self, pieces: list[int]) -> DataFrame:
-        stored = StructType(list(self._schema)).add("hour_number", "long")
+        stored = StructType(list(self._schema)).add("shelf", "integer")
         return files.read_folders(self.spark, [self._path(piece) for piece in pieces], stored)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
@@ -111,8 +123,8 @@ class MergeTable(_Versions):
         """Merge ``changes`` in. Versions rise from 0; repeating one changes nothing."""
         absorbed = [piece for piece in self._pieces(version) if piece >= self._first_covered(version)]
         rows = self._merged(self._conform(changes).union(self._conform(self._scan(absorbed))) if absorbed else changes)
-        if self._time:
-            rows = rows.withColumn("hour_number", hour_number(self._time)).sortWithinPartitions("hour_number")
+        if self._cluster_by:
+            rows = rows.withColumn("shelf", self._shelf()).sortWithinPartitions("shelf")
         self._write(rows, version)
         self._retire(absorbed)
 
@@ -131,14 +143,13 @@ class MergeTable(_Versions):
         rows = self._scan(pieces)
         return self._merged(rows) if len(pieces) > 1 else self._conform(rows)
 
-    def lookup(self, wanted: DataFrame, before: int) -> DataFrame:
-        """The rows, as they were ``before`` a version, that match a row of ``wanted`` in all its columns."""
+    def lookup(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
+        """The rows, now or as they were ``before`` a version, that match a row of ``wanted`` in all its columns."""
         pieces = self._pieces(before)
         rows = self._scan(pieces)
         if not pieces:
             return self._conform(rows)
-        if self._time:
-            # At most one value per hour of the calendar, however many rows are wanted.
-            hours = [str(row[0]) for row in wanted.select(hour_number(self._time)).distinct().collect()]
-            rows = rows.where(f"hour_number IN ({', '.join(hours) or 'NULL'})")
+        if self._cluster_by:
+            shelves = [str(row[0]) for row in wanted.select(self._shelf()).distinct().collect()]
+            rows = rows.where(f"shelf IN ({', '.join(shelves) or 'NULL'})")
         return self._merged(rows.join(wanted.distinct(), wanted.columns, "semi"))

@@ -2,30 +2,26 @@
 
 Where no row may be dropped as late, windows never expire, and a state store would only grow into
 a second copy of the table. So those jobs hold no state: each micro-batch is aggregated on its own
-and merged into the table. Where windows may expire, Spark's streaming aggregation is used.
+and merged into the table.
 """
 
 from __future__ import annotations
 
-import logging
 from abc import abstractmethod
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mastwatch.functions.alarms import breach_side, is_failure, is_grid_reading
-from mastwatch.functions.times import DAY, HOUR, floor_time, interval, shift
+from mastwatch.functions.times import HOUR, floor_time, micros
 from mastwatch.model import KEY, LATENESS, WINDOW
 from mastwatch.operators.aggregates import ALARM_COUNT, Aggregate, as_parts, merger
-from mastwatch.operators.windows import burst_parts, join_bursts, with_window_end
-from mastwatch.session import Scratch
-from mastwatch.sources import files
+from mastwatch.operators.windows import burst_parts, join_bursts, tumbling, with_window_end
+from mastwatch.session import Scratch, run_together
 from mastwatch.sources.tables import KEY_SCHEMA
 from mastwatch.streaming.job import MicroBatchJob
-from mastwatch.streaming.state import MergeTable
-
-log = logging.getLogger(__name__)
+from mastwatch.streaming.state import MergeTable, Snapshots
 
 
 class TableJob(MicroBatchJob):
@@ -135,30 +131,42 @@ class AlarmStateJob(TableJob):
 
 
 class LiveCountJob(TableJob):
-    """The cheapest live window counts, under Spark's own watermark.
+    """The cheapest live window counts: one aggregate per batch, and state for the recent windows only.
 
-    Expired windows are forgotten. The watermark moves only between batches, so some alarms that
-    the exact jobs would call too late are still counted; no alarm that they would count is dropped.
+    The watermark is the latest event time of the earlier batches. So some alarms that the exact jobs
+    would call too late are still counted; no alarm that they would count is dropped. Spark's own
+    watermark would keep every window of a batch in its state until the next, and counts no dropped rows.
     """
 
     name = "live-counts"
     any_order = False
     schema = f"window_start timestamp, {KEY_SCHEMA}, alarm_count bigint"
-    output_mode = "update"
+    _TOTALS = (ALARM_COUNT, Aggregate("latest", "max", "unix_micros(event_time)"))
+    _DROPPED = "live-counts-dropped"
 
     def __init__(self, spark: SparkSession, output: str | None, slack: timedelta = LATENESS):
         super().__init__(spark, output)
-        self.slack = slack
+        self.slack, self.recent = slack, Snapshots(spark, f"{self.checkpoint}/windows")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        # Spark's watermark starts at 1970 and would drop anything older, even as the first row.
-        head_start = 2000 * 366 * DAY
-        return (
-            stream.select(shift("event_time", head_start).alias("event_time"), *KEY)
-            .withWatermark("event_time", interval(self.slack))
-            .groupBy(F.window("event_time", interval(WINDOW)), *KEY)
-            .agg(F.count("*").alias("alarm_count"))
-            .select(shift("window.start", -head_start).alias("window_start"), *KEY, "alarm_count")
+        return stream.where("event_time IS NOT NULL").select("seq", "event_time", *KEY)
+
+    def _is_expired(self, windows: DataFrame) -> Column:
+        """Whether a window has expired at the latest time in ``windows``."""
+        watermark = windows.agg(F.max("latest")).first()[0]
+        return F.lit(watermark is not None) & (F.unix_micros("window_start") + micros(WINDOW + self.slack) <= watermark)
+
+    def process(self, batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
+        new = scratch.cache(tumbling(batch, self._TOTALS).drop("window_end"))
+        recent = self.recent.read(before=batch_id) or new.where("false")
+        is_dropped = self._is_expired(recent)
+        windows = scratch.cache(merger(["window_start", *KEY], self._TOTALS)(new.where(~is_dropped).union(recent)))
+        report = new.agg(F.sum("alarm_count").alias("timed"), F.sum(F.when(is_dropped, new.alarm_count)).alias("dropped"))
+        run_together(
+            self.spark,
+            lambda: self.table.upsert(windows, batch_id),
+            lambda: self.recent.save(windows.where(~self._is_expired(windows)), batch_id),
+            lambda: self.append(report.fillna(0).withColumn("batch_id", F.lit(batch_id)), self._DROPPED, batch_id),
         )
 
     def merge(self, rows: DataFrame) -> DataFrame:
@@ -167,14 +175,6 @@ class LiveCountJob(TableJob):
     def result(self) -> DataFrame:
         return with_window_end(self.table.read())
 
-    def report_dropped(self, consumed: DataFrame) -> int:
-        """Save, log and return how many of the ``consumed`` alarms were dropped as late.
-
-        While the query runs, its progress shows drops too, but counts windows rather than alarms.
-        """
-        received = consumed.selectExpr("count(event_time) AS timed", "0L AS counted")
-        counted = self.table.read().selectExpr("0L AS timed", "alarm_count AS counted")
-        totals = received.union(counted).selectExpr("sum(timed) AS timed", "sum(timed - counted) AS dropped")
-        report = files.save_table(totals, f"{self.output}/{self.name}-dropped").first()
-        log.info("Dropped %d of %d timed alarms as late", report.dropped, report.timed)
-        return report.dropped
+    def dropped(self) -> int:
+        """How many alarms have been dropped as late. Each batch adds its number to a table as it runs."""
+        return self.appended(self._DROPPED, "dropped bigint").agg(F.sum("dropped")).first()[0] or 0

@@ -16,7 +16,7 @@ from mastwatch.session import Scratch
 from mastwatch.sources import files
 from mastwatch.sources.messages import alarm_message
 from mastwatch.sources.tables import KEY_SCHEMA
-from mastwatch.streaming.job import StreamJob
+from mastwatch.streaming.job import Source, StreamJob
 from mastwatch.streaming.windowed import WindowJob
 
 DEFAULT_WATERMARK_EVENTS = 5
@@ -25,8 +25,9 @@ DEFAULT_WATERMARK_EVENTS = 5
 class TenantCountingJob(WindowJob):
     """Routes and counts for all customers in one query.
 
-    Each exchange and channel has its own watermark and its own result folder. Too-late alarms, and
-    those without a time or a binding, go to a folder per customer.
+    Each exchange and channel has its own watermark and, in each delivery, its own result folder:
+    ``tenant-results/<delivery>/for_exchange=.../for_channel=...``. Too-late alarms, and those without a time
+    or a binding, go to folders per customer. One rename publishes a delivery for all customers.
     """
 
     name = "tenant-counts"
@@ -58,7 +59,9 @@ class TenantCountingJob(WindowJob):
 
     def _write(self, rows: DataFrame, table: str, owners: list[str], delivery: str) -> None:
         # Rebalancing gives a small customer one file, and spreads a large one over many tasks.
-        files.write_once_by(rows.hint("rebalance", *owners), f"{self.output}/{table}", owners, delivery)
+        folders = {f"for_{owner}": F.col(owner) for owner in owners}
+        addressed = rows.hint("rebalance", *owners).withColumns(folders)
+        files.append_once(addressed, f"{self.output}/{table}", delivery, list(folders))
 
     def result(self) -> DataFrame:
         """Per customer, channel, key and window: the final ``alarm_count`` and the ``too_late_count``."""
@@ -79,8 +82,8 @@ class RoutedSinkJob(StreamJob):
         super().__init__(spark, output)
         self.bindings, self.path = bindings, f"{self.output}/{self.name}"
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        routed = route_or_return(stream, self.bindings).withColumn("body", alarm_message())
+    def writer(self, source: Source) -> DataStreamWriter:
+        routed = route_or_return(self.stream_of(source), self.bindings).withColumn("body", alarm_message())
         envelopes = routed.select("exchange", "channel", "seq", "received_at", "station_id", "body")
         return envelopes.writeStream.format("parquet").partitionBy("exchange", "channel").option("path", self.path)
 

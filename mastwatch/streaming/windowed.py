@@ -1,6 +1,6 @@
 """Event-time windows on a stream, with exact lateness, late corrections and a late output.
 
-Micro-batches must follow ``seq``: each brings rows that arrived after those of the one before.
+Batches follow ``seq``: each brings rows that arrived after those of the one before.
 Between batches a job keeps one row per stream for its watermark, and the windows that have not
 expired. Both are Parquet snapshots in its checkpoint, so any executor may be lost.
 """
@@ -22,7 +22,7 @@ from mastwatch.sources import files
 from mastwatch.streaming.job import MicroBatchJob
 from mastwatch.streaming.state import Snapshots
 
-_ONLY_STREAM = "stream"
+ONLY_STREAM = "stream"
 
 
 class WatermarkedJob(MicroBatchJob):
@@ -30,14 +30,14 @@ class WatermarkedJob(MicroBatchJob):
 
     def __init__(self, spark: SparkSession, output: str | None, spec: Windowing, name: str | None = None):
         super().__init__(spark, output, name)
-        self.spec = replace(spec, streams=spec.streams or (_ONLY_STREAM,))
+        self.spec = replace(spec, streams=spec.streams or (ONLY_STREAM,))
         self.watermarks = Snapshots(spark, f"{self.checkpoint}/watermarks")
 
     def classified(self, rows: DataFrame, batch_id: int, scratch: Scratch, read_once: bool = False) -> DataFrame:
         """The timed ``rows`` with ``watermark``, ``window_start`` and ``status``; saves the watermarks after them."""
         spec = self.spec
-        if spec.streams == (_ONLY_STREAM,):
-            rows = rows.withColumn(_ONLY_STREAM, F.lit(0))
+        if spec.streams == (ONLY_STREAM,):
+            rows = rows.withColumn(ONLY_STREAM, F.lit(0))
         state = self.watermarks.read(before=batch_id)
         marked, state = track_watermark(rows, spec.watermark, spec.streams, state, scratch.table, read_once)
         self.watermarks.save(state, batch_id)
@@ -46,7 +46,9 @@ class WatermarkedJob(MicroBatchJob):
     def after_batch(self, windows: DataFrame, batch_id: int) -> DataFrame:
         """Give each row of ``windows`` the ``watermark`` that its stream has reached with the batch."""
         streams = list(self.spec.streams)
-        return windows.join(self.watermarks.read(before=batch_id + 1).select(*streams, "watermark"), streams)
+        reached = self.watermarks.read(before=batch_id + 1).select(*streams, "watermark")
+        # A single stream has a single row here, and a shuffle on it would send every window to one task.
+        return windows.join(F.broadcast(reached) if streams == [ONLY_STREAM] else reached, streams)
 
 
 class WindowJob(WatermarkedJob):
@@ -72,16 +74,20 @@ class WindowJob(WatermarkedJob):
     def publish_late(self, alarms: DataFrame, delivery: str) -> None:
         """Write alarms whose window had expired, once per ``delivery``."""
 
+    def account(self, batch: DataFrame, classified: DataFrame, batch_id: int, scratch: Scratch) -> None:
+        """Record figures about a batch; by default there are none."""
+
     def process(self, batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
         spec, delivery, batch = self.spec, self.delivery(batch_id), scratch.cache(batch)
         classified = self.classified(self.usable(batch), batch_id, scratch)
-        parts = firings.window_parts(classified, spec, self._left_open(batch_id))
+        parts = scratch.cache(firings.window_parts(classified, spec, self._left_open(batch_id)))
         run_together(
             self.spark,
             lambda: self.publish(self._closed(firings.firings(parts, spec), batch_id), delivery),
             lambda: self.publish_late(classified.where(f"status = '{TOO_LATE}'"), delivery),
             lambda: self.set_aside(batch, batch_id),
             lambda: self.open_windows.save(firings.still_open(self.after_batch(parts, batch_id), spec), batch_id),
+            lambda: self.account(batch, classified, batch_id, scratch),
         )
 
     def _closed(self, results: DataFrame, batch_id: int) -> DataFrame:

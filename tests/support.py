@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Iterable, Sequence
 from datetime import datetime, timedelta, timezone
@@ -11,6 +12,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from mastwatch.model import EQUIPMENT
 from mastwatch.plans import definitions
 from mastwatch.sources.tables import TABLES
 
@@ -30,9 +32,32 @@ def at(minutes: float) -> datetime:
     return START + timedelta(minutes=minutes)
 
 
-def alarm(seq, minutes, station=1, sensor=121, code=901, value=190.0, exchange="alarms") -> tuple:
+def alarm(seq, minutes, station=1, sensor=121, code=901, value=190.0, exchange="alarms", active=True, received=0):
     """A row of the alarm table."""
-    return seq, exchange, station, sensor, code, None if minutes is None else at(minutes), value, 200.0, True, at(0)
+    event_time = None if minutes is None else at(minutes)
+    return seq, exchange, station, sensor, code, event_time, value, 200.0, active, at(received)
+
+
+def _spelled(minutes: float | None) -> str | None:
+    return None if minutes is None else f"{at(minutes):%Y-%m-%d %H:%M:%S} UTC"
+
+
+def message(seq, minutes, kind=EQUIPMENT, value=190.0, received=0) -> tuple:
+    """A row of the message table."""
+    fields = {"stationId": 1, "dataPointId": 114, "alarmId": 303, "eventTime": _spelled(minutes)}
+    return seq, None, kind.channel, at(received), json.dumps({**fields, "value": value, "valueThreshold": 200.0})
+
+
+def result(seq, minutes, count, station=1, kind="equipment", length=10) -> tuple:
+    """A row of the stored results."""
+    return seq, kind, at(minutes), at(minutes + length), 114, station, 303, count, at(0)
+
+
+def result_message(seq, minutes, count, station=1) -> tuple:
+    """A row of the result messages."""
+    window = {"windowStart": _spelled(minutes), "windowEnd": _spelled(minutes + 10)}
+    key = {"datapointId": 114, "stationId": station, "alarmId": 303}
+    return seq, at(0), json.dumps({**window, **key, EQUIPMENT.count_field: count})
 
 
 def arrow_table(rows: Iterable[Sequence], schema: str) -> pa.Table:

@@ -8,13 +8,17 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from mastwatch.cli import main
+from mastwatch.model import BATTERY
 from mastwatch.plans.monitoring import live_job_metrics
 from mastwatch.sources import files
 from mastwatch.sources.channels import Channel, channel_root
 from mastwatch.sources.messages import decode_results
 from mastwatch.sources.tables import ALARM_MESSAGES
+from mastwatch.streaming.accounting import LedgerCountingJob
+from mastwatch.streaming.chain import AlertChain
 from mastwatch.streaming.loading import UploadLoaderJob
 from mastwatch.streaming.monitoring import ThroughputJob
+from mastwatch.streaming.results import OnDemandAnalysisJob
 from mastwatch.streaming.tenants import RoutedSinkJob
 from tests.support import assert_as_defined, assert_rows, at, tuples
 
@@ -46,12 +50,45 @@ def test_from_csv_files_to_the_daily_report_with_a_restart(spark, run, channel,
     counts = [(result["windowStart"][11:16], result["numberOfTotalBatteryVoltageOutrage"]) for result in results]
     assert counts == [("10:00", 2), ("10:10", 3), ("10:00", 3), ("10:30", 3)]
     assert [json.loads(row.body)["value"] for row in channel("late.events").collect()] == [4.0]
+    job = LedgerCountingJob.standard(spark, f"{tmp_path}/out", BATTERY)
+    assert_rows(job.ledger().groupBy().sum("messages", "late_allowed", "too_late"), [(10, 1, 1)])
+    assert job.metrics().where("messages = 5 AND messages_per_second > 0").count() == 2
 
     run("store-results")
     run("daily-report --first-day 2024-02-05")
     assert files.read_table(spark, f"{tmp_path}/out/daily-report/day=2024-02-05").first().battery_alarms == 9
 
 
+def test_findings_follow_the_store_when_the_chain_resumes(spark, run, channel, tmp_path):
+    def findings():
+        analyst = AlertChain(spark, f"{tmp_path}/out").analyst
+        return analyst.result().select("period_start", "alarm_count", "too_late_count", "alerts")
+
+    folder = battery_export(tmp_path / "uploads" / "first.csv", *[1] * 6, 31, 32, 33).parent
+    run(f"chain {folder}")
+    assert_rows(findings(), [(at(0), 6, 0, 1)])
+    battery_export(folder / "second.csv", 2, 34, 35, 36, 41)
+    run(f"chain {folder} --flush")
+    assert_rows(findings(), [(at(0), 7, 1, 1), (at(30), 6, 0, 1)])
+    assert [channel(name).count() for name in ("my.output", "notify", "late.events", "critical.alerts")] == [3, 3, 1, 1]
+
+    run("stream findings critical-alerts")
+    found = OnDemandAnalysisJob(spark, f"{tmp_path}/out").result()
+    assert_rows(found.select("period_start", "alarm_count"), [(at(0), 6), (at(30), 6)])
+    assert channel("critical.alerts").count() == 1
+
+
+def test_producers_that_take_turns_number_a_channel_in_order(run, channel, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    for value in (1, 3):
+        (tmp_path / "inbox" / f"{value}.txt").write_text(f'{{"value":{value}}}')
+        run(f"watch-json {tmp_path}/inbox --channel {BATTERY.channel}")
+        run(f"publish-csv {battery_export(tmp_path / 'export.csv', value + 1)}")
+    published = channel(BATTERY.channel).collect()
+    assert [json.loads(row.body)["value"] for row in published] == [1, 2, 3, 4]
+    assert len({row.seq for row in published}) == 4
+
+
 def test_without_event_time_windows_follow_the_wall_clock(run, channel, tmp_path):
     (tmp_path / "inbox").mkdir()
     for name, lines in (("b.txt", '{"stationId":7}\n\nnot json\n'), ("a.txt", '{"stationId":"7"}')):
@@ -77,10 +114,11 @@ def test_a_custom_job_takes_its_whole_shape_from_the_command(run, channel, tmp_p
     run(
         "custom --channel total.battery.voltage.queue --key station_id --window 30m "
         "--watermark bounded:5m --lateness 5m --aggregate n=count(1) --aggregate low=min(value) "
-        "--result-channel mine --late-channel dropped --flush"
+        "--aggregate usual=mean(value) --result-channel mine --late-channel dropped --flush"
     )
     results = [json.loads(row.body) for row in channel("mine").collect()]
     assert [(result["stationId"], result["n"], result["low"]) for result in results] == [(7, 2, 5.0), (7, 1, 40.0)]
+    assert [result["usual"] for result in results] == [12.5, 40.0]
     assert channel("dropped").count() == 1
 
 

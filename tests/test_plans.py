@@ -1,12 +1,34 @@
 """Every plan that has a SQL definition returns exactly what the definition does."""
 
+import re
+
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from mastwatch.plans import definitions
 from mastwatch.plans.catalog import PLANS
 from tests.support import assert_as_defined
 
 
+def assert_no_slow_operator(rows):
+    plan = rows._jdf.queryExecution().sparkPlan().toString()
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
+
+
+@pytest.fixture(scope="module", autouse=True)
+def checked_writes():
+    """Most of a plan's work ends in writes, inside batches or not, so the plan of every write is checked too."""
+    start_writing = DataFrameWriter.__init__
+
+    def check_and_start(writer, rows):
+        assert_no_slow_operator(rows)
+        start_writing(writer, rows)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "__init__", check_and_start)
+        yield
+
+
 @pytest.mark.parametrize("name", [name for name in PLANS if definitions.exists(name)])
 @pytest.mark.parametrize("data", ["odd", "sample", "empty"])
 def test_plan_matches_its_definition(request, overlapped, data_sets, name, data):
@@ -14,8 +36,6 @@ def test_plan_matches_its_definition(request, overlapped, data_sets, name, data)
         session, folder = data_sets[data]
         result = PLANS[name](session, folder)
         assert_as_defined(result, name, folder)
-        return result._jdf.queryExecution().executedPlan().toString()
+        assert_no_slow_operator(result)
 
-    executed = overlapped(request, check)
-    for slow_operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-        assert slow_operator not in executed
+    overlapped(request, check)

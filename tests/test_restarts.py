@@ -9,18 +9,28 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from mastwatch.model import BATTERY, EQUIPMENT, KEY, KINDS
-from mastwatch.plans.counting import checkpoint_resume
-from mastwatch.sources import files, messages
+from mastwatch.model import BATTERY, EQUIPMENT, GRID, KEY, KINDS
+from mastwatch.plans.counting import VOLTAGE_SWINGS, checkpoint_resume
+from mastwatch.sources import messages
+from mastwatch.sources.feeds import BATCH_BYTES_SETTING
 from mastwatch.sources.tables import ALARM_MESSAGES, ALARMS, BINDINGS, RESULT_MESSAGES, STORED_RESULTS
+from mastwatch.streaming.accounting import LedgerCountingJob
 from mastwatch.streaming.alerts import BreachMatchJob, DeltaTriggerJob, SlidingAlertJob
+from mastwatch.streaming.changes import ChangeFeedJob
 from mastwatch.streaming.counting import CountingJob, ProcessingTimeJob, RedeliverySafeJob, bounded_sum_job
 from mastwatch.streaming.loading import ArchiveJob, UploadLoaderJob
 from mastwatch.streaming.monitoring import HealthJob, ThroughputJob
 from mastwatch.streaming.replay import Replay
-from mastwatch.streaming.results import CriticalAlertJob, OnDemandAnalysisJob, ResultStoreJob, ResultTeeJob
+from mastwatch.streaming.results import (
+    CriticalAlertJob,
+    OnDemandAnalysisJob,
+    ResultStoreJob,
+    ResultTeeJob,
+    table_history,
+)
 from mastwatch.streaming.tables import AlarmStateJob, FailureBurstJob, HourlyBreachJob, IngestionTimeJob, LiveCountJob
 from mastwatch.streaming.tenants import RoutedSinkJob, TenantCountingJob
+from mastwatch.streaming.triggers import TriggerJob
 from tests.support import assert_as_defined, assert_rows, defined, tuples
 
 
@@ -38,7 +48,7 @@ def run_in_slices(log, folder, new_job, slices=3):
     for turn, index in enumerate(sorted(range(len(replay.slices)), reverse=job.any_order)):
         replay.deliver(index)
         job = new_job(f"{folder}/output")
-        job.drain(replay.stream())
+        job.drain(replay.feed())
         if turn == 1:
             forget_last_commit(job)
     job.finish()
@@ -72,7 +82,9 @@ JOBS = {
     "result_store": lambda spark, data, output: ResultStoreJob(spark, output).load(STORED_RESULTS.read(spark, data)),
     "result_tee": given(ResultTeeJob),
     "critical_alerts": given(CriticalAlertJob),
-    "on_demand_batch": given(OnDemandAnalysisJob, STORED_RESULTS),
+    "on_demand_batch": lambda spark, data, output: OnDemandAnalysisJob(spark, output, table_history(spark, data)),
+    "result_change_feed": lambda spark, data, out: ChangeFeedJob(spark, out).load(STORED_RESULTS.read(spark, data)),
+    "customer_functions_job": given(TriggerJob, source=GRID.channel, trigger=VOLTAGE_SWINGS, channel="swings"),
     "stream_csv_ingest": given(UploadLoaderJob),
 }
 OTHER_VIEWS = {
@@ -92,8 +104,9 @@ def test_batches_restarts_and_replays_change_nothing(request, overlapped, small_
     overlapped(request, check)
 
 
-def test_unordered_files_are_cut_into_batches_only_for_jobs_that_allow_it(spark, odd_dir, tmp_path, monkeypatch):
-    monkeypatch.setattr("mastwatch.sources.tables._BATCH_BYTES_PER_CORE", 1)
+def test_unordered_files_are_cut_into_batches_only_for_jobs_that_allow_it(spark, odd_dir, tmp_path):
+    spark = spark.newSession()
+    spark.conf.set(BATCH_BYTES_SETTING, "1")
     ALARMS.read(spark, odd_dir).repartition(3).write.parquet(f"{tmp_path}/{ALARMS.name}.parquet")
     for job_class, name, batches in [(FailureBurstJob, "stream_failure_bursts", 3), (HealthJob, "stream_health", 1)]:
         job = job_class(spark, None)
@@ -111,7 +124,9 @@ def test_a_job_refuses_to_go_on_without_its_checkpoint(spark, odd_dir, tmp_path)
 
 def test_every_message_is_counted_late_or_quarantined_exactly_once(spark, odd_dir, tmp_path):
     log = ALARM_MESSAGES.read(spark, odd_dir).where(f"channel = '{BATTERY.channel}'")
-    job = run_in_slices(log, tmp_path, lambda output: CountingJob.standard(spark, output, BATTERY), slices=5)
+    job = run_in_slices(log, tmp_path, lambda output: LedgerCountingJob.standard(spark, output, BATTERY), slices=5)
+    hours = tuples(defined("counting_job_ledger", odd_dir))
+    assert_rows(job.ledger(), [hour for hour in hours if hour[0] == BATTERY.channel])
     assert_as_defined(job.published(), "battery_voltage_count", odd_dir)
 
     late = [row for row in tuples(defined("late_events", odd_dir)) if row[1] == BATTERY.channel]
@@ -170,11 +185,11 @@ def test_a_flush_that_was_cut_short_is_completed_before_more_input(spark, odd_di
 
     replay = Replay(ALARM_MESSAGES.read(spark, odd_dir), f"{tmp_path}/input", 2)
     replay.deliver(0)
-    CutShort(spark, str(tmp_path), clock="received_at").run(replay.stream())
+    CutShort(spark, str(tmp_path), clock="received_at").run(replay.feed())
     replay.deliver(1)
     job = ProcessingTimeJob(spark, str(tmp_path), clock="received_at")
-    job.run(replay.stream())
-    assert_as_defined(job.run(replay.stream()), "processing_time_count", odd_dir)
+    job.run(replay.feed())
+    assert_as_defined(job.run(replay.feed()), "processing_time_count", odd_dir)
 
 
 def test_live_counts_keep_every_safe_alarm_and_report_the_dropped(spark, odd_dir, tmp_path):
@@ -185,5 +200,4 @@ def test_live_counts_keep_every_safe_alarm_and_report_the_dropped(spark, odd_dir
     assert counts.keys() <= bounds.keys() and min(counts.values()) >= 1
     assert all(low <= counts.get(window, 0) <= high for window, (low, high) in bounds.items())
     dropped = sum(high for _, high in bounds.values()) - sum(counts.values())
-    assert job.report_dropped(alarms) == dropped > 0
-    assert files.read_table(spark, f"{job.output}/live-counts-dropped").first().dropped == dropped
+    assert job.dropped() == dropped > 0

@@ -7,10 +7,11 @@ from mastwatch.operators.aggregates import Aggregate
 from mastwatch.operators.ordered import ordered
 from mastwatch.plans.catalog import PLANS
 from mastwatch.reports.estimates import heavy_keys
+from mastwatch.session import materialize
 from mastwatch.sources import uploads
 from mastwatch.sources.messages import accepted, decode_alarms
 from mastwatch.sources.tables import ALARM_FILES, ALARM_MESSAGES
-from tests.support import assert_as_defined, assert_rows, frame
+from tests.support import assert_as_defined
 
 ROWS = 300_000
 
@@ -55,16 +56,16 @@ def test_simple_plans_stay_in_the_jvm_with_few_shuffles(spark, sample_dir, name,
     assert (operators(rows, "Exchange"), operators(rows, "Python"), operators(rows, "Sort")) == (shuffles, 0, 0)
 
 
-def test_only_the_lines_of_a_large_upload_are_shuffled(spark):
-    session = spark.newSession()
-    session.conf.set("spark.sql.adaptive.enabled", "false")
-    large, small = ("\n".join(["station_id", *map(str, range(lines))]) for lines in (ROWS, 20_000))
-    table = frame(session, [(1, "large", None, large), (2, "small", None, small)], ALARM_FILES.schema)
-    cells = uploads.raw_cells(uploads.table_records(table))
-    assert (operators(cells, "Exchange"), operators(cells, "Python"), operators(cells, "Sort")) == (1, 0, 0)
-    per_file = cells.withColumn("task", F.spark_partition_id()).groupBy("file_id")
-    totals = per_file.agg(F.count_distinct("task"), F.expr("sum(bigint(station_id))"))
-    assert_rows(totals, [(1, 4, sum(range(ROWS))), (2, 1, sum(range(20_000)))])
+def test_uploads_are_scanned_once_and_not_shuffled(spark, sample_dir):
+    cells = PLANS["csv_ingest"](spark, sample_dir)
+    assert [operators(cells, name) for name in ("Scan", "Exchange", "Python", "Sort")] == [1, 0, 0, 0]
+
+
+def test_records_are_numbered_without_being_sorted(spark, sample_dir):
+    numbered = uploads.numbered(uploads.table_records(ALARM_FILES.read(spark, sample_dir)), 7, materialize)
+    assert "partitioning" not in physical_plan(numbered) and operators(numbered, "Sort") == 0
+    seqs = [row.seq for row in numbered.orderBy(*uploads.LANDING_ORDER, "position").select("seq").collect()]
+    assert seqs == sorted(set(seqs)) and seqs[0] > 7
 
 
 def test_heavy_keys_are_found_among_far_more_keys_than_the_sketch_tracks(spark):

@@ -33,7 +33,9 @@ def test_a_merge_table_stays_small_and_ignores_repeated_versions(spark, tmp_path
             wanted = frame(spark, [(at(0),)], "slot timestamp")
             assert_rows(table.lookup(wanted, before=version), [(at(0), 2 * version)])
     assert_rows(table.read(), [(at(0), 22), (at(5000), 11)])
-    assert files.versions(spark, str(tmp_path)) == [8, 9, 10]
+    assert files.versions(spark, str(tmp_path), files.PIECE) == [8, 9, 10]
+    with pytest.raises(ValueError, match="must be merged"):
+        files.read_table(spark, str(tmp_path))
 
 
 def test_a_table_leaves_the_pieces_of_an_earlier_run_in_place(spark, tmp_path, monkeypatch):
@@ -44,7 +46,7 @@ def test_a_table_leaves_the_pieces_of_an_earlier_run_in_place(spark, tmp_path, m
     for version in range(1, 5):
         restarted.upsert(change, version)
     assert_rows(restarted.read(), [(at(0), 5)])
-    assert files.versions(spark, str(tmp_path)) == [0, 3, 4]
+    assert files.versions(spark, str(tmp_path), files.PIECE) == [0, 3, 4]
 
 
 def test_snapshots_keep_what_a_replay_needs(spark, tmp_path):
@@ -87,13 +89,14 @@ def test_compacting_again_adds_no_rows(spark, odd_dir, tmp_path):
 
 
 def test_a_daily_report_replaces_its_own_days_only(spark, tmp_path):
-    def report(count, *days):
-        rows = [(day, "grid", at(day * 1440), at(day * 1440 + 10), 121, 1, 901, count, at(0)) for day in range(3)]
+    def report(count, *days, known=3):
+        rows = [(day, "grid", at(day * 1440), at(day * 1440 + 10), 121, 1, 901, count, at(0)) for day in range(known)]
         written = write_daily_report(frame(spark, rows, STORED_RESULTS.schema), str(tmp_path), *days)
         return [row.grid_alarms for row in written.orderBy("day").collect()]
 
     assert report(1) == [1, 1, 1]
     assert report(2, date(2024, 2, 6), date(2024, 2, 6)) == [1, 2, 1]
+    assert report(3, date(2024, 2, 5), date(2024, 2, 6), known=1) == [3, 1]
 
 
 def test_merging_late_alarms_again_changes_nothing(spark, odd_dir, tmp_path):

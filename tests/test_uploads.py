@@ -3,10 +3,11 @@
 from mastwatch.jobs.ingest import count_uploads, publish_uploads
 from mastwatch.model import ALARM_COLUMNS
 from mastwatch.operators.routing import standard_bindings
+from mastwatch.plans.ingest import csv_error_report
 from mastwatch.sources import files, uploads
 from mastwatch.sources.tables import ALARM_FILES
 from tests.odd_data import odd_rows
-from tests.support import assert_rows, at, frame, tuples
+from tests.support import assert_rows, at, frame, tuples, write_tables
 
 EXPORT = """datapoint_id,alarm_id,event_time,value
 121,303,2024-02-05 10:01:00 UTC,1
@@ -54,13 +55,34 @@ def test_files_in_a_folder_read_like_the_table_even_when_split_over_tasks(spark,
         (tmp_path / f"{file_id}.csv").write_bytes(content.encode())
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "1000")
-    lines = uploads.folder_lines(session.read, str(tmp_path))
+    lines = uploads.folder_lines(session, str(tmp_path))
     assert lines.where("split_start > 0").count() > 100
     from_table = uploads.raw_cells(uploads.table_records(ALARM_FILES.read(spark, odd_dir)))
     from_folder = uploads.raw_cells(uploads.line_records(lines))
     assert_rows(from_folder.select(*ALARM_COLUMNS), tuples(from_table.select(*ALARM_COLUMNS)))
 
 
+def test_a_lone_carriage_return_ends_no_line(spark, tmp_path):
+    content = 'station_id,note,value\r\n7,"a\rb",1.5\r\n8,,2\r\r\n'
+    (tmp_path / "a.csv").write_bytes(content.encode())
+    for source in (records(spark, content), uploads.line_records(uploads.folder_lines(spark, str(tmp_path)))):
+        assert_rows(uploads.raw_cells(source).select("position", "value"), [(1, "1.5"), (2, "2\r")])
+
+
+def test_uploads_with_hidden_names_are_reported(spark, tmp_path, caplog):
+    (tmp_path / "more").mkdir()
+    for name in ("a.csv", "_b.csv", "more/.c.csv", "_SUCCESS"):
+        (tmp_path / name).write_text(EXPORT)
+    assert uploads.line_records(uploads.folder_lines(spark, str(tmp_path))).count() == 4
+    assert "_b.csv" in caplog.text and "more/.c.csv" in caplog.text and "_SUCCESS" not in caplog.text
+
+
+def test_the_error_log_holds_bad_cells_but_not_empty_ones(spark, tmp_path):
+    report = csv_error_report(spark, write_tables(tmp_path, alarm_files=[(1, "a", at(0), EXPORT)]), str(tmp_path))
+    assert_rows(report.groupBy().sum("empty_cells", "bad_cells"), [(12, 2)])
+    assert_rows(files.read_table(spark, f"{tmp_path}/error-log").select("text"), [("x",), ("soon",)])
+
+
 def test_records_are_published_in_landing_order_and_once_per_delivery(spark, tmp_path):
     def publish(delivery, *contents):
         bindings = standard_bindings(spark, "alarms")
