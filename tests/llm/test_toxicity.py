@@ -46,8 +46,8 @@ def test_calibration_recovers_a_logistic_curve():
     assert calibrate(scores, random.random(20_000) < sigmoid(6 * scores - 4)) == pytest.approx((6, -4), abs=0.2)
 
 
-def test_held_out_sample_documents_are_ranked_and_calibrated(spark, sample_dir):
-    data_dir = sample_dir.replace("sf0.01", "sf0.1")
+def test_held_out_sample_documents_are_ranked_and_calibrated(spark, data_root):
+    data_dir = f"{data_root}/sf0.1"
     labels = dict(stored_rows(data_dir, "labels", "doc_id", "toxic"))
     rows = plans.toxicity_scores(spark, data_dir).collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 5 == 0) for row in rows)
