@@ -19,9 +19,12 @@ from mastwatch.llm.tasks import offsets_of
 BEFORE_CHARS, VALUE_CHARS, AFTER_CHARS = 24, 40, 10
 
 _SYMBOLS, _EMBEDDING, _KERNEL, _FILTERS, _HIDDEN = 128, 12, 5, 32, 32
-_CHARACTER_CLASSES = (string.digits, string.ascii_lowercase, string.ascii_uppercase, string.hexdigits, string.punctuation)
+_CHARACTER_CLASSES = (
+    string.digits, string.ascii_lowercase, string.ascii_uppercase, string.hexdigits, string.punctuation
+)
 _VALUE_START = BEFORE_CHARS - _KERNEL // 2
-_REGIONS = (slice(_VALUE_START), slice(_VALUE_START, _VALUE_START + VALUE_CHARS), slice(_VALUE_START + VALUE_CHARS, None))
+_VALUE_END = _VALUE_START + VALUE_CHARS
+_REGIONS = (slice(_VALUE_START), slice(_VALUE_START, _VALUE_END), slice(_VALUE_END, None))
 _TRAINING_BATCH, _SCORING_BATCH = 64, 1024
 _LEARNING_RATE = 0.01
 

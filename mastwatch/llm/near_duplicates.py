@@ -76,7 +76,8 @@ def _full_sets(docs: DataFrame, buckets: DataFrame, rule: Resemblance, scratch:
     """``set_no`` and all ``shingles`` of the sets in any bucket, computed again from their texts."""
     wanted = scratch.table(buckets.select("set_no", "doc_id", "fingerprint").distinct())
     shingled = docs.join(wanted.select("doc_id"), "doc_id", "semi").select(_describe_sets(rule, _SHINGLED))
-    return scratch.table(shingled.dropDuplicates(["fingerprint"]).join(wanted, "fingerprint").select("set_no", "shingles"))
+    numbered = shingled.dropDuplicates(["fingerprint"]).join(wanted, "fingerprint")
+    return scratch.table(numbered.select("set_no", "shingles"))
 
 
 def _link_tile(rule: Resemblance, tile: pa.Table) -> pa.Table:
@@ -95,7 +96,9 @@ def _link_tile(rule: Resemblance, tile: pa.Table) -> pa.Table:
     return pa.table(list(np.array(pairs, np.int64).reshape(-1, 2).T), names=["node", "other"])
 
 
-def _compare(members: DataFrame, full: DataFrame, rule: Resemblance, block_shingles: int, scratch: Scratch) -> DataFrame:
+def _compare(
+    members: DataFrame, full: DataFrame, rule: Resemblance, block_shingles: int, scratch: Scratch
+) -> DataFrame:
     """Compare the members marked ``is_probe`` with all others of their bucket, two blocks of bounded size at a time."""
     weight = (F.col("n_shingles") + rule.sketch_size) / block_shingles
     layouts = members.groupBy("head").agg(
@@ -123,7 +126,9 @@ def _mark_strays(members: DataFrame, leaders: DataFrame, scratch: Scratch) -> Da
     return scratch.table(mixed.selectExpr(*members.columns, "doc_id <> largest AS is_probe"))
 
 
-def _find_leaders(docs: DataFrame, sketched: DataFrame, rule: Resemblance, block_shingles: int, scratch: Scratch) -> DataFrame:
+def _find_leaders(
+    docs: DataFrame, sketched: DataFrame, rule: Resemblance, block_shingles: int, scratch: Scratch
+) -> DataFrame:
     """Each document that is not the first of its component, with that first one."""
     linkable = sketched.where("n_shingles > 0 AND doc_id IS NOT NULL")
     distinct = linkable.groupBy("fingerprint", "n_shingles", "sketch").agg(F.min("doc_id").alias("doc_id"))

@@ -66,7 +66,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
         "coalesce(original.response.payload_sha1, response.payload_sha1) AS payload_digest",
         "response.record_type AS record_type",
         "bigint(get_json_object(original.metadata.text, '$.page_id')) AS refers_to",
-        "struct(capture_id, response.target_uri, request.http_head AS request, response.http_head AS response) AS capture",
+        "struct(capture_id, response.target_uri, request.http_head AS request, response.http_head) AS capture",
     )
 
 

@@ -29,7 +29,7 @@ _PAIR_SCHEMA = pa.schema({
 
 @dataclass(frozen=True)
 class ChatTemplate:
-    """A turn is its ``header``, its text and the ``end_token``. The last two are learned in turns of ``trained_roles``."""
+    """A turn is its ``header``, its text and the ``end_token``. The last two are learned for ``trained_roles``."""
 
     header: str = "<|{role}|>\n"
     end_token: str = "<|endoftext|>"
@@ -37,7 +37,7 @@ class ChatTemplate:
 
 
 def split_at_fork(chosen: DataFrame, rejected: DataFrame, turns_per_part: int = 4096) -> DataFrame:
-    """Per ``conv_id`` and ``part``, the turns of the common ``prompt`` and those of ``chosen`` and ``rejected`` after it."""
+    """Per ``conv_id`` and ``part``, the turns of the common ``prompt``, then those of ``chosen`` and ``rejected``."""
 
     def side(turns: DataFrame, name: str) -> DataFrame:
         return turns.where("conv_id IS NOT NULL AND turn IS NOT NULL").selectExpr(
@@ -89,7 +89,7 @@ def format_preferences(
     template: ChatTemplate = ChatTemplate(),
     turns_per_part: int = 4096,
 ) -> DataFrame:
-    """A training row per ``conv_id`` of two tables with ``conv_id``, ``turn`` (numbered alike, from 0), ``role``, ``text``.
+    """A training row per conversation, from two tables of ``conv_id``, ``turn`` (from 0), ``role`` and ``text``.
 
     The longest run of first turns that are equal on both sides is rendered once, as ``prompt`` and
     ``prompt_ids``. The rest of each side is a completion, with ``<side>_ids`` and a ``<side>_mask`` of the

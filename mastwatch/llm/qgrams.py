@@ -50,7 +50,7 @@ class MatchRule:
 
 
 def _folding_shifts() -> np.ndarray:
-    """What to add to a code point to get its lower case, or a space for white space; the last entry is for all beyond."""
+    """What to add to a code point to get its lower case, or a space for white space. Those beyond have no case."""
     folded = [" " if character.isspace() else character.lower()[0] for character in map(chr, range(_CASED_CODE_POINTS))]
     return _code_points("".join(folded)) - np.arange(_CASED_CODE_POINTS, dtype=np.uint32)
 
@@ -139,7 +139,7 @@ class PassageIndex:
             yield passages.astype(np.int64), np.repeat(positions[some], counts[some]) - offsets
 
     def _dense_bands(self, codes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The passage and first diagonal of the bands with enough hits. A band is two bins, so bands overlap by half."""
+        """The passage and first diagonal of each band with enough hits. A band is two bins, so bands overlap."""
         width, shift = self._most_edits + 1, self._rule.passage_chars
         for passages, diagonals in self._hits(codes):
             bins, hits = np.unique(passages << 40 | (diagonals + shift) // width, return_counts=True)

@@ -75,7 +75,8 @@ def _broken_rule(line: Column, length: Column, rules: QualityRules) -> Column:
 
 
 def _judged_line(line: Column, rules: QualityRules) -> Column:
-    measured = F.struct(line.alias("text"), F.length(line).alias("length"), line.rlike(f"[^{_SPACE}]").alias("has_word"))
+    has_word = line.rlike(f"[^{_SPACE}]").alias("has_word")
+    measured = F.struct(line.alias("text"), F.length(line).alias("length"), has_word)
     return let(measured, lambda it: it.withField("broken", F.when(it.has_word, _broken_rule(line, it.length, rules))))
 
 

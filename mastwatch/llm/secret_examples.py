@@ -54,8 +54,12 @@ _HARMLESS_NAMES = (
     "id", "request_id", "uuid", "commit", "checksum", "sha256", "md5", "etag", "version", "name", "user", "file",
     "order", "build", "trace_id", "serial", "{word}",
 )
-_ASSIGNMENTS = ("NAME=VALUE", 'NAME = "VALUE"', "NAME: VALUE", '"NAME": "VALUE",', "NAME='VALUE'", "NAME VALUE", "NAME is VALUE")
-_SECRET_FRAMES = ("Authorization: Bearer VALUE", "Authorization: Basic VALUE", "{word}://{word}:VALUE@{word}.net/{word}")
+_ASSIGNMENTS = (
+    "NAME=VALUE", 'NAME = "VALUE"', "NAME: VALUE", '"NAME": "VALUE",', "NAME='VALUE'", "NAME VALUE", "NAME is VALUE"
+)
+_SECRET_FRAMES = (
+    "Authorization: Bearer VALUE", "Authorization: Basic VALUE", "{word}://{word}:VALUE@{word}.net/{word}"
+)
 _PLAIN_FRAMES = ("VALUE", "VALUE", "VALUE.", "VALUE,", "(VALUE)", '"VALUE"')
 
 

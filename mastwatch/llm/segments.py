@@ -41,7 +41,8 @@ def cut_segments(texts: pa.Array, may_cut: np.ndarray) -> Segments:
     is_start[offsets] = True
     starts = np.flatnonzero(is_start)
     coded = from_raw_bytes(pa.large_string(), data, starts).dictionary_encode()
-    return Segments(coded.dictionary.to_numpy(False).tolist(), coded.indices.to_numpy(), np.searchsorted(starts, offsets))
+    distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+    return Segments(distinct, coded.indices.to_numpy(), np.searchsorted(starts, offsets))
 
 
 class Memo(Generic[T]):

@@ -57,7 +57,9 @@ def _write_shard(
     yield pa.record_batch({"shard": pa.array([shard], pa.int32()), **row})
 
 
-def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int, shards: int | None = None) -> None:
+def write_token_files(
+    docs: DataFrame, folder: str, tokenizer_path: str, end_id: int, shards: int | None = None
+) -> None:
     """Encode every whole text, append ``end_id``, and write the ids to a new ``folder`` that all executors reach.
 
     A null or empty text is just its end id. Every row is written: null ids come first, and rows with
@@ -105,7 +107,7 @@ def _read_shards(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """A row per stored document: ``doc_id``, ``start`` (the ids before it in the corpus), ``n_tokens``, ``token_ids``."""
+    """A row per document: ``doc_id``, ``start`` (the ids before it in the corpus), ``n_tokens`` and ``token_ids``."""
     manifest = spark.read.schema(f"{_SHARD_SCHEMA}, base bigint").parquet(f"{folder}/manifest")
     schema = "doc_id bigint, start bigint, n_tokens bigint, token_ids binary"
     return manifest.repartition(max(manifest.count(), 1)).mapInArrow(partial(_read_shards, folder), schema)

@@ -40,7 +40,10 @@ def test_the_filter_loses_no_match_and_alignment_adds_none(monkeypatch, hits_at_
         return "".join(random.choices("abcd", k=random.randint(0, most)))
 
     items = [*(noise(70) + "abc" for _ in range(10)), "ab" * 30]
-    texts = [noise(20) + mutated(random.choice(items) + "abcdabcd", random.randint(0, 10), random) + noise(20) for _ in range(150)]
+    texts = [
+        noise(20) + mutated(random.choice(items) + "abcdabcd", random.randint(0, 10), random) + noise(20)
+        for _ in range(150)
+    ]
     texts += ["", items[0][:20], items[0][20:], items[1][3:], items[2][:-3], "ab" * 200]
     wanted = {}
     for item, content in enumerate(items):
@@ -57,7 +60,8 @@ def test_the_filter_loses_no_match_and_alignment_adds_none(monkeypatch, hits_at_
 def test_quotes_are_found_and_placed_in_odd_rows(spark, block_chars):
     first, second, lead = prose(1, 40), prose(2, 80), "😀   " + prose(3, 30_000) + " "
     items = [(1, first), (1, first), (2, second), (None, prose(4, 30)), (3, None), (4, ""), (5, "one"), (6, first)]
-    quoting = [lead + first + " End.", first.upper().replace(" ", " \n"), mutated(second, 9, Random(1)), second[100:230], prose(4, 30)]
+    reworded = [first.upper().replace(" ", " \n"), mutated(second, 9, Random(1)), second[100:230]]
+    quoting = [lead + first + " End.", *reworded, prose(4, 30)]
     rows = [*enumerate([*quoting, *ODD_TEXTS, second[:60]]), (None, second), (None, second)]
     docs, benchmark = frame(spark, rows, DOCUMENTS).selectExpr("*", "1 AS matches"), frame(spark, items, BENCHMARK)
     found = find_contamination(docs, benchmark, block_chars=block_chars).cache()
@@ -74,5 +78,6 @@ def test_empty_tables(spark):
 
 def test_exactly_the_sample_documents_that_hold_an_item_are_flagged(spark, sample_dir):
     items = [text for (text,) in stored_rows(sample_dir, "benchmark", "text")]
-    wanted = [(i, any(item in text for item in items)) for i, text in stored_rows(sample_dir, "documents", "doc_id", "text")]
+    sample = stored_rows(sample_dir, "documents", "doc_id", "text")
+    wanted = [(doc_id, any(item in text for item in items)) for doc_id, text in sample]
     assert_rows(plans.benchmark_leaks(spark, sample_dir).select("doc_id", "contaminated"), wanted)

@@ -33,7 +33,8 @@ def edited(text, edits, random):
 
 
 def test_the_sample_equals_its_definition(spark, sample_dir):
-    assert_rows(plans.near_duplicate_groups(spark, sample_dir), tuples(run_sql(sample_dir, definitions.NEAR_DUPLICATE_GROUPS)))
+    wanted = run_sql(sample_dir, definitions.NEAR_DUPLICATE_GROUPS)
+    assert_rows(plans.near_duplicate_groups(spark, sample_dir), tuples(wanted))
 
 
 @pytest.mark.parametrize(("width", "block_shingles"), [(2, 3000), (5, 200_000)])
@@ -55,7 +56,8 @@ def test_families_around_the_threshold(spark, width, block_shingles):
 def test_a_crowd_of_copies_and_a_common_passage_cost_a_few_comparisons_each(spark, monkeypatch):
     # The copies are close to the original, but not to each other.
     random, original, passage = Random(3), prose(1, 200), prose(2, 60)
-    texts = [original, *(edited(original, 8, random) for _ in range(1500)), *(f"{passage} {prose(9 + i, 90)}" for i in range(1500))]
+    texts = [original, *(edited(original, 8, random) for _ in range(1500))]
+    texts += [f"{passage} {prose(9 + i, 90)}" for i in range(1500)]
     compare, sizes = near_duplicates._compare, []
 
     def measured(members, *rest):
@@ -83,7 +85,7 @@ def test_the_estimate_is_that_of_the_union_sketch():
 
 def test_one_row_of_each_group_stays(spark):
     text, other = prose(1, 100), prose(2, 100)
-    rows = [("a", 5, text), ("a", 5, text), ("b", 7, text + " more"), ("c", None, text), ("d", 8, other), ("e", 9, None)]
+    rows = [*[("a", 5, text)] * 2, ("b", 7, text + " more"), ("c", None, text), ("d", 8, other), ("e", 9, None)]
     docs = frame(spark, [*rows, ("f", 10, None)], "kept string, doc_id bigint, text string")
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns

@@ -35,7 +35,7 @@ def test_the_common_turns_are_rendered_once(spark, turns_per_part):
     tokenizer = Tokenizer.from_file(vocabulary())
     tokenizer.encode_special_tokens = True
     sides = ([(i, n, *turn) for i, pair in enumerate(PAIRS) for n, turn in enumerate(pair[side])] for side in (0, 1))
-    chosen, rejected = (frame(spark, rows[::-1] * 2, TURNS).selectExpr("*", "1 AS chosen", "2 AS part") for rows in sides)
+    chosen, rejected = (frame(spark, rows[::-1] * 2, TURNS).selectExpr("*", "1 chosen", "2 part") for rows in sides)
     rows = format_preferences(chosen, rejected, vocabulary(), turns_per_part=turns_per_part).orderBy("part").collect()
     for conv_id, pair in enumerate(PAIRS):
 

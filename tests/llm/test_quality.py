@@ -20,12 +20,13 @@ def test_the_report_equals_its_definition(spark, sample_dir, tmp_path):
 
 def test_repeated_windows_cover_each_word_once(spark):
     texts = ["go " * 8, "go " * 9, f"{EIGHT} x {EIGHT}", f"{EIGHT} i y\n{EIGHT} i z", f"{EIGHT} x {EIGHT.upper()}"]
-    assert_rows(assess_quality(documents(spark, texts)).select("doc_id", "n_repeat_words"), enumerate([0, 9, 16, 18, 0]))
+    assessed = assess_quality(documents(spark, texts))
+    assert_rows(assessed.select("doc_id", "n_repeat_words"), enumerate([0, 9, 16, 18, 0]))
 
 
 def test_each_rule_removes_its_lines_and_prose_stays(spark):
     good = [prose(2, 100), "", 'She said: "Costs rose by 5% | a record for the region and the year."']
-    bad = ["Home | News | Contact.", "» Read more »", "© Nobody. All Rights Reserved.", "no end", "A!! B!! C!!", "#$% a."]
+    bad = ["Home | News | Contact.", "» Read more »", "© All Rights Reserved.", "no end", "A!! B!! C!!", "#$% a."]
     row = assess_quality(documents(spark, ["\n".join([*bad[:3], *good, *bad[3:]])])).first()
     assert row.clean_text == "\n".join(good) and row.kept
     assert (row.n_navigation_lines, row.n_boilerplate_lines, row.n_punctuation_lines) == (2, 1, 3)
@@ -35,7 +36,8 @@ def test_a_document_may_lose_half_of_its_text_but_no_more(spark):
     line = prose(3, 30, line_words=30)
     docs = documents(spark, [f"{line}\n{'x' * len(line)}", f"{line}\n{'x' * (len(line) + 1)}"])
     assert_rows(assess_quality(docs).select("doc_id", "base_failed", "kept"), [(0, False, True), (1, False, False)])
-    assert clean_documents(docs, QualityRules(max_lost_share=0.6, navigation_labels=(), boilerplate_phrases=())).count() == 2
+    lenient = QualityRules(max_lost_share=0.6, navigation_labels=(), boilerplate_phrases=())
+    assert clean_documents(docs, lenient).count() == 2
 
 
 def test_cleaning_keeps_other_columns_whatever_their_names(spark):
@@ -50,6 +52,6 @@ def test_cleaning_keeps_other_columns_whatever_their_names(spark):
 def test_labelled_documents_are_told_apart_without_python_or_a_shuffle(spark, sample_dir):
     report = plans.quality_report(spark, sample_dir)
     labels = dict(stored_rows(sample_dir, "labels", "doc_id", "quality"))
-    agrees = [row.kept == labels[row.doc_id] for row in report.collect() if row.doc_id in labels and not row.base_failed]
+    agrees = [row.kept == labels[row.doc_id] for row in report.where("!base_failed").collect() if row.doc_id in labels]
     assert sum(agrees) > 0.98 * len(agrees)
     assert not re.search("Python|Arrow|Exchange", report._jdf.queryExecution().executedPlan().toString())

@@ -21,7 +21,8 @@ HEX = "0f1e2d3c4b5a69788796a5b4"
 UNRULED = "ghp_" + "Zq3xT8vLm2KpW9rYb4NcH7dJs6FgA1eUo5Xi"
 RULE_TEXTS = (
     f'😀 token = "{HEX}" and {HEX[:-1]}', "PassWord:abcde apikey='abcdef' token=a secret=token=abcdefg", f"x{HEX}{HEX}x",
-    "AKIA" + "B" * 15 + " AKIA" + "C2" * 8, "paſſword=abcdefgh toKen=abcdefgh token\n=abcdefgh", "secret: AKIA" + "1" * 30,
+    "AKIA" + "B" * 15 + " AKIA" + "C2" * 8, "secret: AKIA" + "1" * 30,
+    "paſſword=abcdefgh to\N{KELVIN SIGN}en=abcdefgh token\n=abcdefgh",
 )
 
 
@@ -52,11 +53,13 @@ def test_the_rules_give_their_spans_on_sample_and_odd_rows(spark, sample_dir, tm
 
 def test_backpropagation_agrees_with_finite_differences():
     random = np.random.default_rng(0)
-    weights = {name: values + random.normal(0, 0.05, values.shape) for name, values in char_cnn.initial_weights(random).items()}
+    start = char_cnn.initial_weights(random)
+    weights = {name: values + random.normal(0, 0.05, values.shape) for name, values in start.items()}
     windows, slopes = random.integers(1, 128, (3, 74)), random.normal(size=3)
     for name, gradient in char_cnn.forward(weights, windows)[1](slopes).items():
         nudge = random.normal(0, 1e-7, gradient.shape)
-        up, down = (char_cnn.forward({**weights, name: weights[name] + d}, windows)[0] @ slopes for d in (nudge, -nudge))
+        nudged = ({**weights, name: weights[name] + step} for step in (nudge, -nudge))
+        up, down = (char_cnn.forward(changed, windows)[0] @ slopes for changed in nudged)
         assert (up - down) / 2 == pytest.approx(np.sum(gradient * nudge), rel=1e-4)
 
 
@@ -74,7 +77,8 @@ def test_the_threshold_is_the_highest_that_keeps_the_recall():
 
 
 def test_the_network_adds_secrets_by_shape_and_by_context(spark, detector):
-    texts = [f"use {UNRULED} here", "then pwd=7c1f09ab44e2d3f1 again", "then commit=7c1f09ab44e2d3f1 again", "see getUserProfileName"]
+    assigned = [f"then {name}=7c1f09ab44e2d3f1 again" for name in ("pwd", "commit")]
+    texts = [f"use {UNRULED} here", *assigned, "see getUserProfileName"]
     scanned = scan_secrets(documents(spark, texts).selectExpr("*", "1 AS findings"), detector).collect()
     found = [[(it.kind, row.text[it.start : it.end]) for it in row.findings] for row in scanned]
     assert found == [[("learned", UNRULED)], [("learned", "7c1f09ab44e2d3f1")], [], []]
@@ -83,11 +87,13 @@ def test_the_network_adds_secrets_by_shape_and_by_context(spark, detector):
 def test_redaction_replaces_overlapping_findings_once(spark, detector):
     rows = [(1, f"é token={HEX} and {UNRULED * 3000}", 0, "a"), *((None, text, 7, None) for text in ODD_TEXTS)] * 2
     docs = frame(spark, rows, "doc_id bigint, text string, n_chars bigint, redacted string")
-    assert_rows(redact_secrets(docs, detector, "***"), [(1, "é *** and ***", 13, "a") if row[0] else row for row in rows])
+    wanted = [(1, "é *** and ***", 13, "a") if row[0] else row for row in rows]
+    assert_rows(redact_secrets(docs, detector, "***"), wanted)
     assert redact_secrets(documents(spark, []), detector).collect() == []
 
 
 def test_training_needs_both_classes(spark):
-    findings = frame(spark, [(None, f"v{i}", None, True) for i in range(9)], "before string, value string, after string, is_secret boolean")
+    schema = "before string, value string, after string, is_secret boolean"
+    findings = frame(spark, [(None, f"v{i}", None, True) for i in range(9)], schema)
     with pytest.raises(ValueError, match="harmless"):
         train_detector(findings)

@@ -63,7 +63,8 @@ def test_counts_of_sample_and_odd_rows(spark, sample_dir):
     sample = stored_rows(sample_dir, "documents", "doc_id", "text")
     assert_rows(plans.token_counts(spark, sample_dir), [counted(*row) for row in sample])
     rows = [*enumerate([*ODD_TEXTS, prose(1, 100_000), "a" + " a" * 4095, "a" + " a" * 4096]), (None, "x"), (4, "one")]
-    docs, path = frame(spark, rows, DOCUMENTS).selectExpr("*", "'mine' AS N_TOKENS"), tokenizer_file(plans.PIECE_VOCABULARY)
+    docs = frame(spark, rows, DOCUMENTS).selectExpr("*", "'mine' AS N_TOKENS")
+    path = tokenizer_file(plans.PIECE_VOCABULARY)
     assert_rows(count_tokens(docs, path).drop("text"), [counted(*row) for row in rows])
     assert count_tokens(documents(spark, []), path).collect() == []
 

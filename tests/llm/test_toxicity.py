@@ -51,7 +51,8 @@ def test_held_out_sample_documents_are_ranked_and_calibrated(spark, data_root):
     labels = dict(stored_rows(data_dir, "labels", "doc_id", "toxic"))
     rows = plans.toxicity_scores(spark, data_dir).collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 5 == 0) for row in rows)
-    scores, truth = np.array([(row.score, labels[row.doc_id]) for row in rows if row.held_out and row.doc_id in labels]).T
+    unseen = [row for row in rows if row.held_out and row.doc_id in labels]
+    scores, truth = np.array([(row.score, labels[row.doc_id]) for row in unseen]).T
     assert np.mean(np.sign(scores[truth == 1][:, None] - scores[truth == 0]) + 1) / 2 > 0.9
     assert np.mean((scores >= 0.5) == truth) > 0.96 and abs(scores.mean() - truth.mean()) < 0.02
 
@@ -61,7 +62,7 @@ def test_held_out_labels_change_no_score(spark, tmp_path_factory):
     results = []
     for flip in (0, 1):
         folder = write_table(tmp_path_factory.mktemp("corpus"), "documents", enumerate(texts))
-        marked = [(i, label ^ flip if zlib.crc32(str(i).encode()) % 5 == 0 else label) for i, label in enumerate(labels)]
+        marked = [(i, label if zlib.crc32(str(i).encode()) % 5 else label ^ flip) for i, label in enumerate(labels)]
         results.append(sorted(plans.toxicity_scores(spark, write_table(folder, "labels", marked, LABELS)).collect()))
     assert results[0] == results[1] and [row.predicted for row in results[0]] == labels
 

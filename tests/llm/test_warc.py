@@ -16,7 +16,7 @@ PAGES = "page_id bigint, url string, html string"
 # Made-up pages, some of which imitate the archive's own framing.
 ODD_PAGES = [
     *((i, f"http://example.org/{i}", "é" * 500) for i in range(1, 40)),
-    (40, None, "x" * 999), (41, "", "x" * 999), (42, "http://example.org/a b\r\nWARC-Type: revisit", None), (43, "ü", ""),
+    (40, None, "x" * 999), (41, "", "x" * 999), (42, "http://example.org/a b\r\nWARC-Type: x", None), (43, "ü", ""),
     (44, "http://example.org", "\r\n\r\nWARC/1.1\r\nContent-Length: 5\r\n\r\n"), (45, "long", "<p>long</p>" * 900_000),
     (None, "no id", "é" * 500), *[(46, "twice", "y" * 1000)] * 2, (-1, "earlier", "y" * 1000),
 ]
@@ -55,7 +55,8 @@ def test_records_are_joined_in_both_directions_across_files(spark, tmp_path):
         links = {"WARC-Concurrent-To": concurrent_to, "WARC-Refers-To": refers_to}
         return encode_record({"warc-type": kind, "WARC-Record-ID": name, **links}, name.encode())
 
-    (tmp_path / "a.warc.gz").write_bytes(record("warcinfo", "i") + record("request", "q1") + record("metadata", "m1", "r1"))
+    earlier = record("warcinfo", "i") + record("request", "q1") + record("metadata", "m1", "r1")
+    (tmp_path / "a.warc.gz").write_bytes(earlier)
     later = record("response", "r1", "q1") + record("revisit", "r2", None, "r1") + record("revisit", "r3", None, "lost")
     (tmp_path / "b.warc").write_bytes(gzip.decompress(later + record("request", "q2", "r2") * 2))
     parts = ("capture_id", "request.record_id", "metadata.text", "original.metadata.text")
