@@ -23,7 +23,7 @@ from mastwatch.session import build_session
 from mastwatch.sources import files, uploads
 from mastwatch.sources.channels import Channel, channel_root
 from mastwatch.sources.files import FileFormat
-from mastwatch.sources.tables import BINDINGS, RESULT_MESSAGES, STORED_RESULTS
+from mastwatch.sources.tables import BINDINGS, STORED_RESULTS
 from mastwatch.streaming import alerts, monitoring, results, tables, tenants
 from mastwatch.streaming.accounting import LedgerCountingJob
 from mastwatch.streaming.bare_lines import TEXT_LINES, bare_lines_jobs

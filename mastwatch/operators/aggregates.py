@@ -25,7 +25,7 @@ _FUNCTIONS = {"count": _SUM, "sum": _SUM, "min": Merge(F.min, F.least), "max": M
 
 @dataclass(frozen=True)
 class Aggregate:
-    """``count``, ``sum``, ``min``, ``max`` or another ``Merge`` of an expression, skipping nulls, as column ``name``."""
+    """``count``, ``sum``, ``min``, ``max`` or another ``Merge`` of an expression, skipping nulls, as ``name``."""
 
     name: str
     function: str | Merge = "count"

@@ -91,7 +91,8 @@ def window_parts(classified: DataFrame, spec: Windowing, open_windows: DataFrame
     parts = as_parts(counted, [*spec.window_id, is_late], [*spec.parts, *_BOOKKEEPING])
     if open_windows is not None:
         parts = parts.unionByName(open_windows.withColumn("is_late", F.lit(False)))
-    merged = _merged(parts.withColumn("arrival", F.expr(f"if(is_late, seq, {BEFORE_ALL}L)")), spec, "is_late", "arrival")
+    arrivals = parts.withColumn("arrival", F.expr(f"if(is_late, seq, {BEFORE_ALL}L)"))
+    merged = _merged(arrivals, spec, "is_late", "arrival")
     return merged.withColumn("published", F.expr("if(is_late, 1L, published)"))
 
 

@@ -41,7 +41,8 @@ def link_by_overlap(holdings: DataFrame, min_shared: int, crowd: int = 16, block
     compared inside tasks, two blocks of about ``block_nodes`` at a time.
     """
     sizes = materialize(holdings.groupBy("item").agg(F.count("*").alias("holders")).where("holders > 1"))
-    crowded, quiet = sizes.where(f"holders > {crowd}"), holdings.join(sizes.where(f"holders <= {crowd}"), "item", "semi")
+    crowded = sizes.where(f"holders > {crowd}")
+    quiet = holdings.join(sizes.where(f"holders <= {crowd}"), "item", "semi")
     met = quiet.join(quiet.withColumnRenamed("node", "other"), "item").where("node <> other")
     meetings = met.groupBy("node", "other").count().selectExpr("node", "other", "1L AS links", "count")
     if crowded.isEmpty():

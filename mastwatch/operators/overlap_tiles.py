@@ -32,7 +32,7 @@ def _first_reached(linked: np.ndarray) -> np.ndarray:
 
 
 def link_tile(tile: pa.Table, min_shared: int) -> pa.Table:
-    """Compare the ``low`` and ``high`` block of the holders of an ``item``; a pair counts only at its first shared item.
+    """Compare the ``low`` and ``high`` block of an ``item``'s holders. A pair counts only at its first shared item.
 
     Each linked ``node`` gets one row: the ``weight`` of its partners as ``links``, and as ``other`` the
     smallest node that the tile connects it with.

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from datetime import timedelta
 from functools import reduce
 
@@ -107,7 +106,7 @@ def customer_defined_job(spark: SparkSession, data_dir: str, output: str | None
     spec = Windowing(
         LastN(5),
         keys=("station_id",),
-        aggregates=(ALARM_COUNT, Accumulator, Aggregate("max_value", "max", "if(abs(value) < double('inf'), value, NULL)")),
+        aggregates=(ALARM_COUNT, Aggregate("max_value", "max", "if(abs(value) < double('inf'), value, NULL)")),
         size=HOUR,
         lateness=timedelta(minutes=30),
     )
@@ -116,7 +115,7 @@ def customer_defined_job(spark: SparkSession, data_dir: str, output: str | None
 
 
 def customer_functions_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """A job from a customer's own functions: the running mean grid voltage, whenever it moves by over 0.1 V a second."""
+    """A job from a customer's own functions: the running mean grid voltage, when it moves by over 0.1 V a second."""
     return TriggerJob(spark, output, GRID.channel, VOLTAGE_SWINGS, "voltage.swings").run_on(data_dir)
 
 

@@ -20,7 +20,8 @@ def _fault_changes(alarms: DataFrame) -> DataFrame:
         "station_id", "datapoint_id", "unix_seconds(event_time) AS instant", "seq", "int(is_active) AS down"
     )
     compared = ordered(switches, ["station_id", "datapoint_id"], ["instant", "seq"]).last_before("down", "was_down")
-    moment = (utc_day(F.timestamp_seconds("instant")).alias("day"), F.pmod("instant", F.lit(_DAY_SECONDS)).alias("second"))
+    day = utc_day(F.timestamp_seconds("instant")).alias("day")
+    moment = (day, F.pmod("instant", F.lit(_DAY_SECONDS)).alias("second"))
     flips = compared.fillna(0, "was_down").where("down <> was_down")
     return flips.groupBy("station_id", *moment).agg(F.expr("sum(down - was_down) AS change"))
 
@@ -42,7 +43,7 @@ def _midnights(alarms: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def daily_downtime(alarms: DataFrame) -> DataFrame:
-    """Per station and day on which any alarm was received: ``down_seconds``, ``outages``, the longest, and availability.
+    """Per station and day on which any alarm was received: its time down, its outages and its availability.
 
     A sensor is down from an active failure alarm until its next alarm, and a station while any of its
     sensors is. Alarms are first reduced to changes per second, so a station's day has at most 86,400 rows.

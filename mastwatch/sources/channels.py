@@ -72,7 +72,7 @@ class Channel:
         return max(map(int, files.names_in(self.spark, f"{self.path}/_mark")), default=None)
 
     def raise_mark(self, last: int, above: int | None = None) -> None:
-        """Move the mark up to ``last``, by a rename that only one producer can win. It must not have reached ``above``."""
+        """Move the mark up to ``last``, by a rename that one producer wins. It must not have reached ``above``."""
         while (mark := self.last_seq()) is not None:
             if above is not None and above <= mark:
                 raise OutOfOrderError(f"Channel {self.name} has reached seq {mark}, so seq {above} cannot follow.")

@@ -21,7 +21,8 @@ _BATCH_BYTES_PER_CORE = 128 * 2**20
 
 
 def batch_bytes(spark: SparkSession) -> int:
-    return int(spark.conf.get(BATCH_BYTES_SETTING, None) or spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE)
+    configured = spark.conf.get(BATCH_BYTES_SETTING, None)
+    return int(configured or spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE)
 
 
 def file_stream(spark: SparkSession, bounded: bool = False) -> DataStreamReader:

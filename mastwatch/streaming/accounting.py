@@ -73,7 +73,8 @@ class LedgerCountingJob(MeteredCountingJob):
         super().__init__(*arguments, **options)
         tallies = ", ".join(f"{status} bigint" for status in _STATUSES)
         schema = f"hour_start timestamp, {tallies}, seq bigint, watermark timestamp, held_windows bigint"
-        self._hours = MergeTable(self.spark, files.subfolder(f"{self.output}/ledger", "job", self.name), schema, _merge_hours)
+        folder = files.subfolder(f"{self.output}/ledger", "job", self.name)
+        self._hours = MergeTable(self.spark, folder, schema, _merge_hours)
 
     def usable(self, batch: DataFrame) -> DataFrame:
         return messages.accepted(batch).drop("channel", "message_id")
@@ -83,11 +84,12 @@ class LedgerCountingJob(MeteredCountingJob):
             messages.rejected(batch).select("seq", "received_at", "reason")
         )
         tallies = (F.count_if(F.col("status") == status).alias(status) for status in _STATUSES)
-        hours = fates.groupBy(floor_time("received_at", HOUR).alias("hour_start")).agg(F.max("seq").alias("seq"), *tallies)
+        hour = floor_time("received_at", HOUR).alias("hour_start")
+        hours = fates.groupBy(hour).agg(F.max("seq").alias("seq"), *tallies)
         self._hours.upsert(self._with_state(hours, classified, batch_id, scratch), batch_id)
 
     def _openings(self, classified: DataFrame, batch_id: int) -> DataFrame:
-        """For each window that the job holds at some time in a batch: the ``seq`` that opened it, and its ``expiry``."""
+        """For each window that is held at some time in a batch: the ``seq`` that opened it, and its ``expiry``."""
         spec, earlier = self.spec, self.open_windows.read(before=batch_id)
         counted = classified.where(F.col("status") != TOO_LATE).select(*spec.window_id, "seq")
         if earlier is not None:

@@ -51,7 +51,8 @@ class BareLinesJob(WindowJob):
         files.make_folder(spark, self.feed.path)
 
     def place_in(self, feed: Feed) -> Column:
-        return F.split_part("_metadata.file_path", F.lit("/"), F.lit(files.qualified(self.spark, feed.path).count("/") + 2))
+        depth = files.qualified(self.spark, feed.path).count("/") + 2
+        return F.split_part("_metadata.file_path", F.lit("/"), F.lit(depth))
 
     def check_order(self, first: Any, reached: Any) -> None:
         """A delivery follows those that were processed before it, whatever its name or date."""
@@ -87,9 +88,11 @@ class BareLinesJob(WindowJob):
         # Until enough times are known, the watermark may still fall back, and so must not close any window.
         reached = F.timestamp_micros(F.lit(memory[0] if len(memory) == size else None).cast("long"))
         saved = {ONLY_STREAM: F.lit(0), "watermark": reached, "memory": F.lit(memory).cast("array<bigint>")}
-        self.watermarks.save(self.spark.range(number, number + 1, numPartitions=1).toDF("seq").withColumns(saved), batch_id)
+        one_row = self.spark.range(1, numPartitions=1).select(F.lit(number).alias("seq"))
+        self.watermarks.save(one_row.withColumns(saved), batch_id)
 
-        layout = pa.struct({"delivery": pa.string(), "seq": pa.int64(), "watermark": pa.timestamp("us", "UTC"), "is_firm": pa.bool_()})
+        instant = pa.timestamp("us", "UTC")
+        layout = pa.struct({"delivery": pa.string(), "seq": pa.int64(), "watermark": instant, "is_firm": pa.bool_()})
         deliveries = rows.sparkSession.createDataFrame(pa.Table.from_struct_array(pa.array(met, layout)))
         marked = rows.join(F.broadcast(deliveries), "delivery").withColumn(ONLY_STREAM, F.lit(0))
         status = F.expr(f"if(status = '{LATE_ALLOWED}' AND NOT is_firm, '{ON_TIME}', status)")

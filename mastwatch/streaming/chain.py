@@ -62,10 +62,12 @@ class LateCountJob(MicroBatchJob):
     def __init__(self, spark: SparkSession, output: str | None):
         super().__init__(spark, output)
         schema = f"{_ALERTED_SCHEMA}, window_start timestamp, too_late_count bigint"
-        self.table = MergeTable(spark, f"{self.output}/{self.name}", schema, merger(RESULT_ID, [self._COUNT]), "station_id")
+        add_up = merger(RESULT_ID, [self._COUNT])
+        self.table = MergeTable(spark, f"{self.output}/{self.name}", schema, add_up, "station_id")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return messages.accepted(messages.decode_alarms(stream)).where(alarms.is_counted()).withColumn("kind", alarms.kind())
+        late = messages.accepted(messages.decode_alarms(stream))
+        return late.where(alarms.is_counted()).withColumn("kind", alarms.kind())
 
     def process(self, batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
         counts = scratch.cache(tumbling(batch, [self._COUNT, NEWEST_SEQ], _ALERTED))
@@ -87,8 +89,10 @@ class FindingsJob(MicroBatchJob):
         super().__init__(spark, output)
         self.store, self.late_counts = store, late_counts
         add_up = merger(_ALERTED, [Aggregate("alerts")])
-        self.alerted = MergeTable(spark, f"{self.checkpoint}/alerted", f"{_ALERTED_SCHEMA}, alerts bigint", add_up, "station_id")
-        schema = f"{_ALERTED_SCHEMA}, analysis string, period_start timestamp, alarm_count bigint, too_late_count bigint"
+        schema = f"{_ALERTED_SCHEMA}, alerts bigint"
+        self.alerted = MergeTable(spark, f"{self.checkpoint}/alerted", schema, add_up, "station_id")
+        counts = ", ".join(f"{name} bigint" for name in self._COUNTS)
+        schema = f"{_ALERTED_SCHEMA}, analysis string, period_start timestamp, {counts}"
         keep_newest = partial(newest, identity=(*_ALERTED, "analysis", "period_start"))
         self.periods = MergeTable(spark, f"{self.output}/{self.name}", f"{schema}, seq bigint", keep_newest)
 
@@ -98,7 +102,8 @@ class FindingsJob(MicroBatchJob):
         return DataFrame.union(*(feed.stream(bounded=True) for feed in feeds))
 
     def process(self, batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
-        touched = scratch.cache(batch.groupBy(*_ALERTED).agg(F.count_if(F.col("channel") == CRITICAL_CHANNEL).alias("alerts")))
+        alerts = F.count_if(F.col("channel") == CRITICAL_CHANNEL).alias("alerts")
+        touched = scratch.cache(batch.groupBy(*_ALERTED).agg(alerts))
         self.alerted.upsert(touched.where("alerts > 0"), batch_id)
         keys = scratch.cache(self.alerted.lookup(touched.select(*_ALERTED)).select(*_ALERTED))
         late = self.late_counts.lookup(keys).withColumn("alarm_count", F.col("too_late_count"))

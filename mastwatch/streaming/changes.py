@@ -35,7 +35,8 @@ class ChangeFeedJob(MicroBatchJob):
 
     def __init__(self, spark: SparkSession, output: str | None):
         super().__init__(spark, output)
-        self.counts = MergeTable(spark, f"{self.checkpoint}/counts", f"{_RESULT}, alarm_count bigint", newest, "window_start")
+        schema = f"{_RESULT}, alarm_count bigint"
+        self.counts = MergeTable(spark, f"{self.checkpoint}/counts", schema, newest, "window_start")
         schema = "kind string, station_id bigint, day_start timestamp, day_total bigint"
         add_up = merger(_STATION_DAY, [Aggregate("day_total", "sum")])
         self.totals = MergeTable(spark, f"{self.output}/daily-totals", schema, add_up, "day_start")

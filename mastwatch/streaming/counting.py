@@ -225,7 +225,8 @@ class RedeliverySafeJob(MicroBatchJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         decoded = messages.without_good_text(messages.decode_alarms(stream))
         deliveries = decoded.select("channel", "message_id", "seq", "status", "body", "event_time", *KEY)
-        firsts = stream.where("message_id IS NOT NULL").groupBy("channel", "message_id").agg(F.min("seq").alias("first"))
+        identified = stream.where("message_id IS NOT NULL")
+        firsts = identified.groupBy("channel", "message_id").agg(F.min("seq").alias("first"))
         return deliveries.unionByName(firsts.select("first"), allowMissingColumns=True)
 
     def process(self, batch: DataFrame, batch_id: int, scratch: Scratch) -> None:

@@ -80,7 +80,8 @@ class UploadPublisherJob(MicroBatchJob):
     def process(self, batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
         bindings = standard_bindings(self.spark, DEFAULT_EXCHANGE)
         order = uploads.LANDING_ORDER if self.any_order else [self.order]
-        publish_records(_records(batch, scratch), bindings, self.output, DEFAULT_EXCHANGE, self.delivery(batch_id), order)
+        records, delivery = _records(batch, scratch), self.delivery(batch_id)
+        publish_records(records, bindings, self.output, DEFAULT_EXCHANGE, delivery, order)
 
     def result(self) -> DataFrame:
         """The cells that were replaced by a default."""

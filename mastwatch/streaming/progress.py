@@ -31,7 +31,9 @@ class Progress:
         text = files.read_text(self._spark, f"{self._folder}/{batch_id}/plan")
         return None if text is None else BatchPlan(*json.loads(text))
 
-    def steps_to_do(self, batch_id: int, plan_after: Callable[[BatchPlan], BatchPlan]) -> Iterator[tuple[int, list[str]]]:
+    def steps_to_do(
+        self, batch_id: int, plan_after: Callable[[BatchPlan], BatchPlan]
+    ) -> Iterator[tuple[int, list[str]]]:
         """The number and files of each step of a batch. A step is committed when the caller asks for the next.
 
         A batch is planned once. So a replay has the same steps, whatever the cluster's size is by then,

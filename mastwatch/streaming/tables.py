@@ -161,7 +161,8 @@ class LiveCountJob(TableJob):
         recent = self.recent.read(before=batch_id) or new.where("false")
         is_dropped = self._is_expired(recent)
         windows = scratch.cache(merger(["window_start", *KEY], self._TOTALS)(new.where(~is_dropped).union(recent)))
-        report = new.agg(F.sum("alarm_count").alias("timed"), F.sum(F.when(is_dropped, new.alarm_count)).alias("dropped"))
+        dropped = F.sum(F.when(is_dropped, F.col("alarm_count"))).alias("dropped")
+        report = new.agg(F.sum("alarm_count").alias("timed"), dropped)
         run_together(
             self.spark,
             lambda: self.table.upsert(windows, batch_id),

@@ -92,7 +92,8 @@ class TriggerJob(MicroBatchJob):
         steps = scratch.table(rows.sortWithinPartitions(*_WINDOW_ID, "seq").mapInArrow(scan, schema))
 
         fired = with_window_end(self._reported(steps.where("delta IS NOT NULL")), self.trigger.size)
-        body = messages.window_message(KEY, {name: name for name in ("delta", *(a.name for a in self.trigger.aggregates))})
+        measures = ("delta", *(aggregate.name for aggregate in self.trigger.aggregates))
+        body = messages.window_message(KEY, {name: name for name in measures})
         windows = steps.groupBy(*_WINDOW_ID).agg(
             F.max("seq").alias("seq"),
             F.expr("max_by(alarm, if(is_first OR delta IS NOT NULL, seq, NULL)) AS alarm"),

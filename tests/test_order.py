@@ -80,7 +80,8 @@ def test_an_ordered_backlog_commits_step_by_step_and_resumes_in_the_middle(tiny_
                 raise OSError("the cluster is gone")
             super().process(batch, batch_id, scratch)
 
-    log = ALARM_MESSAGES.read(tiny_steps, odd_dir).where(f"channel = '{EQUIPMENT.channel}'").repartitionByRange(3, "seq")
+    own = ALARM_MESSAGES.read(tiny_steps, odd_dir).where(f"channel = '{EQUIPMENT.channel}'")
+    log = own.repartitionByRange(3, "seq")
     log.write.partitionBy("channel").parquet(f"{tmp_path}/my data/{ALARM_MESSAGES.name}.parquet")
     with pytest.raises(StreamingQueryException, match="the cluster is gone"):
         FailsOnce.standard(tiny_steps, str(tmp_path), EQUIPMENT).run_on(f"{tmp_path}/my data")

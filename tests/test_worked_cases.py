@@ -63,7 +63,9 @@ CASES = {
         [("night", 1, 0, 1, 1), ("morning", 0, 1, 1, 1), ("noon", 0, 0, 0, 3), ("evening", 0, 0, 0, 3)],
     ),
     "top_failing_stations": (
-        {"alarm_records": [*(failure(i, -600, i) for i in range(1, 12)), failure(12, 0, 11, 2), failure(13, -600 - TICK)]},
+        {"alarm_records": [
+            *(failure(i, -600, i) for i in range(1, 12)), failure(12, 0, 11, 2), failure(13, -600 - TICK),
+        ]},
         [
             ("alarms", date(2024, 1, 29), 1, 1, 1, 1, 1.0),
             ("alarms", MONDAY, 1, 11, 2, 2, 2 / 12),
@@ -97,7 +99,9 @@ CASES = {
     ),
     "on_demand_batch": (
         {
-            "stored_results": [result(1, 0, 2), result(2, 830, 2), result(3, 840, 9), result(4, 840, 3), result(5, 0, 9, 2)],
+            "stored_results": [
+                result(1, 0, 2), result(2, 830, 2), result(3, 840, 9), result(4, 840, 3), result(5, 0, 9, 2),
+            ],
             "result_messages": [result_message(1, 9000, 6), result_message(2, 9000, 7), result_message(3, 9000, 5, 2)],
         },
         [("equipment", *FAILURE, "repeat_days", at(-600), 4)],
@@ -107,18 +111,23 @@ CASES = {
             "stored_results": [result(1, 0, 9), result(2, 0, 4), result(3, 10, 1)],
             "result_messages": [result_message(1, 0, 4), result_message(2, 0, 3), result_message(3, 840, 2)],
         },
-        [(2, "equipment", at(0), *FAILURE, 4, 3, -1, MONDAY, 4), (3, "equipment", at(840), *FAILURE, 0, 2, 2, TUESDAY, 2)],
+        [
+            (2, "equipment", at(0), *FAILURE, 4, 3, -1, MONDAY, 4),
+            (3, "equipment", at(840), *FAILURE, 0, 2, 2, TUESDAY, 2),
+        ],
     ),
     "result_gap_audit": (
         {"stored_results": [
-            result(1, 0, 1, length=30), result(2, 10, 1), result(3, 30, 1), result(4, 50, 1, length=0), result(5, 70, 1),
+            result(1, 0, 1, length=30), result(2, 10, 1), result(3, 30, 1),
+            result(4, 50, 1, length=0), result(5, 70, 1),
             result(6, 60, 1, length=-5), *(result(i, i, 1, kind="grid") for i in (40, 60, 70)),
         ]},
         [("equipment", at(40), at(70), 1800, 2), ("grid", at(50), at(60), 600, 1)],
     ),
     "station_downtime": (
         {"alarm_records": [
-            failure(1, 0), failure(2, 10, active=False), failure(3, 10, sensor=2), failure(4, 30, sensor=2, active=False),
+            failure(1, 0), failure(2, 10, active=False),
+            failure(3, 10, sensor=2), failure(4, 30, sensor=2, active=False),
             failure(5, 50), failure(6, 50, active=False), failure(7, 839), alarm(8, None, station=2, received=840),
         ]},
         [
