@@ -26,7 +26,7 @@ class TenantCountingJob(WindowJob):
     """Routes and counts for all customers in one query.
 
     Each exchange and channel has its own watermark and, in each delivery, its own result folder:
-    ``tenant-results/<delivery>/for_exchange=.../for_channel=...``. Too-late alarms, and those without a time
+    ``tenant-results/delivery=.../for_exchange=.../for_channel=...``. Too-late alarms, and those without a time
     or a binding, go to folders per customer. One rename publishes a delivery for all customers.
     """
 
@@ -61,7 +61,7 @@ class TenantCountingJob(WindowJob):
         # Rebalancing gives a small customer one file, and spreads a large one over many tasks.
         folders = {f"for_{owner}": F.col(owner) for owner in owners}
         addressed = rows.hint("rebalance", *owners).withColumns(folders)
-        files.append_once(addressed, f"{self.output}/{table}", delivery, list(folders))
+        files.append_once(addressed, f"{self.output}/{table}", f"delivery={delivery}", list(folders))
 
     def result(self) -> DataFrame:
         """Per customer, channel, key and window: the final ``alarm_count`` and the ``too_late_count``."""

@@ -42,12 +42,12 @@ def test_customers_share_neither_a_watermark_nor_a_folder(spark, tmp_path):
     assert_rows(counts.select("exchange", "alarm_count", "too_late_count"), [("a", 0, 1), ("b", 1, 0)])
 
     def kept(folder, schema="seq bigint"):
-        return files.read_appended(spark, f"{tmp_path}/out/{folder}", schema)
+        return spark.read.schema(schema).parquet(f"{tmp_path}/out/{folder}")
 
-    assert_rows(kept("tenant-results/exchange=b/channel=q"), [(11,)])
-    assert_rows(kept("tenant-late/exchange=a"), [(10,)])
-    assert_rows(kept("tenant-quarantine/exchange=b", "seq bigint, reason string"), [(12, "missing_time")])
-    assert_rows(kept("tenant-quarantine/exchange=c", "seq bigint, reason string"), [(13, "unrouted")])
+    assert_rows(kept("tenant-results/*/for_exchange=b/for_channel=q"), [(11,)])
+    assert_rows(kept("tenant-late/*/for_exchange=a"), [(10,)])
+    assert_rows(kept("tenant-quarantine/*/for_exchange=b", "seq bigint, reason string"), [(12, "missing_time")])
+    assert_rows(kept("tenant-quarantine/*/for_exchange=c", "seq bigint, reason string"), [(13, "unrouted")])
 
 
 def test_the_three_choices_for_a_missing_time(spark):
