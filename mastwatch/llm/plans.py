@@ -95,7 +95,7 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: the findings of each rule, a digest of their spans, and all spans, the network's included."""
+    """Per document: the findings of each rule and a digest of them, all spans, and the network's highest score."""
     docs = _texts(spark, data_dir)
     scanned = scan_secrets(docs, train_detector(starter_findings(docs)))
     counts = {kind: F.expr(f"bigint(size(filter(findings, it -> it.kind = '{kind}')))") for kind in (*RULES, LEARNED)}
@@ -105,4 +105,5 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(describe_spans(F.filter("findings", lambda it: it.kind != LEARNED)), 256).alias("base_sha256"),
         describe_spans(F.col("findings")).alias("spans"),
         counts[LEARNED].alias(f"n_{LEARNED}"),
+        F.array_max("findings.score").alias("top_score"),
     )

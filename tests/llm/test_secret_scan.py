@@ -47,8 +47,9 @@ def test_the_rules_give_their_spans_on_sample_and_odd_rows(spark, sample_dir, tm
     sample = stored_rows(sample_dir, "documents", "doc_id", "text")
     rows = [*sample, *((None, text) for text in (*ODD_TEXTS, *RULE_TEXTS, prose(1, 50_000) + HEX))]
     report = plans.secret_report(spark, write_table(tmp_path, "documents", rows)).cache()
-    assert_rows(report.drop("spans", "n_learned"), [by_rules(*row) for row in rows])
+    assert_rows(report.drop("spans", "n_learned", "top_score"), [by_rules(*row) for row in rows])
     assert report.where("doc_id IS NOT NULL AND sha2(spans, 256) <> base_sha256").count() == 0
+    assert report.where("doc_id IS NOT NULL AND n_assign > 0").agg({"top_score": "min"}).first()[0] > 0.5
 
 
 def test_backpropagation_agrees_with_finite_differences():
