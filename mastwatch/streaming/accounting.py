@@ -32,8 +32,9 @@ class MeteredCountingJob(CountingJob):
         started = time.time()
         super().process(batch, batch_id, scratch)
         ended = time.time()
-        last_seq = batch.agg(F.max("seq")).first()[0]
-        backlog = self.channel(self.source).read().where(F.col("seq") > last_seq).count()
+        last_seq, channel = batch.agg(F.max("seq")).first()[0], self.channel(self.source)
+        is_caught_up = channel.last_seq() in (None, last_seq)
+        backlog = 0 if is_caught_up else channel.read().where(F.col("seq") > last_seq).count()
         metrics = batch.selectExpr(
             f"{batch_id}L AS batch_id",
             f"timestamp_seconds({started}D) AS started_at",

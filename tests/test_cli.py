@@ -16,11 +16,12 @@ from mastwatch.sources.messages import decode_results
 from mastwatch.sources.tables import ALARM_MESSAGES
 from mastwatch.streaming.accounting import LedgerCountingJob
 from mastwatch.streaming.chain import AlertChain
+from mastwatch.streaming.changes import ChangeFeedJob
 from mastwatch.streaming.loading import UploadLoaderJob
 from mastwatch.streaming.monitoring import ThroughputJob
 from mastwatch.streaming.results import OnDemandAnalysisJob
 from mastwatch.streaming.tenants import RoutedSinkJob
-from tests.support import assert_as_defined, assert_rows, at, tuples
+from tests.support import assert_as_defined, assert_rows, at, message, tuples
 
 
 @pytest.fixture
@@ -54,6 +55,8 @@ def test_from_csv_files_to_the_daily_report_with_a_restart(spark, run, channel,
     assert_rows(job.ledger().groupBy().sum("messages", "late_allowed", "too_late"), [(10, 1, 1)])
     assert job.metrics().where("messages = 5 AND messages_per_second > 0").count() == 2
 
+    run("result-changes")
+    assert_rows(ChangeFeedJob(spark, f"{tmp_path}/out").totals.read().select("day_total"), [(9,)])
     run("store-results")
     run("daily-report --first-day 2024-02-05")
     assert files.read_table(spark, f"{tmp_path}/out/daily-report/day=2024-02-05").first().battery_alarms == 9
@@ -78,6 +81,17 @@ def test_findings_follow_the_store_when_the_chain_resumes(spark, run, channel, t
     assert channel("critical.alerts").count() == 1
 
 
+def test_bare_lines_go_in_and_out_as_plain_text(run, tmp_path):
+    (inbox := tmp_path / "inputs" / BATTERY.channel).mkdir(parents=True)
+    (inbox / "monday.jsonl").write_text("\r\n".join(message(0, minutes)[-1] for minutes in (1, 2)))
+    run(f"count-lines {inbox.parent} --source text --sink text,compression=none --flush")
+    [line] = (tmp_path / "out" / "my.output").glob("*/part-*.txt")
+    assert line.read_text() == (
+        '{"windowStart":"2024-02-05 10:00:00 UTC","windowEnd":"2024-02-05 10:10:00 UTC",'
+        '"datapointId":114,"stationId":1,"alarmId":303,"numberOfTotalBatteryVoltageOutrage":2}\n'
+    )
+
+
 def test_producers_that_take_turns_number_a_channel_in_order(run, channel, tmp_path):
     (tmp_path / "inbox").mkdir()
     for value in (1, 3):

@@ -2,6 +2,7 @@
 
 import time
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 from functools import partial
 from pathlib import Path
@@ -13,9 +14,10 @@ from mastwatch.model import BATTERY, EQUIPMENT, GRID, KEY, KINDS
 from mastwatch.plans.counting import VOLTAGE_SWINGS, checkpoint_resume
 from mastwatch.sources import messages
 from mastwatch.sources.feeds import BATCH_BYTES_SETTING
-from mastwatch.sources.tables import ALARM_MESSAGES, ALARMS, BINDINGS, RESULT_MESSAGES, STORED_RESULTS
+from mastwatch.sources.tables import ALARM_FILES, ALARM_MESSAGES, ALARMS, BINDINGS, RESULT_MESSAGES, STORED_RESULTS
 from mastwatch.streaming.accounting import LedgerCountingJob
 from mastwatch.streaming.alerts import BreachMatchJob, DeltaTriggerJob, SlidingAlertJob
+from mastwatch.streaming.chain import AlertChain
 from mastwatch.streaming.changes import ChangeFeedJob
 from mastwatch.streaming.counting import CountingJob, ProcessingTimeJob, RedeliverySafeJob, bounded_sum_job
 from mastwatch.streaming.loading import ArchiveJob, UploadLoaderJob
@@ -31,7 +33,7 @@ from mastwatch.streaming.results import (
 from mastwatch.streaming.tables import AlarmStateJob, FailureBurstJob, HourlyBreachJob, IngestionTimeJob, LiveCountJob
 from mastwatch.streaming.tenants import RoutedSinkJob, TenantCountingJob
 from mastwatch.streaming.triggers import TriggerJob
-from tests.support import assert_as_defined, assert_rows, defined, tuples
+from tests.support import assert_as_defined, assert_rows, defined, result, result_message, tuples, write_tables
 
 
 def forget_last_commit(job) -> None:
@@ -142,6 +144,30 @@ def test_the_restart_drill_does_not_depend_on_where_it_stops(spark, odd_dir):
     assert_as_defined(checkpoint_resume(spark, odd_dir, stops=3), "checkpoint_resume", odd_dir)
 
 
+def test_the_chain_can_be_stopped_while_all_its_stages_run(spark, sample_dir, tmp_path):
+    session = spark.newSession()
+    replay = Replay(ALARM_FILES.read(session, sample_dir).selectExpr("*", "file_id AS seq"), f"{tmp_path}/input", 2)
+    replay.deliver(0)
+    chain = AlertChain(session, str(tmp_path))
+    with ThreadPoolExecutor(1) as pool:
+        following = pool.submit(chain.follow, replay.feed(), timedelta(seconds=1))
+        while not following.done() and chain.counters[0].results.last_seq() is None:
+            time.sleep(0.1)
+        for query in session.streams.active:
+            query.stop()
+    replay.deliver(1)
+    findings = AlertChain(session, str(tmp_path)).drain(replay.feed(), flush=True)
+    assert_as_defined(findings, "live_alert_chain", sample_dir)
+    assert_rows(chain.notifier.target.read().select("body"), tuples(chain.counters[0].results.read().select("body")))
+
+
+def test_an_analysis_sees_history_that_was_stored_after_the_job_was_made(spark, tmp_path):
+    data = write_tables(tmp_path, stored_results=[result(1, 0, 4)])
+    job = OnDemandAnalysisJob(spark, None, table_history(spark, data))
+    write_tables(tmp_path, stored_results=[result(1, 0, 4), result(2, 0, 7)], result_messages=[result_message(1, 0, 6)])
+    assert_rows(job.run_on(data).select("alarm_count"), [(7,)])
+
+
 def test_a_failure_between_two_outputs_loses_and_doubles_nothing(spark, odd_dir, tmp_path):
     class StoreIsDown(ResultTeeJob):
         def append(self, rows, table, batch_id):
