@@ -65,8 +65,9 @@ def initial_weights(random: np.random.Generator) -> Weights:
 def forward(weights: Weights, windows: np.ndarray) -> tuple[np.ndarray, Callable[[np.ndarray], Weights]]:
     """Each window's logit, and a function from the loss's slopes at the logits to those at the weights."""
     grams = sliding_window_view(windows, _KERNEL, axis=1)
-    patches = weights["embedding"].take(grams, axis=0).reshape(-1, _KERNEL * _EMBEDDING)
-    active = np.maximum(patches @ weights["filters"] + weights["filters_bias"], 0).reshape(len(windows), -1, _FILTERS)
+    # A product per window is too small for BLAS to start threads, which would stall on a busy machine.
+    patches = weights["embedding"].take(grams, axis=0).reshape(len(windows), -1, _KERNEL * _EMBEDDING)
+    active = np.maximum(patches @ weights["filters"] + weights["filters_bias"], 0)
     pooled = np.hstack([*(active[:, region].max(axis=1) for region in _REGIONS), active[:, _REGIONS[1]].mean(axis=1)])
     hidden = np.maximum(pooled @ weights["hidden"] + weights["hidden_bias"], 0)
 
@@ -78,12 +79,15 @@ def forward(weights: Weights, windows: np.ndarray) -> tuple[np.ndarray, Callable
         for region, slopes in zip(_REGIONS, at_maxima):
             np.put_along_axis(at_active[:, region], active[:, region].argmax(axis=1)[:, None], slopes[:, None], axis=1)
         at_active[:, _REGIONS[1]] += at_mean[:, None] / VALUE_CHARS
-        at_filters = (at_active * (active > 0)).reshape(-1, _FILTERS)
+        at_filters = at_active * (active > 0)
         at_embedded = (at_filters @ weights["filters"].T).reshape(-1, _EMBEDDING)
         symbols = grams.ravel().astype(np.intp)
-        found = {"embedding": np.column_stack([np.bincount(symbols, column, _SYMBOLS) for column in at_embedded.T])}
-        layers = (("filters", patches, at_filters), ("hidden", pooled, at_hidden), ("output", hidden, at_output))
-        for name, inputs, slopes in layers:
+        found = {
+            "embedding": np.column_stack([np.bincount(symbols, column, _SYMBOLS) for column in at_embedded.T]),
+            "filters": (patches.swapaxes(1, 2) @ at_filters).sum(axis=0),
+            "filters_bias": at_filters.sum(axis=(0, 1)),
+        }
+        for name, inputs, slopes in (("hidden", pooled, at_hidden), ("output", hidden, at_output)):
             found[name], found[f"{name}_bias"] = inputs.T @ slopes, slopes.sum(axis=0)
         return found
 

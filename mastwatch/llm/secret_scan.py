@@ -19,6 +19,7 @@ from mastwatch.llm.secret_examples import made_up_findings
 from mastwatch.llm.tasks import Shared, map_texts, with_fields
 
 _HELD_OUT_EVERY = 5
+_MAX_EXAMPLE_CHARS = 4096
 _CANDIDATES = pa.list_(pa.struct(dict.fromkeys(("kind", *Excerpt._fields), pa.string())))
 _FINDINGS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "score": pa.float64()}))
 
@@ -37,7 +38,8 @@ class SecretDetector(NamedTuple):
 
 
 def _draw(rows: DataFrame, count: int) -> DataFrame:
-    return rows.distinct().orderBy(F.xxhash64(*rows.columns)).limit(count)
+    """A sample of findings whose size is bounded, since it leaves out those with a huge value."""
+    return rows.where(F.length("value") <= _MAX_EXAMPLE_CHARS).distinct().orderBy(F.xxhash64(*rows.columns)).limit(count)
 
 
 def list_candidates(docs: DataFrame) -> DataFrame:
@@ -68,9 +70,9 @@ def train_detector(
 ) -> SecretDetector:
     """Fit the network on rows of ``before``, ``value``, ``after`` and ``is_secret``.
 
-    At most ``max_findings`` distinct rows are used, drawn by a hash; those without a value or a label
-    are ignored. A fifth of each class is held out to calibrate the scores. The threshold is 0.5, or
-    lower if it takes that to find the share ``min_recall`` of the held-out secrets.
+    At most ``max_findings`` distinct rows are used, drawn by a hash; those without a label, or without a
+    value of up to 4,096 characters, are ignored. A fifth of each class is held out to calibrate the scores.
+    The threshold is 0.5, or lower if it takes that to find the share ``min_recall`` of the held-out secrets.
     """
     usable = findings.where("value IS NOT NULL AND is_secret IS NOT NULL")
     rows = _draw(usable.selectExpr(*Excerpt._fields, "boolean(is_secret)").fillna(""), max_findings).collect()
