@@ -39,7 +39,8 @@ class SecretDetector(NamedTuple):
 
 def _draw(rows: DataFrame, count: int) -> DataFrame:
     """A sample of findings whose size is bounded, since it leaves out those with a huge value."""
-    return rows.where(F.length("value") <= _MAX_EXAMPLE_CHARS).distinct().orderBy(F.xxhash64(*rows.columns)).limit(count)
+    modest = rows.where(F.length("value") <= _MAX_EXAMPLE_CHARS)
+    return modest.distinct().orderBy(F.xxhash64(*rows.columns)).limit(count)
 
 
 def list_candidates(docs: DataFrame) -> DataFrame:
