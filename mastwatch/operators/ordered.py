@@ -11,11 +11,12 @@ results do not depend on where the cuts fall.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from math import inf
+from typing import NamedTuple
 
+import numpy as np
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -107,6 +108,14 @@ class Ordered:
         return self.rows.join(summaries.select(*self.block_id, earlier.alias("earlier")), self.block_id, "left")
 
 
+class _Sample(NamedTuple):
+    """The hashes of the ``groups`` that are worth cutting, sampled ``places`` in them, and how many make a block."""
+
+    groups: np.ndarray
+    places: list[np.ndarray]
+    per_block: int
+
+
 def ordered(rows: DataFrame, by: Sequence[str], order: Sequence[str], like: DataFrame | None = None) -> Ordered:
     """Cut the large groups of ``rows`` into blocks.
 
@@ -117,31 +126,32 @@ def ordered(rows: DataFrame, by: Sequence[str], order: Sequence[str], like: Data
     by, order = tuple(by), tuple(order)
     group = f"xxhash64({', '.join(f'`{name}`' for name in by) or 0})"
     places = [_as_number(rows, name) for name in order]
-    sample, per_block = _sample_large_groups(rows if like is None else like, group, places, _MIN_CUT_ROWS if by else 0)
-    if not sample:
+    sample = _sample_large_groups(rows if like is None else like, group, places, _MIN_CUT_ROWS if by else 0)
+    if sample is None:
         return Ordered(rows.withColumn(BLOCK, F.lit(WHOLE).cast("long")), by, order, is_cut=False)
-    cut = _with_block_number(rows, places, [row[1:] for row in sample], per_block)
-    is_large = f"{group} IN ({_listed({row[0] for row in sample}, 'L')})"
+    cut = _with_block_number(rows, places, sample)
+    is_large = f"{group} IN ({_listed(sample.groups, 'L')})"
     return Ordered(cut.withColumn(BLOCK, F.expr(f"if({is_large}, bigint({BLOCK}), {WHOLE})")), by, order, is_cut=True)
 
 
-def _with_block_number(rows: DataFrame, places: Sequence[str], sample: Sequence[tuple], per_block: int) -> DataFrame:
-    """Number the ranges of ``places`` that hold ``per_block`` sampled rows each."""
-    leading = sorted(place[0] for place in sample)
-    ranged = _with_bucket(rows, places[0], leading[::per_block], BLOCK)
+def _with_block_number(rows: DataFrame, places: Sequence[str], sample: _Sample) -> DataFrame:
+    """Number the ranges of ``places`` that hold a block's worth of the sample each."""
+    leading, per_block = sample.places[0], sample.per_block
+    ranged = _with_bucket(rows, places[0], np.sort(leading)[::per_block], BLOCK)
     # Doubles are exact below 2**53, so that equal numbers mean equal values.
-    crowded = {value for value, count in Counter(leading).items() if count > per_block and abs(value) < 2**53}
-    if not crowded or len(places) == 1:
+    values, counts = np.unique(leading, return_counts=True)
+    crowded = values[(counts > per_block) & (np.abs(values) < 2**53)]
+    if len(crowded) == 0 or len(places) == 1:
         return ranged
     # A crowded value always starts a range. Its rows are cut by the second place, and the rest follow them.
-    ties = sorted(place[1] for place in sample if place[0] in crowded)[::per_block]
+    ties = np.sort(sample.places[1][np.isin(leading, crowded)])[::per_block]
     part = f"if({places[0]} IN ({_listed(crowded, 'D')}), tie_bucket, {len(ties) + 1})"
     refined = F.expr(f"{BLOCK} * {len(ties) + 2} + {part}")
     return _with_bucket(ranged, places[1], ties, "tie_bucket").withColumn(BLOCK, refined).drop("tie_bucket")
 
 
-def _listed(numbers: set, type_suffix: str) -> str:
-    return ", ".join(f"{number!r}{type_suffix}" for number in sorted(numbers))
+def _listed(numbers: np.ndarray, type_suffix: str) -> str:
+    return ", ".join(f"{number!r}{type_suffix}" for number in numbers.tolist())
 
 
 def _as_number(rows: DataFrame, name: str) -> str:
@@ -149,8 +159,7 @@ def _as_number(rows: DataFrame, name: str) -> str:
     return f"double(unix_micros(`{name}`))" if is_time else f"double(`{name}`)"
 
 
-def _sample_large_groups(rows: DataFrame, group: str, places: Sequence[str], min_cut_rows: int) -> tuple[list, int]:
-    """Sampled (group, places...) of the groups that are worth cutting, and how many of them make a block."""
+def _sample_large_groups(rows: DataFrame, group: str, places: Sequence[str], min_cut_rows: int) -> _Sample | None:
     spark, total = rows.sparkSession, rows.count()
     if fixed := spark.conf.get(BLOCK_ROWS_SETTING, None):
         wanted = min_cut_rows = int(fixed)
@@ -159,13 +168,15 @@ def _sample_large_groups(rows: DataFrame, group: str, places: Sequence[str], min
     block_rows = max(wanted, total // _MAX_BLOCKS)
     whole_rows, per_block = max(block_rows, min_cut_rows), min(_SAMPLES_PER_BLOCK, block_rows)
     if total <= whole_rows:
-        return [], per_block
-    sample = rows.selectExpr(group, *places).sample(per_block / block_rows, seed=1).collect()
-    sizes = Counter(row[0] for row in sample)
-    return [row for row in sample if sizes[row[0]] * block_rows > whole_rows * per_block], per_block
+        return None
+    drawn = rows.selectExpr(group, *places).sample(per_block / block_rows, seed=1).toArrow()
+    owners, *sampled = (column.to_numpy() for column in drawn.columns)
+    groups, sizes = np.unique(owners, return_counts=True)
+    large = groups[sizes * block_rows > whole_rows * per_block]
+    return _Sample(large, [place[np.isin(owners, large)] for place in sampled], per_block) if len(large) else None
 
 
-def _with_bucket(rows: DataFrame, number: str, cuts: Sequence[float], name: str) -> DataFrame:
+def _with_bucket(rows: DataFrame, number: str, cuts: np.ndarray, name: str) -> DataFrame:
     """Add how many of the distinct ``cuts`` are at or below ``number``."""
-    buckets = Bucketizer(splits=[-inf, *sorted(set(cuts)), inf], inputCol="bucket_input", outputCol=name)
+    buckets = Bucketizer(splits=[-inf, *np.unique(cuts).tolist(), inf], inputCol="bucket_input", outputCol=name)
     return buckets.transform(rows.withColumn("bucket_input", F.expr(number))).drop("bucket_input")
