@@ -67,13 +67,18 @@ class Channel:
         files.make_folder(self.spark, self.path)
         return self
 
-    def last_seq(self) -> int | None:
-        """The highest ``seq`` that any producer has published."""
+    def _mark(self) -> int | None:
         return max(map(int, files.names_in(self.spark, f"{self.path}/_mark")), default=None)
 
+    def last_seq(self) -> int | None:
+        """The highest ``seq`` that any producer has published. Only a channel that has lost its mark is scanned."""
+        if (mark := self._mark()) is None and files.any_matching(self.spark, f"{self.path}/[!_.]*"):
+            return self.read().agg(F.max("seq")).first()[0]
+        return mark
+
     def raise_mark(self, last: int, above: int | None = None) -> None:
         """Move the mark up to ``last``, by a rename that one producer wins. It must not have reached ``above``."""
-        while (mark := self.last_seq()) is not None:
+        while (mark := self._mark()) is not None:
             if above is not None and above <= mark:
                 raise OutOfOrderError(f"Channel {self.name} has reached seq {mark}, so seq {above} cannot follow.")
             if last <= mark or files.rename(self.spark, f"{self.path}/_mark/{mark}", f"{self.path}/_mark/{last}"):

@@ -68,6 +68,9 @@ def test_a_producer_that_was_overtaken_publishes_nothing(spark, tmp_path):
     with pytest.raises(OutOfOrderError):
         channel.publish(messages(spark, 8, 9), "second", in_order=True)
     assert (channel.last_seq(), channel.read().count()) == (8, 2)
+    copy = Channel(spark, f"{tmp_path}/copied without its mark", "any")
+    channel.read().write.parquet(f"{copy.path}/all")
+    assert copy.last_seq() == 8
 
 
 def test_an_ordered_backlog_commits_step_by_step_and_resumes_in_the_middle(tiny_steps, odd_dir, tmp_path):
