@@ -70,14 +70,16 @@ class Voters:
     def vote(self, counts: Mapping[str, int]) -> tuple[float, list[tuple[int, float, bool]]]:
         """The toxic share of the votes, and the neighbours that cast them.
 
-        A vote weighs its squared cosine. One full vote abstains, so that distant neighbours decide little.
+        A vote weighs its squared cosine. A single stray term finds a perfect match by chance, while a text
+        with many terms is close to no one example. So an abstaining voter stands at a cosine of 2 / terms.
         """
-        if not counts:
+        if self.terms.keys().isdisjoint(counts):
             return 0.0, []
-        nearest, cosines = self._index.nearest(self._vector(counts), self._neighbours)
+        query = self._vector(counts)
+        nearest, cosines = self._index.nearest(query, self._neighbours)
         votes, toxic = cosines**2, self._toxic[nearest]
         evidence = list(zip(self._ids[nearest].tolist(), cosines.tolist(), toxic.tolist()))
-        return votes[toxic].sum() / (votes.sum() + 1), evidence
+        return votes[toxic].sum() / (votes.sum() + (2 / len(query.terms)) ** 2), evidence
 
 
 class ToxicityModel(NamedTuple):
