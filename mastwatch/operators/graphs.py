@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mastwatch.operators import overlap_tiles
-from mastwatch.session import Scratch, materialize
+from mastwatch.session import Scratch, materialize, unpartitioned
 
 # The comparison travels with the tasks, so executors do not need the package installed.
 cloudpickle.register_pickle_by_value(overlap_tiles)
@@ -19,7 +19,7 @@ def _link_profiles(classes: DataFrame, min_shared: int, block_nodes: int) -> Dat
     Linked profiles share an item that has at least ``min_shared - 1`` others after it in both.
     """
     entries = classes.selectExpr("*", f"explode(slice(profile, 1, size(profile) - {min_shared - 1})) AS item")
-    layouts = materialize(entries.groupBy("item").agg(F.ceil(F.count("*") / block_nodes).alias("blocks")))
+    layouts = unpartitioned(entries.groupBy("item").agg(F.ceil(F.count("*") / block_nodes).alias("blocks")))
     return (
         entries.join(layouts, "item")
         .selectExpr("*", "pmod(xxhash64(node), blocks) AS block", "explode(sequence(0, blocks - 1)) AS partner")
@@ -67,7 +67,7 @@ def link_by_overlap(holdings: DataFrame, min_shared: int, crowd: int = 16, block
 
 
 def _least_neighbours(links: DataFrame) -> DataFrame:
-    return links.groupBy("node").agg(F.min("other").alias("least"))
+    return unpartitioned(links.groupBy("node").agg(F.min("other").alias("least")))
 
 
 def _are_stars(links: DataFrame) -> bool:
@@ -81,17 +81,16 @@ def component_leaders(edges: DataFrame, scratch: Scratch) -> DataFrame:
 
     Links point from the larger node to the smaller. The large-star and small-star steps of Kiveris
     et al., "Connected components in MapReduce and beyond" (2014), alternate until only stars are left.
-    Neither adds links, and long chains halve at each step. Both sides of each join are stored
-    tables, so that Spark knows their sizes and can split the links of a giant star.
+    Neither adds links, and long chains halve at each step. A giant star is split over tasks.
     """
     pointing = edges.selectExpr("greatest(node, other) AS node", "least(node, other) AS other").where("node > other")
     links = scratch.table(pointing.distinct())
     while not _are_stars(links):
-        beyond = scratch.table(_least_neighbours(links)).toDF("other", "least")
+        beyond = _least_neighbours(links).toDF("other", "least")
         lifted = links.join(beyond, "other", "left").selectExpr("node", "coalesce(least, other) AS other")
-        links = scratch.table(lifted)
-        least = scratch.table(_least_neighbours(links))
-        gathered = links.join(least, "node").selectExpr("if(other = least, node, other) AS node", "least AS other")
+        gathered = lifted.join(_least_neighbours(lifted), "node").selectExpr(
+            "if(other = least, node, other) AS node", "least AS other"
+        )
         links = scratch.table(gathered.distinct())
     return links.toDF("node", "group_id")
 
@@ -100,6 +99,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """For each node with an edge: ``group_id``, the smallest node of its component, and ``group_size``."""
     with Scratch(edges.sparkSession) as scratch:
         followers = component_leaders(edges, scratch)
-        groups = scratch.table(followers.groupBy("group_id").agg((F.count("*") + 1).alias("group_size")))
+        groups = unpartitioned(followers.groupBy("group_id").agg((F.count("*") + 1).alias("group_size")))
         leaders = groups.select(F.col("group_id").alias("node"), "*")
         return materialize(leaders.unionByName(followers.join(groups, "group_id")))

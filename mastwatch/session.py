@@ -9,6 +9,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mastwatch.sources import files
 
@@ -63,6 +64,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _through_table(rows.sparkSession, rows, work_folder(rows.sparkSession))
 
 
+def unpartitioned(totals: DataFrame) -> DataFrame:
+    """An aggregate with its partitioning hidden, for a join back to rows that have a hot key.
+
+    Spark splits a skewed join only where it has shuffled both sides for that very join.
+    """
+    return totals.select(F.inline(F.array(F.struct("*"))))
+
+
 class Scratch:
     """Intermediate results that are released when the ``with`` block ends."""
 
