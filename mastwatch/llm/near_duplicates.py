@@ -22,9 +22,10 @@ from pyspark.sql import functions as F
 from mastwatch.llm.sketches import Resemblance, SetTable, shingle_sets
 from mastwatch.llm.tasks import map_texts
 from mastwatch.operators.graphs import component_leaders
-from mastwatch.session import Scratch, materialize
+from mastwatch.session import Scratch, materialize, unpartitioned
 
 _BLOCK_SHINGLES = 200_000
+_SMALLEST_BLOCK = 1 / 16
 _SKETCHED = pa.struct({"n_shingles": pa.int64(), "fingerprint": pa.binary(), "sketch": pa.list_(pa.int32())})
 _SHINGLED = pa.struct({"fingerprint": pa.binary(), "shingles": pa.list_(pa.int64())})
 
@@ -49,7 +50,7 @@ def _find_buckets(sets: DataFrame, rule: Resemblance, scratch: Scratch) -> DataF
     """The sets of each ``head``, itself included and without their sketches. Linked sets share a bucket."""
     lists = F.transform("sketch", lambda value, i: F.xxhash64(F.get("sketch", i - 1), value))
     postings = sets.select("set_no", "n_shingles", F.explode(lists).alias("list"))
-    lengths = scratch.table(postings.groupBy("list").agg(F.count("*").alias("length")).where("length > 1"))
+    lengths = unpartitioned(postings.groupBy("list").agg(F.count("*").alias("length")).where("length > 1"))
     overlapping = postings.join(lengths, "list").groupBy("set_no", "n_shingles").agg(
         F.sort_array(F.collect_list(F.struct("length", "list"))).alias("lists"), F.sum("length").alias("company")
     )
@@ -67,33 +68,29 @@ def _find_buckets(sets: DataFrame, rule: Resemblance, scratch: Scratch) -> DataF
         )
     )
     head = F.max(F.struct("typicality", "set_no")).set_no.alias("head")
-    heads = scratch.table(entries.groupBy("list").agg(head, F.count("*").alias("length")).where("length > 1"))
+    heads = unpartitioned(entries.groupBy("list").agg(head, F.count("*").alias("length")).where("length > 1"))
     members = entries.join(heads, "list").select("head", "set_no").distinct()
     return scratch.table(members.join(sets.drop("sketch"), "set_no"))
 
 
 def _full_sets(docs: DataFrame, buckets: DataFrame, rule: Resemblance, scratch: Scratch) -> DataFrame:
-    """``set_no`` and all ``shingles`` of the sets in any bucket, computed again from their texts."""
-    wanted = scratch.table(buckets.select("set_no", "doc_id", "fingerprint").distinct())
-    shingled = docs.join(wanted.select("doc_id"), "doc_id", "semi").select(_describe_sets(rule, _SHINGLED))
-    numbered = shingled.dropDuplicates(["fingerprint"]).join(wanted, "fingerprint")
-    return scratch.table(numbered.select("set_no", "shingles"))
+    """``fingerprint`` and all ``shingles`` of the sets in any bucket, computed again from their texts."""
+    shingled = docs.join(buckets.select("doc_id"), "doc_id", "semi").select(_describe_sets(rule, _SHINGLED))
+    return scratch.table(shingled.dropDuplicates(["fingerprint"]))
 
 
 def _link_tile(rule: Resemblance, tile: pa.Table) -> pa.Table:
-    """Enough of the links between a tile's two blocks to connect all they connect. Equal ids need no link."""
-    blocks, is_probe = tile["block"].to_numpy(), tile["is_probe"].to_numpy()
-    values = tile["shingles"].combine_chunks().flatten().to_numpy()
-    table = SetTable(values, tile["n_shingles"].to_numpy(), rule)
+    """Follow the links between a tile's two blocks, and join each id to the smallest that they connect it with."""
+    ids, blocks, is_probe = (tile[name].to_numpy() for name in ("doc_id", "block", "is_probe"))
+    table = SetTable(tile["shingles"].combine_chunks().flatten().to_numpy(), tile["n_shingles"].to_numpy(), rule)
     is_diagonal = tile["low"][0] == tile["high"][0]
-    group, waiting, pairs = tile["doc_id"].to_numpy().copy(), np.ones(len(tile), bool), []
+    group, waiting = ids.copy(), np.ones(len(tile), bool)
     for probe in np.flatnonzero(is_probe):
         waiting[probe] = False
         others = np.flatnonzero(waiting & (group != group[probe]) & (is_diagonal | (blocks != blocks[probe])))
-        joined = np.unique(group[table.linked(probe, others)])
-        group[np.isin(group, joined)] = group[probe]
-        pairs += [(group[probe], other) for other in joined]
-    return pa.table(list(np.array(pairs, np.int64).reshape(-1, 2).T), names=["node", "other"])
+        joined = group[np.append(table.linked(probe, others), probe)]
+        group[np.isin(group, joined)] = joined.min()
+    return pa.table({"node": ids, "other": group}).filter(ids != group)
 
 
 def _compare(
@@ -101,19 +98,22 @@ def _compare(
 ) -> DataFrame:
     """Compare the members marked ``is_probe`` with all others of their bucket, two blocks of bounded size at a time."""
     weight = (F.col("n_shingles") + rule.sketch_size) / block_shingles
+    probe_weight = F.sum(F.when(F.col("is_probe"), weight))
+    # Probes go to every block. Where they are few, that is cheap, and smaller blocks spread the work better.
+    block_weight = F.least(F.greatest(probe_weight, F.lit(_SMALLEST_BLOCK)), F.lit(1))
     layouts = members.groupBy("head").agg(
-        F.ceil(F.sum(weight)).alias("blocks"),
-        F.ceil(F.sum(F.when(F.col("is_probe"), weight))).alias("probe_blocks"),
+        F.ceil(F.sum(weight) / block_weight).alias("blocks"),
+        F.ceil(probe_weight).alias("probe_blocks"),
         F.count("*").alias("n_members"),
     )
     tiled = (
-        members.join(scratch.table(layouts.where("probe_blocks > 0 AND n_members > 1")), "head")
+        members.join(unpartitioned(layouts.where("probe_blocks > 0 AND n_members > 1")), "head")
         .withColumn("block", F.expr("pmod(xxhash64(set_no), if(is_probe, probe_blocks, blocks))"))
         .withColumn("partner", F.expr("explode(sequence(0, if(is_probe, blocks, probe_blocks) - 1))"))
         .selectExpr(*members.columns, "block", "least(block, partner) AS low", "greatest(block, partner) AS high")
     )
-    tiles = tiled.join(full, "set_no").groupBy("head", "low", "high")
-    return tiles.applyInArrow(lambda tile: _link_tile(rule, tile), "node bigint, other bigint")
+    tiles = tiled.join(full, "fingerprint").groupBy("head", "low", "high")
+    return scratch.table(tiles.applyInArrow(lambda tile: _link_tile(rule, tile), "node bigint, other bigint"))
 
 
 def _mark_strays(members: DataFrame, leaders: DataFrame, scratch: Scratch) -> DataFrame:
@@ -122,7 +122,7 @@ def _mark_strays(members: DataFrame, leaders: DataFrame, scratch: Scratch) -> Da
     labelled = scratch.table(labelled.withColumn("doc_id", F.coalesce("leader", "doc_id")).drop("leader"))
     largest = F.max(F.struct("count", "doc_id")).doc_id.alias("largest")
     shares = labelled.groupBy("head", "doc_id").count().groupBy("head").agg(largest, F.count("*").alias("components"))
-    mixed = labelled.join(scratch.table(shares.where("components > 1")), "head")
+    mixed = labelled.join(unpartitioned(shares.where("components > 1")), "head")
     return scratch.table(mixed.selectExpr(*members.columns, "doc_id <> largest AS is_probe"))
 
 
@@ -135,8 +135,8 @@ def _find_leaders(
     sets = scratch.table(distinct.withColumn("set_no", F.monotonically_increasing_id()))
     copies = linkable.join(sets.selectExpr("fingerprint", "doc_id AS other"), "fingerprint").select("doc_id", "other")
 
-    buckets = _find_buckets(sets, rule, scratch)
-    full, members = _full_sets(docs, buckets, rule, scratch), buckets.drop("fingerprint")
+    members = _find_buckets(sets, rule, scratch)
+    full = _full_sets(docs, members, rule, scratch)
     to_heads = _compare(members.withColumn("is_probe", F.expr("set_no = head")), full, rule, block_shingles, scratch)
     leaders = component_leaders(to_heads.union(copies), scratch)
     unsettled = _mark_strays(members.where("set_no <> head"), leaders, scratch)
