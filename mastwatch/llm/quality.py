@@ -7,6 +7,8 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +21,7 @@ _SYMBOL = "[#*$%&|<>]"
 # A line of prose ends with one of these marks, followed by nothing but the closers.
 _SENTENCE_ENDS = ".!?:;…。！？؟।"
 _CLOSERS = "\"')]”’»」』 \t\v\f\r"
-_MENU_SEPARATOR = "[|•·›→]| > "
+_MENU_SEPARATORS = ("|", "•", "·", "›", "→", " > ")
 _REPEAT_WINDOW = 8
 _LINE_RULES = ("navigation", "boilerplate", "punctuation")
 
@@ -57,10 +59,9 @@ def _any_of(phrases: tuple[str, ...]) -> str:
 
 def _broken_rule(line: Column, length: Column, rules: QualityRules) -> Column:
     """The name of the first rule that a line breaks, or null."""
-    is_menu = let(
-        F.regexp_count(line, F.lit(_MENU_SEPARATOR)),
-        lambda separators: (separators > 0) & (length < (separators + 1) * rules.min_chars_per_menu_item),
-    )
+    has_separator = reduce(or_, map(line.contains, _MENU_SEPARATORS))
+    menu_items = F.regexp_count(line, F.lit(_any_of(_MENU_SEPARATORS))) + 1
+    is_menu = has_separator & (length < menu_items * rules.min_chars_per_menu_item)
     navigation = is_menu | line.rlike(rf"^\W*+{_any_of(rules.navigation_labels)}\W*+$")
     phrases = F.lit([phrase.lower() for phrase in rules.boilerplate_phrases]).cast("array<string>")
     boilerplate = (length <= rules.max_boilerplate_chars) & let(
@@ -98,15 +99,25 @@ def _repeated_starts(windows: Column) -> Column:
     return F.sort_array(let(F.sort_array(placed), with_twin).start)
 
 
+def _window_hashes(words: Column, width: int) -> Column:
+    """A hash of the ``width`` words from each position on, built by doubling; ``width`` is a power of two."""
+    if width == 1:
+        return words
+
+    def doubled(halves: Column) -> Column:
+        following = F.slice(halves, width // 2 + 1, F.size(halves))
+        return F.zip_with(halves, following, lambda first, second: F.xxhash64(first, second))
+
+    return let(_window_hashes(words, width // 2), doubled)
+
+
 def _count_repeat_words(words: Column) -> Column:
+    """Hashes prove cheaply that most texts repeat no window. Only the others have their windows spelled out."""
+    may_repeat = F.size(F.array_distinct(_window_hashes(words, _REPEAT_WINDOW))) < F.size(words)
     starts = F.sequence(F.lit(0), F.size(words) - _REPEAT_WINDOW)
     windows = F.transform(starts, lambda i: F.concat_ws(" ", *(words[i + step] for step in range(_REPEAT_WINDOW))))
-
-    def covered(found: Column) -> Column:
-        all_differ = F.size(F.array_distinct(found)) == F.size(found)
-        return F.when(all_differ, 0).otherwise(let(_repeated_starts(found), _count_covered))
-
-    return F.when(F.size(words) > _REPEAT_WINDOW, let(windows, covered)).otherwise(0)
+    covered = let(let(windows, _repeated_starts), _count_covered)
+    return F.when((F.size(words) > _REPEAT_WINDOW) & may_repeat, covered).otherwise(0)
 
 
 def _measures(text: Column, words: Column, lines: Column) -> Column:
