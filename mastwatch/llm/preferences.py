@@ -13,9 +13,12 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from mastwatch.llm.encoding import ID_TYPE, Encoder
 from mastwatch.llm.tasks import Shared, offsets_of, weighed_ranges
+from mastwatch.session import materialize
 
 _BYTES_PER_STEP = 2 * 2**20
+_TURNS_PER_PART = 4096
 _SIDES = ("chosen", "rejected")
+_PART_ID = ["conv_id", "part"]
 _PAIR_SCHEMA = pa.schema({
     "conv_id": pa.int64(),
     "part": pa.int64(),
@@ -36,30 +39,46 @@ class ChatTemplate:
     trained_roles: tuple[str, ...] = ("assistant",)
 
 
-def split_at_fork(chosen: DataFrame, rejected: DataFrame, turns_per_part: int = 4096) -> DataFrame:
-    """Per ``conv_id`` and ``part``, the turns of the common ``prompt``, then those of ``chosen`` and ``rejected``."""
+def gather_turns(turns: DataFrame, name: str, turns_per_part: int = _TURNS_PER_PART) -> DataFrame:
+    """Rows of ``conv_id``, ``turn`` (from 0), ``role`` and ``text`` as an array ``name`` per ``conv_id`` and ``part``.
 
-    def side(turns: DataFrame, name: str) -> DataFrame:
-        return turns.where("conv_id IS NOT NULL AND turn IS NOT NULL").selectExpr(
-            "bigint(conv_id) AS conv_id",
-            "bigint(turn) AS turn",
-            f"struct(bigint(turn) AS turn, coalesce(role, 'unknown') AS role, coalesce(text, '') AS text) AS {name}",
-        )
-
-    aligned = (
-        side(chosen, "chosen")
-        .unionByName(side(rejected, "rejected"), allowMissingColumns=True)
-        .groupBy("conv_id", "turn")
-        .agg(*(F.max(name).alias(name) for name in _SIDES))
-        .withColumn("part", F.expr(f"turn div {turns_per_part}"))
+    A conversation of more than ``turns_per_part`` turns goes on in rows with a higher ``part``, so no row
+    is unbounded. Of several rows for one turn, the greatest by role and text counts. A row without an
+    id or a turn number has no place in any conversation and is ignored.
+    """
+    placed = turns.where("conv_id IS NOT NULL AND turn IS NOT NULL").selectExpr(
+        "bigint(conv_id) AS conv_id", "bigint(turn) AS turn", "struct(role, text) AS said"
     )
-    first_difference = F.min(F.when(~F.col("chosen").eqNullSafe(F.col("rejected")), F.col("turn"))).alias("fork")
-    forks = aligned.groupBy("conv_id", "part").agg(first_difference)
-    forks = forks.withColumn("fork", F.min("fork").over(Window.partitionBy("conv_id")))
-    is_shared = F.expr("fork IS NULL OR turn < fork")
-    turns = {"prompt": F.when(is_shared, F.col("chosen")), **{name: F.when(~is_shared, F.col(name)) for name in _SIDES}}
-    in_order = (F.sort_array(F.collect_list(turn)).alias(name) for name, turn in turns.items())
-    return aligned.join(forks, ["conv_id", "part"]).groupBy("conv_id", "part").agg(*in_order)
+    place = ["conv_id", "turn"]
+    contested = materialize(placed.groupBy(*place).count().where("count > 1").select(*place))
+    settled = placed.join(contested, place, "semi").groupBy(*place).agg(F.max("said").alias("said"))
+    # A part that Spark knows is never null gets no extra filter in joins, so they can reuse this shuffle.
+    part = F.expr(f"coalesce(turn div {turns_per_part}, 0) AS part")
+    in_order = F.sort_array(F.collect_list(F.struct("turn", "said"))).said.alias(name)
+    return placed.join(contested, place, "anti").union(settled).groupBy("conv_id", part).agg(in_order)
+
+
+def pair_conversations(chosen: DataFrame, rejected: DataFrame, turns_per_part: int = _TURNS_PER_PART) -> DataFrame:
+    """The input of ``format_preferences``, from two tables for ``gather_turns`` whose turns are numbered alike."""
+    left, right = (gather_turns(turns, name, turns_per_part) for turns, name in zip((chosen, rejected), _SIDES))
+    return left.join(right, _PART_ID, "full")
+
+
+def split_at_fork(pairs: DataFrame) -> DataFrame:
+    """Move the longest run of first turns that ``chosen`` and ``rejected`` share to a column ``prompt``."""
+    filled = "turn -> struct(coalesce(turn.role, 'unknown') AS role, coalesce(turn.text, '') AS text)"
+    sides = (f"coalesce(transform({side}, {filled}), array()) AS {side}" for side in _SIDES)
+    if "part" in pairs.columns:
+        pairs = pairs.selectExpr(*_PART_ID, *sides)
+        parts = pairs.groupBy(*_PART_ID).agg(F.expr("max(chosen <> rejected) AS differs"))
+        earlier = Window.partitionBy("conv_id").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+        pairs = pairs.join(parts.withColumn("forked", F.max("differs").over(earlier)).where("forked"), _PART_ID, "left")
+    else:
+        pairs = pairs.selectExpr("conv_id", "0L AS part", "false AS forked", *sides)
+    agree = "array_append(zip_with(chosen, rejected, (one, other) -> one <=> other), false)"
+    pairs = pairs.withColumn("common", F.expr(f"if(forked, 0, int(array_position({agree}, false)) - 1)"))
+    completions = (f"slice({side}, common + 1, size({side})) AS {side}" for side in _SIDES)
+    return pairs.selectExpr(*_PART_ID, "slice(chosen, 1, common) AS prompt", *completions)
 
 
 def _render(pairs: list[dict], encoder: Encoder, template: ChatTemplate) -> pa.RecordBatch:
@@ -82,26 +101,19 @@ def _render(pairs: list[dict], encoder: Encoder, template: ChatTemplate) -> pa.R
     return pa.RecordBatch.from_pylist(pairs, _PAIR_SCHEMA)
 
 
-def format_preferences(
-    chosen: DataFrame,
-    rejected: DataFrame,
-    tokenizer_path: str,
-    template: ChatTemplate = ChatTemplate(),
-    turns_per_part: int = 4096,
-) -> DataFrame:
-    """A training row per conversation, from two tables of ``conv_id``, ``turn`` (from 0), ``role`` and ``text``.
+def format_preferences(pairs: DataFrame, tokenizer_path: str, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+    """A training row for each row of ``conv_id`` and the arrays ``chosen`` and ``rejected`` of ``role`` and ``text``.
 
     The longest run of first turns that are equal on both sides is rendered once, as ``prompt`` and
     ``prompt_ids``. The rest of each side is a completion, with ``<side>_ids`` and a ``<side>_mask`` of the
     same length that is 1 where the loss applies. A row is ``usable`` if both masks have a 1, so not if
-    the sides are equal or one is missing. The end token's string inside a text is ordinary text.
+    the sides are equal or one is null. The end token's string inside a text is ordinary text. A null
+    text is empty, and a null role is ``unknown``.
 
-    No task holds more than ``turns_per_part`` turns of a conversation at once: a longer one goes on in
-    rows with a higher ``part``, whose columns concatenate to the whole. A null text is empty, and a null
-    role is ``unknown``. Of several rows for one turn, the greatest by role and text counts. A row
-    without an id or a turn number has no place in any conversation and is ignored.
+    Rows are formatted one by one, so ids may be null or repeat. Only where they have a ``part``, as from
+    ``gather_turns``, does the prompt run on from part to part, so that their columns concatenate to the whole.
     """
-    encoder = Shared(chosen.sparkSession, Encoder(tokenizer_path, plain_specials=True))
+    encoder = Shared(pairs.sparkSession, Encoder(tokenizer_path, plain_specials=True))
 
     def render(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -109,5 +121,4 @@ def format_preferences(
                 yield _render(batch[first:end].to_pylist(), encoder.get(), template)
 
     n_bytes = F.expr("octet_length(concat_ws(' ', prompt.text, chosen.text, rejected.text))")
-    pairs = split_at_fork(chosen, rejected, turns_per_part).withColumn("n_bytes", n_bytes)
-    return pairs.mapInArrow(render, from_arrow_schema(_PAIR_SCHEMA))
+    return split_at_fork(pairs).withColumn("n_bytes", n_bytes).mapInArrow(render, from_arrow_schema(_PAIR_SCHEMA))

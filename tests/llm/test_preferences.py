@@ -5,7 +5,7 @@ from itertools import takewhile
 import pytest
 from tokenizers import Tokenizer
 
-from mastwatch.llm.preferences import format_preferences
+from mastwatch.llm.preferences import format_preferences, pair_conversations
 from tests.llm.corpus import prose, vocabulary
 from tests.support import assert_rows, frame
 
@@ -36,7 +36,8 @@ def test_the_common_turns_are_rendered_once(spark, turns_per_part):
     tokenizer.encode_special_tokens = True
     sides = ([(i, n, *turn) for i, pair in enumerate(PAIRS) for n, turn in enumerate(pair[side])] for side in (0, 1))
     chosen, rejected = (frame(spark, rows[::-1] * 2, TURNS).selectExpr("*", "1 chosen", "2 part") for rows in sides)
-    rows = format_preferences(chosen, rejected, vocabulary(), turns_per_part=turns_per_part).orderBy("part").collect()
+    pairs = pair_conversations(chosen, rejected, turns_per_part)
+    rows = format_preferences(pairs, vocabulary()).orderBy("part").collect()
     for conv_id, pair in enumerate(PAIRS):
 
         def whole(column):
@@ -54,7 +55,15 @@ def test_the_common_turns_are_rendered_once(spark, turns_per_part):
 def test_nulls_rival_rows_and_empty_tables(spark):
     shared = [(1, 0, None, None), (None, 0, "user", "lost"), (1, None, "user", "lost")]
     chosen = frame(spark, [*shared, (1, 1, "assistant", "a"), (1, 1, "assistant", "b")], TURNS)
-    found = format_preferences(chosen, frame(spark, [*shared, (1, 1, "assistant", None)], TURNS), vocabulary())
+    rejected = frame(spark, [*shared, (1, 1, "assistant", None)], TURNS)
+    found = format_preferences(pair_conversations(chosen, rejected), vocabulary())
     wanted = ("<|unknown|>\n<|endoftext|>", "<|assistant|>\nb<|endoftext|>", "<|assistant|>\n<|endoftext|>")
     assert_rows(found.select("prompt", "chosen", "rejected"), [wanted])
-    assert format_preferences(frame(spark, [], TURNS), frame(spark, [], TURNS), vocabulary()).collect() == []
+    assert format_preferences(pair_conversations(*[frame(spark, [], TURNS)] * 2), vocabulary()).collect() == []
+
+
+def test_whole_pairs_are_formatted_row_by_row(spark):
+    side = "array<struct<role: string, text: string>>"
+    schema = f"conv_id int, chosen {side}, rejected {side}, prompt string"
+    pairs = spark.createDataFrame([(None, *pair, "mine") for pair in [*PAIRS, (None, [None])]], schema)
+    assert [row.n_prompt_turns for row in format_preferences(pairs, vocabulary()).collect()] == [4, 2, 0, 4, 2, 0, 0]
