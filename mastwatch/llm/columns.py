@@ -1,4 +1,4 @@
-"""Applying a verdict to documents: a DataFrame with a whole-number ``doc_id``, a ``text`` and any other columns."""
+"""Giving documents costly columns, and acting on them, so that each is computed once and no name clashes."""
 
 from __future__ import annotations
 
@@ -6,6 +6,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def with_fields(rows: DataFrame, fields: Column) -> DataFrame:
+    """``rows`` with the fields of a struct as columns, in place of any columns of the same names.
+
+    The struct goes through a generator, so that a filter on its fields does not compute it again.
+    """
+    generator = F.inline(F.array(fields))
+    others = rows.drop(*rows.select(generator).columns).columns
+    return rows.select(*("`" + name.replace("`", "``") + "`" for name in others), generator)
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` computed once per row, even where ``body`` uses it inside a lambda."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
 def apply_verdict(docs: DataFrame, verdict: Column, keep: str = "true", new_text: str | None = None) -> DataFrame:
     """The documents for which ``keep`` holds, in the columns of ``docs``, whatever those are called.
 

@@ -12,9 +12,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mastwatch.llm.documents import apply_verdict
+from mastwatch.llm.columns import apply_verdict, with_fields
 from mastwatch.llm.qgrams import MatchRule, PassageIndex
-from mastwatch.llm.tasks import Shared, map_texts, with_fields
+from mastwatch.llm.tasks import Shared, map_texts
 from mastwatch.session import materialize
 
 _BLOCK_CHARS = 2_000_000

@@ -15,8 +15,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mastwatch.llm.columns import let
 from mastwatch.llm.encoding import ID_TYPE, Encoder
-from mastwatch.llm.tasks import Shared, let, map_texts
+from mastwatch.llm.tasks import Shared, map_texts
 from mastwatch.session import materialize
 
 

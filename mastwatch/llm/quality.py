@@ -13,8 +13,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mastwatch.llm.documents import apply_verdict
-from mastwatch.llm.tasks import let, with_fields
+from mastwatch.llm.columns import apply_verdict, let, with_fields
 
 _SPACE = r"\x20\x09-\x0D"
 _SYMBOL = "[#*$%&|<>]"

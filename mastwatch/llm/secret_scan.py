@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from mastwatch.llm import char_cnn
 from mastwatch.llm.calibration import Calibration, calibrate, recall_threshold
 from mastwatch.llm.char_cnn import Excerpt
-from mastwatch.llm.documents import apply_verdict
+from mastwatch.llm.columns import apply_verdict, with_fields
 from mastwatch.llm.secret_candidates import LEARNED, find_candidates
 from mastwatch.llm.secret_examples import made_up_findings
-from mastwatch.llm.tasks import Shared, map_texts, with_fields
+from mastwatch.llm.tasks import Shared, map_texts
 
 _HELD_OUT_EVERY = 5
 _MAX_EXAMPLE_CHARS = 4096

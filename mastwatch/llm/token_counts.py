@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from mastwatch.llm.columns import with_fields
 from mastwatch.llm.segments import Memo, cut_segments, forbid_cuts_inside
 from mastwatch.llm.storage import read_file
-from mastwatch.llm.tasks import Shared, map_texts, offsets_of, with_fields
+from mastwatch.llm.tasks import Shared, map_texts, offsets_of
 
 _SPACE_MARK = "▁"
 _PROBE = "Unremarkable  thermostats miscounted 12,345 Übertragungsfehler;\n\tнепредсказуемо \U00010348\U00010349 <s>."

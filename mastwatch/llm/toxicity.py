@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from mastwatch.llm.block_max import BlockMaxIndex, SparseVector
 from mastwatch.llm.calibration import Calibration, calibrate
-from mastwatch.llm.tasks import Shared, map_texts, with_fields
+from mastwatch.llm.columns import with_fields
+from mastwatch.llm.tasks import Shared, map_texts
 from mastwatch.session import Scratch
 
 _FOLDS = 4
