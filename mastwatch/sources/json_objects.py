@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from mastwatch.functions import text
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
+# By default the parser rejects deep nesting and long strings, even in a field that is ignored.
+_UNLIMITED = dict.fromkeys(("maxNestingDepth", "maxStringLen"), str(2**31 - 1))
 
 # Values as canonical messages spell them, short enough that they always fit their type.
 _CANONICAL_VALUES = {
@@ -110,7 +112,7 @@ class ObjectReader:
         # In quotes, a number keeps its spelling and may have any length.
         quoted = F.regexp_replace("body", _NEXT_BARE_NUMBER, '$1"$2"')
         sealed = F.concat(F.lit('{"items":['), quoted, F.expr("""concat(',{"_seal":"', xxhash64(body), '"}]}')"""))
-        return F.from_json(F.when(~self._is_cut(), sealed), schema, _STRICT)
+        return F.from_json(F.when(~self._is_cut(), sealed), schema, {**_STRICT, **_UNLIMITED})
 
     def _text(self, *names: str) -> Column:
         return F.coalesce(*(F.expr(f"get(json.items, 0).{name}") for name in names))

@@ -90,6 +90,13 @@ def test_numbers_of_any_length_are_read_but_quotes_inside_a_string_are_not_strip
     assert decoded(spark, bodies) == list(map(read_plainly, bodies))
 
 
+def test_nesting_of_any_depth_is_ignored_in_an_unknown_field_only(spark):
+    nested = ["[" * 1100 + "]" * 1100, '{"a":[' * 50_000 + "1" + "]}" * 50_000]
+    ignored = [f'{{"x":{value},{ALARM[1:]}' for value in nested]
+    bad = [body for value in nested for body in (f'{{"value":{value}}}', f'{{"x":{value[:-1]}}}', f"[{value}]")]
+    assert [row[0] for row in decoded(spark, ignored + bad)] == ["ok"] * 2 + ["malformed"] * 6
+
+
 def test_layout_quotes_and_unknown_fields_do_not_matter(spark):
     fields = json.loads(ALARM)
     bodies = [
