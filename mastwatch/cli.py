@@ -182,22 +182,25 @@ def chain(spark: SparkSession, options: Namespace) -> None:
     """Take CSV files from a folder through counting, the store and critical alerts to findings."""
     stages = AlertChain(spark, options.output, from_folder=True)
     lines = uploads.folder_lines(spark, options.csv, as_stream=True)
-    if options.follow:
-        stages.follow(lines, SECOND)
-    else:
-        stages.drain(lines, options.flush).show()
+    with uploads.watching_skipped(spark, options.csv):
+        if options.follow:
+            stages.follow(lines, SECOND)
+        else:
+            stages.drain(lines, options.flush).show()
 
 
 def count_lines(spark: SparkSession, options: Namespace) -> None:
     """Run the counting jobs straight on files of bare JSON messages, and deliver bare JSON."""
     jobs = bare_lines_jobs(spark, options.inputs, options.output, options.source, options.sink)
-    _run_jobs(jobs, [job.feed for job in jobs], options)
+    with uploads.watching_skipped(spark, options.inputs):
+        _run_jobs(jobs, [job.feed for job in jobs], options)
 
 
 def watch_csv(spark: SparkSession, options: Namespace) -> None:
     """Load each CSV file that lands in a folder once into a typed alarm table."""
     lines = uploads.folder_lines(spark, options.csv, as_stream=True)
-    _run_jobs([UploadLoaderJob(spark, options.output)], [lines], options)
+    with uploads.watching_skipped(spark, options.csv):
+        _run_jobs([UploadLoaderJob(spark, options.output)], [lines], options)
 
 
 def publish_csv(spark: SparkSession, options: Namespace) -> None:
@@ -208,7 +211,8 @@ def publish_csv(spark: SparkSession, options: Namespace) -> None:
 def watch_json(spark: SparkSession, options: Namespace) -> None:
     """Publish each text file that lands in a folder once to a channel, a JSON message per line."""
     job = TextIntakeJob(spark, options.output, options.channel)
-    _run_jobs([job], [uploads.folder_lines(spark, options.folder, as_stream=True)], options)
+    with uploads.watching_skipped(spark, options.folder):
+        _run_jobs([job], [uploads.folder_lines(spark, options.folder, as_stream=True)], options)
 
 
 def count_csv(spark: SparkSession, options: Namespace) -> None:

@@ -9,13 +9,17 @@ where the file keeps each alarm column.
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
+import threading
+from collections.abc import Callable, Container, Iterator, Sequence
+from contextlib import contextmanager
+from datetime import timedelta
 from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mastwatch.functions import text
+from mastwatch.functions.times import MINUTE
 from mastwatch.model import ALARM_FIELDS
 from mastwatch.operators.aggregates import Aggregate
 from mastwatch.operators.ordered import ordered, up_to
@@ -77,18 +81,41 @@ def table_records(uploads: DataFrame) -> DataFrame:
     )
 
 
-def report_skipped(spark: SparkSession, folder: str) -> list[str]:
-    """Log and return what Spark will not read under ``folder``, because its name marks it as hidden or unfinished."""
+def _skipped(spark: SparkSession, folder: str) -> list[str]:
     skipped, level = [], folder
     while files.any_matching(spark, f"{level}/*"):
         skipped += files.matching(spark, f"{level}/{{[_.]*,*._COPYING_}}")
         level += "/[!_.]*"
-    skipped = [path for path in skipped if not path.endswith((".crc", "/_SUCCESS"))]
+    return [path for path in skipped if not path.endswith((".crc", "/_SUCCESS"))]
+
+
+def report_skipped(spark: SparkSession, folder: str, known: Container[str] = ()) -> list[str]:
+    """Log and return what Spark will not read under ``folder``, because its name marks it as hidden or unfinished."""
+    skipped = [path for path in _skipped(spark, folder) if path not in known]
     if skipped:
         log.warning("Skipped for their names; rename them to have them loaded: %s", ", ".join(skipped))
     return skipped
 
 
+@contextmanager
+def watching_skipped(spark: SparkSession, folder: str, every: timedelta = MINUTE) -> Iterator[None]:
+    """``report_skipped`` once for each file that lands while the block runs; no batch of a stream would show it."""
+    known, ended = set(_skipped(spark, folder)), threading.Event()
+
+    def watch() -> None:
+        while not ended.wait(every.total_seconds()):
+            known.update(report_skipped(spark, folder, known))
+
+    watcher = threading.Thread(target=watch, daemon=True)
+    watcher.start()
+    try:
+        yield
+    finally:
+        ended.set()
+        watcher.join()
+    report_skipped(spark, folder, known)
+
+
 def folder_lines(spark: SparkSession, folder: str, as_stream: bool = False) -> DataFrame:
     """The lines of the files in ``folder`` that are not blank. Only LF or CRLF ends a line.
 

@@ -1,5 +1,8 @@
 """CSV uploads. The corrupted cells are made up for the tests."""
 
+import time
+from datetime import timedelta
+
 from mastwatch.jobs.ingest import count_uploads, publish_uploads
 from mastwatch.model import ALARM_COLUMNS
 from mastwatch.operators.routing import standard_bindings
@@ -77,6 +80,17 @@ def test_uploads_with_hidden_names_are_reported(spark, tmp_path, caplog):
     assert "_b.csv" in caplog.text and "more/.c.csv" in caplog.text and "_SUCCESS" not in caplog.text
 
 
+def test_hidden_uploads_that_land_during_a_run_are_reported_once(spark, tmp_path, caplog):
+    with uploads.watching_skipped(spark, str(tmp_path), every=timedelta(milliseconds=20)):
+        (tmp_path / "_while_idle.csv").write_text(EXPORT)
+        deadline = time.monotonic() + 30
+        while "_while_idle.csv" not in caplog.text:
+            assert time.monotonic() < deadline
+            time.sleep(0.02)
+        (tmp_path / "_at_the_end.csv").write_text(EXPORT)
+    assert caplog.text.count("_while_idle.csv") == caplog.text.count("_at_the_end.csv") == 1
+
+
 def test_the_error_log_holds_bad_cells_but_not_empty_ones(spark, tmp_path):
     report = csv_error_report(spark, write_tables(tmp_path, alarm_files=[(1, "a", at(0), EXPORT)]), str(tmp_path))
     assert_rows(report.groupBy().sum("empty_cells", "bad_cells"), [(12, 2)])
