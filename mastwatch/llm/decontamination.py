@@ -2,11 +2,13 @@
 
 The benchmark is indexed and sent to the documents, which are scanned where they lie. Its size is
 measured first: a large one is dealt into blocks of bounded size, with one pass over the corpus each.
+Only the matches are stored between passes, never the texts.
 """
 
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -56,6 +58,22 @@ def _matches(block: DataFrame, rule: MatchRule) -> Column:
     return map_texts(search, _MATCHES)
 
 
+def _row_key(docs: DataFrame) -> Column:
+    """Tells apart different texts under one id, and spreads the copies of one text. Null ids are equal in it."""
+    return F.struct(docs["doc_id"], F.xxhash64(docs["text"]).alias("text_hash")).alias("key")
+
+
+def _stored_matches(docs: DataFrame, blocks: list[DataFrame], rule: MatchRule) -> DataFrame:
+    """The ``key`` and the ``matches`` of the documents that quote any of the ``blocks``, searched one after another."""
+
+    def search(block: DataFrame) -> DataFrame:
+        searched = with_fields(docs.select(_row_key(docs), "text"), F.struct(_matches(block, rule).alias("matches")))
+        return materialize(searched.where("size(matches) > 0").drop("text").dropDuplicates(["key"]))
+
+    passes = reduce(DataFrame.union, map(search, blocks))
+    return materialize(passes.groupBy("key").agg(F.flatten(F.collect_list("matches")).alias("matches")))
+
+
 def find_contamination(
     docs: DataFrame, benchmark: DataFrame, rule: MatchRule = MatchRule(), block_chars: int = _BLOCK_CHARS
 ) -> DataFrame:
@@ -63,14 +81,16 @@ def find_contamination(
 
     A match has the ``item_id``, its ``start`` and ``end`` in code points of the whole text, and the
     ``edits`` of its best passage. A null or empty text matches nothing, and so does such an item.
-    Repeated items count once, while equal texts under different ids are each reported. Documents are
-    searched one by one, without a shuffle, so their ids may be null or repeat.
+    Repeated items count once, while equal texts under different ids are each reported. Each row is
+    judged on its own text, so ids may be null or repeat. A benchmark of one block needs no shuffle.
     """
-    first, *later = _blocks(benchmark, block_chars)
-    rows = with_fields(docs, F.struct(F.sort_array(_matches(first, rule)).alias("matches")))
-    for block in later:
-        both = F.sort_array(F.concat("matches", _matches(block, rule)))
-        rows = with_fields(materialize(rows), F.struct(both.alias("matches")))
+    *earlier, last = _blocks(benchmark, block_chars)
+    docs, matches = docs.drop("matches"), _matches(last, rule)
+    if earlier:
+        found = _stored_matches(docs, earlier, rule)
+        docs = docs.join(found, _row_key(docs) == found["key"], "left").drop(found["key"])
+        matches = F.concat(F.coalesce("matches", F.array()), matches)
+    rows = with_fields(docs, F.struct(F.sort_array(matches).alias("matches")))
     n_items = F.size(F.array_distinct("matches.item_id")).cast("long")
     return rows.withColumns({"n_items": n_items, "contaminated": n_items > 0})
 
@@ -79,7 +99,8 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, rule: MatchRule = MatchRule(), block_chars: int = _BLOCK_CHARS
 ) -> DataFrame:
     """The documents in which ``find_contamination`` finds nothing, in the columns of ``docs``."""
-    for number, block in enumerate(_blocks(benchmark, block_chars)):
-        verdict = F.struct(_matches(block, rule).alias("matches"))
-        docs = apply_verdict(materialize(docs) if number else docs, verdict, keep="size(matches) = 0")
-    return docs
+    *earlier, last = _blocks(benchmark, block_chars)
+    if earlier:
+        found = _stored_matches(docs, earlier, rule)
+        docs = docs.join(found, _row_key(docs) == found["key"], "anti")
+    return apply_verdict(docs, F.struct(_matches(last, rule).alias("matches")), keep="size(matches) = 0")

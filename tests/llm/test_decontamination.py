@@ -5,7 +5,7 @@ from random import Random
 import numpy as np
 import pytest
 
-from mastwatch.llm import plans, qgrams
+from mastwatch.llm import decontamination, plans, qgrams
 from mastwatch.llm.decontamination import drop_contaminated, find_contamination
 from mastwatch.llm.qgrams import MatchRule, PassageIndex
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, documents, prose, stored_rows
@@ -71,6 +71,19 @@ def test_quotes_are_found_and_placed_in_odd_rows(spark, block_chars):
     assert_rows(drop_contaminated(docs, benchmark, block_chars=block_chars), [(*row, 1) for row in rows[5:-2]])
 
 
+def test_many_blocks_give_the_same_matches_and_store_no_document_text(spark, monkeypatch):
+    stored, store = [], decontamination.materialize
+    monkeypatch.setattr(decontamination, "materialize", lambda rows: stored.append(rows.columns) or store(rows))
+    items = [(number, prose(number, 30)) for number in range(4)]
+    texts = [prose(9, 50), *(text for _, text in items), " ".join(text for _, text in items)]
+    rows = [(doc_id, text, "mine") for doc_id in (1, 1, None) for text in texts]
+    docs, benchmark = frame(spark, rows, f"{DOCUMENTS}, key string"), frame(spark, items, BENCHMARK)
+    at_once, in_blocks = (find_contamination(docs, benchmark, block_chars=size).collect() for size in (10**6, 200))
+    assert sorted(in_blocks, key=repr) == sorted(at_once, key=repr)
+    assert_rows(drop_contaminated(docs, benchmark, block_chars=200), rows[:: len(texts)])
+    assert ["key", "matches"] in stored and all("item_id" in columns for columns in stored if "text" in columns)
+
+
 def test_empty_tables(spark):
     assert not find_contamination(documents(spark, [prose(1, 50)]), frame(spark, [], BENCHMARK)).first().contaminated
     assert drop_contaminated(documents(spark, []), frame(spark, [(1, prose(1, 50))], BENCHMARK)).collect() == []
