@@ -13,7 +13,8 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 from functools import partial
-from itertools import chain
+from itertools import chain, groupby
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -27,59 +28,82 @@ from mastwatch.llm.tasks import Shared, from_raw_bytes, raw_bytes, text_slices,
 
 INDEX_TYPE = np.dtype([("offset", "<u8"), ("doc_id", "<i8"), ("has_id", "<u8")])
 
-_SHARD_SCHEMA = "shard int, name string, id_type string, n_documents bigint, n_tokens bigint"
+_SHARD_SCHEMA = "name string, id_type string, n_documents bigint, n_tokens bigint"
+_SHARD_TOKENS = 2**27
 _IDS_PER_BATCH = 2**21
 
 
-def _write_shard(
-    folder: str, encoder: Shared[Encoder], end_id: int, id_type: str, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    if (first := next(batches, None)) is None:
-        return
-    shard, n_documents, n_tokens = TaskContext.get().partitionId(), 0, 0
-    # Each attempt has names of its own, so the manifest can never pair the files of two attempts.
-    name = f"shard-{shard:06d}-{uuid.uuid4().hex[:8]}"
+class _Run(NamedTuple):
+    """Consecutive documents of one shard: their ``doc_ids``, their ``tokens``, and where each ``starts`` in those."""
+
+    shard: int
+    doc_ids: pa.Array
+    starts: np.ndarray
+    tokens: np.ndarray
+
+
+def _encode_runs(batches: Iterator[pa.RecordBatch], encoder: Encoder, end_id: int, shard_tokens: int) -> Iterator[_Run]:
+    """A task's documents in order. The next shard begins whenever another ``shard_tokens`` ids have passed."""
+    passed = 0
+    for batch in batches:
+        doc_ids = batch["doc_id"]
+        for texts in text_slices(batch["text"]):
+            data, offsets = raw_bytes(encoder.encode(texts, end_id))
+            tokens, bounds = data.view(ID_TYPE), offsets // ID_TYPE.itemsize
+            shards, firsts = np.unique((passed + bounds[:-1]) // shard_tokens, return_index=True)
+            for shard, first, end in zip(shards, firsts, [*firsts[1:], len(texts)]):
+                starts = bounds[first:end] - bounds[first]
+                yield _Run(shard, doc_ids[first:end], starts, tokens[bounds[first] : bounds[end]])
+            passed, doc_ids = passed + len(tokens), doc_ids[len(texts) :]
+
+
+def _write_shard(folder: str, id_type: str, shard: int, runs: Iterator[_Run]) -> pa.RecordBatch:
+    # Names sort in corpus order. Each attempt has its own, so the manifest can never pair the files of two.
+    name = f"shard-{TaskContext.get().partitionId():08d}-{shard:012d}-{uuid.uuid4().hex[:8]}"
+    n_documents = n_tokens = 0
     with create_file(f"{folder}/{name}.bin") as tokens, create_file(f"{folder}/{name}.idx") as index:
-        for batch in chain([first], batches):
-            starts = []
-            for texts in text_slices(batch["text"]):
-                data, offsets = raw_bytes(encoder.get().encode(texts, end_id))
-                tokens.write(data.view(ID_TYPE).astype(id_type))
-                starts.append(n_tokens + offsets[:-1] // ID_TYPE.itemsize)
-                n_tokens += len(data) // ID_TYPE.itemsize
-            entries = np.zeros(len(batch), INDEX_TYPE)
-            entries["offset"] = np.concatenate(starts)
-            entries["doc_id"] = batch["doc_id"].fill_null(0).to_numpy()
-            entries["has_id"] = batch["doc_id"].is_valid().to_numpy(False)
+        for run in runs:
+            entries = np.zeros(len(run.doc_ids), INDEX_TYPE)
+            entries["offset"] = n_tokens + run.starts
+            entries["doc_id"] = run.doc_ids.fill_null(0).to_numpy()
+            entries["has_id"] = run.doc_ids.is_valid().to_numpy(False)
             index.write(entries.tobytes())
-            n_documents += len(batch)
-    row = {"name": [name], "id_type": [id_type], "n_documents": [n_documents], "n_tokens": [n_tokens]}
-    yield pa.record_batch({"shard": pa.array([shard], pa.int32()), **row})
+            tokens.write(run.tokens.astype(id_type))
+            n_documents, n_tokens = n_documents + len(entries), n_tokens + len(run.tokens)
+    return pa.record_batch({"name": [name], "id_type": [id_type], "n_documents": [n_documents], "n_tokens": [n_tokens]})
 
 
 def write_token_files(
-    docs: DataFrame, folder: str, tokenizer_path: str, end_id: int, shards: int | None = None
+    docs: DataFrame,
+    folder: str,
+    tokenizer_path: str,
+    end_id: int,
+    shards: int | None = None,
+    shard_tokens: int = _SHARD_TOKENS,
 ) -> None:
     """Encode every whole text, append ``end_id``, and write the ids to a new ``folder`` that all executors reach.
 
     A null or empty text is just its end id. Every row is written: null ids come first, and rows with
     equal ids are ordered by a hash of their text and may span shards. The texts are shuffled once,
-    into ``shards`` ranges, by default as many as Spark chooses. Shards are written independently,
-    and only their sizes meet in one task, for the prefix sums.
+    into ``shards`` ranges, by default as many as Spark chooses. A large range is cut further, so that
+    no shard holds more than ``shard_tokens`` ids and the rest of its last document. Shards are written
+    independently, and only their sizes meet in one task, for the prefix sums.
     """
     spark, encoder = docs.sparkSession, Encoder(tokenizer_path)
     require_empty(spark, folder)
-    id_type = "<u2" if max(encoder.largest_id(), end_id) < 2**16 else "<u4"
+    shared, id_type = Shared(spark, encoder), "<u2" if max(encoder.largest_id(), end_id) < 2**16 else "<u4"
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard, runs in groupby(_encode_runs(batches, shared.get(), end_id, shard_tokens), lambda run: run.shard):
+            yield _write_shard(folder, id_type, shard, runs)
+
     keyed = docs.selectExpr("bigint(doc_id) AS doc_id", "text", "xxhash64(text) AS tie", "spark_partition_id() AS salt")
     order = ("doc_id", "tie", "salt")
     ranged = keyed.repartitionByRange(shards, *order) if shards else keyed.repartitionByRange(*order)
-    written = (
-        ranged.sortWithinPartitions(*order)
-        .select("doc_id", valid_text().alias("text"))
-        .mapInArrow(partial(_write_shard, folder, Shared(spark, encoder), end_id, id_type), _SHARD_SCHEMA)
-    )
-    base = F.sum("n_tokens").over(Window.orderBy("shard")) - F.col("n_tokens")
-    written.withColumn("base", base).write.parquet(f"{folder}/manifest")
+    in_order = ranged.sortWithinPartitions(*order).select("doc_id", valid_text().alias("text"))
+    by_name = Window.orderBy("name")
+    places = {"shard": F.row_number().over(by_name) - 1, "base": F.sum("n_tokens").over(by_name) - F.col("n_tokens")}
+    in_order.mapInArrow(write, _SHARD_SCHEMA).withColumns(places).write.parquet(f"{folder}/manifest")
 
 
 def map_shard(folder: str, name: str, id_type: str) -> tuple[np.ndarray, np.ndarray]:

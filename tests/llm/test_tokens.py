@@ -101,6 +101,21 @@ def test_shards_of_odd_rows_form_one_flat_array(spark, tmp_path, end_id, id_type
         read_token_files(spark, folder).collect()
 
 
+def test_one_large_range_is_cut_into_bounded_shards(spark, tmp_path):
+    texts = [prose(number, 3000 if number == 40 else number) for number in range(100)]
+    in_batches = spark.newSession()
+    in_batches.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    write_token_files(documents(in_batches, texts), str(tmp_path), vocabulary(), 2, shards=1, shard_tokens=1000)
+    manifest = spark.read.parquet(f"{tmp_path}/manifest").orderBy("base").collect()
+    assert len(manifest) > 10 and [shard.shard for shard in manifest] == list(range(len(manifest)))
+    assert all(map_shard(str(tmp_path), shard.name, shard.id_type)[1]["offset"][-1] < 1000 for shard in manifest)
+
+    wanted = [[*library_ids(text), 2] for text in texts]
+    read = sorted(tuples(read_token_files(spark, str(tmp_path))))
+    assert [unpack(row[3]) for row in read] == wanted
+    assert [row[1] for row in read] == [0, *np.cumsum([len(ids) for ids in wanted[:-1]])]
+
+
 def test_an_empty_corpus_has_no_shards(spark, tmp_path):
     write_token_files(documents(spark, []), str(tmp_path), vocabulary(), 2)
     assert read_token_files(spark, str(tmp_path)).collect() == []
