@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences: clean, deduplicate, decontaminate, redact and pack.
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder. All but
-the last return the columns of the documents. An empty table passes through as an empty one; the
-operators' docstrings say what becomes of null, empty and repeated rows.
+the last return the columns of the documents, whatever they are called and whether or not they hold
+nulls. An empty table passes through every stage as an empty one, and texts of any length are taken whole.
 """
 
 from __future__ import annotations
@@ -20,27 +20,40 @@ from mastwatch.session import Scratch, materialize
 
 
 def clean(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove bad lines, and the documents that are null, too short, too repetitive or mostly bad lines."""
+    """Remove bad lines, and the documents that are null, too short, too repetitive or mostly bad lines.
+
+    An empty text is too short. Rows are judged one by one, so repeated rows and null ids stay.
+    """
     return clean_documents(docs)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that with the smallest id, of each group whose five-word shingles are 80% alike."""
+    """Keep one row, that with the smallest id, of each group whose five-word shingles are 80% alike.
+
+    Of rows with one id, that with the greatest text stays. Null and empty texts are like no other,
+    and rows without an id all stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that quote an item of the folder's ``benchmark`` table."""
+    """Drop the documents that quote an item of the folder's ``benchmark`` table.
+
+    Null and empty texts stay. Rows are judged one by one, so repeated rows share their fate.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every secret by a marker. No document is dropped."""
+    """Replace every secret by a marker. No row is dropped, repeated or not, and a null text stays null."""
     return redact_secrets(docs, train_detector(starter_findings(docs)))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """A row per piece of a document, with its token ids and its place in a sequence of at most 2,048 tokens."""
+    """A row per piece of a document, with its token ids and its place in a sequence of at most 2,048 tokens.
+
+    A null or empty text is one piece, its end id. Repeated rows are all packed, and other columns are left behind.
+    """
     pieces = cut_pieces(docs, tokenizer_file(BYTE_VOCABULARY), PACKING_END_ID)
     return pack_pieces(pieces).selectExpr(
         "doc_id", "piece", "start", "length", "crc32(token_ids) AS ids_crc32", "sequence_id", "offset", "token_ids"
