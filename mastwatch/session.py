@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import atexit
 import tempfile
 import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 
+from py4j.protocol import Py4JError
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +25,9 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# The tables that this program has written for ``materialize``. Nothing can refer to them once it has ended.
+_materialized: list[tuple[SparkSession, str]] = []
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session that suits the library. Any other session gives the same results."""
@@ -60,8 +66,18 @@ def _through_table(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Cut the lineage of ``rows`` with a table in the shared folder, which outlives any executor."""
-    return _through_table(rows.sparkSession, rows, work_folder(rows.sparkSession))
+    """Cut the lineage of ``rows`` with a table in the shared folder, which outlives executors but not the program."""
+    spark, path = rows.sparkSession, work_folder(rows.sparkSession)
+    _materialized.append((spark, path))
+    return _through_table(spark, rows, path)
+
+
+@atexit.register
+def _release_materialized() -> None:
+    # If the JVM has gone first, the tables stay, as they do after a crash.
+    with suppress(Py4JError, ConnectionError):
+        while _materialized:
+            files.remove(*_materialized.pop())
 
 
 def unpartitioned(totals: DataFrame) -> DataFrame:
