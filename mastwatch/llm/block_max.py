@@ -7,7 +7,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from mastwatch.llm.tasks import spread
+from mastwatch.llm.tasks import offsets_of, spread
 
 _DIGITS = 9
 
@@ -22,7 +22,8 @@ class SparseVector(NamedTuple):
 class BlockMaxIndex:
     """Posting lists cut into blocks of vectors, with the largest weight of each term in each block.
 
-    Vectors are laid out by their heaviest term, which keeps the maxima of most blocks low.
+    Vectors are laid out by their heaviest term, which keeps the maxima of most blocks low. Only the
+    cells, a term in a block, that have postings are stored, so the size follows that of the vectors.
     """
 
     def __init__(self, vectors: Sequence[SparseVector], n_terms: int, block_size: int = 64):
@@ -35,16 +36,27 @@ class BlockMaxIndex:
         order = np.argsort(cells, kind="stable")
         self._vectors = np.repeat(np.array(filled, np.int32), sizes)[order]
         self._weights = np.concatenate([[], *(vectors[i].weights for i in filled)])[order]
-        self._starts = np.searchsorted(cells[order], np.arange(n_terms * self._n_blocks + 1))
-        self._maxima = np.zeros((n_terms, self._n_blocks))
-        np.maximum.at(self._maxima.reshape(-1), cells[order], self._weights)
+        self._cells, lengths = np.unique(cells, return_counts=True)
+        self._starts = offsets_of(lengths)
+        self._maxima = np.maximum.reduceat(self._weights, self._starts[:-1])
+        self._first_cells = np.searchsorted(self._cells, np.arange(n_terms + 1) * self._n_blocks)
+
+    def _cells_of(self, query: SparseVector) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The stored cells of the query's terms, with the block and the query's weight for each."""
+        firsts = self._first_cells[query.terms]
+        counts = self._first_cells[query.terms + 1] - firsts
+        cells = spread(firsts, counts)
+        return cells, self._cells[cells] % self._n_blocks, np.repeat(query.weights, counts)
 
     def _score_blocks(self, query: SparseVector, blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        cells = query.terms[:, None] * self._n_blocks + blocks
+        is_wanted = np.zeros(self._n_blocks, bool)
+        is_wanted[blocks] = True
+        cells, homes, weights = self._cells_of(query)
+        cells, weights = cells[is_wanted[homes]], weights[is_wanted[homes]]
         lengths = self._starts[cells + 1] - self._starts[cells]
-        postings = spread(self._starts[cells].ravel(), lengths.ravel())
+        postings = spread(self._starts[cells], lengths)
         vectors, owners = np.unique(self._vectors[postings], return_inverse=True)
-        products = self._weights[postings] * np.repeat(query.weights, lengths.sum(axis=1))
+        products = self._weights[postings] * np.repeat(weights, lengths)
         return vectors, np.bincount(owners, products).round(_DIGITS)
 
     def nearest(self, query: SparseVector, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -52,7 +64,8 @@ class BlockMaxIndex:
 
         Blocks are scored by descending upper bound, until no bound can reach the k-th product.
         """
-        bounds = query.weights @ self._maxima[query.terms]
+        cells, homes, weights = self._cells_of(query)
+        bounds = np.bincount(homes, weights * self._maxima[cells])
         waiting = np.argsort(-bounds)[: np.count_nonzero(bounds)]
         best, products, stride = np.empty(0, np.int32), np.empty(0), 4
         while len(waiting):

@@ -21,10 +21,13 @@ from pyspark.sql import functions as F
 from mastwatch.llm.block_max import BlockMaxIndex, SparseVector
 from mastwatch.llm.calibration import Calibration, calibrate
 from mastwatch.llm.columns import with_fields
+from mastwatch.llm.near_duplicates import find_near_duplicates
+from mastwatch.llm.sketches import Resemblance
 from mastwatch.llm.tasks import Shared, map_texts
 from mastwatch.session import Scratch
 
 _FOLDS = 4
+_NEAR_COPIES = Resemblance(shingle_words=2)
 _NEIGHBOUR = pa.struct({"example_id": pa.int64(), "similarity": pa.float64(), "toxic": pa.bool_()})
 _SCORED = pa.struct({
     "score": pa.float64(), "predicted": pa.int32(), "terms": pa.list_(pa.string()), "neighbours": pa.list_(_NEIGHBOUR)
@@ -33,14 +36,14 @@ _SCORED = pa.struct({
 
 @dataclass(frozen=True)
 class ToxicitySettings:
-    """``max_examples`` and ``max_terms`` bound the model, which is built in one place and broadcast.
+    """``max_examples`` bounds the model, which is built in one place and broadcast.
 
-    Where there are more labels, the examples are drawn by a hash of their id. A word becomes a term
-    if most examples that have it are toxic and its G statistic is at least ``min_evidence``.
+    Where there are more labels, the examples are drawn by a hash of their id. Every word becomes a term
+    if most examples that have it are toxic and its G statistic is at least ``min_evidence``. Near copies
+    are no independent evidence, so those with one label count there as one example.
     """
 
     max_examples: int = 20_000
-    max_terms: int = 2048
     min_evidence: float = 12.0
     neighbours: int = 15
 
@@ -99,7 +102,7 @@ def _occurrences(terms: Iterable[str]) -> Column:
 
 
 def _draw_examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
-    """At most ``max_examples`` distinct texts, with ``example_id``, ``toxic`` and ``fold``."""
+    """At most ``max_examples`` distinct texts, with ``example_id`` and ``toxic``."""
     known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
     drawn = known.groupBy("doc_id").agg(F.expr("max(boolean(toxic)) AS toxic")).orderBy(F.xxhash64("doc_id"))
     return (
@@ -109,10 +112,26 @@ def _draw_examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> Dat
         .agg(F.max("text").alias("text"))
         .groupBy("text")
         .agg(F.expr("bigint(min(doc_id)) AS example_id"), F.max("toxic").alias("toxic"))
-        .withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(_FOLDS)))
     )
 
 
+def _group_copies(examples: DataFrame, scratch: Scratch) -> DataFrame:
+    """Add the ``group_id`` and the ``fold`` that near copies share: texts of the same words, or of like word pairs."""
+    word_set = F.xxhash64(F.sort_array(F.array_distinct(_words()))).alias("word_set")
+    fold = F.pmod(F.xxhash64("text"), F.lit(_FOLDS)).alias("fold")
+    keyed = scratch.table(examples.select("example_id", word_set, fold))
+    firsts = keyed.groupBy("word_set").agg(F.min("example_id").alias("doc_id"))
+    texts = examples.select(F.col("example_id").alias("doc_id"), F.concat_ws(" ", _words()).alias("text"))
+    components = find_near_duplicates(texts.join(F.broadcast(firsts), "doc_id", "semi"), _NEAR_COPIES)
+    groups = (
+        keyed.join(F.broadcast(firsts), "word_set")
+        .join(F.broadcast(components), "doc_id")
+        .selectExpr("example_id", "component_id AS group_id")
+        .join(F.broadcast(keyed.selectExpr("example_id AS group_id", "fold")), "group_id")
+    )
+    return examples.join(F.broadcast(scratch.table(groups)), "example_id")
+
+
 def _g_statistic(toxic: Column, clean: Column, n_toxic: int, n_clean: int) -> Column:
     """How unlikely it is by chance that so many ``toxic`` and ``clean`` examples have a word."""
 
@@ -131,16 +150,17 @@ def _choose_terms(examples: DataFrame, settings: ToxicitySettings, scratch: Scra
         for left_out in range(_FOLDS + 1)
         for name, toxic in (("toxic", True), ("clean", False))
     ]
-    totals = examples.agg(*tallies).first()
-    by_word = examples.withColumn("term", F.explode(F.array_distinct(_words()))).groupBy("term").agg(*tallies)
-    by_word = scratch.table(by_word.where(f"toxic_{_FOLDS} > 1"))
+    witness = ("group_id", "toxic", "fold")
+    totals = examples.select(*witness).distinct().agg(*tallies).first()
+    seen = examples.select(*witness, F.explode(F.array_distinct(_words())).alias("term")).distinct()
+    by_word = scratch.table(seen.groupBy("term").agg(*tallies).where(f"toxic_{_FOLDS} > 1"))
 
     def best(left_out: int) -> DataFrame:
         toxic, clean = f"toxic_{left_out}", f"clean_{left_out}"
         rated = by_word.withColumn("evidence", _g_statistic(F.col(toxic), F.col(clean), totals[toxic], totals[clean]))
         leans_toxic = F.col(toxic) > F.col(clean) * max(1, totals[toxic] / max(totals[clean], 1))
         telling = rated.where(leans_toxic & (F.col("evidence") >= settings.min_evidence))
-        return telling.orderBy(F.desc("evidence"), "term").limit(settings.max_terms).select(F.lit(left_out), "term")
+        return telling.select(F.lit(left_out), "term")
 
     chosen = reduce(DataFrame.union, map(best, range(_FOLDS + 1))).collect()
     return [sorted(term for fold, term in chosen if fold == left_out) for left_out in range(_FOLDS + 1)]
@@ -164,11 +184,12 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings
     """Index the documents that ``labels`` (``doc_id``, ``toxic``) marks, and calibrate their votes.
 
     For calibration each example is voted on by the other folds, over terms chosen without its own
-    fold. Null labels and labels without a document are ignored. An id or a text that is labelled
-    more than once is one example, toxic if any label says so. Without a toxic example, every score is 0.
+    fold, which holds its near copies too. Null labels and labels without a document are ignored. An id
+    or a text that is labelled more than once is one example, toxic if any label says so. Without a
+    toxic example, every score is 0.
     """
     with Scratch(docs.sparkSession) as scratch:
-        drawn = scratch.table(_draw_examples(docs, labels, settings.max_examples))
+        drawn = _group_copies(scratch.table(_draw_examples(docs, labels, settings.max_examples)), scratch)
         vocabularies = _choose_terms(drawn, settings, scratch)
         terms = set().union(*vocabularies)
         occurrences = _occurrences(terms)

@@ -78,6 +78,30 @@ def test_odd_rows_are_scored_with_evidence(spark):
     assert all(labels[near.example_id] and near.toxic and near.similarity > 0.5 for near in scored[-1].neighbours)
 
 
+def test_every_telling_word_is_a_term(spark):
+    # Made up for the test: each nonsense insult stands in 6 of 40 otherwise different texts.
+    random, insults = Random(3), [f"grob{number}" for number in range(2500)]
+    users = {insult: random.sample(range(40), 6) for insult in insults}
+    texts = [" ".join(insult for insult in insults if number in users[insult]) for number in range(40)]
+    texts += [prose(number, 30) for number in range(160)]
+    model = fit_toxicity(documents(spark, texts), frame(spark, [(i, int(i < 40)) for i in range(200)], LABELS))
+    assert set(model.voters.terms) == set(insults)
+
+
+def test_near_copies_of_long_toxic_texts_count_once(spark):
+    # Made up for the test: copies of long texts, with a word added or with their words shuffled.
+    random, (texts, labels) = Random(4), labelled_texts(300)
+    for number in range(3):
+        words = [*(f"rare{number}x{i}" for i in range(900)), INSULTS[0]]
+        texts += [" ".join([*words, f"copy{i}"]) for i in range(20)]
+        texts += [" ".join(words), *(" ".join(random.sample(words, len(words))) for _ in range(20))]
+    labels += [1] * (len(texts) - len(labels))
+    model = fit_toxicity(documents(spark, texts), frame(spark, enumerate(labels), LABELS))
+    assert set(model.voters.terms) == set(INSULTS)
+    unseen = [prose(900, 60) + " snarfle quxwit", " ".join(f"rare0x{i}" for i in range(900))]
+    assert [row.predicted for row in score_toxicity(documents(spark, unseen), model).collect()] == [1, 0]
+
+
 @pytest.mark.parametrize("texts", [[], ["some text", None]])
 def test_without_labels_nothing_is_toxic(spark, texts):
     docs = documents(spark, texts)
