@@ -1,21 +1,24 @@
 """Approximate search for many passages at once, with the q-gram filter of Rasmussen, Stoye and Myers (2006).
 
 If a passage of ``n`` characters matches within ``e`` edits, at least ``n + 1 - q * (e + 1)`` of its q-grams
-occur unchanged, on ``e + 1`` neighbouring diagonals. Only bands of diagonals with that many hits are
-aligned, so the filter loses no match.
+occur unchanged, on ``e + 1`` neighbouring diagonals. Each item's q-grams are indexed once, and a window
+slides along every band of diagonals. Each passage with that many hits in a band is aligned, wherever it
+starts in its item, so the filter loses no match.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 
 from mastwatch.llm.tasks import offsets_of, spread, weighed_ranges
 
 _HITS_AT_ONCE = 2**20
-_BANDS_AT_ONCE = 4096
+_PASSAGES_AT_ONCE = 4096
+_SHORT_Q = 4
 _CASED_CODE_POINTS = 0x1F000
 _HASH_FACTOR = np.uint32(0x9E3779B1)
 # Half a surrogate pair, which no text contains, keeps neighbouring texts apart.
@@ -26,7 +29,7 @@ _GAP = "\ud800"
 class MatchRule:
     """A text matches an item if it holds one of the item's passages with at most ``edit_share`` of edits.
 
-    Passages have ``passage_chars`` characters and overlap by half; a shorter item is one passage. An
+    Every stretch of ``passage_chars`` characters is a passage; a shorter item is one passage. An
     item under ``min_chars`` characters, such as "yes", would match by chance and has none. Case is
     ignored, and a run of white space counts as one space.
     """
@@ -44,9 +47,8 @@ class MatchRule:
         """The edits allowed in a passage: its share, but few enough to leave one q-gram whole."""
         return min(int(length * self.edit_share), length // self.q - 1)
 
-    def passage_starts(self, length: int) -> list[int]:
-        last = max(length - self.passage_chars, 0)
-        return [*range(0, last, (self.passage_chars + 1) // 2), last] if length >= self.min_chars else []
+    def passage_starts(self, length: int) -> range:
+        return range(max(length - self.passage_chars, 0) + 1 if length >= self.min_chars else 0)
 
 
 def _folding_shifts() -> np.ndarray:
@@ -68,6 +70,16 @@ def _gram_hashes(codes: np.ndarray, q: int) -> np.ndarray:
     return hashes
 
 
+def _grams_in_bands(patterns: np.ndarray, windows: np.ndarray, q: int) -> np.ndarray:
+    """At most how many q-grams of each pattern occur in its band. Comparing only the low bytes can only add some."""
+    patterns, windows = (codes.astype(np.uint8).T.copy() for codes in (patterns, windows))
+    occurs = np.zeros_like(patterns[q - 1 :], bool)
+    for diagonal in range(len(windows) - len(patterns) + 1):
+        same = windows[diagonal : diagonal + len(patterns)] == patterns
+        occurs |= reduce(np.logical_and, (same[step : step + len(occurs)] for step in range(q)))
+    return occurs.sum(axis=0)
+
+
 def align_in_bands(patterns: np.ndarray, lengths: np.ndarray, windows: np.ndarray) -> tuple[np.ndarray, ...]:
     """The fewest edits that place each whole pattern in its window, and where that place starts and ends.
 
@@ -87,27 +99,22 @@ def align_in_bands(patterns: np.ndarray, lengths: np.ndarray, windows: np.ndarra
 
 
 class PassageIndex:
-    """The passages of some items, with an inverted index of their q-grams."""
+    """Some items end to end, with an inverted index of their q-grams. A *place* is a position in that row."""
 
     def __init__(self, items: Sequence[str], rule: MatchRule):
         self._rule, self._shifts = rule, _folding_shifts()
-        folded = (self._fold(item)[0] for item in items)
-        passages = [
-            (number, codes[start : start + rule.passage_chars])
-            for number, codes in enumerate(folded)
-            for start in rule.passage_starts(len(codes))
-        ]
-        self._items = np.array([number for number, _ in passages], np.int64)
-        self._lengths = np.array([len(codes) for _, codes in passages], np.int64)
-        self._budgets = np.array([rule.budget(len(codes)) for _, codes in passages], np.int64)
+        folded = [self._fold(item)[0] for item in items]
+        sizes = np.array([len(codes) for codes in folded], np.int64)
+        self._codes = np.concatenate([*folded, np.zeros(rule.passage_chars, np.uint32)])
+        self._items, self._item_starts = np.repeat(np.arange(len(items), dtype=np.int32), sizes), offsets_of(sizes)[:-1]
+        self._n_passages = np.array([len(rule.passage_starts(size)) for size in sizes], np.int64)
+        self._lengths = np.minimum(sizes, rule.passage_chars)
+        self._budgets = np.array([rule.budget(length) for length in self._lengths], np.int64)
         self._needed = self._lengths + 1 - rule.q * (self._budgets + 1)
         self._most_edits = rule.budget(rule.passage_chars)
-        self._patterns = np.zeros((len(passages), rule.passage_chars), np.uint32)
-        for pattern, (_, codes) in zip(self._patterns, passages):
-            pattern[: len(codes)] = codes
 
-        places = spread(np.arange(len(passages)) * rule.passage_chars, self._lengths - rule.q + 1)
-        hashes = _gram_hashes(self._patterns.ravel(), rule.q)[places]
+        places = spread(self._item_starts, np.where(self._n_passages > 0, sizes - rule.q + 1, 0))
+        hashes = _gram_hashes(self._codes, rule.q)[places]
         self._places = places[np.argsort(hashes)].astype(np.int32)
         self._hashes, counts = np.unique(hashes, return_counts=True)
         self._list_starts = offsets_of(counts)
@@ -125,7 +132,7 @@ class PassageIndex:
         return codes[counts], counts
 
     def _hits(self, codes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The passage and diagonal of every shared q-gram, in portions that overlap by the length of a match."""
+        """The place and diagonal of every shared q-gram, in portions that overlap by the length of a match."""
         hashes = _gram_hashes(codes, self._rule.q)
         positions = np.flatnonzero(self._may_occur[hashes >> self._dropped_bits])
         lists = np.searchsorted(self._hashes, hashes[positions])
@@ -135,28 +142,67 @@ class PassageIndex:
         for first, end in weighed_ranges(offsets_of(counts), _HITS_AT_ONCE):
             reach = positions[end - 1] + self._rule.passage_chars + self._most_edits
             some = slice(first, np.searchsorted(positions, reach))
-            passages, offsets = np.divmod(self._places[spread(starts[some], counts[some])], self._rule.passage_chars)
-            yield passages.astype(np.int64), np.repeat(positions[some], counts[some]) - offsets
-
-    def _dense_bands(self, codes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The passage and first diagonal of each band with enough hits. A band is two bins, so bands overlap."""
-        width, shift = self._most_edits + 1, self._rule.passage_chars
-        for passages, diagonals in self._hits(codes):
-            bins, hits = np.unique(passages << 40 | (diagonals + shift) // width, return_counts=True)
-            hits[:-1] += np.where(np.diff(bins) == 1, hits[1:], 0)
-            dense = bins[hits >= self._needed[bins >> 40]]
-            for first in range(0, len(dense), _BANDS_AT_ONCE):
-                some = dense[first : first + _BANDS_AT_ONCE]
-                yield some >> 40, some % 2**40 * width - shift
+            places = self._places[spread(starts[some], counts[some])].astype(np.int64)
+            yield places, np.repeat(positions[some], counts[some]) - places
+
+    def _dense_bands(self, places: np.ndarray, diagonals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """A band's number and a hit's, for the bands with enough hits in one item. A band is two bins; they overlap."""
+        bins = diagonals // (self._most_edits + 1)
+        cells = self._items[places].astype(np.int64) << 40 | bins - bins.min()
+        order = np.argsort(cells)
+        cells = cells[order]
+        firsts = np.flatnonzero(np.diff(cells, prepend=-1))
+        sizes = np.diff(firsts, append=len(cells))
+        sizes[:-1] += np.where(np.diff(cells[firsts]) == 1, sizes[1:], 0)
+        dense = np.flatnonzero(sizes >= self._needed[cells[firsts] >> 40])
+        return np.repeat(dense, sizes[dense]), order[spread(firsts[dense], sizes[dense])]
+
+    def _dense_passages(self, places: np.ndarray, diagonals: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The place of each passage that has enough hits in a band, and the diagonal of one of those hits."""
+        bands, hits = self._dense_bands(places, diagonals)
+        # The bands are laid end to end, so that one window slides along them all.
+        along = bands * len(self._codes) + places[hits]
+        order = np.argsort(along)
+        along, hits = along[order], hits[order]
+        items = self._items[places[hits]]
+        item_starts = along - places[hits] + self._item_starts[items]
+        # A hit opens a run of as many hits as are needed. The passages from ``lows`` to ``ends`` hold all of that run.
+        closing = np.arange(len(hits)) + self._needed[items] - 1
+        lows = np.maximum(along.take(closing, mode="clip") + self._rule.q - self._lengths[items], item_starts)
+        ends = np.minimum(along + 1, item_starts + self._n_passages[items])
+        fits = (closing < len(hits)) & (lows < ends)
+        lows, ends, hits = lows[fits], ends[fits], hits[fits]
+        lows[1:] = np.maximum(lows[1:], ends[:-1])
+        counts = ends - lows
+        for first, end in weighed_ranges(offsets_of(counts), _PASSAGES_AT_ONCE):
+            some = slice(first, end)
+            yield spread(lows[some], counts[some]) % len(self._codes), np.repeat(diagonals[hits[some]], counts[some])
+
+    def _verify(self, codes: np.ndarray, places: np.ndarray, diagonals: np.ndarray) -> np.ndarray:
+        """Rows of item, start, end and edits for those of the passages that match. Verbatim ones need no alignment."""
+        items, columns = self._items[places], np.arange(self._rule.passage_chars)
+        patterns, lengths, starts = self._codes[places[:, None] + columns], self._lengths[items], places + diagonals
+        found = np.column_stack([items, starts, starts + lengths, np.zeros_like(starts)])
+        differs = (codes.take(starts[:, None] + columns, mode="clip") != patterns) & (columns < lengths[:, None])
+        edited = differs.any(axis=1)
+        origins = starts - diagonals % (self._most_edits + 1) - self._most_edits
+        return np.concatenate([found[~edited], self._align(codes, items[edited], patterns[edited], origins[edited])])
+
+    def _align(self, codes: np.ndarray, items: np.ndarray, patterns: np.ndarray, origins: np.ndarray) -> np.ndarray:
+        """The same for edited passages. One common phrase makes many of them dense; shorter grams turn those away."""
+        window, q = np.arange(self._rule.passage_chars + 4 * self._most_edits + 1), min(self._rule.q, _SHORT_Q)
+        windows, lengths = codes.take(origins[:, None] + window, mode="clip"), self._lengths[items]
+        likely = _grams_in_bands(patterns, windows, q) >= lengths + 1 - q * (self._budgets[items] + 1)
+        if not likely.any():
+            return np.empty((0, 4), np.int64)
+        items, origins = items[likely], origins[likely]
+        edits, starts, ends = align_in_bands(patterns[likely], lengths[likely], windows[likely])
+        return np.column_stack([items, origins + starts, origins + ends, edits])[edits <= self._budgets[items]]
 
     def _matches(self, codes: np.ndarray) -> Iterator[np.ndarray]:
-        window = np.arange(self._rule.passage_chars + 4 * self._most_edits + 1)
-        for passages, diagonals in self._dense_bands(codes):
-            origins = diagonals - self._most_edits
-            windows = codes.take(origins[:, None] + window, mode="clip")
-            edits, starts, ends = align_in_bands(self._patterns[passages], self._lengths[passages], windows)
-            found = np.column_stack([self._items[passages], origins + starts, origins + ends, edits])
-            yield found[edits <= self._budgets[passages]]
+        for hits in self._hits(codes):
+            for passages in self._dense_passages(*hits):
+                yield self._verify(codes, *passages)
 
     def search(self, texts: Sequence[str]) -> np.ndarray:
         """Sorted rows of text number, item number, start, end and edits; places are code points of that text."""

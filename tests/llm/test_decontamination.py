@@ -56,6 +56,34 @@ def test_the_filter_loses_no_match_and_alignment_adds_none(monkeypatch, hits_at_
     assert set(wanted.values()) == {0, 1, 2, 3, 4}
 
 
+def test_a_quote_is_found_wherever_it_starts_in_its_item():
+    # Made up for the test: every stretch of an item, verbatim, then with 6 and with 7 characters corrupted.
+    item = prose(5, 70)
+    index, quotes = PassageIndex([item], MatchRule()), [item[start : start + 80] for start in range(len(item) - 79)]
+    for edits in (0, 6, 7):
+        spoilt = range(9, 10 * edits, 10)
+        texts = ["".join("#" if at in spoilt else c for at, c in enumerate(quote)).center(120, "#") for quote in quotes]
+        rows = sorted(index.search(texts).tolist(), key=lambda row: -row[4])
+        assert {row[0]: row[4] for row in rows} == (dict.fromkeys(range(len(quotes)), edits) if edits <= 6 else {})
+
+
+def test_short_items_with_a_word_changed_match_as_their_edit_distance_says():
+    # Made up for the test: short items, each quoted whole with one word after another corrupted.
+    rule, items = MatchRule(), [prose(seed, 8 + seed, 99).lower() for seed in range(16)]
+    quotes = [
+        (item, " ".join([*words[:at], "#" * 7, *words[at + 1 :]]))
+        for item, words in enumerate(map(str.split, items))
+        for at in range(len(words))
+    ]
+    wanted = set()
+    for number, (item, text) in enumerate(quotes):
+        stretches = (items[item][start : start + 80] for start in range(max(len(items[item]) - 79, 1)))
+        if any(fewest_edits(stretch, text) <= rule.budget(len(stretch)) for stretch in stretches):
+            wanted.add((number, item))
+    rows = PassageIndex(items, rule).search([text for _, text in quotes]).tolist()
+    assert wanted and {(number, item) for number, item, *_ in rows} == wanted
+
+
 @pytest.mark.parametrize("block_chars", [500, 10**6])
 def test_quotes_are_found_and_placed_in_odd_rows(spark, block_chars):
     first, second, lead = prose(1, 40), prose(2, 80), "😀   " + prose(3, 30_000) + " "
