@@ -1,4 +1,4 @@
-"""Where a secret may be: the matches of three fixed rules, and any other string that looks machine-made."""
+"""Where a secret may be: the matches of three fixed rules, assigned values, and tokens that look machine-made."""
 
 from __future__ import annotations
 
@@ -20,7 +20,8 @@ RULES = {
 }
 
 _LONG_TOKEN = r"([A-Za-z0-9][A-Za-z0-9+/_.-]{10,}[A-Za-z0-9+/_-]={0,2})"
-_ASSIGNED_VALUE = r"""[:=]\x20*["']?([^\s"'@/:=<>,;()]{8,})"""
+_ASSIGNS = r"""[:=]\x20*["']?"""
+_ASSIGNED_VALUE = _ASSIGNS + r"""([^\s"'@/:=<>,;()]{8,})"""
 _UNLIKE_A_WORD = r"[0-9]|[a-z][A-Z]"
 
 
@@ -46,10 +47,11 @@ def _rule_matches(text: str, kind: str) -> Iterator[Candidate]:
 
 
 def unusual_strings(text: str) -> Iterator[Candidate]:
-    """Long tokens and assigned values that have a digit or an inner capital; overlapping ones are merged."""
-    matches = (match for pattern in (_LONG_TOKEN, _ASSIGNED_VALUE) for match in re.finditer(pattern, text))
+    """Assigned values of any letters, and long tokens with a digit or an inner capital; overlapping ones are merged."""
+    matches = [match for match in re.finditer(_LONG_TOKEN, text) if re.search(_UNLIKE_A_WORD, match[1])]
+    matches += (match for pattern in (_ASSIGNED_VALUE, _ASSIGNS + _LONG_TOKEN) for match in re.finditer(pattern, text))
     merged: list[list[int]] = []
-    for start, end in sorted(match.span(1) for match in matches if re.search(_UNLIKE_A_WORD, match[1])):
+    for start, end in sorted(match.span(1) for match in matches):
         if merged and start < merged[-1][1]:
             merged[-1][1] = max(merged[-1][1], end)
         else:
@@ -69,6 +71,6 @@ def find_candidates(texts: pa.Array) -> list[list[Candidate]]:
     for kind, (pattern, _) in RULES.items():
         for candidates, text in matching(pattern):
             candidates += _rule_matches(text, kind)
-    for candidates, text in matching(_UNLIKE_A_WORD):
+    for candidates, text in matching(f"{_UNLIKE_A_WORD}|{_ASSIGNS}"):
         candidates += unusual_strings(text)
     return [sorted(candidates, key=lambda candidate: candidate.start) for candidates in found]

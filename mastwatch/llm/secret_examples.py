@@ -17,6 +17,8 @@ _ALPHABETS = {
     "digits": string.digits,
     "hex": "0123456789abcdef",
     "HEX": "0123456789ABCDEF",
+    "letters": string.ascii_lowercase,
+    "LETTERS": string.ascii_uppercase,
     "upper": string.ascii_uppercase + string.digits,
     "alnum": string.ascii_letters + string.digits,
     "base64": string.ascii_letters + string.digits + "+/",
@@ -34,6 +36,7 @@ _CREDENTIALS = (
 _AMBIGUOUS = (
     "{hex:12-22}", "{hex:32-40}", "{HEX:16-40}", "{hex:8-8}-{hex:4-4}-4{hex:3-3}-{hex:4-4}-{hex:12-12}",
     "{Word}{Word}{digits:2-4}", "{word}{word}{digits:2-4}", "{upper:12-16}",
+    "{word}{word}{word}", "{word}-{word}-{word}", "{letters:8-24}", "{LETTERS:8-24}",
 )
 _PASSWORDS = ("{mixed:8-20}", "{Word}{digits:2-4}!", "{alnum:8-16}")
 # Values that look technical but give access to nothing.
@@ -104,13 +107,19 @@ def _draw(random: Random) -> tuple[str, str, bool]:
     return frame, random.choice(shapes), is_secret
 
 
-def made_up_findings(count: int, seed: int = 0) -> Iterator[tuple[str, str, str, bool]]:
-    """``before``, ``value``, ``after`` and ``is_secret`` for the candidates in ``count`` random snippets."""
+def made_up_snippets(count: int, seed: int = 0) -> Iterator[tuple[str, int, int, bool]]:
+    """Random texts, each with the start and end of the value in it, and whether that is a secret."""
     random = Random(seed)
     for _ in range(count):
         frame, shape, is_secret = _draw(random)
         opening, closing = _fill(frame, random).rsplit("VALUE", 1)
         before, value = f"{_prose(random)} {opening}".lstrip(), _fill(shape, random)
-        for candidate in unusual_strings(f"{before}{value}{closing} {_prose(random)}".rstrip()):
-            if candidate.start < len(before) + len(value) and candidate.end > len(before):
+        yield f"{before}{value}{closing} {_prose(random)}".rstrip(), len(before), len(before) + len(value), is_secret
+
+
+def made_up_findings(count: int, seed: int = 0) -> Iterator[tuple[str, str, str, bool]]:
+    """``before``, ``value``, ``after`` and ``is_secret`` for the candidates in ``count`` random snippets."""
+    for text, start, end, is_secret in made_up_snippets(count, seed):
+        for candidate in unusual_strings(text):
+            if candidate.start < end and candidate.end > start:
                 yield *candidate.excerpt, is_secret

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -25,7 +25,10 @@ _FINDINGS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end":
 
 
 class SecretDetector(NamedTuple):
-    """A network, the score from which it calls a candidate a secret, and how that did on the held-out findings."""
+    """A network, the score from which it calls a candidate a secret, and how that did on the held-out findings.
+
+    Those are candidates, so ``recall`` is the network's alone. ``scan_recall`` gives that of the whole scan.
+    """
 
     weights: char_cnn.Weights
     calibration: Calibration
@@ -108,6 +111,16 @@ def _scan(detector: SecretDetector, texts: pa.Array) -> Iterator[list[tuple[str,
         yield findings
 
 
+def scan_recall(detector: SecretDetector, secrets: Iterable[tuple[str, int, int]]) -> float:
+    """The share of known secrets, each a text with a start and an end, that lie wholly within a finding.
+
+    A secret that yields no candidate is a miss.
+    """
+    texts, starts, ends = zip(*secrets)
+    scanned = zip(_scan(detector, pa.array(texts)), starts, ends)
+    return float(np.mean([any(a <= start and end <= b for _, a, b, _ in found) for found, start, end in scanned]))
+
+
 def scan_secrets(docs: DataFrame, detector: SecretDetector) -> DataFrame:
     """Add each whole text's ``findings``: ``kind``, ``start`` and ``end`` in code points, and the network's ``score``.
 

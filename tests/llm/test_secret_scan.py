@@ -12,8 +12,8 @@ import pytest
 from mastwatch.llm import char_cnn, plans
 from mastwatch.llm.calibration import recall_threshold
 from mastwatch.llm.char_cnn import Excerpt
-from mastwatch.llm.secret_examples import made_up_findings
-from mastwatch.llm.secret_scan import redact_secrets, scan_secrets, starter_findings, train_detector
+from mastwatch.llm.secret_examples import made_up_findings, made_up_snippets
+from mastwatch.llm.secret_scan import redact_secrets, scan_recall, scan_secrets, starter_findings, train_detector
 from tests.llm.corpus import ODD_TEXTS, documents, prose, stored_rows, write_table
 from tests.support import assert_rows, frame
 
@@ -85,6 +85,19 @@ def test_the_network_adds_secrets_by_shape_and_by_context(spark, detector):
     assert found == [[("learned", UNRULED)], [("learned", "7c1f09ab44e2d3f1")], [], []]
 
 
+def test_assigned_values_of_letters_only_are_judged_by_their_context(spark, detector):
+    secret = ["then pwd=correcthorsebattery again", "then PASSPHRASE=OPENSESAME again"]
+    harmless = ["then name=correcthorsebattery again", "an incomprehensibly long word"]
+    redacted = [row.text for row in redact_secrets(documents(spark, secret + harmless), detector, "***").collect()]
+    assert redacted == ["then pwd=*** again", "then PASSPHRASE=*** again", *harmless]
+
+
+def test_secrets_without_a_candidate_count_as_misses(detector):
+    assert scan_recall(detector, [(f"use {UNRULED}", 4, 4 + len(UNRULED)), ("it is sesame", 6, 12)]) == 0.5
+    secrets = [snippet[:3] for snippet in made_up_snippets(3000, seed=99) if snippet[3]]
+    assert scan_recall(detector, secrets) > 0.9
+
+
 def test_redaction_replaces_overlapping_findings_once(spark, detector):
     rows = [(1, f"é token={HEX} and {UNRULED * 3000}", 0, "a"), *((None, text, 7, None) for text in ODD_TEXTS)] * 2
     docs = frame(spark, rows, "doc_id bigint, text string, n_chars bigint, redacted string")
