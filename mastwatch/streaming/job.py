@@ -36,6 +36,8 @@ _STREAM_DEFAULTS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 _STARTING = threading.Lock()
+# The parts into which each folder's rows are dealt before a write. More allow smaller tasks, but give more files.
+_LANES = 8
 
 
 @contextmanager
@@ -63,6 +65,8 @@ class StreamJob(ABC):
     # The table whose rows the job takes, and whether its batches may come in any order instead of following ``seq``.
     reads: Table = ALARMS
     any_order = False
+    # Spark settings for this job's query, where the session has none of its own.
+    settings: Mapping[str, str] = {}
 
     def __init__(self, spark: SparkSession, output: str | None = None, name: str | None = None):
         self.spark, self.output, self.name = spark, output or work_folder(spark), name or self.name
@@ -87,7 +91,8 @@ class StreamJob(ABC):
         self._claim_name()
         trigger = {"availableNow": True} if every is None else {"processingTime": interval(every)}
         writer = self.writer(source).option("checkpointLocation", f"{self.checkpoint}/query").trigger(**trigger)
-        with _defaults(self.spark, {**_STREAM_DEFAULTS, "spark.sql.shuffle.partitions": str(parallelism(self.spark))}):
+        partitions = {"spark.sql.shuffle.partitions": str(parallelism(self.spark))}
+        with _defaults(self.spark, {**_STREAM_DEFAULTS, **partitions, **self.settings}):
             return writer.start()
 
     def _claim_name(self) -> None:
@@ -116,6 +121,30 @@ class StreamJob(ABC):
         return self.run(self.input_from(data_dir))
 
 
+class FolderSinkJob(StreamJob):
+    """A job that appends its rows to Parquet folders, one per value of some columns, through Spark's file sink.
+
+    The sink sorts all rows of a task in memory, where a split of the input takes many times its size on disk.
+    So the rows are first shuffled into small partitions, of which a larger batch has more.
+    """
+
+    any_order = True
+    settings = {
+        # Held for the write, rows take about eight times their shuffled size.
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+        # Otherwise the shuffle files of finished batches pile up until a garbage collection.
+        "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    }
+
+    def to_folders(self, rows: DataFrame, folders: Sequence[str], *content: Column | str) -> DataStreamWriter:
+        """Write ``rows``, which have a ``seq``: whole, or only their ``content``, computed after the shuffle."""
+        # Rebalancing never divides what one task has read for one key, which for a busy folder can be a whole split.
+        in_lanes = rows.withColumn("_lane", F.pmod(F.xxhash64("seq"), F.lit(_LANES)))
+        balanced = in_lanes.hint("rebalance", *folders, "_lane").drop("_lane")
+        stored = balanced.select(*folders, *content) if content else balanced
+        return stored.writeStream.format("parquet").partitionBy(*folders).option("path", f"{self.output}/{self.name}")
+
+
 class MicroBatchJob(StreamJob):
     """A job that hands each micro-batch to batch operators, so that it can have several outputs.
 

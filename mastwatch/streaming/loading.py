@@ -15,7 +15,7 @@ from mastwatch.operators.routing import standard_bindings
 from mastwatch.session import Scratch
 from mastwatch.sources import uploads
 from mastwatch.sources.tables import ALARM_FILES, ALARM_MESSAGES, ALARM_SCHEMA
-from mastwatch.streaming.job import MicroBatchJob, Source, StreamJob
+from mastwatch.streaming.job import FolderSinkJob, MicroBatchJob, Source
 
 
 class ForwardJob(MicroBatchJob):
@@ -88,17 +88,15 @@ class UploadPublisherJob(MicroBatchJob):
         return self.appended("bad-cells", "file_id bigint, column_name string, text string")
 
 
-class ArchiveJob(StreamJob):
+class ArchiveJob(FolderSinkJob):
     """Keeps every message exactly as it was consumed, in a folder per channel and day, for replay."""
 
     name = "archive"
     reads = ALARM_MESSAGES
-    any_order = True
 
     def writer(self, source: Source) -> DataStreamWriter:
         dated = self.stream_of(source).withColumn("day", utc_day("received_at"))
-        by_day = dated.writeStream.partitionBy("channel", "day")
-        return by_day.format("parquet").option("path", f"{self.output}/{self.name}")
+        return self.to_folders(dated, ["channel", "day"])
 
     def result(self) -> DataFrame:
         archive = self.spark.read.schema(f"{ALARM_MESSAGES.schema}, day date").parquet(f"{self.output}/{self.name}")

@@ -16,7 +16,7 @@ from mastwatch.session import Scratch
 from mastwatch.sources import files
 from mastwatch.sources.messages import alarm_message
 from mastwatch.sources.tables import KEY_SCHEMA
-from mastwatch.streaming.job import Source, StreamJob
+from mastwatch.streaming.job import FolderSinkJob, Source
 from mastwatch.streaming.windowed import WindowJob
 
 DEFAULT_WATERMARK_EVENTS = 5
@@ -72,20 +72,18 @@ class TenantCountingJob(WindowJob):
         return with_window_end(totals(counted.unionByName(late, allowMissingColumns=True)).fillna(0))
 
 
-class RoutedSinkJob(StreamJob):
+class RoutedSinkJob(FolderSinkJob):
     """Writes each alarm as JSON to the folder of its exchange and channel, or else to ``unrouted``."""
 
     name = "routed"
-    any_order = True
 
     def __init__(self, spark: SparkSession, output: str | None, bindings: DataFrame):
         super().__init__(spark, output)
         self.bindings, self.path = bindings, f"{self.output}/{self.name}"
 
     def writer(self, source: Source) -> DataStreamWriter:
-        routed = route_or_return(self.stream_of(source), self.bindings).withColumn("body", alarm_message())
-        envelopes = routed.select("exchange", "channel", "seq", "received_at", "station_id", "body")
-        return envelopes.writeStream.format("parquet").partitionBy("exchange", "channel").option("path", self.path)
+        routed, body = route_or_return(self.stream_of(source), self.bindings), alarm_message().alias("body")
+        return self.to_folders(routed, ["exchange", "channel"], "seq", "received_at", "station_id", body)
 
     def written(self) -> DataFrame:
         schema = "seq bigint, received_at timestamp, station_id bigint, body string, exchange string, channel string"

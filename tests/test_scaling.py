@@ -11,7 +11,7 @@ from mastwatch.session import materialize
 from mastwatch.sources import uploads
 from mastwatch.sources.messages import accepted, decode_alarms
 from mastwatch.sources.tables import ALARM_FILES, ALARM_MESSAGES
-from tests.support import assert_as_defined
+from tests.support import alarm, assert_as_defined, message, write_tables
 
 ROWS = 300_000
 
@@ -35,6 +35,20 @@ def test_a_key_with_a_third_of_all_rows_is_cut_into_small_blocks(spark, time):
     assert hot.where("place = seq div 3 + 1").count() == ROWS // 3
 
 
+@pytest.mark.parametrize("name, folder", [("routed_sink", "routed"), ("message_archive", "archive")])
+def test_a_large_file_for_one_destination_is_written_by_many_small_tasks(spark, tmp_path, name, folder):
+    spark, seqs = spark.newSession(), range(40_000)
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+    alarms, messages = [alarm(seq, 0) for seq in seqs], [message(seq, 0) for seq in seqs]
+    data = write_tables(tmp_path, alarm_records=alarms, alarm_messages=messages)
+    assert_as_defined(PLANS[name](spark, data, f"{tmp_path}/out"), name, data)
+    task = F.regexp_extract("_metadata.file_name", r"part-(\d+)", 1).alias("task")
+    sizes = spark.read.parquet(f"{tmp_path}/out/{folder}").select(task).groupBy("task").count()
+    assert sizes.agg(F.max("count")).first()[0] < len(seqs) / 3
+
+
 def test_small_groups_take_a_single_window_and_no_join(spark):
     rows = spark.range(ROWS).selectExpr("id % 1000 AS key", "id AS seq")
     numbered = ordered(rows, ["key"], ["seq"]).running([Aggregate("place")])
